@@ -32,6 +32,10 @@ def resolve_columns(declared: str | Sequence[str] | None, available: Sequence[st
     return list(dict.fromkeys(spelling[name.lower()] for name in names))
 
 
+def has_null(columns: Sequence[str]) -> Column:
+    return F.expr(" OR ".join(f"{name} IS NULL" for name in quote_all(columns)))
+
+
 def keys_alike(left: str, right: str, keys: Sequence[str]) -> Column:
     """Join condition between two aliased frames under which a null key equals a null key."""
     return F.expr(" AND ".join(f"{left}.{key} <=> {right}.{key}" for key in quote_all(keys)))

@@ -9,65 +9,66 @@ if nothing follows the object.
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+NAMES = "__names"
+TOKENS = "__tokens"
+
 _TAG = "s"
 _STRING_LITERAL = r'"((?:[^"\\]++|\\.)*+"?)'
 _END_MARKER = "end"
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
-# The JSON types that each supported column type is read from.
-_READ_FROM = {
-    "string": ["string"],
-    "int": ["integer"],
-    "bigint": ["integer"],
-    "double": ["integer", "number"],
-    "decimal": ["integer", "number"],
-    "boolean": ["boolean"],
-    "date": ["string"],
-    "timestamp_ntz": ["string"],
-}
-
-
-def _typed_field(entry: Column) -> Column:
-    value = entry["value"]
-    first = F.substring(value, 1, 1)
-    json_type = (
-        F.when(value.isNull(), "null")
-        .when(first == _TAG, "string")
-        .when(first == "{", "object")
-        .when(first == "[", "array")
-        .when(first.isin("t", "f"), "boolean")
-        .when(value.rlike("^-?[0-9]+$"), "integer")
-        .otherwise("number")
-    )
-    # A number beyond the range of a double comes back as a quoted "Infinity".
-    text = F.when(first == _TAG, F.substr(value, F.lit(2))).otherwise(F.btrim(value, F.lit('"')))
-    name = F.substr(entry["key"], F.lit(2))
-    return F.struct(name.alias("name"), json_type.alias("type"), text.alias("text"))
-
-
-def object_fields(text: Column | str) -> Column:
-    """The fields of `text` as an array of (name, type, text), or null unless it is exactly one JSON object.
-
-    The array runs from the last field to the first, so a search meets a repeated name's last value first.
-    """
+# Column types whose values JSON has to write as strings.
+_TEXT_TYPES = ("string", "date", "timestamp_ntz")
+
+
+def parse_tagged(text: Column | str) -> Column:
+    """The costly half of parsing. Put the result in a column and hand that to `object_fields`."""
     tagged = F.regexp_replace(text, _STRING_LITERAL, f'"{_TAG}$1')
     closed = F.concat(F.lit("["), tagged, F.lit(f',{{"{_END_MARKER}":0}}]'))
-    parsed = F.from_json(closed, "array<map<string,string>>", _STRICT)
+    return F.from_json(closed, "array<map<string,string>>", _STRICT)
+
+
+def object_fields(parsed: str) -> dict[str, Column]:
+    """The arrays `NAMES` and `TOKENS`, which are null unless the text was exactly one JSON object.
 
-    def fields_if_whole(objects: Column) -> Column:
-        whole = F.map_contains_key(F.get(objects, 1), _END_MARKER)
-        return F.when(whole, F.transform(F.reverse(F.map_entries(F.get(objects, 0))), _typed_field))
+    They run from the last field to the first, so a search meets a repeated name's last value first.
+    """
+    fields = f"if(map_contains_key(get({parsed}, 1), '{_END_MARKER}'), get({parsed}, 0), NULL)"
+    return {NAMES: F.expr(f"reverse(map_keys({fields}))"), TOKENS: F.expr(f"reverse(map_values({fields}))")}
+
+
+def token_of(name: str) -> Column:
+    """The tagged value of the field `name`; null if it is absent or null."""
+    return F.get(TOKENS, F.array_position(NAMES, _TAG + name).cast("int") - 1)
 
-    # Passing the parsed value through a lambda evaluates it once, however often it is mentioned.
-    return F.transform(F.array(parsed), fields_if_whole)[0]
 
+def untagged(tagged: str) -> Column:
+    return F.expr(f"substring({tagged}, {len(_TAG) + 1})")
 
-def field_named(fields: str, name: str) -> Column:
-    """The field called `name` in a column made by `object_fields`, or null if it is absent."""
-    return F.get(fields, F.array_position(f"{fields}.name", name).cast("int") - 1)
+
+def token_value(token: str, column_type: str) -> Column:
+    """A token as `column_type`; null if it is of another JSON type or out of range.
+
+    An integer type takes only numbers written without fraction or exponent.
+    """
+    if column_type in _TEXT_TYPES:
+        text = F.when(F.col(token).startswith(_TAG), untagged(token))
+    elif column_type == "boolean":
+        text = F.when(F.col(token).isin("true", "false"), F.col(token))
+    else:
+        # A number beyond the range of a double comes back as a quoted "Infinity".
+        text = F.btrim(token, F.lit('"'))
+    return text.try_cast(column_type)
 
 
-def field_value(field: str, column_type: str) -> Column:
-    """A field's value as `column_type`; null if it is absent, of another JSON type or out of range."""
-    accepted = ", ".join(f"'{name}'" for name in _READ_FROM[column_type.partition("(")[0]])
-    return F.expr(f"if({field}.type IN ({accepted}), try_cast({field}.text AS {column_type}), NULL)")
+def token_type(token: str) -> Column:
+    """'string', 'integer', 'number', 'boolean', 'null', 'array' or 'object'."""
+    return F.expr(f"""
+        CASE WHEN {token} IS NULL THEN 'null'
+             WHEN startswith({token}, '{_TAG}') THEN 'string'
+             WHEN startswith({token}, '{{') THEN 'object'
+             WHEN startswith({token}, '[') THEN 'array'
+             WHEN {token} IN ('true', 'false') THEN 'boolean'
+             WHEN btrim({token}, '-0123456789') = '' THEN 'integer'
+             ELSE 'number'
+        END""")

@@ -61,7 +61,9 @@ def with_scores(transactions: DataFrame, model: dict[str, list[float]]) -> DataF
 
     parts = {feature: surprise(feature) for feature in model}
     named = F.array(*(F.struct(part.alias("surprise"), F.lit(name).alias("name")) for name, part in parts.items()))
-    return transactions.withColumns({"odd_score": sum(parts.values()), "main_reason": F.array_max(named)["name"]})
+    # A soft maximum: one extreme feature outweighs several mildly unusual ones, which tend to come together.
+    score = F.log(sum(F.exp(part) for part in parts.values()) / len(parts))
+    return transactions.withColumns({"odd_score": score, "main_reason": F.array_max(named)["name"]})
 
 
 def score_new_transactions(

@@ -1,6 +1,7 @@
 WITH per_key AS (
     SELECT *, count(*) OVER (PARTITION BY pr_key) AS change_count,
-           first(cdc_operation) OVER (PARTITION BY pr_key ORDER BY cdc_start_lsn, cdc_seqval, cdc_operation) != 2 AS existed
+           first(cdc_operation)
+               OVER (PARTITION BY pr_key ORDER BY cdc_start_lsn, cdc_seqval, cdc_operation) != 2 AS existed
     FROM line_log
     WHERE cdc_start_lsn > '0001ff38000000000000' AND cdc_start_lsn <= '00020080000000000000'
     QUALIFY row_number() OVER (

@@ -6,7 +6,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from mirrorlog.functions.columns import quote_all
+from mirrorlog.functions.columns import has_null, quote_all
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
@@ -20,7 +20,7 @@ def union_labelled(frames: Mapping[str, DataFrame], label: str) -> DataFrame:
 
 def without_nulls(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """The rows with a value in all `columns`. Unlike `dropna`, this filter is pushed down into the scan."""
-    return rows.where(" AND ".join(f"{name} IS NOT NULL" for name in quote_all(columns)))
+    return rows.where(~has_null(columns))
 
 
 def split_by_key(rows: DataFrame, keys: Sequence[str], pieces: int) -> list[DataFrame]:

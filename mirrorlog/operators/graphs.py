@@ -33,7 +33,7 @@ def follow_to_end(links: DataFrame, scratch: Scratch) -> DataFrame:
         saved, still_moving = scratch.save_counting(jumped, ~F.col("arrived"))
         arrived.append(saved.where("arrived"))
         if not still_moving:
-            return union_all(arrived).drop("arrived")
+            return union_all(arrived).select("src", "dst", "steps")
         moving = saved.where("NOT arrived")
 
 
@@ -63,7 +63,8 @@ def _moved_to_root(rows: DataFrame, column: str, roots: DataFrame) -> DataFrame:
 
 
 def _with_size(labels: DataFrame) -> DataFrame:
-    return with_group_value(labels, ["leader"], "size", F.count("*"), HotKeys.find(labels, ["leader"]))
+    sized = with_group_value(labels, ["leader"], "size", F.count("*"), HotKeys.find(labels, ["leader"]))
+    return sized.select("node", "leader", "size")
 
 
 def cyclic_groups(edges: DataFrame, scratch: Scratch) -> DataFrame:

@@ -17,7 +17,7 @@ from mirrorlog.functions.envelope import (
 )
 from mirrorlog.functions.times import seconds_between
 from mirrorlog.operators.commits import with_commit_time
-from mirrorlog.operators.latest import distinct_changes, latest_per_key
+from mirrorlog.operators.latest import latest_per_key
 from mirrorlog.operators.timeline import Timeline, first_after, last_before, sum_before
 
 IS_LATEST = "is_latest"
@@ -33,7 +33,7 @@ def extend_versions(
     next call needs; all other rows are final.
     """
     payload = payload_columns(changes)
-    entries = with_commit_time(distinct_changes(changes, *payload), commits).selectExpr(
+    entries = with_commit_time(changes, commits).selectExpr(
         *quote_all(payload),
         *LOG_ORDER,
         "CAST(NULL AS bigint) AS version_no",
@@ -45,10 +45,10 @@ def extend_versions(
         entries = entries.unionByName(latest.drop(IS_LATEST))
     # A stored version stands in for all the versions before it.
     versions = F.coalesce("version_no", is_live().cast("long"))
+    timeline = Timeline(keys, like=changes)
     return (
-        Timeline(keys, like=changes)
-        .annotate(
-            entries,
+        timeline.annotate(
+            timeline.collapse(entries),
             __earlier=sum_before(versions),
             __next=first_after(F.struct(LSN, "valid_from")),
             __newer=first_after(F.when(is_live(), True)),
@@ -73,21 +73,17 @@ def interleave_changes(stored: DataFrame, arrivals: DataFrame, keys: Sequence[st
     arriving keys whose interval reaches the earliest arrival.
     """
     both = stored.unionByName(arrivals, allowMissingColumns=True)
-    entries = latest_per_key(both, LOG_ORDER, tie_breakers=["to_lsn"])
-    return (
-        Timeline(keys, like=both)
-        .annotate(entries, __next=first_after(F.col(LSN)))
-        .select(*quote_all(arrivals.columns), F.least("to_lsn", "__next").alias("to_lsn"))
-    )
+    timeline = Timeline(keys, like=both)
+    entries = timeline.annotate(timeline.collapse(both, tie_breakers=["to_lsn"]), __next=first_after(F.col(LSN)))
+    return entries.select(*quote_all(arrivals.columns), F.least("to_lsn", "__next").alias("to_lsn"))
 
 
 def value_periods(changes: DataFrame, keys: Sequence[str], column: str) -> DataFrame:
     """The numbered periods in which each key kept one value of `column`. A delete ends a period."""
     timeline = Timeline(keys, like=changes)
     state = F.struct(is_live().alias("live"), F.col(quote(column)).alias("value"))
-    turns = timeline.annotate(distinct_changes(changes, *keys, column), __before=last_before(state)).where(
-        ~state.eqNullSafe(F.col("__before"))
-    )
+    entries = timeline.annotate(timeline.collapse(changes), __before=last_before(state))
+    turns = entries.where(~state.eqNullSafe(F.col("__before")))
     return (
         timeline.annotate(turns, __earlier=sum_before(is_live().cast("long")), to_lsn=first_after(F.col(LSN)))
         .where(is_live())
@@ -100,13 +96,12 @@ def periods_where(
 ) -> DataFrame:
     """One numbered row per unbroken run of a key's changes that satisfy `condition`.
 
-    `from_lsn` is the run's first position and `to_lsn` that of the change which ended it. `changes` should
-    have only the columns that the condition and the `aggregates` need.
+    `from_lsn` is the run's first position and `to_lsn` that of the change which ended it.
     """
     timeline = Timeline(keys, like=changes)
     inside = F.col("__inside")
     marked = timeline.annotate(
-        changes.distinct().withColumn("__inside", F.coalesce(condition, F.lit(False))),
+        timeline.collapse(changes).withColumn("__inside", F.coalesce(condition, F.lit(False))),
         __continues=last_before(inside),
         __end=first_after(F.when(~inside, F.col(LSN))),
     )
@@ -129,8 +124,8 @@ def state_transitions(changes: DataFrame, commits: DataFrame, keys: Sequence[str
     Only the state at the end of a transaction counts. `state` must not be null.
     """
     states = changes.select(*quote_all(keys), *LOG_ORDER, state.alias("state"))
-    committed = with_commit_time(latest_per_key(states, [*keys, LSN]), commits)
     timeline = Timeline(keys, like=changes, order=[LSN])
+    committed = timeline.collapse(with_commit_time(states, commits))
     stays = timeline.annotate(committed, __before=last_before(F.col("state"))).where("NOT state <=> __before")
     return (
         timeline.annotate(stays, __next=first_after(F.struct("state", COMMIT_TIME)))
@@ -162,9 +157,9 @@ def audit_trail(
         return F.when(F.expr(f"NOT {old} <=> {new}"), shown)
 
     differences = F.array(*(difference(name, as_text) for name, as_text in audited.items()))
+    timeline = Timeline(keys, like=changes)
     return (
-        Timeline(keys, like=changes)
-        .annotate(distinct_changes(changes, *keys, *audited), __before=last_before(F.struct(*quote_all(audited))))
+        timeline.annotate(timeline.collapse(changes), __before=last_before(F.struct(*quote_all(audited))))
         .where(is_live() & F.isnotnull("__before"))
         .withColumn("__difference", F.explode(differences))
         .where("__difference IS NOT NULL")

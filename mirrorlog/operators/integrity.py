@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from mirrorlog.functions.columns import keys_alike, quote_all
+from mirrorlog.functions.columns import has_null, keys_alike, quote_all
 from mirrorlog.functions.envelope import (
     AFTER_UPDATE,
     BEFORE_UPDATE,
@@ -20,7 +20,7 @@ from mirrorlog.functions.envelope import (
     is_live,
     payload_columns,
 )
-from mirrorlog.operators.latest import distinct_changes, latest_per_key
+from mirrorlog.operators.latest import latest_per_key
 from mirrorlog.operators.timeline import Timeline, first_after, last_before, max_before
 
 
@@ -30,9 +30,9 @@ def sequence_faults(changes: DataFrame, keys: Sequence[str]) -> DataFrame:
     fault = (
         F.when(was_live, "insert_of_live").when(is_delete(), "delete_of_absent").otherwise("update_of_absent")
     )
+    timeline = Timeline(keys, like=changes)
     return (
-        Timeline(keys, like=changes)
-        .annotate(distinct_changes(changes, *keys), __before=last_before(F.struct(LSN, OPERATION)))
+        timeline.annotate(timeline.collapse(changes), __before=last_before(F.struct(LSN, OPERATION)))
         .where(has_operation(INSERT) == was_live)
         .select(*quote_all(keys), *LOG_ORDER, fault.alias("fault"), F.col(f"__before.{LSN}").alias("previous_lsn"))
     )
@@ -56,10 +56,10 @@ def image_faults(changes: DataFrame, keys: Sequence[str]) -> DataFrame:
         has_operation(DELETE, BEFORE_UPDATE),
         F.when(F.isnull("__written"), "no_earlier_image").when(F.col("__written") != image, "image_differs"),
     )
+    timeline = Timeline(keys, like=changes)
     return (
-        Timeline(keys, like=changes)
-        .annotate(
-            distinct_changes(changes, *payload),
+        timeline.annotate(
+            timeline.collapse(changes),
             __before=last_before(place),
             __next=first_after(place),
             __written=last_before(F.when(has_operation(INSERT, AFTER_UPDATE), image)),
@@ -72,7 +72,7 @@ def image_faults(changes: DataFrame, keys: Sequence[str]) -> DataFrame:
 def handover_verdicts(
     snapshot: DataFrame, earlier: DataFrame, later: DataFrame, keys: Sequence[str]
 ) -> DataFrame:
-    """Judge a snapshot for each key with `earlier` changes, those up to the position saved with it.
+    """Check a snapshot for each key with `earlier` changes, those up to the position saved with it.
 
     'exact': it shows the key's last earlier change. 'ahead': it shows one of the `later` changes, which the
     next run applies anyway. 'conflict': it shows neither.
@@ -104,15 +104,14 @@ def handover_verdicts(
 
 def key_profile(distinct_rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """One row that says whether `keys` identify the rows: no value twice, and no null in it."""
-    has_null = " OR ".join(f"{key} IS NULL" for key in quote_all(keys))
     return (
         distinct_rows.groupBy(*quote_all(keys))
-        .agg(F.count("*").alias("__rows"))
+        .agg(F.count("*").alias("__rows"), has_null(keys).alias("__has_null"))
         .selectExpr(
             "coalesce(sum(__rows), 0) AS distinct_rows",
             "count(*) AS distinct_keys",
             "count_if(__rows > 1) AS clashing_keys",
-            f"coalesce(sum(__rows) FILTER (WHERE {has_null}), 0) AS null_key_rows",
+            "coalesce(sum(__rows) FILTER (WHERE __has_null), 0) AS null_key_rows",
         )
         .withColumn("is_safe", F.expr("clashing_keys = 0 AND null_key_rows = 0"))
     )

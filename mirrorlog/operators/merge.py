@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from mirrorlog.errors import SchemaMismatchError
-from mirrorlog.functions.columns import keys_alike, quote, quote_all, resolve_columns
+from mirrorlog.functions.columns import quote, quote_all, resolve_columns
 from mirrorlog.functions.envelope import END_LSN, LOG_ORDER, OPERATION, is_delete, is_live
 from mirrorlog.operators.latest import current_rows, distinct_changes, latest_per_key
 
@@ -71,12 +71,6 @@ def merge_newer(
     return latest_per_key(rows, keys, [*tie_breakers, "__stored"]).drop("__stored")
 
 
-def upsert(stored: DataFrame, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """`rows`, and the stored rows of all other keys. Null keys equal each other, as in a `GROUP BY`."""
-    others = stored.alias("stored").join(rows.alias("new"), keys_alike("stored", "new", keys), "left_anti")
-    return others.unionByName(rows)
-
-
 def add_totals(stored: DataFrame, increments: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Add `increments` to stored totals. Every column outside `keys` is summed and keeps its type."""
     sums = [

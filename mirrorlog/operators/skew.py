@@ -21,6 +21,8 @@ _MOST_HOT_KEYS = 1000
 _SAMPLED_AT_THRESHOLD = 25
 # However well they compress, distinct changes take about this much room each.
 _LEAST_BYTES_PER_ROW = 10
+# By default, Spark cuts files into pieces of at least this size.
+_SMALLEST_SPLIT_BYTES = 4 * 1024 * 1024
 
 
 def task_slots(spark: SparkSession) -> int:
@@ -37,6 +39,14 @@ def _estimated_bytes(rows: DataFrame) -> int:
     return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
 
 
+def on_all_cores(rows: DataFrame) -> DataFrame:
+    """Before costly work per row, spread an input that is too small for Spark to cut into a piece per core."""
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    if rows.isStreaming or _estimated_bytes(rows) >= cores * _SMALLEST_SPLIT_BYTES:
+        return rows
+    return rows.repartition(cores)
+
+
 @dataclass(frozen=True)
 class HotKeys:
     """The estimated number of rows of each hot key, by the key's hash."""

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from mirrorlog.functions.columns import quote_all
 from mirrorlog.functions.envelope import LOG_ORDER, LSN, OPERATION, SEQVAL, is_live, payload_columns
 from mirrorlog.operators.frames import without_nulls
-from mirrorlog.operators.latest import distinct_changes, latest_per_key
+from mirrorlog.operators.latest import distinct_changes
 from mirrorlog.operators.skew import key_hash
 from mirrorlog.operators.timeline import Timeline, first_after, last_before, sum_before
 from mirrorlog.session import HOT_KEY_ROWS
@@ -100,11 +100,11 @@ def overlap_join(
 
 def _versions(changes: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Each key's last change per transaction, with its `__number` from 1 and the next one's LSN, `__to`."""
-    return (
-        Timeline(keys, like=changes, order=[LSN])
-        .annotate(latest_per_key(changes, [*keys, LSN]), __earlier=sum_before(F.lit(1)), __to=first_after(F.col(LSN)))
-        .selectExpr(*quote_all(changes.columns), "__earlier + 1 AS __number", "__to")
+    timeline = Timeline(keys, like=changes, order=[LSN])
+    versions = timeline.annotate(
+        timeline.collapse(changes), __earlier=sum_before(F.lit(1)), __to=first_after(F.col(LSN))
     )
+    return versions.selectExpr(*quote_all(changes.columns), "__earlier + 1 AS __number", "__to")
 
 
 def _spread_long_spans(spans: DataFrame) -> DataFrame:

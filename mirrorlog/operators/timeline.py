@@ -7,15 +7,17 @@ cuts fall. Without hot keys this is one ordinary window.
 """
 
 import math
+from collections import Counter
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 from mirrorlog.functions.columns import keys_alike, quote_all
 from mirrorlog.functions.envelope import LOG_ORDER
+from mirrorlog.operators.latest import latest_per_key
 from mirrorlog.operators.skew import HotKeys, key_hash, task_slots
 from mirrorlog.session import HOT_KEY_ROWS
 
@@ -80,30 +82,51 @@ class Timeline:
 
     `like` is sampled for hot keys and for the places at which to cut them. It needs only the key and order
     columns and roughly the same distribution as the rows to annotate, so pass the feed's own scan.
+
+    Results may hold a helper column through which the next call reuses the shuffle of the one before, so
+    finish by selecting the columns you want.
     """
 
     def __init__(self, keys: Sequence[str], like: DataFrame, order: Sequence[str] = LOG_ORDER) -> None:
         self._keys = list(keys)
+        self._order_columns = list(order)
         self._order = ", ".join(quote_all(order))
         self._place = f"struct({key_hash(keys)} AS __key, {self._order})"
         self._hot = HotKeys.find(like, keys)
-        self._cuts = self._sample_cuts(like) if self._hot else []
+        sample = self._sample_places(like) if self._hot else []
+        self._cuts = sample[_SAMPLED_PER_SLICE::_SAMPLED_PER_SLICE]
+        self._has_hot_place = max(Counter(sample).values(), default=0) > _SAMPLED_PER_SLICE
 
     @property
     def is_sliced(self) -> bool:
         return bool(self._cuts)
 
-    def annotate(self, rows: DataFrame, **measures: Measure) -> DataFrame:
-        """Add one column per measure.
+    @property
+    def _groups(self) -> list[str]:
+        return [*self._keys, _SLICE] if self.is_sliced else self._keys
 
-        The result may also hold a helper column through which a further call reuses this call's shuffle, so
-        finish by selecting the columns you want.
+    def collapse(self, changes: DataFrame, tie_breakers: Sequence[str] = ()) -> DataFrame:
+        """One change per key and place in the order: the last by log order, then by `tie_breakers`.
+
+        This normally shares the shuffle and sort of `annotate`. No slice can divide one place, though, so if a
+        place is crowded, such as by very many copies, the changes are reduced before they are shuffled.
         """
+        if self._has_hot_place:
+            return latest_per_key(changes, [*self._keys, *self._order_columns], tie_breakers)
+        rows = self._with_slice(changes) if self.is_sliced else changes
+        order = quote_all(dict.fromkeys([*self._order_columns, *LOG_ORDER, *tie_breakers]))
+        window = Window.partitionBy(*quote_all(self._groups)).orderBy(*order)
+        place = F.expr(f"struct({self._order})")
+        superseded = F.lead(place).over(window).eqNullSafe(place)
+        return rows.withColumn("__superseded", superseded).where("NOT __superseded").drop("__superseded")
+
+    def annotate(self, rows: DataFrame, **measures: Measure) -> DataFrame:
+        """Add one column per measure."""
         rows = rows.withColumns({name: measure.value for name, measure in measures.items()})
         if not self.is_sliced:
             return _windowed(rows, measures, self._keys, self._order)
 
-        groups = [*self._keys, _SLICE]
+        groups = self._groups
         sliced = rows if _SLICE in rows.columns else self._with_slice(rows)
         place = f"struct({self._order})"
         summaries = (
@@ -121,8 +144,8 @@ class Timeline:
         ]
         return inside.join(outside, keys_alike("inside", "outside", groups), "left").selectExpr(*kept, *combined)
 
-    def _sample_cuts(self, like: DataFrame) -> list[str]:
-        """Ascending places, as JSON, that divide the rows of the hot keys into slices of similar size."""
+    def _sample_places(self, like: DataFrame) -> list[str]:
+        """The places, ascending and as JSON, of a few hot rows for each slice that is worth making."""
         spark = like.sparkSession
         hot_rows = sum(self._hot.rows_by_hash.values())
         needed = math.ceil(hot_rows / HOT_KEY_ROWS.get(spark))
@@ -135,7 +158,7 @@ class Timeline:
             .select(F.to_json("place"))
             .take(2 * wanted)
         )
-        return [place for (place,) in sample[_SAMPLED_PER_SLICE::_SAMPLED_PER_SLICE]]
+        return [place for (place,) in sample]
 
     def _with_slice(self, rows: DataFrame) -> DataFrame:
         """Number each hot row by the cuts at or before it: a binary search with one projection per level."""

@@ -64,8 +64,9 @@ class TableSync:
         """
         bound = LogRange(upto=bound).upto or self.source.log_end()
         if not self.replica.table.exists():
-            self.load_snapshot(sync_time)
-            return self._save(SyncMode.LOAD, bound)
+            # A position left by an earlier replica must not count if this run dies before saving its own.
+            self.position.clear()
+            return self._load(bound, sync_time)
 
         saved = self.position.load()
         if saved is None:
@@ -83,9 +84,7 @@ class TableSync:
 
     def reload(self, sync_time: datetime | None = None) -> SyncResult:
         """Replace the replica with a fresh snapshot, as after a gap in the log. Readers see no break."""
-        bound = self.source.log_end()
-        self.load_snapshot(sync_time)
-        return self._save(SyncMode.LOAD, bound)
+        return self._load(self.source.log_end(), sync_time)
 
     def take_over(self, state_json: str | None, sync_time: datetime | None = None) -> None:
         """Continue another deployment's sync: rebuild the replica up to its state record, and adopt that.
@@ -99,20 +98,20 @@ class TableSync:
         if state_json is not None:
             self.position.adopt(state_json)
 
-    def load_snapshot(self, sync_time: datetime | None = None) -> None:
-        """Create or replace the replica from the snapshot, leaving the saved position alone."""
-        rows = normalise_snapshot(self.source.snapshot(self.spec.source_table, self.keys))
-        self.replica.create(self._prepare(rows, LogRange(upto=ZERO), sync_time))
-
     def merge_range(self, span: LogRange, sync_time: datetime | None = None) -> bool:
         """Merge the changes in `span`, leaving the saved position alone. False if there were none."""
         changes = self.source.changes(self.spec.source_table, span)
         if changes.isEmpty():
             return False
         batch = self._prepare(normalise(changes), span, sync_time)
-        self.replica.merge(batch, allow_new_columns=self.spec.allow_new_columns)
+        self.replica.merge(batch, span, allow_new_columns=self.spec.allow_new_columns)
         return True
 
+    def _load(self, bound: str, sync_time: datetime | None) -> SyncResult:
+        rows = normalise_snapshot(self.source.snapshot(self.spec.source_table, self.keys))
+        self.replica.create(self._prepare(rows, LogRange(upto=ZERO), sync_time))
+        return self._save(SyncMode.LOAD, self.source.snapshot_position(self.spec.source_table) or bound)
+
     def _prepare(self, batch: DataFrame, span: LogRange, sync_time: datetime | None) -> DataFrame:
         """Apply the spec's options, then stamp and stage the batch. Excluded columns are never written."""
         spec, payload = self.spec, payload_columns(batch)

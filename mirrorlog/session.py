@@ -46,6 +46,9 @@ def build_session(master: str | None = None, settings: dict[str, str] | None = N
             "spark.ui.showConsoleProgress": "false",
             # Recording a Python call site for each column expression dominates the time to build a plan.
             "spark.python.sql.dataFrameDebugging.enabled": "false",
+            # Lets a restarted stream reuse generated code instead of compiling it under a new class loader.
+            "spark.sql.artifact.isolation.enabled": "false",
+            "spark.sql.codegen.cache.maxEntries": "2000",
             **(settings or {}),
         }
     )

@@ -3,9 +3,11 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from mirrorlog.functions.columns import resolve_columns
-from mirrorlog.functions.envelope import SYNC_DATE, is_delete, is_live, payload_columns
+from mirrorlog.functions.columns import has_null, resolve_columns
+from mirrorlog.functions.envelope import LSN, SYNC_DATE, is_delete, is_live, payload_columns
+from mirrorlog.functions.positions import ZERO, LogRange
 from mirrorlog.operators.merge import conform_batch, merge_changes, merge_newer, winning_changes
 from mirrorlog.operators.normalise import with_sync_date
 from mirrorlog.sinks.table import Marks, Table
@@ -34,13 +36,17 @@ class Replica:
         winners = winning_changes(batch, resolve_columns(self._keys, payload_columns(batch)))
         self.table.replace(with_sync_date(winners if self._keep_deletes else winners.where(is_live())))
 
-    def merge(self, batch: DataFrame, *, allow_new_columns: bool = False) -> None:
-        """Apply each key's last change in `batch`, which also moves the row to the batch's sync day."""
+    def merge(self, batch: DataFrame, span: LogRange, *, allow_new_columns: bool = False) -> None:
+        """Apply each key's last change in `batch`, which covers `span`, and move its row to the new sync day."""
         batch = conform_batch(with_sync_date(batch), self.table.version().schema, allow_new_columns)
         keys = resolve_columns(self._keys, payload_columns(batch))
-        self.table.merge(
-            batch, keys, lambda stored: merge_changes(stored, batch, keys, keep_deletes=self._keep_deletes)
-        )
+        # A null key never matches, so applying a range again would add its rows with null keys a second time.
+        added_before = has_null(keys) & (F.col(LSN) > ZERO) & span.holds(F.unhex(LSN))
+
+        def merged(stored: DataFrame) -> DataFrame:
+            return merge_changes(stored.where(~added_before), batch, keys, keep_deletes=self._keep_deletes)
+
+        self.table.merge(batch, keys, merged)
 
 
 class GuardedReplica:

@@ -43,6 +43,11 @@ class SavedPosition:
             raise ValueError(f"{position!r} is not a position of 20 lower-case hex digits")
         self.adopt(json.dumps({"last_lsn": position}))
 
+    def clear(self) -> None:
+        """Withdraw the saved position, if there is one."""
+        if self._records.last_number():
+            self.adopt("{}")
+
     def adopt(self, state_json: str) -> None:
         """Take over a record as it stands, such as one from the deployment that this one replaces."""
         self._records.add(self._records.last_number() + 1, state_json)

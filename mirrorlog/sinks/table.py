@@ -144,8 +144,8 @@ class Table:
         stored = self._scan(base.schema if base.number else rows.schema, affected)
         self._commit(base, affected, combine(stored), marks)
 
-    def compact(self, sort_by: Sequence[str]) -> int:
-        """Rewrite small files into large ones, and return how many were replaced.
+    def compact(self, sort_by: Sequence[str], *, everything: bool = False) -> int:
+        """Rewrite small files, or `everything`, into large ones, and return how many were replaced.
 
         The new files hold adjacent values of `sort_by`. Sorted by key, a batch of recent keys affects few of
         them, and lookups skip the others.
@@ -154,7 +154,8 @@ class Table:
         target_bytes = TARGET_FILE_BYTES.get(self.spark)
         small = [name for name, size in base.file_sizes.items() if size < target_bytes / 2]
         per_partition = Counter(map(_partition_of, small))
-        chosen = [name for name in small if per_partition[_partition_of(name)] > 1]
+        mergeable = [name for name in small if per_partition[_partition_of(name)] > 1]
+        chosen = list(base.file_sizes) if everything else mergeable
         if chosen:
             tasks = math.ceil(sum(base.file_sizes[name] for name in chosen) / target_bytes)
             order = quote_all([*self.partition_by, *sort_by])

@@ -17,6 +17,9 @@ class ChangeSource(Protocol):
     def snapshot(self, table: str, keys: Sequence[str] = ()) -> DataFrame:
         """All rows of the table, without an envelope. `keys` may be used to divide the read."""
 
+    def snapshot_position(self, table: str) -> str | None:
+        """The position at which a stored snapshot was taken; None if the snapshot is as new as the log."""
+
     def changes(self, table: str, span: LogRange) -> DataFrame:
         """The table's changes in `span`, with the source's raw `__$` envelope."""
 

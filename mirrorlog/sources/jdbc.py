@@ -76,6 +76,9 @@ class JdbcSource:
     def snapshot(self, table: str, keys: Sequence[str] = ()) -> DataFrame:
         return self._read(_table_name(table), self._snapshot_pieces(_table_name(table), keys))
 
+    def snapshot_position(self, table: str) -> None:
+        return None
+
     def changes(self, table: str, span: LogRange = WHOLE_LOG) -> DataFrame:
         rows = self._read_range(_change_table(table), source_name(LSN), span)
         envelope = set(map(source_name, ENVELOPE))

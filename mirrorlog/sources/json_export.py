@@ -8,8 +8,18 @@ from pyspark.sql import functions as F
 
 from mirrorlog.functions.columns import quote, quote_all
 from mirrorlog.functions.envelope import AFTER_UPDATE, DELETE, LSN, MASK, OPERATION, SEQVAL, source_name
-from mirrorlog.functions.json_fields import field_named, field_value, object_fields
+from mirrorlog.functions.json_fields import (
+    NAMES,
+    TOKENS,
+    object_fields,
+    parse_tagged,
+    token_of,
+    token_type,
+    token_value,
+    untagged,
+)
 from mirrorlog.functions.positions import POSITION_PATTERN
+from mirrorlog.operators.skew import on_all_cores
 
 LINE = "line_text"
 REASON = "reason"
@@ -54,6 +64,11 @@ def _with_column_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
     return rows.withColumn(name, F.explode_outer(F.array(value)))
 
 
+def _with_fields(lines: DataFrame) -> DataFrame:
+    parsed = _with_column_once(on_all_cores(lines), "__parsed", parse_tagged(LINE))
+    return parsed.withColumns(object_fields("__parsed")).drop("__parsed")
+
+
 def parse_lines(lines: DataFrame, schema: ExportSchema) -> DataFrame:
     """Add each line's typed payload and envelope, and a `reason` that is null exactly for valid lines.
 
@@ -61,21 +76,15 @@ def parse_lines(lines: DataFrame, schema: ExportSchema) -> DataFrame:
     'bad_operation', 'bad_key' and 'bad_type'. No text makes this fail.
     """
     types = {**schema.key, **schema.values, **schema.extras, **_ENVELOPE_TYPES}
-    helper = {name: f"__field{number}" for number, name in enumerate(types)}
-    lookups = {
-        helper[name]: field_named("__fields", source_name(name) if name in _ENVELOPE_TYPES else name)
-        for name in types
-    }
-    typed = (
-        _with_column_once(lines, "__fields", object_fields(LINE))
-        .withColumns(lookups)
-        .withColumns({name: field_value(helper[name], column_type) for name, column_type in types.items()})
-    )
+    helper = {name: f"__token{number}" for number, name in enumerate(types)}
+    tokens = {helper[name]: token_of(source_name(name) if name in _ENVELOPE_TYPES else name) for name in types}
+    values = {name: token_value(helper[name], column_type) for name, column_type in types.items()}
+    typed = _with_fields(lines).withColumns(tokens).withColumns(values)
     position = rf"r'\A{POSITION_PATTERN}\z'"
-    mistyped = [f"({quote(name)} IS NULL AND {helper[name]}.type != 'null')" for name in schema.values]
+    mistyped = [f"({quote(name)} IS NULL AND {helper[name]} IS NOT NULL)" for name in schema.values]
     reason = F.expr(f"""
         CASE WHEN coalesce(trim({LINE}), '') = '' THEN 'blank'
-             WHEN __fields IS NULL THEN 'bad_json'
+             WHEN {NAMES} IS NULL THEN 'bad_json'
              WHEN ({LSN} RLIKE {position} AND {SEQVAL} RLIKE {position}) IS NOT TRUE THEN 'bad_position'
              WHEN ({OPERATION} BETWEEN {DELETE} AND {AFTER_UPDATE}) IS NOT TRUE THEN 'bad_operation'
              WHEN {" OR ".join(f"{name} IS NULL" for name in quote_all(schema.key))} THEN 'bad_key'
@@ -84,7 +93,7 @@ def parse_lines(lines: DataFrame, schema: ExportSchema) -> DataFrame:
     return (
         _with_column_once(typed, REASON, reason)
         .withColumns({LSN: F.lower(LSN), SEQVAL: F.lower(SEQVAL)})
-        .drop("__fields", *helper.values())
+        .drop(NAMES, TOKENS, *helper.values())
     )
 
 
@@ -102,12 +111,12 @@ def field_census(lines: DataFrame, schema: ExportSchema, landed_at: str) -> Data
 
     Every line that is one JSON object counts, valid or not. Of a repeated name, the last value counts.
     """
-    fields = _with_column_once(lines, "fields", object_fields(LINE))
-    last_values = "filter(fields, (field, place) -> array_position(names, field.name) = place + 1)"
     return (
-        _with_column_once(fields, "names", F.col("fields.name"))
-        .selectExpr(landed_at, f"inline({last_values})")
-        .groupBy(F.col("name").alias("field_name"), F.col("type").alias("json_type"))
+        _with_fields(lines)
+        .selectExpr("*", f"posexplode({NAMES}) AS (place, name)")
+        .where(f"array_position({NAMES}, name) = place + 1")
+        .withColumn("token", F.get(TOKENS, "place"))
+        .groupBy(untagged("name").alias("field_name"), token_type("token").alias("json_type"))
         .agg(
             F.count("*").alias("line_count"),
             F.min(landed_at).alias("first_landed"),

@@ -25,8 +25,7 @@ _COMMIT_LOG_SCHEMA = (
 )
 
 
-def with_source_names(extract: DataFrame) -> DataFrame:
-    """Give an extracted feed's envelope the names that it has in the source."""
+def _with_source_names(extract: DataFrame) -> DataFrame:
     return extract.withColumnsRenamed(_SOURCE_NAMES)
 
 
@@ -34,11 +33,13 @@ def with_source_names(extract: DataFrame) -> DataFrame:
 class Extract:
     """The files of one source table. Without `snapshot`, the table was empty when its feed began.
 
-    `schema` describes the feed; declaring it saves the job that would infer it.
+    Give `snapshot_position` unless the snapshot is extracted right before the first run, or that run will take
+    the changes in between as loaded. `schema` describes the feed; declaring it saves the job that infers it.
     """
 
     changes: str
     snapshot: str | None = None
+    snapshot_position: str | None = None
     schema: str | None = None
 
 
@@ -63,9 +64,20 @@ class ParquetSource:
         payload = [field for field in StructType.fromDDL(extract.schema) if field.name not in _SOURCE_NAMES]
         return self.spark.read.schema(StructType(payload)).parquet(extract.snapshot)
 
+    def snapshot_position(self, table: str) -> str | None:
+        extract = self._extract(table)
+        return extract.snapshot_position if extract.snapshot else ZERO
+
     def changes(self, table: str, span: LogRange = WHOLE_LOG) -> DataFrame:
         return self._feed(table).where(span.holds(F.col(source_name(LSN))))
 
+    def stream_changes(self, table: str, files_per_batch: int | None = None) -> DataFrame:
+        """The raw changes as a stream that picks up files as they land in the feed's folder."""
+        extract = self._extract(table)
+        schema = extract.schema or self.spark.read.parquet(extract.changes).schema
+        options = {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {}
+        return _with_source_names(self.spark.readStream.schema(schema).options(**options).parquet(extract.changes))
+
     def commits(self, span: LogRange = WHOLE_LOG) -> DataFrame:
         commits = self._log().where(span.holds(F.col("start_lsn")))
         return commits.select(to_hex("start_lsn"), "tran_begin_time", "tran_end_time").toDF(
@@ -98,7 +110,7 @@ class ParquetSource:
     def _feed(self, table: str) -> DataFrame:
         extract = self._extract(table)
         reader = self.spark.read.schema(extract.schema) if extract.schema else self.spark.read
-        return with_source_names(reader.parquet(extract.changes))
+        return _with_source_names(reader.parquet(extract.changes))
 
     def _log(self) -> DataFrame:
         log = self.spark.read.schema(_COMMIT_LOG_SCHEMA).parquet(self.commit_log)

@@ -57,7 +57,7 @@ class AlertSink:
         return last or reached
 
     def _with_alert(self, changes: DataFrame) -> DataFrame:
-        entries = changes.distinct()
+        entries = changes
         if self.levels.exists():
             changed = changes.select(*quote_all(self.keys)).distinct().alias("changed")
             stored = self.levels.read().alias("stored")
@@ -70,9 +70,9 @@ class AlertSink:
                 for (before, after), name in self.alerts.items()
             )
         )
+        timeline = Timeline(self.keys, like=changes)
         return (
-            Timeline(self.keys, like=changes)
-            .annotate(entries, __before=last_before(F.col("level")))
+            timeline.annotate(timeline.collapse(entries), __before=last_before(F.col("level")))
             .withColumn("alert", alert)
             .where("alert IS NOT NULL")
         )
