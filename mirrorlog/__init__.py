@@ -8,6 +8,7 @@ from mirrorlog.session import build_session
 from mirrorlog.sinks.warehouse import Warehouse
 from mirrorlog.sources.jdbc import JdbcSource
 from mirrorlog.sources.parquet import Extract, ParquetSource
+from mirrorlog.streaming.table_stream import TableStream, follow_tables
 
 __all__ = [
     "Extract",
@@ -17,8 +18,10 @@ __all__ = [
     "RunReport",
     "SyncMode",
     "TableSpec",
+    "TableStream",
     "TableSync",
     "Warehouse",
     "build_session",
+    "follow_tables",
     "sync_tables",
 ]

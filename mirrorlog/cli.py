@@ -13,6 +13,7 @@ from mirrorlog.plans.sync_job import sync_tables
 from mirrorlog.plans.table_sync import TableSync
 from mirrorlog.session import build_session
 from mirrorlog.sinks.warehouse import Warehouse
+from mirrorlog.streaming.table_stream import TableStream, follow_tables
 
 logger = logging.getLogger(__name__)
 
@@ -33,6 +34,14 @@ def _sync(arguments: argparse.Namespace) -> None:
     report.raise_for_failures()
 
 
+def _stream(arguments: argparse.Namespace) -> None:
+    deployment, spark = Deployment.load(arguments.config), build_session()
+    warehouse = Warehouse(spark, deployment.warehouse)
+    specs = [spec for spec in deployment.specs if spec.is_due(arguments.connection)]
+    streams = [TableStream(deployment.connect(spark, spec.connection_id), warehouse, spec) for spec in specs]
+    follow_tables(streams, arguments.interval)
+
+
 def _named_table(arguments: argparse.Namespace) -> TableSync:
     deployment, spark = Deployment.load(arguments.config), build_session()
     for spec in deployment.specs:
@@ -79,6 +88,12 @@ def _parser() -> argparse.ArgumentParser:
     sync.add_argument("--concurrent-tables", type=int, default=8)
     sync.set_defaults(command=_sync)
 
+    stream = commands.add_parser("stream", help="follow the feed files of all active tables")
+    stream.add_argument("config")
+    stream.add_argument("--connection", help="follow only the tables of this connection")
+    stream.add_argument("--interval", help="such as '1 minute'; without it, stop when no files are waiting")
+    stream.set_defaults(command=_stream)
+
     one_table = argparse.ArgumentParser(add_help=False)
     for name in ("config", "dataset", "table"):
         one_table.add_argument(name)

@@ -6,7 +6,12 @@ from mirrorlog.jobs.audit.feeds import (
     declared_key_check,
     snapshot_handover_check,
 )
-from mirrorlog.jobs.audit.replicas import consistent_cut_totals, ledger_bill_reconciliation, orphan_line_check
+from mirrorlog.jobs.audit.replicas import (
+    consistent_cut_totals,
+    ledger_bill_reconciliation,
+    orphan_line_check,
+    unbalanced_vouchers,
+)
 
 __all__ = [
     "before_image_check",
@@ -16,4 +21,5 @@ __all__ = [
     "ledger_bill_reconciliation",
     "orphan_line_check",
     "snapshot_handover_check",
+    "unbalanced_vouchers",
 ]

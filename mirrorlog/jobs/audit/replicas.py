@@ -63,6 +63,22 @@ def consistent_cut_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def unbalanced_vouchers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The vouchers whose debits and credits differ at the end of the log, as they do when an entry is lost."""
+    chain = Chain(spark, data_dir)
+    return (
+        chain.current(LEDGER, upto=chain.source(LEDGER.connection).log_end())
+        .where("voucher_id IS NOT NULL")
+        .groupBy("voucher_id")
+        .agg(
+            F.count("*").alias("entry_count"),
+            F.sum("amount").cast("decimal(38,4)").alias("imbalance"),
+            F.max(LSN).alias("last_lsn"),
+        )
+        .where("imbalance != 0")
+    )
+
+
 def ledger_bill_reconciliation(
     spark: SparkSession, data_dir: str, ledger_opened: datetime = datetime(2024, 1, 1)
 ) -> DataFrame:

@@ -211,7 +211,7 @@ class Chain:
         return TableSync(self.source(table.connection), self.new_warehouse(), table.spec(**options))
 
     def new_guarded_replica(self, table: ChainTable) -> GuardedReplica:
-        return GuardedReplica(self.new_warehouse().replica(*table.spec().target), table.keys)
+        return GuardedReplica(self.new_warehouse().guarded_replica(*table.spec().target), table.keys)
 
     def _path(self, name: str) -> str:
         return f"{self.data_dir}/{name}.parquet"

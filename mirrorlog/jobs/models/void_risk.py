@@ -37,9 +37,9 @@ def _features() -> list[str]:
 def void_probabilities(examples: DataFrame, train_upto: str) -> DataFrame:
     """Fit a logistic regression to the examples opened up to a position, and score the later ones."""
     is_training = F.col(LSN) <= train_upto
-    examples, training_size = Scratch(examples.sparkSession).save_counting(examples, is_training)
+    examples = Scratch(examples.sparkSession).save(examples)
     log_odds = F.lit(0.0)
-    if training_size:
+    if not examples.where(is_training).isEmpty():
         training = examples.where(is_training).select(
             array_to_vector(F.expr(f"array({', '.join(_features())})")).alias("features"),
             F.col("was_voided").cast("double").alias("label"),

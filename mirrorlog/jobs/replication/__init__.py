@@ -2,7 +2,7 @@
 
 from mirrorlog.jobs.replication.configured import connection_sync, multi_table_sync
 from mirrorlog.jobs.replication.derived import maintained_bill_lines, maintained_daily_revenue, sampled_replica
-from mirrorlog.jobs.replication.feeds import change_event_export, net_changes
+from mirrorlog.jobs.replication.feeds import change_event_export, net_changes, undo_range_feed
 from mirrorlog.jobs.replication.runs import (
     checkpoint_resume,
     composite_key_sync,
@@ -43,4 +43,5 @@ __all__ = [
     "sampled_replica",
     "snapshot_backfill",
     "soft_delete_sync",
+    "undo_range_feed",
 ]

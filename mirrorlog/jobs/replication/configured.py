@@ -54,7 +54,7 @@ def connection_sync(spark: SparkSession, data_dir: str, connection_id: str = "ac
 
     def take_over(entry: tuple[TableSpec, str | None]) -> None:
         spec, state_json = entry
-        if spec.active and spec.connection_id == connection_id:
+        if spec.is_due(connection_id):
             # The run below reports an unusable spec.
             with suppress(ConfigurationError):
                 TableSync(chain.source(connection_id), warehouse, spec).take_over(state_json, run_time(1))

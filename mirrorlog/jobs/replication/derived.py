@@ -86,7 +86,7 @@ def sampled_replica(spark: SparkSession, data_dir: str, share: float = 0.1) -> D
     candidates = chain.current(LINES).where(is_sampled("fr_key", share))
     lines.replace(candidates.join(chosen, F.expr("fr_key = bill_key"), "left_semi"))
     their_lines = lines.read().selectExpr("fr_key AS bill_key", "pr_key AS line_key", "amount")
-    # An inner join can be split on a bill with very many lines, which the outer side of a join cannot.
+    # Spark can split an inner join on a bill with very many lines, but not a left join from the bills.
     without_lines = chosen.join(their_lines.select("bill_key").distinct(), "bill_key", "left_anti")
     return (
         their_lines.join(chosen, "bill_key")

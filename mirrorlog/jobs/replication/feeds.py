@@ -3,10 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from mirrorlog.functions.envelope import COMMIT_TIME, LSN, SEQVAL
-from mirrorlog.functions.positions import LogRange
-from mirrorlog.jobs.chain import LEDGER, LINES, SECOND_CUT, SNAPSHOT_POSITION, Chain
+from mirrorlog.functions.positions import WHOLE_LOG, LogRange
+from mirrorlog.jobs.chain import FIRST_CUT, LEDGER, LINES, SECOND_CUT, SNAPSHOT_POSITION, Chain
 from mirrorlog.operators.commits import with_commit_time
-from mirrorlog.operators.feeds import change_events, net_effect
+from mirrorlog.operators.feeds import change_events, net_effect, undoing_changes
 from mirrorlog.session import new_workspace
 from mirrorlog.sinks.events import publish_events
 
@@ -18,6 +18,17 @@ def net_changes(
     return net_effect(Chain(spark, data_dir).changes(LINES, LogRange(after, upto)), LINES.keys)
 
 
+def undo_range_feed(
+    spark: SparkSession, data_dir: str, after: str = FIRST_CUT, upto: str = "00020010000000000000"
+) -> DataFrame:
+    """The changes that would take back what a faulty range of the log did to the bill lines."""
+    chain = Chain(spark, data_dir)
+    earlier, faulty, later = WHOLE_LOG.cut_at(after, upto)
+    return undoing_changes(
+        chain.entries(LINES, earlier), chain.changes(LINES, faulty), chain.changes(LINES, later), LINES.keys
+    )
+
+
 def change_event_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the ledger's changes as JSON events with before and after images, and list them as read back."""
     chain = Chain(spark, data_dir)

@@ -1,5 +1,6 @@
 """Streams that keep replicas, histories and archives."""
 
+from collections.abc import Sequence
 from dataclasses import replace
 from datetime import datetime
 
@@ -7,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mirrorlog.functions.envelope import LOG_ORDER, SYNC_DATE, SYNC_TIME
+from mirrorlog.functions.positions import LogRange
 from mirrorlog.functions.times import wall_clock
 from mirrorlog.jobs.chain import (
     ACCOUNT_TABLES,
@@ -19,38 +21,38 @@ from mirrorlog.jobs.chain import (
     Chain,
     ChainTable,
 )
-from mirrorlog.operators.frames import union_labelled, without_nulls
-from mirrorlog.operators.normalise import with_sync_time
+from mirrorlog.operators.frames import without_nulls
 from mirrorlog.plans.export_sync import ExportSync
-from mirrorlog.session import map_concurrently, new_workspace
+from mirrorlog.session import new_workspace
 from mirrorlog.sinks.table import Table
 from mirrorlog.streaming.journal import ChangeArchive
-from mirrorlog.streaming.replay import replay_feed, replay_lines
-from mirrorlog.streaming.replication import HistorySink, ReplicaSink
+from mirrorlog.streaming.replay import ReplayedSource, replay_feed, replay_lines
+from mirrorlog.streaming.replication import HistorySink
+from mirrorlog.streaming.table_stream import TableStream, follow_tables
+
+
+def _followed(chain: Chain, tables: Sequence[ChainTable], spans: Sequence[LogRange]) -> dict[ChainTable, DataFrame]:
+    """The replicas of `tables` after their feeds have landed span by span, with a run of the streams after each."""
+    warehouse = chain.new_warehouse()
+    replay = ReplayedSource(chain.source(tables[0].connection), new_workspace(chain.spark, "inbox"))
+    streams = [TableStream(replay.source, warehouse, table.spec()) for table in tables]
+    for span in spans:
+        replay.land([table.source_table for table in tables], span)
+        follow_tables(streams)
+    return {table: stream.replica.read() for table, stream in zip(tables, streams, strict=True)}
 
 
 def stream_sync(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the bill lines' replica current from a stream, starting from their snapshot."""
-    chain = Chain(spark, data_dir)
-    replica = chain.new_guarded_replica(LINES)
-    replica.merge(with_sync_time(chain.snapshot(LINES)))
-    deliveries = [chain.raw_changes(LINES, span) for span in IN_ORDER]
-    replay_feed(deliveries, ReplicaSink(replica), new_workspace(spark, "line-stream"))
-    return replica.read()
+    return _followed(Chain(spark, data_dir), [LINES], IN_ORDER)[LINES]
 
 
 def stream_multi_table_sync(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Keep all replicas of the accounts current, with one stream and checkpoint per table, running side by side."""
+    """Keep all replicas of the accounts current in one streaming job, although a part of each feed comes late."""
     chain = Chain(spark, data_dir)
-
-    def follow(table: ChainTable) -> tuple[str, DataFrame]:
-        replica = chain.new_guarded_replica(table)
-        deliveries = [chain.raw_changes(table, span) for span in OUT_OF_ORDER]
-        replay_feed(deliveries, ReplicaSink(replica), new_workspace(spark, f"{table.name}-stream"))
-        shown = [f"{table.keys[0]} AS row_key", "workstation_id", "modified_at", *LOG_ORDER]
-        return table.feed, replica.read().selectExpr(*shown)
-
-    return union_labelled(dict(map_concurrently(spark, follow, ACCOUNT_TABLES)), "feed")
+    replicas = _followed(chain, ACCOUNT_TABLES, OUT_OF_ORDER)
+    shown = ["workstation_id", "modified_at", *LOG_ORDER]
+    return chain.per_feed(replicas, lambda table: replicas[table].selectExpr(f"{table.keys[0]} AS row_key", *shown))
 
 
 def stream_export_ingest(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -44,9 +44,9 @@ def dependent_transactions(touches: DataFrame, row: Sequence[str], is_origin: Co
     reached = touches.where(is_origin).select(LSN).distinct()
     levels: list[DataFrame] = []
     for hops in itertools.count():
-        frontier, size = scratch.save_counting(reached.withColumn("hops", F.lit(hops)))
-        levels.append(frontier)
-        if not size:
+        frontier = scratch.save(reached.withColumn("hops", F.lit(hops)))
+        levels = scratch.extended(levels, frontier)
+        if frontier.isEmpty():
             break
         tainted = touches.join(frontier, LSN, "left_semi").groupBy(*row).agg(F.min(LSN).alias("__since"))
         later = salted_join(touches, tainted, row, hot).where(f"{LSN} > __since").select(LSN).distinct()

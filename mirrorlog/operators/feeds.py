@@ -19,7 +19,7 @@ from mirrorlog.functions.envelope import (
     is_live,
     payload_columns,
 )
-from mirrorlog.operators.latest import current_rows, distinct_changes
+from mirrorlog.operators.latest import current_rows, distinct_changes, latest_per_key
 
 
 def net_effect(changes: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -52,6 +52,25 @@ def compact_feed(older: DataFrame, recent: DataFrame, keys: Sequence[str]) -> Da
     return current_rows(older, keys).unionByName(recent.distinct())
 
 
+def undoing_changes(earlier: DataFrame, faulty: DataFrame, later: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """At most one change per key of `faulty` that takes it back to where the `earlier` changes had left it.
+
+    `changed_since` marks the keys that also have `later` changes, which the undo would overwrite.
+    """
+    key_columns, image = quote_all(keys), F.struct(*quote_all(payload_columns(faulty)))
+    left = latest_per_key(faulty, keys).select(*key_columns, F.when(is_live(), image).alias("__left"))
+    wanted = current_rows(earlier, keys).select(*key_columns, image.alias("__wanted"))
+    moved_on = later.select(*key_columns).distinct().withColumn("__moved_on", F.lit(True))
+    operation = F.when(F.isnull("__wanted"), DELETE).when(F.isnull("__left"), INSERT).otherwise(AFTER_UPDATE)
+    return (
+        left.join(wanted, list(keys), "left")
+        .join(moved_on, list(keys), "left")
+        .withColumn("__image", F.coalesce("__wanted", "__left"))
+        .where("__image IS NOT NULL")
+        .select("__image.*", operation.cast("long").alias(OPERATION), F.isnotnull("__moved_on").alias("changed_since"))
+    )
+
+
 def change_events(changes: DataFrame, keys: Sequence[str]) -> DataFrame:
     """One 'create', 'update' or 'delete' event per key and statement, with its `before` and `after` rows.
 

@@ -30,11 +30,11 @@ def follow_to_end(links: DataFrame, scratch: Scratch) -> DataFrame:
             "steps + coalesce(onward.steps, 0) AS steps",
             "coalesce(onward.arrived, true) AS arrived",
         )
-        saved, still_moving = scratch.save_counting(jumped, ~F.col("arrived"))
-        arrived.append(saved.where("arrived"))
-        if not still_moving:
-            return union_all(arrived).select("src", "dst", "steps")
+        saved = scratch.save(jumped)
+        arrived = scratch.extended(arrived, saved.where("arrived"))
         moving = saved.where("NOT arrived")
+        if moving.isEmpty():
+            return union_all(arrived).select("src", "dst", "steps")
 
 
 def connected_components(nodes: DataFrame, edges: DataFrame, scratch: Scratch) -> DataFrame:
@@ -46,8 +46,8 @@ def connected_components(nodes: DataFrame, edges: DataFrame, scratch: Scratch) -
     labels = nodes.selectExpr("node", "node AS leader")
     while True:
         downward = edges.where("src != dst").selectExpr("greatest(src, dst) AS src", "least(src, dst) AS dst")
-        edges, remaining = scratch.save_counting(downward.distinct())
-        if not remaining:
+        edges = scratch.save(downward.distinct())
+        if edges.isEmpty():
             return _with_size(scratch.save(labels))
         roots = follow_to_end(scratch.save(edges.groupBy("src").agg(F.min("dst").alias("dst"))), scratch)
         labels = _moved_to_root(labels, "leader", roots)
@@ -74,29 +74,30 @@ def cyclic_groups(edges: DataFrame, scratch: Scratch) -> DataFrame:
     are the same, it leads the group. Edges between nodes that disagree lie on no cycle and are dropped, which
     splits the graph for the next pass. No pass holds more than a few rows per edge.
     """
-    edges, remaining = scratch.save_counting(edges.select("src", "dst").distinct())
+    edges = scratch.save(edges.select("src", "dst").distinct())
     members = [edges.selectExpr("src AS node", "src AS leader").limit(0)]
-    while remaining:
-        edges = _without_dead_ends(edges, remaining, scratch)
+    while not edges.isEmpty():
+        edges = _without_dead_ends(edges, scratch)
         horizons = _least_reachable(edges, scratch)
         agreeing = edges.join(horizons.withColumnRenamed("node", "src"), "src").join(
             horizons.withColumnRenamed("node", "dst"), ["dst", "ahead", "behind"]
         )
-        agreeing, remaining = scratch.save_counting(agreeing, F.expr("ahead != behind"))
+        agreeing = scratch.save(agreeing)
         members.append(agreeing.where("ahead = behind").selectExpr("src AS node", "ahead AS leader"))
         edges = agreeing.where("ahead != behind").select("src", "dst")
     return _with_size(union_all(members).distinct())
 
 
-def _without_dead_ends(edges: DataFrame, count: int, scratch: Scratch) -> DataFrame:
+def _without_dead_ends(edges: DataFrame, scratch: Scratch) -> DataFrame:
     """Peel off edges that nothing leads into or out of, for as long as that shrinks the graph quickly."""
+    count = edges.count()
     while True:
         kept = edges
         for end, other in (("dst", "src"), ("src", "dst")):
             continued = edges.selectExpr(f"{other} AS {end}").distinct()
             kept = salted_join(kept, continued, [end], HotKeys.find(edges, [end]), "left_semi")
-        before = count
-        edges, count = scratch.save_counting(kept)
+        edges = scratch.save(kept)
+        before, count = count, edges.count()
         if not 0 < count <= _WORTH_PEELING * before:
             return edges
 
@@ -123,7 +124,8 @@ def _least_reachable(edges: DataFrame, scratch: Scratch) -> DataFrame:
             .groupBy("forward", "node")
             .agg(*(F.min(name).alias(name) for name in ("best", "far", "known")))
         )
-        state, improved = scratch.save_counting(merged, F.expr("best < known"))
+        state = scratch.save(merged)
+        improved = not state.where("best < known").isEmpty()
     return scratch.save(
         state.groupBy("node").agg(
             F.expr("coalesce(min(best) FILTER (WHERE forward), node) AS ahead"),
@@ -145,11 +147,11 @@ def path_totals(edges: DataFrame, scratch: Scratch) -> DataFrame:
     terms = salted_join(terms, inner_nodes, ["dst"], HotKeys.find(terms, ["dst"]), "left")
     finished: list[DataFrame] = []
     while True:
-        counted = with_group_value(terms, ["src"], "open_terms", F.count("is_open"), hot)
-        saved, newly_finished = scratch.save_counting(counted, F.col("open_terms") == 0)
+        saved = scratch.save(with_group_value(terms, ["src"], "open_terms", F.count("is_open"), hot))
+        newly_finished = saved.where("open_terms = 0")
         # Off the cycles, each pass finishes at least the lowest node. What is left reaches a cycle.
-        if not newly_finished:
-            return union_all([saved.limit(0), *finished]).select("src", "dst", "weight", "depth")
+        if newly_finished.isEmpty():
+            return union_all([newly_finished, *finished]).select("src", "dst", "weight", "depth")
         substitutes = union_all([saved.where("open_terms <= 1"), *finished]).selectExpr(
             "src AS dst", "struct(dst, weight, depth, is_open) AS part"
         )
@@ -165,7 +167,7 @@ def path_totals(edges: DataFrame, scratch: Scratch) -> DataFrame:
                 "try_add(depth, coalesce(part.depth, 0)) AS depth",
             )
         )
-        finished.append(saved.where("open_terms = 0"))
+        finished = scratch.extended(finished, newly_finished)
         terms = _summed(substituted, "src", "dst", "is_open")
 
 

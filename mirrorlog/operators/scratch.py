@@ -2,11 +2,14 @@
 
 import itertools
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
+from mirrorlog.operators.frames import union_all
 from mirrorlog.session import new_workspace
 
+# A union of more tables than this is saved as one, so that plans stay small over any number of passes.
+_MOST_PARTS = 12
+
 
 class Scratch:
     """Cuts lineage by writing Parquet to the shared folder, so a lost executor costs one pass at most.
@@ -24,9 +27,7 @@ class Scratch:
         rows.write.parquet(path)
         return self._spark.read.schema(rows.schema).parquet(path)
 
-    def save_counting(self, rows: DataFrame, condition: Column | None = None) -> tuple[DataFrame, int]:
-        """Save `rows`, and count them or those that satisfy `condition` in the same pass."""
-        counted = Observation()
-        count = F.count("*") if condition is None else F.count_if(condition)
-        saved = self.save(rows.observe(counted, count.alias("rows")))
-        return saved, counted.get["rows"]
+    def extended(self, parts: list[DataFrame], part: DataFrame) -> list[DataFrame]:
+        """A short list of frames that together hold the rows of `parts` and of `part`."""
+        parts = [*parts, part]
+        return [self.save(union_all(parts))] if len(parts) > _MOST_PARTS else parts

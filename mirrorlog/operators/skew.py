@@ -35,14 +35,15 @@ def key_hash(keys: Sequence[str]) -> str:
     return f"xxhash64({', '.join(quote_all(keys))})"
 
 
-def _estimated_bytes(rows: DataFrame) -> int:
+def estimated_bytes(rows: DataFrame) -> int:
+    """The planner's estimate, which for a scan follows the size of the files and costs no job."""
     return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
 
 
 def on_all_cores(rows: DataFrame) -> DataFrame:
     """Before costly work per row, spread an input that is too small for Spark to cut into a piece per core."""
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    if rows.isStreaming or _estimated_bytes(rows) >= cores * _SMALLEST_SPLIT_BYTES:
+    if rows.isStreaming or estimated_bytes(rows) >= cores * _SMALLEST_SPLIT_BYTES:
         return rows
     return rows.repartition(cores)
 
@@ -57,7 +58,7 @@ class HotKeys:
     def find(cls, rows: DataFrame, keys: Sequence[str]) -> "HotKeys":
         """Sample the key columns of `rows`, which should be cheap to read, such as a feed's own scan."""
         threshold = HOT_KEY_ROWS.get(rows.sparkSession)
-        if _estimated_bytes(rows) < threshold * _LEAST_BYTES_PER_ROW:
+        if estimated_bytes(rows) < threshold * _LEAST_BYTES_PER_ROW:
             return cls({})
         fraction = min(1.0, _SAMPLED_AT_THRESHOLD / threshold)
         heaviest = (

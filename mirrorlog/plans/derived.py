@@ -53,14 +53,13 @@ class VersionHistory:
         changes = normalise(self._source.changes(self._source_table, span))
         commits, marks = self._source.commits(span), {_APPLIED_LSN: bound}
 
-        def extended(stored: DataFrame) -> DataFrame:
-            added = extend_versions(stored.where(IS_LATEST), changes, commits, self._keys)
-            return stored.where(f"NOT {IS_LATEST}").unionByName(added)
+        def extended(latest: DataFrame | None) -> DataFrame:
+            return extend_versions(latest, changes, commits, self._keys)
 
         if applied is None:
-            self.table.replace(extend_versions(None, changes, commits, self._keys), marks)
+            self.table.replace(extended(None), marks)
         else:
-            self.table.merge(changes, self._keys, extended, among=F.col(IS_LATEST), marks=marks)
+            self.table.merge(changes, self._keys, extended, partition=f"{IS_LATEST}=true", marks=marks)
 
     def read(self) -> DataFrame:
         stored = self.table.read()

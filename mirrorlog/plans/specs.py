@@ -17,6 +17,7 @@ class TableSpec:
 
     Attributes:
         primary_key: One column name or several, in any case.
+        active: The table is skipped only if this is false.
         columns: If given, only these columns and the key are staged and stored.
         row_filter: If given, a SQL condition on the source row. Rows enter and leave the replica as updates
             make it true or not.
@@ -32,7 +33,7 @@ class TableSpec:
     target_dataset: str | None
     target_table: str | None
     primary_key: str | Sequence[str] | None
-    active: bool = True
+    active: bool | None = True
     spec_id: int | None = None
     columns: Sequence[str] | None = None
     row_filter: str | None = None
@@ -45,6 +46,14 @@ class TableSpec:
     def target(self) -> tuple[str | None, str | None]:
         return self.target_dataset, self.target_table
 
+    @property
+    def is_full_copy(self) -> bool:
+        return not (self.columns or self.row_filter or self.trust_update_mask or self.soft_delete)
+
+    def is_due(self, connection_id: str | None = None) -> bool:
+        """Whether a run over all connections, or over the one given, covers this table."""
+        return self.active is not False and connection_id in (None, self.connection_id)
+
     def check(self) -> None:
         """Refuse a spec that is incomplete or contradicts itself."""
         for name in ("connection_id", "source_table", "target_dataset", "target_table"):
@@ -75,7 +84,7 @@ def read_spec_table(rows: DataFrame) -> list[tuple[TableSpec, str | None]]:
                 row.target_dataset,
                 row.target_table,
                 row.primary_key,
-                active=row.active is not False,
+                active=row.active,
                 spec_id=row.spec_id,
             ),
             row.state_json,

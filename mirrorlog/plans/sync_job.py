@@ -78,11 +78,7 @@ def sync_tables(
     spark = warehouse.spark
     sync_time = sync_time or current_sync_time(spark)
     owners = target_owners(specs)
-    chosen = {
-        place: spec
-        for place, spec in enumerate(specs)
-        if spec.active and connection_id in (None, spec.connection_id)
-    }
+    chosen = {place: spec for place, spec in enumerate(specs) if spec.is_due(connection_id)}
 
     def open_connection(name: str | None) -> tuple[ChangeSource, str] | Exception:
         try:

@@ -122,7 +122,9 @@ class TableSync:
             batch = delete_unless(batch, self.keys, F.expr(spec.row_filter))
         batch = keep_payload(batch, columns)
         if spec.soft_delete:
-            batch = mark_deletes(batch, self.keys, self.source.commits(span))
+            commits = self.source.commits(span)
+            # A snapshot has no deletes, and no commits at all lets the planner drop the join.
+            batch = mark_deletes(batch, self.keys, commits.limit(0) if span.upto == ZERO else commits)
         batch = with_sync_time(batch, sync_time)
         return stage(self.staging, [batch]) if spec.staged else batch
 

@@ -5,11 +5,13 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mirrorlog.functions.columns import has_null, resolve_columns
+from mirrorlog.functions.columns import has_null, quote_all, resolve_columns
 from mirrorlog.functions.envelope import LSN, SYNC_DATE, is_delete, is_live, payload_columns
 from mirrorlog.functions.positions import ZERO, LogRange
 from mirrorlog.operators.merge import conform_batch, merge_changes, merge_newer, winning_changes
 from mirrorlog.operators.normalise import with_sync_date
+from mirrorlog.operators.skew import HotKeys, estimated_bytes
+from mirrorlog.session import SMALL_TABLE_BYTES
 from mirrorlog.sinks.table import Marks, Table
 
 
@@ -17,6 +19,16 @@ def replica_table(spark: SparkSession, path: str) -> Table:
     return Table(spark, path, partition_by=[SYNC_DATE])
 
 
+def _clustered_winners(batch: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The winning changes with adjacent keys in each partition, so that later batches affect few files."""
+    if estimated_bytes(batch) <= SMALL_TABLE_BYTES.get(batch.sparkSession):
+        return winning_changes(batch, keys)
+    if HotKeys.find(batch, keys):
+        return winning_changes(batch, keys).repartitionByRange(*quote_all(keys))
+    # No key needs reducing before the shuffle, so one shuffle by range serves both purposes.
+    return winning_changes(batch.repartitionByRange(*quote_all(keys)), keys)
+
+
 class Replica:
     """A replica for batches that arrive in log order. Batches are normalised and stamped with `sync_time`.
 
@@ -33,7 +45,7 @@ class Replica:
 
     def create(self, batch: DataFrame) -> None:
         """Create or replace the replica from `batch` alone. An empty batch gives an empty, typed table."""
-        winners = winning_changes(batch, resolve_columns(self._keys, payload_columns(batch)))
+        winners = _clustered_winners(batch, resolve_columns(self._keys, payload_columns(batch)))
         self.table.replace(with_sync_date(winners if self._keep_deletes else winners.where(is_live())))
 
     def merge(self, batch: DataFrame, span: LogRange, *, allow_new_columns: bool = False) -> None:

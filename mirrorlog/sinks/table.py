@@ -24,7 +24,7 @@ from pyspark.sql.types import StructType
 
 from mirrorlog.errors import SchemaMismatchError
 from mirrorlog.functions.columns import keys_alike, quote, quote_all
-from mirrorlog.session import SMALL_TABLE_BYTES, TARGET_FILE_BYTES
+from mirrorlog.session import SMALL_TABLE_BYTES, TARGET_FILE_BYTES, empty_frame
 from mirrorlog.sinks.files import Folder, Records
 
 # Named like a partition column, so that Spark reads the files of many writes in one scan.
@@ -91,7 +91,7 @@ class Table:
         Parquet statistics then skip the rest of a table that grows in the order of that column.
         """
         stored = self.read(number)
-        if self._is_small(self.version(number)):
+        if self._is_small(self.version(number).file_sizes):
             return stored
         least, greatest = rows.agg(F.min(quote(column)), F.max(quote(column))).first()
         return stored.where(F.col(quote(column)).between(least, greatest))
@@ -109,9 +109,8 @@ class Table:
 
     def last_written(self) -> DataFrame:
         """The rows that the latest commit wrote."""
-        number = self._versions.last_number()
-        old, new = self.version(number - 1), self.version(number)
-        return self._scan(new.schema, new.file_sizes.keys() - old.file_sizes.keys())
+        last = self.version()
+        return self._scan(last.schema, [name for name in last.file_sizes if _version_of(name) == last.number])
 
     def replace(self, rows: DataFrame, marks: Marks | None = None) -> None:
         """Create the table, or replace all its rows and its schema."""
@@ -131,16 +130,20 @@ class Table:
         keys: Sequence[str],
         combine: Callable[[DataFrame], DataFrame],
         *,
+        partition: str | None = None,
         among: Column | None = None,
         marks: Marks | None = None,
     ) -> None:
-        """Rewrite the files that hold a key of `rows`, considering only stored rows that satisfy `among`.
+        """Rewrite at least the files in which a row that satisfies `among` has a key of `rows`.
 
         `combine` gets all the rows of those files, of other keys too, and returns what replaces them. If the
-        table does not exist yet, it gets no rows and the columns of `rows`.
+        table does not exist yet, it gets no rows and the columns of `rows`. With a `partition`, written like its
+        folder as `column=value`, it gets rows of that partition only.
         """
         base = self.version()
-        affected = base.file_sizes if self._is_small(base) else self._files_holding(base, rows, keys, among)
+        affected = {name: size for name, size in base.file_sizes.items() if partition in (None, *_partition_of(name))}
+        if not self._is_small(affected):
+            affected = self._files_holding(self._open(base.schema, affected), rows, keys, among)
         stored = self._scan(base.schema if base.number else rows.schema, affected)
         self._commit(base, affected, combine(stored), marks)
 
@@ -187,8 +190,8 @@ class Table:
             names -= self.version(number).file_sizes.keys()
         return names
 
-    def _is_small(self, version: Version) -> bool:
-        return sum(version.file_sizes.values()) <= SMALL_TABLE_BYTES.get(self.spark)
+    def _is_small(self, file_sizes: Mapping[str, int]) -> bool:
+        return sum(file_sizes.values()) <= SMALL_TABLE_BYTES.get(self.spark)
 
     def _list(self, write: str) -> dict[str, int]:
         return self._data.sizes(f"{write}/{'*=*/' * len(self.partition_by)}part-*")
@@ -200,14 +203,11 @@ class Table:
 
     def _scan(self, schema: StructType, names: Collection[str]) -> DataFrame:
         if not names:
-            return self.spark.range(0).select(F.lit(None).cast(schema).alias("row")).select("row.*").limit(0)
+            return empty_frame(self.spark, schema)
         return self._open(schema, names).selectExpr(*quote_all(schema.names))
 
-    def _files_holding(
-        self, version: Version, rows: DataFrame, keys: Sequence[str], among: Column | None
-    ) -> set[str]:
+    def _files_holding(self, stored: DataFrame, rows: DataFrame, keys: Sequence[str], among: Column | None) -> set[str]:
         """Search the key columns only. One name per affected file comes back, never a row."""
-        stored = self._open(version.schema, version.file_sizes)
         if among is not None:
             stored = stored.where(among)
         located = stored.selectExpr(*quote_all(keys), "_metadata.file_path AS __file").alias("stored")

@@ -13,7 +13,7 @@ from mirrorlog.sinks.table import Table
 
 @dataclass(frozen=True)
 class Warehouse:
-    """Replicas, staging tables and saved positions under `root`, each under its dataset and table name."""
+    """Replicas, staging tables and progress under `root`, each under its dataset and table name."""
 
     spark: SparkSession
     root: str
@@ -21,12 +21,19 @@ class Warehouse:
     def replica(self, dataset: str, table: str) -> Table:
         return replica_table(self.spark, self._path("replicas", dataset, table))
 
+    def guarded_replica(self, dataset: str, table: str) -> Table:
+        """Kept apart from the plain replicas, since it also stores deletes. Read it through `GuardedReplica`."""
+        return replica_table(self.spark, self._path("guarded", dataset, table))
+
     def staging(self, dataset: str, table: str) -> Table:
         return Table(self.spark, self._path("staging", dataset, table))
 
     def position(self, connection_id: str, dataset: str, table: str) -> SavedPosition:
         return SavedPosition(self.spark, self._path("state", connection_id, dataset, table))
 
+    def checkpoint(self, connection_id: str, dataset: str, table: str) -> str:
+        return self._path("checkpoints", connection_id, dataset, table)
+
     def _path(self, *names: str) -> str:
         return "/".join([self.root.rstrip("/"), *map(path_segment, names)])
 

@@ -8,15 +8,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from mirrorlog.errors import ConfigurationError
-from mirrorlog.functions.envelope import (
-    COMMIT_TIME,
-    ENVELOPE,
-    LSN,
-    STORED_PREFIX,
-    payload_columns,
-    source_name,
-)
+from mirrorlog.functions.envelope import COMMIT_TIME, ENVELOPE, LSN, STORED_PREFIX, source_name
 from mirrorlog.functions.positions import WHOLE_LOG, ZERO, LogRange, to_hex
+from mirrorlog.session import empty_frame
 
 # Extracts spell the source's prefix `__$` as `raw_`.
 _SOURCE_NAMES = {"raw_" + name.removeprefix(STORED_PREFIX): source_name(name) for name in ENVELOPE}
@@ -25,8 +19,10 @@ _COMMIT_LOG_SCHEMA = (
 )
 
 
-def _with_source_names(extract: DataFrame) -> DataFrame:
-    return extract.withColumnsRenamed(_SOURCE_NAMES)
+def append_to_feed(raw_changes: DataFrame, folder: str) -> None:
+    """Add changes from any source to the extracted feed in `folder`."""
+    extract_names = {source: extract for extract, source in _SOURCE_NAMES.items()}
+    raw_changes.withColumnsRenamed(extract_names).write.mode("append").parquet(folder)
 
 
 @dataclass(frozen=True)
@@ -53,16 +49,14 @@ class ParquetSource:
     tables: Mapping[str, Extract]
 
     def columns(self, table: str) -> list[str]:
-        return payload_columns(self._feed(table))
+        return self._payload(table).names
 
     def snapshot(self, table: str, keys: Sequence[str] = ()) -> DataFrame:
         extract = self._extract(table)
         if extract.snapshot is None:
-            return self._feed(table).drop(*_SOURCE_NAMES.values()).limit(0)
-        if extract.schema is None:
-            return self.spark.read.parquet(extract.snapshot)
-        payload = [field for field in StructType.fromDDL(extract.schema) if field.name not in _SOURCE_NAMES]
-        return self.spark.read.schema(StructType(payload)).parquet(extract.snapshot)
+            return empty_frame(self.spark, self._payload(table))
+        reader = self.spark.read.schema(self._payload(table)) if extract.schema else self.spark.read
+        return reader.parquet(extract.snapshot)
 
     def snapshot_position(self, table: str) -> str | None:
         extract = self._extract(table)
@@ -71,12 +65,10 @@ class ParquetSource:
     def changes(self, table: str, span: LogRange = WHOLE_LOG) -> DataFrame:
         return self._feed(table).where(span.holds(F.col(source_name(LSN))))
 
-    def stream_changes(self, table: str, files_per_batch: int | None = None) -> DataFrame:
+    def stream_changes(self, table: str) -> DataFrame:
         """The raw changes as a stream that picks up files as they land in the feed's folder."""
-        extract = self._extract(table)
-        schema = extract.schema or self.spark.read.parquet(extract.changes).schema
-        options = {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {}
-        return _with_source_names(self.spark.readStream.schema(schema).options(**options).parquet(extract.changes))
+        files = self.spark.readStream.schema(self._schema(table)).parquet(self._extract(table).changes)
+        return files.withColumnsRenamed(_SOURCE_NAMES)
 
     def commits(self, span: LogRange = WHOLE_LOG) -> DataFrame:
         commits = self._log().where(span.holds(F.col("start_lsn")))
@@ -107,10 +99,18 @@ class ParquetSource:
             raise ConfigurationError(f"connection {self.connection_id!r} has no table {table!r}")
         return self.tables[table]
 
+    def _schema(self, table: str) -> StructType:
+        extract = self._extract(table)
+        return StructType.fromDDL(extract.schema) if extract.schema else self.spark.read.parquet(extract.changes).schema
+
+    def _payload(self, table: str) -> StructType:
+        envelope = {*_SOURCE_NAMES, *_SOURCE_NAMES.values()}
+        return StructType([field for field in self._schema(table) if field.name not in envelope])
+
     def _feed(self, table: str) -> DataFrame:
         extract = self._extract(table)
         reader = self.spark.read.schema(extract.schema) if extract.schema else self.spark.read
-        return _with_source_names(reader.parquet(extract.changes))
+        return reader.parquet(extract.changes).withColumnsRenamed(_SOURCE_NAMES)
 
     def _log(self) -> DataFrame:
         log = self.spark.read.schema(_COMMIT_LOG_SCHEMA).parquet(self.commit_log)

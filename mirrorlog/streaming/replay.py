@@ -1,13 +1,34 @@
 """Send stored changes through a streaming sink, to fill a new consumer from history."""
 
 from collections.abc import Callable, Iterable, Sequence
+from dataclasses import replace
 
 from pyspark.sql import DataFrame
 
+from mirrorlog.functions.positions import LogRange
+from mirrorlog.session import map_concurrently
+from mirrorlog.sinks.files import path_segment
 from mirrorlog.sources.json_export import LINE, stream_lines
+from mirrorlog.sources.parquet import ParquetSource, append_to_feed
 from mirrorlog.streaming.runner import BatchSink, drain_stream
 
 
+class ReplayedSource:
+    """A `source` with the snapshots of `stored`, whose feeds are folders under `root` that fill range by range."""
+
+    def __init__(self, stored: ParquetSource, root: str) -> None:
+        self._stored = stored
+        tables = {name: replace(files, changes=f"{root}/{path_segment(name)}") for name, files in stored.tables.items()}
+        self.source = replace(stored, tables=tables)
+
+    def land(self, tables: Sequence[str], span: LogRange) -> None:
+        map_concurrently(
+            self._stored.spark,
+            lambda table: append_to_feed(self._stored.changes(table, span), self.source.tables[table].changes),
+            tables,
+        )
+
+
 def replay_feeds(
     deliveries: Iterable[Sequence[DataFrame]], sink: BatchSink, root: str, prepare: Callable[..., DataFrame]
 ) -> None:

@@ -20,10 +20,12 @@ class ReplicaSink:
     """Merges each batch of raw or normalised changes into a replica."""
 
     replica: GuardedReplica
+    allow_new_columns: bool = False
 
     def __call__(self, batch: DataFrame, batch_id: str) -> None:
         if not self.replica.table.has_batch(batch_id):
-            self.replica.merge(with_sync_time(normalise(batch)), {BATCH: batch_id})
+            changes = with_sync_time(normalise(batch))
+            self.replica.merge(changes, {BATCH: batch_id}, allow_new_columns=self.allow_new_columns)
 
 
 @dataclass(frozen=True)

@@ -23,15 +23,17 @@ def start_stream(
         sink(batch, f"{query_id}/{number}")
 
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
-    return (
-        stream.writeStream.foreachBatch(deliver).option("checkpointLocation", checkpoint).trigger(**trigger).start()
-    )
+    return stream.writeStream.foreachBatch(deliver).option("checkpointLocation", checkpoint).trigger(**trigger).start()
 
 
-def drain_stream(stream: DataFrame, sink: BatchSink, checkpoint: str) -> None:
-    """Process everything that has arrived since the last call with this `checkpoint`, then stop."""
-    query = start_stream(stream, sink, checkpoint)
+def wait_for(query: StreamingQuery) -> None:
+    """Wait until the query ends, and stop it if the wait is interrupted."""
     try:
         query.awaitTermination()
     finally:
         query.stop()
+
+
+def drain_stream(stream: DataFrame, sink: BatchSink, checkpoint: str) -> None:
+    """Process everything that has arrived since the last call with this `checkpoint`, then stop."""
+    wait_for(start_stream(stream, sink, checkpoint))

@@ -7,6 +7,8 @@ from mirrorlog import Warehouse
 from mirrorlog.cli import main
 from mirrorlog.functions.positions import ZERO
 from mirrorlog.jobs import JOBS, replication
+from mirrorlog.sources.parquet import append_to_feed
+from tests.building import raw_feed
 from tests.comparing import assert_rows
 
 EXAMPLE = str(Path(__file__).parents[1] / "examples" / "tables.yaml")
@@ -55,3 +57,22 @@ def test_jobs_are_listed_and_run(spark, small_dir, tmp_path, capsys):
     assert len(capsys.readouterr().out.splitlines()) == len(JOBS)
     assert main(["run", "max_lsn", small_dir, "--output", f"{tmp_path}/out"]) == 0
     assert spark.read.parquet(f"{tmp_path}/out").count() == 2
+
+
+def test_feed_files_are_followed_although_another_table_fails(spark, tmp_path):
+    append_to_feed(raw_feed(spark, [(1, 1, 2, 1, "a")]), f"{tmp_path}/feed")
+    extracts = {"T": {"changes": f"{tmp_path}/feed"}, "LOST": {"changes": f"{tmp_path}/nowhere", "schema": "id int"}}
+    common = {"connection_id": "db", "target_dataset": "data", "primary_key": "id"}
+    document = {
+        "warehouse": str(tmp_path),
+        "connections": {"db": {"type": "parquet", "commit_log": f"{tmp_path}/commits", "tables": extracts}},
+        "tables": [{**common, "source_table": name, "target_table": name} for name in extracts],
+    }
+    (tmp_path / "tables.json").write_text(json.dumps(document))
+    assert main(["stream", f"{tmp_path}/tables.json"]) == 1
+    assert_rows(Warehouse(spark, str(tmp_path)).guarded_replica("data", "T").read().select("id", "v"), [(1, "a")])
+
+
+def test_a_stream_refuses_options_that_it_would_ignore(warehouse, caplog):
+    assert main(["stream", EXAMPLE, "--connection", "acc"]) == 1
+    assert "needs scheduled runs" in caplog.text

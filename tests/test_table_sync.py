@@ -7,6 +7,7 @@ import pytest
 from mirrorlog import SyncMode, TableSpec, TableSync, Warehouse, sync_tables
 from mirrorlog.errors import ConfigurationError, LogGapError, SchemaMismatchError, SyncFailedError
 from mirrorlog.functions.positions import ZERO, format_position
+from mirrorlog.session import HOT_KEY_ROWS, SMALL_TABLE_BYTES
 from tests.building import ListSource, SimulatedCrash, crash, day
 from tests.comparing import assert_rows
 
@@ -189,3 +190,18 @@ def test_a_connection_filter_leaves_other_connections_unopened(source, warehouse
     report = sync_tables(specs, {"db": source}.__getitem__, warehouse, connection_id="db")
     report.raise_for_failures()
     assert [outcome.spec for outcome in report.outcomes] == [SPEC]
+
+
+@pytest.mark.parametrize("copies", [0, 200], ids=["no hot key", "a hot key"])
+def test_a_large_replica_is_laid_out_so_that_recent_keys_affect_few_files(spark, tmp_path, copies):
+    session = spark.newSession()
+    session.conf.set(SMALL_TABLE_BYTES.name, 0)
+    session.conf.set(HOT_KEY_ROWS.name, 20)
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", False)
+    source = ListSource(session, [(key, "a") for key in [*range(400), *[0] * copies]])
+    sync = TableSync(source, Warehouse(session, str(tmp_path)), SPEC)
+    sync.run()
+    source.commit(*((1, key, 4, key, "b") for key in range(380, 420)))
+    sync.run()
+    rewritten, _ = sync.replica.table.difference(1, 2)
+    assert rewritten.count() <= 60 and sync.replica.read().count() == 420
