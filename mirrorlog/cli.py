@@ -29,7 +29,7 @@ def _sync(arguments: argparse.Namespace) -> None:
         concurrent_tables=arguments.concurrent_tables,
     )
     for outcome in report.outcomes:
-        detail = outcome.error if outcome.failed else f"{outcome.replica_rows} rows at {outcome.saved_lsn}"
+        detail = outcome.error if outcome.failed else f"now at {outcome.saved_lsn}"
         print(f"{outcome.spec.target_dataset}.{outcome.spec.target_table}: {outcome.mode}, {detail}")
     report.raise_for_failures()
 

@@ -21,6 +21,13 @@ def parse_position(text: object) -> str | None:
     return text.lower() if isinstance(text, str) and re.fullmatch(POSITION_PATTERN, text) else None
 
 
+def require_position(text: str) -> str:
+    """`text`, provided that it can be compared with stored positions as it stands."""
+    if text is None or parse_position(text) != text:
+        raise ValueError(f"{text!r} is not a position of 20 lower-case hex digits")
+    return text
+
+
 def format_position(number: int) -> str:
     return number.to_bytes(POSITION_BYTES, "big").hex()
 
@@ -39,8 +46,8 @@ class LogRange:
 
     def __post_init__(self) -> None:
         for end in (self.after, self.upto):
-            if parse_position(end) != end:
-                raise ValueError(f"{end!r} is not a position of 20 lower-case hex digits")
+            if end is not None:
+                require_position(end)
 
     @classmethod
     def starting_at(cls, first: str | None, upto: str | None = None) -> "LogRange":

@@ -14,6 +14,7 @@ from mirrorlog.operators.commits import with_commit_time
 from mirrorlog.operators.frames import union_labelled
 from mirrorlog.operators.latest import current_rows
 from mirrorlog.operators.normalise import normalise, normalise_snapshot
+from mirrorlog.operators.skew import colocated
 from mirrorlog.plans.specs import TableSpec, read_spec_table
 from mirrorlog.plans.table_sync import TableSync
 from mirrorlog.session import new_workspace
@@ -33,6 +34,8 @@ IN_ORDER = (EARLY, MIDDLE, LATE)
 OUT_OF_ORDER = (EARLY, LATE, MIDDLE)
 
 CONNECTIONS = ("pos", "acc")
+# The two logs can use the same position.
+TRANSACTION = ("connection_id", LSN)
 
 
 def run_time(run_no: int) -> datetime:
@@ -186,13 +189,17 @@ class Chain:
             ),
         )
 
+    def distinct_feeds(self, tables: Iterable[ChainTable], *columns: str) -> DataFrame:
+        """The distinct rows of `feeds`, laid out for grouping by transaction and for `with_commit_time`."""
+        return colocated(self.feeds(tables, *columns), TRANSACTION).distinct()
+
     def per_feed(self, tables: Iterable[ChainTable], rows_of: Callable[[ChainTable], DataFrame]) -> DataFrame:
         return union_labelled({table.feed: rows_of(table) for table in tables}, "feed")
 
     def with_commit_time(self, rows: DataFrame, how: str = "left") -> DataFrame:
-        """Add commit times to rows of both connections, whose logs can use the same position."""
+        """Add commit times to rows of both connections."""
         logs = union_labelled({name: self.commits(name) for name in CONNECTIONS}, "connection_id")
-        return with_commit_time(rows, logs, how, on=["connection_id", LSN])
+        return with_commit_time(rows, logs, how, on=TRANSACTION)
 
     def export_lines(self) -> DataFrame:
         """The dining tables' feed, as the lines of landed JSON files."""

@@ -28,7 +28,7 @@ def out_of_order_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
     keys = list(DINING_TABLES.key)
     lines = valid_changes(parse_lines(Chain(spark, data_dir).export_lines(), DINING_TABLES))
     arrivals = Scratch(spark).save(lines.select("line_id", "landed_at", *keys, *LOG_ORDER))
-    return overtaken_changes(arrivals, keys, "landed_at").select(
+    return overtaken_changes(arrivals, keys, "landed_at", "line_id").select(
         "line_id",
         *keys,
         F.col(LSN).alias("line_lsn"),

@@ -10,8 +10,7 @@ from mirrorlog.functions.times import to_second_text
 from mirrorlog.jobs.chain import AFTER_SNAPSHOT, BILLS, LINES, SNAPSHOT_POSITION, Chain
 from mirrorlog.operators.commits import position_at
 from mirrorlog.operators.history import audit_trail, state_transitions
-from mirrorlog.operators.latest import distinct_changes
-from mirrorlog.operators.skew import HotKeys, salted_join
+from mirrorlog.operators.skew import HotKeys, colocated, salted_join
 from mirrorlog.operators.temporal_join import overlap_join
 
 
@@ -76,10 +75,10 @@ def edits_after_payment(spark: SparkSession, data_dir: str) -> DataFrame:
         .groupBy(F.col("pr_key").alias("bill_key"))
         .agg(F.min(LSN).alias("paid_lsn"))
     )
-    lines = chain.changes(LINES).withColumnRenamed("fr_key", "bill_key")
-    edits = distinct_changes(lines, "bill_key", "pr_key")
+    lines = chain.changes(LINES).selectExpr("fr_key AS bill_key", "pr_key", *LOG_ORDER)
+    hot = HotKeys.find(lines, ["bill_key"])
     return (
-        salted_join(edits, paid, ["bill_key"], HotKeys.find(lines, ["bill_key"]))
+        salted_join(colocated(lines, ["bill_key"], hot).distinct(), paid, ["bill_key"], hot)
         .where(f"{LSN} > paid_lsn")
         .groupBy("bill_key", "paid_lsn")
         .agg(

@@ -9,8 +9,9 @@ from mirrorlog.functions.envelope import COMMIT_TIME, LOG_ORDER, LSN, is_live
 from mirrorlog.functions.times import seconds_between
 from mirrorlog.jobs.chain import FIRST_CUT, STOCK, Chain
 from mirrorlog.operators.history import daily_closing_rows, periods_where
+from mirrorlog.operators.skew import estimated_bytes
 from mirrorlog.plans.derived import VersionHistory
-from mirrorlog.session import new_workspace
+from mirrorlog.session import SMALL_TABLE_BYTES, new_workspace
 from mirrorlog.sinks.table import Table
 
 
@@ -31,8 +32,11 @@ def daily_closing_stock(
     chain = Chain(spark, data_dir)
     changes, commits = chain.changes(STOCK).drop("modified_at"), chain.commits(STOCK.connection)
     closing = daily_closing_rows(changes, commits, STOCK.keys, first_day, last_day)
+    if estimated_bytes(changes) <= SMALL_TABLE_BYTES.get(spark):
+        # Every task has rows of every day. That makes good files of a large table, but many tiny ones here.
+        closing = closing.hint("rebalance", "closing_day")
     snapshots = Table(spark, new_workspace(spark, "closing-stock"), partition_by=["stock_day"])
-    snapshots.replace(closing.withColumnRenamed("closing_day", "stock_day").hint("rebalance", "stock_day"))
+    snapshots.replace(closing.withColumnRenamed("closing_day", "stock_day"))
     return snapshots.read()
 
 

@@ -1,8 +1,9 @@
 """Forecast the load on the sync from each feed's daily and weekly rhythm."""
 
+from collections.abc import Callable
 from datetime import datetime, timedelta
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from mirrorlog.functions.envelope import LSN
@@ -19,7 +20,7 @@ def seasonal_forecast(hours: DataFrame, forecast_from: datetime) -> DataFrame:
     """
     is_past = F.col("hour_start") < wall_clock(forecast_from)
 
-    def same(part) -> Window:
+    def same(part: Callable[[str], Column]) -> WindowSpec:
         return Window.partitionBy("feed", part("hour_start"))
 
     return (

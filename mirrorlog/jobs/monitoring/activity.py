@@ -18,6 +18,7 @@ from mirrorlog.functions.times import seconds_between
 from mirrorlog.jobs.chain import ALL_TABLES, BILLS, LINES, MENU, TILL_TABLES, Chain
 from mirrorlog.operators.commits import with_commit_time
 from mirrorlog.operators.latest import distinct_changes
+from mirrorlog.operators.skew import colocated
 from mirrorlog.session import small_frame
 
 
@@ -54,7 +55,7 @@ def transaction_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     chain = Chain(spark, data_dir)
     per_table = {"bill_changes": BILLS, "line_changes": LINES, "menu_changes": MENU}
     transactions = (
-        chain.feeds(TILL_TABLES, "workstation_id", *LOG_ORDER)
+        colocated(chain.feeds(TILL_TABLES, "workstation_id", *LOG_ORDER), [LSN])
         .distinct()
         .groupBy(LSN)
         .agg(

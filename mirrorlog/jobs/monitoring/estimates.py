@@ -9,6 +9,7 @@ from mirrorlog.jobs.chain import BUSY_TABLES, LINES, STOCK, TILL_TABLES, Chain
 from mirrorlog.operators.commits import with_commit_time
 from mirrorlog.operators.frames import union_labelled
 from mirrorlog.operators.latest import distinct_changes
+from mirrorlog.operators.skew import colocated
 from mirrorlog.operators.statistics import column_profile, frequent_values, trailing_distinct_counts
 
 # An estimated quantile is off by at most one in this many ranks.
@@ -37,7 +38,7 @@ def approx_upload_delay(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate per outlet how long after a till writes a line it is committed: median, 90th and 99th percentile."""
     chain = Chain(spark, data_dir)
     writes = chain.changes(LINES).where(has_operation(INSERT, AFTER_UPDATE) & F.isnotnull("modified_at"))
-    writes = distinct_changes(writes, "workstation_id", "modified_at")
+    writes = distinct_changes(colocated(writes, [LSN]), "workstation_id", "modified_at")
     percents = [50, 90, 99]
     quantiles = F.percentile_approx(
         seconds_between("modified_at", COMMIT_TIME), [percent / 100 for percent in percents], _QUANTILE_ACCURACY

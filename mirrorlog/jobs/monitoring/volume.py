@@ -37,8 +37,7 @@ def change_volume_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     counted = {"insert_count": INSERT, "update_count": AFTER_UPDATE, "delete_count": DELETE}
     # A transaction has one commit time, so counting per transaction first makes every figure additive.
     transactions = (
-        chain.feeds(ALL_TABLES, *LOG_ORDER)
-        .distinct()
+        chain.distinct_feeds(ALL_TABLES, *LOG_ORDER)
         .groupBy("feed", "connection_id", LSN)
         .agg(*(F.count_if(has_operation(code)).alias(name) for name, code in counted.items()))
     )
@@ -63,8 +62,7 @@ def change_volume_alerts(
     """
     chain = Chain(spark, data_dir)
     transactions = (
-        chain.feeds(BUSY_TABLES, *LOG_ORDER)
-        .distinct()
+        chain.distinct_feeds(BUSY_TABLES, *LOG_ORDER)
         .groupBy("feed", "connection_id", LSN)
         .agg(F.count("*").alias("volume"))
     )
@@ -93,7 +91,7 @@ def sync_interval_costs(
 ) -> DataFrame:
     """How many rows each busy table's merges would write if it were synced every so many minutes."""
     chain = Chain(spark, data_dir)
-    changes = chain.with_commit_time(chain.feeds(BUSY_TABLES, "row_key", *LOG_ORDER).distinct(), "inner")
+    changes = chain.with_commit_time(chain.distinct_feeds(BUSY_TABLES, "row_key", *LOG_ORDER), "inner")
     schedule = ["feed", "interval_minutes"]
     costs = (
         changes.withColumn("interval_minutes", F.explode(F.lit(list(interval_minutes))))

@@ -22,8 +22,8 @@ def multi_table_sync(spark: SparkSession, data_dir: str) -> DataFrame:
     chain = Chain(spark, data_dir)
     warehouse = chain.new_warehouse()
     specs = [replace(spec, staged=False) for spec, _ in chain.specs()]
-    loaded = sync_tables(specs, chain.source, warehouse, bound=ZERO, sync_time=run_time(1))
-    synced = sync_tables(specs, chain.source, warehouse, sync_time=run_time(2))
+    loaded = sync_tables(specs, chain.source, warehouse, bound=ZERO, sync_time=run_time(1), count_rows=True)
+    synced = sync_tables(specs, chain.source, warehouse, sync_time=run_time(2), count_rows=True)
     return small_frame(
         spark,
         [
@@ -60,5 +60,7 @@ def connection_sync(spark: SparkSession, data_dir: str, connection_id: str = "ac
                 TableSync(chain.source(connection_id), warehouse, spec).take_over(state_json, run_time(1))
 
     map_concurrently(spark, take_over, [listed[place] for place in target_owners(specs)])
-    report = sync_tables(specs, chain.source, warehouse, connection_id=connection_id, sync_time=run_time(2))
+    report = sync_tables(
+        specs, chain.source, warehouse, connection_id=connection_id, sync_time=run_time(2), count_rows=True
+    )
     return report.to_frame(spark).select("spec_id", "sync_mode", "replica_rows", "saved_lsn")

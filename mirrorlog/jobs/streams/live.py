@@ -1,5 +1,7 @@
 """Streams that keep figures, sessions, joins and alerts."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,6 +18,7 @@ from mirrorlog.functions.envelope import (
     is_delete,
     is_live,
 )
+from mirrorlog.functions.positions import LogRange
 from mirrorlog.jobs.chain import BILLS, IN_ORDER, LEDGER, LINES, OUT_OF_ORDER, STOCK, Chain, ChainTable
 from mirrorlog.operators.frames import without_nulls
 from mirrorlog.session import new_workspace
@@ -27,7 +30,9 @@ from mirrorlog.streaming.journal import ChangeJournal
 from mirrorlog.streaming.replay import replay_feed, replay_feeds
 
 
-def _deliveries(chain: Chain, table: ChainTable, *columns: str, spans=IN_ORDER) -> list[DataFrame]:
+def _deliveries(
+    chain: Chain, table: ChainTable, *columns: str, spans: Sequence[LogRange] = IN_ORDER
+) -> list[DataFrame]:
     return [chain.changes(table, span).selectExpr(*columns, *LOG_ORDER) for span in spans]
 
 

@@ -14,7 +14,7 @@ from mirrorlog.functions.envelope import DELETE, INSERT, LSN, SEQVAL, has_operat
 from mirrorlog.operators.frames import union_all, without_nulls
 from mirrorlog.operators.graphs import connected_components, follow_to_end
 from mirrorlog.operators.scratch import Scratch
-from mirrorlog.operators.skew import HotKeys, salted_join, with_group_value
+from mirrorlog.operators.skew import HotKeys, colocated, salted_join, with_group_value
 from mirrorlog.operators.timeline import Timeline, first_after
 
 
@@ -23,7 +23,8 @@ def independent_groups(touches: DataFrame, row: Sequence[str]) -> DataFrame:
 
     Linking each transaction to the first one on its row connects the same groups as linking all pairs.
     """
-    first = with_group_value(touches.distinct(), row, "dst", F.min(LSN), HotKeys.find(touches, row))
+    hot = HotKeys.find(touches, row)
+    first = with_group_value(colocated(touches, row, hot).distinct(), row, "dst", F.min(LSN), hot)
     components = connected_components(
         touches.selectExpr(f"{LSN} AS node").distinct(),
         first.selectExpr(f"{LSN} AS src", "dst"),

@@ -20,6 +20,7 @@ from mirrorlog.functions.envelope import (
     payload_columns,
 )
 from mirrorlog.operators.latest import current_rows, distinct_changes, latest_per_key
+from mirrorlog.operators.skew import colocated
 
 
 def net_effect(changes: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -31,7 +32,7 @@ def net_effect(changes: DataFrame, keys: Sequence[str]) -> DataFrame:
     payload = payload_columns(changes)
     place = F.struct(*LOG_ORDER)
     per_key = (
-        distinct_changes(changes, *payload)
+        distinct_changes(colocated(changes, keys), *payload)
         .groupBy(*quote_all(keys))
         .agg(
             F.max_by(F.struct(*quote_all(payload), LSN, OPERATION), place).alias("__last"),

@@ -6,7 +6,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from mirrorlog.functions.columns import has_null, quote_all
+from mirrorlog.functions.columns import has_null, keys_alike, quote_all
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
@@ -23,6 +23,12 @@ def without_nulls(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     return rows.where(~has_null(columns))
 
 
+def match_keys(rows: DataFrame, other: DataFrame, keys: Sequence[str], how: str = "left_semi") -> DataFrame:
+    """The rows whose key occurs in `other`, or with 'left_anti' those whose key does not. Null equals null."""
+    wanted = other.select(*quote_all(keys)).distinct().alias("wanted")
+    return rows.alias("offered").join(wanted, keys_alike("offered", "wanted", keys), how)
+
+
 def split_by_key(rows: DataFrame, keys: Sequence[str], pieces: int) -> list[DataFrame]:
     """Frames that together hold every row once. A key falls into the same piece in every run."""
     piece_of_row = F.pmod(F.xxhash64(*quote_all(keys)), pieces)

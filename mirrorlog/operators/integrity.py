@@ -117,18 +117,16 @@ def key_profile(distinct_rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     )
 
 
-def overtaken_changes(arrivals: DataFrame, keys: Sequence[str], arrived_at: str) -> DataFrame:
-    """The rows that arrived after a later change of their key, with the latest such change as `leader`."""
+def overtaken_changes(arrivals: DataFrame, keys: Sequence[str], arrived_at: str, row_id: str) -> DataFrame:
+    """The rows that arrived after a later change of their key, with the latest such change as `leader`.
+
+    `row_id` tells copies apart, so that very many of them can still be divided among tasks.
+    """
     place = F.struct(*LOG_ORDER)
     # Rows that arrived together are taken in log order, so only a strictly earlier arrival can be ahead.
     return (
-        Timeline(keys, like=arrivals, order=[arrived_at, *LOG_ORDER, *_others(arrivals, keys, arrived_at)])
+        Timeline(keys, like=arrivals, order=[arrived_at, *LOG_ORDER, row_id])
         .annotate(arrivals, leader=max_before(place))
         .where(F.col("leader") > place)
         .select(*quote_all(arrivals.columns), "leader")
     )
-
-
-def _others(rows: DataFrame, keys: Sequence[str], arrived_at: str) -> list[str]:
-    """The remaining columns. Ordering by them too lets a slice end among many copies of one change."""
-    return [name for name in rows.columns if name not in (*keys, arrived_at, *LOG_ORDER)]

@@ -9,7 +9,12 @@ from pyspark.sql.types import StructType
 from mirrorlog.errors import SchemaMismatchError
 from mirrorlog.functions.columns import quote, quote_all, resolve_columns
 from mirrorlog.functions.envelope import END_LSN, LOG_ORDER, OPERATION, is_delete, is_live
+from mirrorlog.operators.frames import match_keys
 from mirrorlog.operators.latest import current_rows, distinct_changes, latest_per_key
+from mirrorlog.operators.skew import colocated, estimated_bytes
+
+# From this ratio of stored rows to changes on, picking out the changed keys is cheaper than sorting all.
+_MUCH_LARGER = 20
 
 
 def conform_batch(batch: DataFrame, stored: StructType, allow_new_columns: bool = False) -> DataFrame:
@@ -65,10 +70,16 @@ def merge_newer(
     The result is the same for any order of batches, and a change that arrives again leaves its stored row
     as it is. Null keys equal each other.
     """
-    rows = target.withColumn("__stored", F.lit(True)).unionByName(
-        batch.withColumn("__stored", F.lit(False)), allowMissingColumns=True
-    )
-    return latest_per_key(rows, keys, [*tie_breakers, "__stored"]).drop("__stored")
+
+    def newest(stored: DataFrame) -> DataFrame:
+        both = stored.withColumn("__stored", F.lit(True)).unionByName(batch, allowMissingColumns=True)
+        return latest_per_key(both, keys, [*tie_breakers, "__stored"]).drop("__stored")
+
+    if estimated_bytes(target) < _MUCH_LARGER * estimated_bytes(batch):
+        return newest(target)
+    # Most stored rows have no change, and can skip the sort and, if the keys are broadcast, the shuffle.
+    contested = newest(match_keys(target, batch, keys, "left_semi"))
+    return match_keys(target, batch, keys, "left_anti").unionByName(contested, allowMissingColumns=True)
 
 
 def add_totals(stored: DataFrame, increments: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -106,7 +117,7 @@ def preview_merge(target: DataFrame, batch: DataFrame, keys: Sequence[str], watc
     key_columns = quote_all(keys)
     last = F.max(F.struct(*LOG_ORDER, F.col(quote(watched)).alias("__new")))
     changed = (
-        distinct_changes(batch, *keys, watched)
+        distinct_changes(colocated(batch, keys), *keys, watched)
         .groupBy(*key_columns)
         .agg(F.count("*").alias("change_count"), last.alias("__last"))
         .select(*key_columns, "change_count", "__last.*")

@@ -4,13 +4,14 @@ Every decision is taken from the schema, never from the values, so all batches o
 and decimals, large integers and nulls survive unchanged.
 """
 
+from collections.abc import Iterable
 from datetime import datetime
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import BinaryType, TimestampType
 
-from mirrorlog.functions.columns import quote, quote_all
+from mirrorlog.functions.columns import quote
 from mirrorlog.functions.envelope import (
     END_LSN,
     ENVELOPE,
@@ -25,7 +26,7 @@ from mirrorlog.functions.envelope import (
     SYNC_TIME,
     source_name,
 )
-from mirrorlog.functions.positions import POSITION_BYTES, to_hex
+from mirrorlog.functions.positions import POSITION_BYTES
 from mirrorlog.functions.times import wall_clock
 
 # The stored types of the columns that the sync adds to a table.
@@ -52,33 +53,55 @@ def with_snapshot_envelope(snapshot: DataFrame) -> DataFrame:
     return snapshot.withColumns({source_name(name): F.lit(value) for name, value in SNAPSHOT_ENVELOPE.items()})
 
 
+class _Field(NamedTuple):
+    """A column on its way to stored form, with the SQL that computes it from the source row."""
+
+    name: str
+    type: str
+    sql: str
+
+
+def _fields(rows: DataFrame) -> list[_Field]:
+    return [_Field(name, column_type, quote(name)) for name, column_type in rows.dtypes]
+
+
+def _select(rows: DataFrame, fields: Iterable[_Field]) -> DataFrame:
+    return rows.selectExpr(*(f"{field.sql} AS {quote(field.name)}" for field in fields))
+
+
+def _renamed(field: _Field) -> _Field:
+    return field._replace(name=field.name.replace(SOURCE_PREFIX, STORED_PREFIX))
+
+
+def _hexed(field: _Field) -> _Field:
+    return field._replace(type="string", sql=f"lower(hex({field.sql}))") if field.type == "binary" else field
+
+
+def _pinned(field: _Field) -> _Field:
+    pinned = SYSTEM_TYPES.get(field.name, "timestamp_ntz" if field.type == "timestamp" else field.type)
+    return field if pinned == field.type else field._replace(type=pinned, sql=f"CAST({field.sql} AS {pinned})")
+
+
 def rename_envelope(rows: DataFrame) -> DataFrame:
     """Replace the source's `__$`, which few query engines accept in a name, with `cdc_`."""
-    return rows.toDF(*(name.replace(SOURCE_PREFIX, STORED_PREFIX) for name in rows.columns))
+    return _select(rows, map(_renamed, _fields(rows)))
 
 
 def hex_binaries(rows: DataFrame) -> DataFrame:
     """Turn every binary column, in the payload too, into lower-case hex."""
-    binary = [field.name for field in rows.schema if isinstance(field.dataType, BinaryType)]
-    return rows.withColumns({name: to_hex(quote(name)) for name in binary})
+    return _select(rows, map(_hexed, _fields(rows)))
 
 
 def pin_types(rows: DataFrame) -> DataFrame:
     """Give system columns their stored types, and timestamps their wall-clock value without a zone."""
-    casts = {}
-    for field in rows.schema:
-        zoned = isinstance(field.dataType, TimestampType)
-        pinned = SYSTEM_TYPES.get(field.name, "timestamp_ntz" if zoned else None)
-        if pinned not in (None, field.dataType.simpleString()):
-            casts[field.name] = F.expr(f"CAST({quote(field.name)} AS {pinned})")
-    return rows.withColumns(casts)
+    return _select(rows, map(_pinned, _fields(rows)))
 
 
 def normalise(raw_changes: DataFrame) -> DataFrame:
-    """Raw changes in stored form: the payload in table order, then the envelope."""
-    rows = pin_types(hex_binaries(rename_envelope(raw_changes)))
-    payload = [name for name in rows.columns if name not in ENVELOPE]
-    return rows.selectExpr(*quote_all(payload), *(name for name in ENVELOPE if name in rows.columns))
+    """All three steps in one projection: the payload in table order, then the envelope."""
+    fields = [_pinned(_hexed(_renamed(field))) for field in _fields(raw_changes)]
+    payload = [field for field in fields if field.name not in ENVELOPE]
+    return _select(raw_changes, payload + [field for name in ENVELOPE for field in fields if field.name == name])
 
 
 def normalise_snapshot(snapshot: DataFrame) -> DataFrame:

@@ -7,7 +7,7 @@ found here decides how work is divided, never what the result is.
 
 import math
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -15,8 +15,6 @@ from pyspark.sql import functions as F
 from mirrorlog.functions.columns import quote_all
 from mirrorlog.session import HOT_KEY_ROWS
 
-# A key outside the heaviest thousand holds under 0.1% of the rows and is processed unsplit.
-_MOST_HOT_KEYS = 1000
 # The sample is sized so that a key at the threshold is expected in it this many times.
 _SAMPLED_AT_THRESHOLD = 25
 # However well they compress, distinct changes take about this much room each.
@@ -25,7 +23,7 @@ _LEAST_BYTES_PER_ROW = 10
 _SMALLEST_SPLIT_BYTES = 4 * 1024 * 1024
 
 
-def task_slots(spark: SparkSession) -> int:
+def _task_slots(spark: SparkSession) -> int:
     """The number of pieces that a shuffle is cut into, or that the cluster can work on at once if greater."""
     return max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
 
@@ -50,33 +48,49 @@ def on_all_cores(rows: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True)
 class HotKeys:
-    """The estimated number of rows of each hot key, by the key's hash."""
+    """How many pieces each hot key should be cut into, by its hash, and about how many rows they have in all.
 
-    rows_by_hash: dict[int, int]
+    A key is hot if it has more than `HOT_KEY_ROWS` rows and more than half of an average task's. So there are
+    at most two hot keys and six pieces per task slot, however large the input is.
+    """
+
+    pieces_by_hash: dict[int, int] = field(default_factory=dict)
+    total_rows: int = 0
 
     @classmethod
     def find(cls, rows: DataFrame, keys: Sequence[str]) -> "HotKeys":
         """Sample the key columns of `rows`, which should be cheap to read, such as a feed's own scan."""
-        threshold = HOT_KEY_ROWS.get(rows.sparkSession)
-        if estimated_bytes(rows) < threshold * _LEAST_BYTES_PER_ROW:
-            return cls({})
-        fraction = min(1.0, _SAMPLED_AT_THRESHOLD / threshold)
-        heaviest = (
-            rows.selectExpr(f"{key_hash(keys)} AS key")
-            .sample(fraction, seed=0)
-            .groupBy("key")
-            .count()
-            .where(F.col("count") > threshold * fraction)
-            .orderBy(F.desc("count"))
-            .take(_MOST_HOT_KEYS)
-        )
-        return cls({key: math.ceil(sampled / fraction) for key, sampled in heaviest})
+        least_rows = HOT_KEY_ROWS.get(rows.sparkSession)
+        if estimated_bytes(rows) < least_rows * _LEAST_BYTES_PER_ROW:
+            return cls()
+        most_keys = 2 * _task_slots(rows.sparkSession)
+        fraction = min(1.0, _SAMPLED_AT_THRESHOLD / least_rows)
+        sample = rows.selectExpr(f"{key_hash(keys)} AS key").sample(fraction, seed=0)
+        sampled = dict(sample.rollup("key").count().orderBy(F.desc("count")).take(most_keys + 1))
+        threshold = max(least_rows * fraction, sampled.pop(None, 0) / most_keys)
+        hot = {key: count for key, count in sampled.items() if count > threshold}
+        pieces = {key: math.ceil(2 * count / threshold) for key, count in hot.items()}
+        return cls(pieces, math.ceil(sum(hot.values()) / fraction))
 
     def __bool__(self) -> bool:
-        return bool(self.rows_by_hash)
+        return bool(self.pieces_by_hash)
 
     def matches(self, keys: Sequence[str]) -> Column:
-        return F.expr(f"{key_hash(keys)} IN ({', '.join(f'{value}L' for value in self.rows_by_hash)})")
+        return F.expr(f"{key_hash(keys)} IN ({', '.join(f'{key}L' for key in self.pieces_by_hash)})")
+
+    def pieces(self, keys: Sequence[str]) -> Column:
+        """The number of pieces for each row's key, which is 1 unless the key is hot."""
+        entries = ", ".join(f"{key}L, {pieces}" for key, pieces in self.pieces_by_hash.items())
+        return F.when(self.matches(keys), F.expr(f"map({entries})[{key_hash(keys)}]")).otherwise(1)
+
+
+def colocated(rows: DataFrame, keys: Sequence[str], hot: HotKeys | None = None) -> DataFrame:
+    """Shuffle by `keys` once, for a following chain of aggregations and joins whose keys all include them.
+
+    If a key is hot, the rows are left as they are, and each step reduces them before a shuffle of its own.
+    """
+    hot = HotKeys.find(rows, keys) if hot is None else hot
+    return rows if hot else rows.repartition(*quote_all(keys))
 
 
 def salted_join(
@@ -90,9 +104,7 @@ def salted_join(
         raise ValueError(f"a {how} join would repeat unmatched rows of the replicated side")
     if not hot:
         return many.join(one, list(keys), how)
-    spark = many.sparkSession
-    needed = math.ceil(max(hot.rows_by_hash.values()) / HOT_KEY_ROWS.get(spark))
-    pieces = F.when(hot.matches(keys), 4 * min(needed, task_slots(spark))).otherwise(1)
+    pieces = hot.pieces(keys)
     salted = many.withColumn("__salt", F.pmod(F.hash(*quote_all(many.columns)), pieces))
     replicated = one.withColumn("__salt", F.explode(F.sequence(F.lit(0), pieces - 1)))
     return salted.join(replicated, [*keys, "__salt"], how).drop("__salt")

@@ -61,36 +61,25 @@ def overlap_join(
     The parent's versions are numbered. Each child version finds the numbers in force at its start and at its
     end, and then fetches exactly that range with an equi-join.
     """
-    on = quote_all(parent_keys)
     parent_versions = _versions(parents, parent_keys)
     child_versions = _versions(children, child_keys).where(is_live()).drop("__number")
-    child = F.struct(*quote_all(c for c in payload_columns(children) if c not in parent_keys), LSN, "__to")
-    ends = f"stack(2, {LSN}, {_CHILD_STARTS}, coalesce(__to, '{_FOREVER}'), {_CHILD_ENDS}) AS (__at, __kind)"
-
-    def on_one_timeline(child_rows: DataFrame, parent_rows: DataFrame) -> DataFrame:
-        # The tie lets a slice end among the many children that start or end at one position.
-        probes = without_nulls(child_rows, parent_keys).select(
-            *on, F.expr(ends), F.expr(key_hash(child_keys)).alias("__tie"), child.alias("__child")
-        )
-        marks = parent_rows.selectExpr(*on, f"{LSN} AS __at", f"{_PARENT_CHANGES} AS __kind", "0L AS __tie")
-        return probes.unionByName(marks, allowMissingColumns=True)
-
-    like = on_one_timeline(children.withColumn("__to", F.lit(None).cast("string")), parents)
+    events = _interval_events(child_versions, child_keys, parent_versions, parent_keys)
+    like = _interval_events(children.withColumn("__to", F.lit(_FOREVER)), child_keys, parents, parent_keys)
     timeline = Timeline(parent_keys, like, order=["__at", "__kind", "__tie"])
-    parent_changes = sum_before((F.col("__kind") == _PARENT_CHANGES).cast("long"))
+
     spans = (
-        timeline.annotate(on_one_timeline(child_versions, parent_versions), __seen=parent_changes)
+        timeline.annotate(events, __seen=sum_before((F.col("__kind") == _PARENT_CHANGES).cast("long")))
         .where("__child IS NOT NULL")
-        .groupBy(*on, "__child")
+        .groupBy(*quote_all(parent_keys), "__child")
         .agg(F.min("__seen").alias("__first"), F.max("__seen").alias("__last"))
     )
     if timeline.is_sliced:
         spans = _spread_long_spans(spans)
     return (
-        spans.select(*on, "__child", F.explode(F.sequence("__first", "__last")).alias("__number"))
+        spans.withColumn("__number", F.explode(F.sequence("__first", "__last")))
         .join(parent_versions.where(is_live()), [*parent_keys, "__number"])
         .select(
-            *(f"__child.{c}" for c in quote_all(payload_columns(children)) if c not in on),
+            "__child.values.*",
             *quote_all(payload_columns(parents)),
             F.greatest(f"__child.{LSN}", LSN).alias("from_lsn"),
             F.least("__child.__to", "__to").alias("to_lsn"),
@@ -98,6 +87,23 @@ def overlap_join(
     )
 
 
+def _interval_events(
+    children: DataFrame, child_keys: Sequence[str], parents: DataFrame, parent_keys: Sequence[str]
+) -> DataFrame:
+    """One event per parent version, and two that carry each child version: at its start and at its end."""
+    on = quote_all(parent_keys)
+    values = F.struct(*quote_all(name for name in payload_columns(children) if name not in parent_keys))
+    child_events = without_nulls(children, parent_keys).select(
+        *on,
+        F.expr(f"stack(2, {LSN}, {_CHILD_STARTS}, coalesce(__to, '{_FOREVER}'), {_CHILD_ENDS}) AS (__at, __kind)"),
+        # The tie lets a slice end among the many children that start or end at one position.
+        F.expr(key_hash(child_keys)).alias("__tie"),
+        F.struct(values.alias("values"), LSN, "__to").alias("__child"),
+    )
+    parent_events = parents.selectExpr(*on, f"{LSN} AS __at", f"{_PARENT_CHANGES} AS __kind", "0L AS __tie")
+    return child_events.unionByName(parent_events, allowMissingColumns=True)
+
+
 def _versions(changes: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Each key's last change per transaction, with its `__number` from 1 and the next one's LSN, `__to`."""
     timeline = Timeline(keys, like=changes, order=[LSN])

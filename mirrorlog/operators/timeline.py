@@ -6,7 +6,6 @@ over the few summaries then tells every slice what lies before and after it. The
 cuts fall. Without hot keys this is one ordinary window.
 """
 
-import math
 from collections import Counter
 from collections.abc import Sequence
 from dataclasses import dataclass
@@ -18,18 +17,22 @@ from pyspark.sql.types import ArrayType
 from mirrorlog.functions.columns import keys_alike, quote_all
 from mirrorlog.functions.envelope import LOG_ORDER
 from mirrorlog.operators.latest import latest_per_key
-from mirrorlog.operators.skew import HotKeys, key_hash, task_slots
-from mirrorlog.session import HOT_KEY_ROWS
+from mirrorlog.operators.skew import HotKeys, key_hash
 
 _SLICE = "__slice"
-_SLICES_PER_SLOT = 4
 _SAMPLED_PER_SLICE = 10
 _EARLIER_ROWS = "OVER ({window} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
 
 
 @dataclass(frozen=True)
 class Measure:
-    """Something a row learns from the other rows of its key, as three SQL templates over `value`."""
+    """Something a row learns about `value` from the other rows of its key, as three SQL templates.
+
+    Attributes:
+        over_window: The answer from the other rows of a window. It serves both for rows and for summaries.
+        per_slice: The aggregate that summarises a slice.
+        combined: The answer, given those from `inside` the row's slice and from the slices `outside` it.
+    """
 
     value: Column
     over_window: str
@@ -129,11 +132,10 @@ class Timeline:
         groups = self._groups
         sliced = rows if _SLICE in rows.columns else self._with_slice(rows)
         place = f"struct({self._order})"
-        summaries = (
-            sliced.where(self._hot.matches(self._keys))
-            .groupBy(*quote_all(groups))
-            .agg(*(F.expr(m.per_slice.format(value=n, place=place)).alias(n) for n, m in measures.items()))
-        )
+        per_slice = [
+            F.expr(measure.per_slice.format(value=name, place=place)).alias(name) for name, measure in measures.items()
+        ]
+        summaries = sliced.where(self._hot.matches(self._keys)).groupBy(*quote_all(groups)).agg(*per_slice)
         # One row per slice of a hot key: at most the number of cuts plus the number of hot keys.
         outside = F.broadcast(_windowed(summaries, measures, self._keys, _SLICE)).alias("outside")
         inside = _windowed(sliced, measures, groups, self._order).alias("inside")
@@ -146,14 +148,11 @@ class Timeline:
 
     def _sample_places(self, like: DataFrame) -> list[str]:
         """The places, ascending and as JSON, of a few hot rows for each slice that is worth making."""
-        spark = like.sparkSession
-        hot_rows = sum(self._hot.rows_by_hash.values())
-        needed = math.ceil(hot_rows / HOT_KEY_ROWS.get(spark))
-        wanted = _SAMPLED_PER_SLICE * _SLICES_PER_SLOT * min(needed, task_slots(spark))
+        wanted = _SAMPLED_PER_SLICE * sum(self._hot.pieces_by_hash.values())
         sample = (
             like.where(self._hot.matches(self._keys))
             .selectExpr(f"{self._place} AS place")
-            .sample(min(1.0, wanted / hot_rows), seed=0)
+            .sample(min(1.0, wanted / self._hot.total_rows), seed=0)
             .orderBy("place")
             .select(F.to_json("place"))
             .take(2 * wanted)
@@ -177,5 +176,5 @@ class Timeline:
 def _windowed(rows: DataFrame, measures: dict[str, Measure], groups: Sequence[str], order: str) -> DataFrame:
     window = f"PARTITION BY {', '.join(quote_all(groups))} ORDER BY {order}"
     return rows.withColumns(
-        {name: F.expr(m.over_window.format(value=name, window=window)) for name, m in measures.items()}
+        {name: F.expr(measure.over_window.format(value=name, window=window)) for name, measure in measures.items()}
     )

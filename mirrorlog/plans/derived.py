@@ -76,7 +76,8 @@ class MaintainedSummary:
 
     `contributions` maps base rows to the `groups` columns, the column `count` holding 1, and further columns
     to sum, which should be exact and never null. A refresh adds the files that the base table has gained and
-    subtracts those it has lost, so it needs neither before-images nor a join.
+    subtracts those it has lost, so it needs neither before-images nor a join. Refresh it before the base
+    table's superseded files are cleaned up.
     """
 
     table: Table

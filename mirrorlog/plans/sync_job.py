@@ -69,11 +69,13 @@ def sync_tables(
     bound: str | None = None,
     sync_time: datetime | None = None,
     concurrent_tables: int = 8,
+    count_rows: bool = False,
 ) -> RunReport:
     """Sync every active spec, or only those of `connection_id`. One table's failure does not stop the rest.
 
     The run stops at `bound`, by default each connection's end of log. That is read once, so all the replicas
     of a connection end the run at the same transaction. A target belongs to the first spec that names it.
+    `count_rows` adds each replica's size to the report, which means opening all its files.
     """
     spark = warehouse.spark
     sync_time = sync_time or current_sync_time(spark)
@@ -101,7 +103,8 @@ def sync_tables(
         try:
             sync = TableSync(source, warehouse, spec)
             result = sync.run(end, sync_time)
-            return TableOutcome(spec, result.mode, result.saved_lsn, sync.replica.read().count())
+            rows = sync.replica.read().count() if count_rows else None
+            return TableOutcome(spec, result.mode, result.saved_lsn, rows)
         except Exception as error:
             return _failure(spec, error)
 

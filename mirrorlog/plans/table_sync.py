@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from mirrorlog.errors import LogGapError
 from mirrorlog.functions.columns import resolve_columns
 from mirrorlog.functions.envelope import payload_columns
-from mirrorlog.functions.positions import ZERO, LogRange
+from mirrorlog.functions.positions import ZERO, LogRange, require_position
 from mirrorlog.operators.merge import conform_batch
 from mirrorlog.operators.normalise import normalise, normalise_snapshot, with_sync_time
 from mirrorlog.operators.shaping import delete_unless, keep_payload, mark_deletes, skip_unmarked_updates
@@ -62,7 +62,7 @@ class TableSync:
 
         Changes committed while the run is reading lie above the bound and are left for the next run.
         """
-        bound = LogRange(upto=bound).upto or self.source.log_end()
+        bound = self.source.log_end() if bound is None else require_position(bound)
         if not self.replica.table.exists():
             # A position left by an earlier replica must not count if this run dies before saving its own.
             self.position.clear()

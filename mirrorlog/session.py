@@ -31,8 +31,8 @@ class Setting:
         return int(spark.conf.get(self.name, str(self.default)))
 
 
-# A key with more rows than this is spread over several tasks.
-HOT_KEY_ROWS = Setting("spark.mirrorlog.hotKeyRows", 250_000)
+# A key needs more rows than this before it is spread over several tasks.
+HOT_KEY_ROWS = Setting("spark.mirrorlog.hotKeyRows", 100_000)
 # A table up to this size is rewritten whole, which is cheaper than searching it for affected files.
 SMALL_TABLE_BYTES = Setting("spark.mirrorlog.smallTableBytes", 128 * 1024 * 1024)
 # The file size that compaction aims for.

@@ -5,7 +5,7 @@ import logging
 
 from pyspark.sql import SparkSession
 
-from mirrorlog.functions.positions import parse_position
+from mirrorlog.functions.positions import parse_position, require_position
 from mirrorlog.sinks.files import Records
 
 logger = logging.getLogger(__name__)
@@ -39,9 +39,7 @@ class SavedPosition:
         return position
 
     def save(self, position: str) -> None:
-        if position is None or parse_position(position) != position:
-            raise ValueError(f"{position!r} is not a position of 20 lower-case hex digits")
-        self.adopt(json.dumps({"last_lsn": position}))
+        self.adopt(json.dumps({"last_lsn": require_position(position)}))
 
     def clear(self) -> None:
         """Withdraw the saved position, if there is one."""

@@ -13,7 +13,7 @@ A table has one writer at a time.
 import json
 import math
 import uuid
-from collections import Counter
+from collections import defaultdict
 from collections.abc import Callable, Collection, Mapping, Sequence
 from dataclasses import dataclass, field
 from urllib.parse import unquote
@@ -23,7 +23,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from mirrorlog.errors import SchemaMismatchError
-from mirrorlog.functions.columns import keys_alike, quote, quote_all
+from mirrorlog.functions.columns import quote, quote_all
+from mirrorlog.operators.frames import match_keys
 from mirrorlog.session import SMALL_TABLE_BYTES, TARGET_FILE_BYTES, empty_frame
 from mirrorlog.sinks.files import Folder, Records
 
@@ -107,10 +108,10 @@ class Table:
             self._scan(new.schema, new.file_sizes.keys() - old.file_sizes.keys()),
         )
 
-    def last_written(self) -> DataFrame:
-        """The rows that the latest commit wrote."""
-        last = self.version()
-        return self._scan(last.schema, [name for name in last.file_sizes if _version_of(name) == last.number])
+    def written_by(self, number: int) -> DataFrame:
+        """The rows that the commit of a version wrote."""
+        version = self.version(number)
+        return self._scan(version.schema, [name for name in version.file_sizes if _version_of(name) == number])
 
     def replace(self, rows: DataFrame, marks: Marks | None = None) -> None:
         """Create the table, or replace all its rows and its schema."""
@@ -155,14 +156,18 @@ class Table:
         """
         base = self.version()
         target_bytes = TARGET_FILE_BYTES.get(self.spark)
-        small = [name for name, size in base.file_sizes.items() if size < target_bytes / 2]
-        per_partition = Counter(map(_partition_of, small))
-        mergeable = [name for name in small if per_partition[_partition_of(name)] > 1]
-        chosen = list(base.file_sizes) if everything else mergeable
+        candidates = defaultdict(dict)
+        for name, size in base.file_sizes.items():
+            if everything or size < target_bytes / 2:
+                candidates[_partition_of(name)][name] = size
+        partitions = [sizes for sizes in candidates.values() if everything or len(sizes) > 1]
+        chosen = [name for sizes in partitions for name in sizes]
         if chosen:
-            tasks = math.ceil(sum(base.file_sizes[name] for name in chosen) / target_bytes)
+            files = sum(math.ceil(sum(sizes.values()) / target_bytes) for sizes in partitions)
             order = quote_all([*self.partition_by, *sort_by])
-            rows = self._scan(base.schema, chosen).repartitionByRange(tasks, *order)
+            # If each partition fits into one file, cutting only between partitions leaves no small remnants.
+            cut_by = quote_all(self.partition_by) if self.partition_by and files == len(partitions) else order
+            rows = self._scan(base.schema, chosen).repartitionByRange(files, *cut_by)
             self._commit(base, chosen, rows.sortWithinPartitions(*order), None)
         return len(chosen)
 
@@ -210,9 +215,8 @@ class Table:
         """Search the key columns only. One name per affected file comes back, never a row."""
         if among is not None:
             stored = stored.where(among)
-        located = stored.selectExpr(*quote_all(keys), "_metadata.file_path AS __file").alias("stored")
-        wanted = rows.select(*quote_all(keys)).distinct().alias("wanted")
-        found = located.join(wanted, keys_alike("stored", "wanted", keys), "left_semi").select("__file")
+        located = stored.selectExpr(*quote_all(keys), "_metadata.file_path AS __file")
+        found = match_keys(located, rows, keys).select("__file")
         depth = len(self.partition_by) + 2
         return {"/".join(unquote(url).split("/")[-depth:]) for (url,) in found.distinct().collect()}
 

@@ -7,8 +7,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from mirrorlog.errors import StaleBatchError
-from mirrorlog.functions.columns import keys_alike, quote_all
+from mirrorlog.functions.columns import quote_all
 from mirrorlog.functions.envelope import LOG_ORDER, payload_columns
+from mirrorlog.operators.frames import match_keys
 from mirrorlog.operators.merge import merge_newer
 from mirrorlog.operators.timeline import Timeline, last_before
 from mirrorlog.sinks.table import BATCH, Table
@@ -59,11 +60,7 @@ class AlertSink:
     def _with_alert(self, changes: DataFrame) -> DataFrame:
         entries = changes
         if self.levels.exists():
-            changed = changes.select(*quote_all(self.keys)).distinct().alias("changed")
-            stored = self.levels.read().alias("stored")
-            entries = entries.unionByName(
-                stored.join(changed, keys_alike("stored", "changed", self.keys), "left_semi")
-            )
+            entries = changes.unionByName(match_keys(self.levels.read(), changes, self.keys))
         alert = F.coalesce(
             *(
                 F.when((F.col("__before") == before) & (F.col("level") == after), name)

@@ -31,12 +31,8 @@ class TransactionJoinSink:
         if self.table.has_batch(batch_id):
             return
         new = self._journal.admit(batch, batch_id)
-        earlier_version = self._journal.table.version().number - 1
-        if earlier_version:
-            old = self._journal.table.read_near(new, LSN, earlier_version)
-            pairs = self._pairs(new, old.unionByName(new)).unionByName(self._pairs(old, new))
-        else:
-            pairs = self._pairs(new, new)
+        old = self._journal.admitted_earlier(near=new)
+        pairs = self._pairs(new, old.unionByName(new)).unionByName(self._pairs(old, new))
         self.table.append(pairs, {BATCH: batch_id})
 
     def _tagged(self, changes: DataFrame, side: str) -> DataFrame:

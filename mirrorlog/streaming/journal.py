@@ -11,6 +11,9 @@ from mirrorlog.functions.positions import LogRange
 from mirrorlog.operators.commits import span_of, with_commit_time
 from mirrorlog.sinks.table import BATCH, Table
 
+# The version that the last batch made. It need not be the latest, since the journal may have been compacted.
+_BATCH_VERSION = "batch_version"
+
 
 @dataclass(frozen=True)
 class ChangeJournal:
@@ -33,8 +36,13 @@ class ChangeJournal:
     def admit(self, batch: DataFrame, batch_id: str) -> DataFrame:
         """Record the batch's new changes and return them. A repeated batch gets the same answer again."""
         if not self.table.has_batch(batch_id):
-            self.table.append(self.unseen(batch), {BATCH: batch_id})
-        return self.table.last_written()
+            self.table.append(self.unseen(batch), {BATCH: batch_id, _BATCH_VERSION: self.table.version().number + 1})
+        return self.table.written_by(self.table.mark(_BATCH_VERSION))
+
+    def admitted_earlier(self, near: DataFrame) -> DataFrame:
+        """The changes from before the last batch, or at least those in the range of positions of `near`."""
+        version = self.table.mark(_BATCH_VERSION) - 1
+        return self.table.read_near(near, LSN, version) if version else self.table.read().limit(0)
 
 
 class ChangeArchive:

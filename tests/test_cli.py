@@ -24,7 +24,7 @@ def warehouse(spark, small_dir, tmp_path, monkeypatch):
 
 def test_one_connection_is_synced_compacted_and_reloaded(spark, small_dir, warehouse, capsys):
     assert main(["sync", EXAMPLE, "--connection", "acc"]) == 0
-    assert f"books.stock: load, 0 rows at {ZERO}" in capsys.readouterr().out
+    assert f"books.stock: load, now at {ZERO}" in capsys.readouterr().out
     assert main(["sync", EXAMPLE, "--connection", "acc", "--upto", ZERO]) == 0
     assert "books.stock: idle" in capsys.readouterr().out
     assert main(["sync", EXAMPLE, "--connection", "acc"]) == 0

@@ -83,6 +83,13 @@ def test_a_catalog_merge_resolves_but_needs_a_format_that_can_merge(spark):
         merge_into_table(feed(spark, [(2, 1, 1, 1, "a")]), "plain_parquet", "ID")
 
 
+def test_a_small_batch_is_guarded_against_a_much_larger_table(spark):
+    keys = [None, *range(400)]
+    batch = feed(spark, [(1, 1, 4, 0, "stale"), (9, 1, 4, 1, "new"), (9, 2, 4, None, "new"), (5, 1, 2, 2, "again")])
+    merged = merge_newer(feed(spark, [(5, 1, 2, key, "old") for key in keys]), batch, ["id"])
+    assert_rows(merged.select("id", "v"), [(key, "new" if key in (1, None) else "old") for key in keys])
+
+
 @few_examples
 @given(log=logs, cut=st.integers(0, 25))
 def test_any_ordered_split_and_a_repeated_batch_equal_a_replay(spark, log, cut):

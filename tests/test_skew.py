@@ -66,7 +66,7 @@ def test_a_salted_join_equals_a_plain_one(strained, how):
 
 def test_a_salted_join_refuses_to_keep_unmatched_rows_of_the_replicated_side(spark):
     with pytest.raises(ValueError, match="full"):
-        salted_join(spark.range(1), spark.range(1), ["id"], HotKeys({}), "full")
+        salted_join(spark.range(1), spark.range(1), ["id"], HotKeys(), "full")
 
 
 def test_every_row_gets_the_value_of_its_group(either):

@@ -75,6 +75,16 @@ def test_totals_count_each_change_once(either, table):
     assert_rows(sink.table.read(), [("a", 1), (None, 110)])
 
 
+def test_a_journal_repeats_its_answer_even_after_a_compaction(spark, tmp_path):
+    journal = ChangeJournal(Table(spark, str(tmp_path)))
+    journal.admit(feed(spark, [(1, 1, 2, 1, "a")]), "0")
+    batch = feed(spark, [(1, 1, 2, 1, "a"), (2, 1, 4, 1, "b")])
+    journal.admit(batch, "1")
+    assert journal.table.compact(["cdc_start_lsn"])
+    assert_rows(journal.admit(batch, "1").select("v"), [("b",)])
+    assert_rows(journal.admitted_earlier(near=batch).select("v"), [("a",)])
+
+
 def test_a_late_change_joins_two_sessions_exactly_a_gap_apart(either, table):
     def at(minute: float):
         return day(1) + timedelta(minutes=minute)

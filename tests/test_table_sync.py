@@ -173,7 +173,7 @@ def test_failures_do_not_stop_the_other_tables_but_fail_the_run(spark, source, w
         replace(SPEC, connection_id="other"),
         replace(SPEC, connection_id="other", target_dataset="more"),
     ]
-    report = sync_tables(specs, {"db": source, "other": other}.__getitem__, warehouse)
+    report = sync_tables(specs, {"db": source, "other": other}.__getitem__, warehouse, count_rows=True)
     assert [(each.mode, each.replica_rows, each.saved_lsn) for each in report.outcomes] == [
         ("failed", None, None),
         ("failed", None, None),
