@@ -70,7 +70,12 @@ def _list_jobs(_arguments: argparse.Namespace) -> None:
 
 
 def _run_job(arguments: argparse.Namespace) -> None:
-    rows = JOBS[arguments.job](build_session(), arguments.data_dir)
+    job = JOBS[arguments.job]
+    if arguments.workspace:
+        if "workspace" not in inspect.signature(job).parameters:
+            raise ConfigurationError(f"{arguments.job} keeps nothing between calls")
+        job = partial(job, workspace=arguments.workspace)
+    rows = job(build_session(), arguments.data_dir)
     if arguments.output:
         rows.write.parquet(arguments.output)
     else:
@@ -111,6 +116,7 @@ def _parser() -> argparse.ArgumentParser:
     run = commands.add_parser("run", help="run a ready-made job")
     run.add_argument("job", choices=JOBS, metavar="job")
     run.add_argument("data_dir")
+    run.add_argument("--workspace", help="keep the job's tables in this folder, and continue from what is there")
     run.add_argument("--output", help="write the result to this new folder instead of showing its first rows")
     run.set_defaults(command=_run_job)
     return parser

@@ -34,9 +34,9 @@ def source_name(column: str) -> str:
 
 
 def payload_columns(rows: DataFrame) -> list[str]:
-    """The source table's own columns, in table order."""
-    added = {*ENVELOPE, *map(source_name, ENVELOPE), SYNC_TIME, SYNC_DATE}
-    return [name for name in rows.columns if name not in added]
+    """The source table's own columns, in table order: no envelope, raw or normalised, and no helper columns."""
+    added = {*ENVELOPE, SYNC_TIME, SYNC_DATE}
+    return [name for name in rows.columns if name not in added and not name.startswith("__")]
 
 
 def has_operation(*codes: int) -> Column:

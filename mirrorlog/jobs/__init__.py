@@ -1,8 +1,12 @@
 """Ready-made jobs for a restaurant chain's two databases.
 
-A job takes `(spark, data_dir)`, has defaults for any further parameters, and returns a DataFrame. Jobs that
-store tables do so in a new folder under `spark.checkpoint.dir`. Where one SQL statement can say what a job
-returns, it lies beside the job's module as `<job>.sql`, in DuckDB's dialect, and the tests compare the two.
+A job takes `(spark, data_dir)`, has defaults for any further parameters, and returns a DataFrame. Jobs that store
+tables do so in a new folder under `spark.checkpoint.dir`. Many take a `workspace` of their own instead, and
+replicas and maintained tables then continue from where the last call left them. Those that run to the end of a feed,
+rather than of the commit log, take the feed to be complete up to its last change.
+
+Where one SQL statement can say what a job returns, it lies beside the job's module as `<job>.sql`, in DuckDB's
+dialect, and the tests compare the two.
 """
 
 import inspect

@@ -131,10 +131,14 @@ DINING_TABLES = ExportSchema(
 
 @dataclass(frozen=True)
 class Chain:
-    """Reads the chain's tables from `data_dir`, which holds one `<name>.parquet` per table."""
+    """Reads the chain's tables from `data_dir`, which holds one `<name>.parquet` per table.
+
+    What a job stores goes under `workspace`, or without one into new folders in the session's shared folder.
+    """
 
     spark: SparkSession
     data_dir: str
+    workspace: str | None = None
 
     def source(self, connection_id: str | None) -> ParquetSource:
         if connection_id not in CONNECTIONS:
@@ -210,15 +214,18 @@ class Chain:
         """The sync job's configuration, with each table's state record."""
         return read_spec_table(self.spark.read.parquet(self._path("table_specs")))
 
-    def new_warehouse(self) -> Warehouse:
-        return Warehouse(self.spark, new_workspace(self.spark, "warehouse"))
+    def folder(self, name: str) -> str:
+        return f"{self.workspace}/{name}" if self.workspace else new_workspace(self.spark, name)
+
+    def warehouse(self) -> Warehouse:
+        return Warehouse(self.spark, self.folder("warehouse"))
 
-    def new_sync(self, table: ChainTable, **options) -> TableSync:
-        """A sync of `table` into a new, empty warehouse. `options` are those of `TableSpec`."""
-        return TableSync(self.source(table.connection), self.new_warehouse(), table.spec(**options))
+    def table_sync(self, table: ChainTable, **options) -> TableSync:
+        """A sync of `table` into the warehouse. `options` are those of `TableSpec`."""
+        return TableSync(self.source(table.connection), self.warehouse(), table.spec(**options))
 
-    def new_guarded_replica(self, table: ChainTable) -> GuardedReplica:
-        return GuardedReplica(self.new_warehouse().guarded_replica(*table.spec().target), table.keys)
+    def guarded_replica(self, table: ChainTable) -> GuardedReplica:
+        return GuardedReplica(self.warehouse().guarded_replica(*table.spec().target), table.keys)
 
     def _path(self, name: str) -> str:
         return f"{self.data_dir}/{name}.parquet"

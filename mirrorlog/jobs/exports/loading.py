@@ -20,9 +20,10 @@ def export_file_sync(spark: SparkSession, data_dir: str) -> DataFrame:
     return sync.replica.read().drop(SYNC_TIME, SYNC_DATE)
 
 
-def export_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+def export_quarantine(spark: SparkSession, data_dir: str, workspace: str | None = None) -> DataFrame:
     """Write out every line that cannot be applied, with the reason, so that it can be sent again."""
-    parsed = parse_lines(Chain(spark, data_dir).export_lines(), DINING_TABLES)
-    quarantine = Table(spark, new_workspace(spark, "quarantine"))
-    quarantine.append(invalid_lines(parsed, "line_id", "file_name"))
+    chain = Chain(spark, data_dir, workspace)
+    parsed = parse_lines(chain.export_lines(), DINING_TABLES)
+    quarantine = Table(spark, chain.folder("quarantine"))
+    quarantine.replace(invalid_lines(parsed, "line_id", "file_name"))
     return quarantine.read()

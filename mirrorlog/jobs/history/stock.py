@@ -11,14 +11,14 @@ from mirrorlog.jobs.chain import FIRST_CUT, STOCK, Chain
 from mirrorlog.operators.history import daily_closing_rows, periods_where
 from mirrorlog.operators.skew import estimated_bytes
 from mirrorlog.plans.derived import VersionHistory
-from mirrorlog.session import SMALL_TABLE_BYTES, new_workspace
+from mirrorlog.session import SMALL_TABLE_BYTES
 from mirrorlog.sinks.table import Table
 
 
-def version_history(spark: SparkSession, data_dir: str) -> DataFrame:
+def version_history(spark: SparkSession, data_dir: str, workspace: str | None = None) -> DataFrame:
     """Maintain over two runs a table of every version of every stock row, with its interval of validity."""
-    chain = Chain(spark, data_dir)
-    path = new_workspace(spark, "stock-history")
+    chain = Chain(spark, data_dir, workspace)
+    path = chain.folder("stock-history")
     history = VersionHistory(spark, path, chain.source(STOCK.connection), STOCK.source_table, STOCK.keys)
     history.run(FIRST_CUT)
     history.run(chain.feed_end(STOCK))
@@ -26,16 +26,20 @@ def version_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def daily_closing_stock(
-    spark: SparkSession, data_dir: str, first_day: date = date(2024, 1, 1), last_day: date = date(2024, 1, 31)
+    spark: SparkSession,
+    data_dir: str,
+    first_day: date = date(2024, 1, 1),
+    last_day: date = date(2024, 1, 31),
+    workspace: str | None = None,
 ) -> DataFrame:
     """Write the stock table as it stood at the end of each day, partitioned by that day."""
-    chain = Chain(spark, data_dir)
+    chain = Chain(spark, data_dir, workspace)
     changes, commits = chain.changes(STOCK).drop("modified_at"), chain.commits(STOCK.connection)
     closing = daily_closing_rows(changes, commits, STOCK.keys, first_day, last_day)
     if estimated_bytes(changes) <= SMALL_TABLE_BYTES.get(spark):
         # Every task has rows of every day. That makes good files of a large table, but many tiny ones here.
         closing = closing.hint("rebalance", "closing_day")
-    snapshots = Table(spark, new_workspace(spark, "closing-stock"), partition_by=["stock_day"])
+    snapshots = Table(spark, chain.folder("closing-stock"), partition_by=["stock_day"])
     snapshots.replace(closing.withColumnRenamed("closing_day", "stock_day"))
     return snapshots.read()
 

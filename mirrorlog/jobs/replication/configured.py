@@ -14,13 +14,13 @@ from mirrorlog.plans.table_sync import TableSync
 from mirrorlog.session import map_concurrently, small_frame
 
 
-def multi_table_sync(spark: SparkSession, data_dir: str) -> DataFrame:
+def multi_table_sync(spark: SparkSession, data_dir: str, workspace: str | None = None) -> DataFrame:
     """Load every active table at position zero, then sync each to the end of its log; one row per table.
 
     A table that cannot be synced is logged and reported, fails the run, and does not hold up the others.
     """
-    chain = Chain(spark, data_dir)
-    warehouse = chain.new_warehouse()
+    chain = Chain(spark, data_dir, workspace)
+    warehouse = chain.warehouse()
     specs = [replace(spec, staged=False) for spec, _ in chain.specs()]
     loaded = sync_tables(specs, chain.source, warehouse, bound=ZERO, sync_time=run_time(1), count_rows=True)
     synced = sync_tables(specs, chain.source, warehouse, sync_time=run_time(2), count_rows=True)
@@ -48,7 +48,7 @@ def connection_sync(spark: SparkSession, data_dir: str, connection_id: str = "ac
     Returns one row per active table of the connection, with what the run did for it.
     """
     chain = Chain(spark, data_dir)
-    warehouse = chain.new_warehouse()
+    warehouse = chain.warehouse()
     listed = [(replace(spec, staged=False), state_json) for spec, state_json in chain.specs()]
     specs = [spec for spec, _ in listed]
 

@@ -7,7 +7,6 @@ from mirrorlog.functions.positions import ZERO
 from mirrorlog.jobs.chain import BILLS, FIRST_CUT, LINES, SECOND_CUT, Chain, run_time
 from mirrorlog.operators.frames import union_all
 from mirrorlog.plans.derived import JoinSide, MaintainedJoin, MaintainedSummary
-from mirrorlog.session import new_workspace
 from mirrorlog.sinks.table import Table
 
 _LINE_NAMES = {
@@ -35,15 +34,15 @@ def _revenue(bills: DataFrame) -> DataFrame:
     )
 
 
-def maintained_daily_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+def maintained_daily_revenue(spark: SparkSession, data_dir: str, workspace: str | None = None) -> DataFrame:
     """Keep paid bills and revenue per outlet and day in step with four sync runs; one row per run and update.
 
     A bill that is corrected, voided, backdated or deleted is taken back from the day that had counted it.
     """
-    chain = Chain(spark, data_dir)
-    sync = chain.new_sync(BILLS, columns=["workstation_id", "tran_date", "status", "total_amount"], staged=False)
+    chain = Chain(spark, data_dir, workspace)
+    sync = chain.table_sync(BILLS, columns=["workstation_id", "tran_date", "status", "total_amount"], staged=False)
     summary = MaintainedSummary(
-        Table(spark, new_workspace(spark, "daily-revenue")),
+        Table(spark, chain.folder("daily-revenue")),
         base=sync.replica.table,
         groups=["workstation_id", "business_day"],
         count="bill_count",
@@ -56,13 +55,13 @@ def maintained_daily_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     return union_all(updates)
 
 
-def maintained_bill_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+def maintained_bill_lines(spark: SparkSession, data_dir: str, workspace: str | None = None) -> DataFrame:
     """Keep a wide table of lines with their bills up to date from both feeds, and return it."""
-    chain = Chain(spark, data_dir)
+    chain = Chain(spark, data_dir, workspace)
     wide = MaintainedJoin(
-        Table(spark, new_workspace(spark, "bill-lines")),
-        children=JoinSide(chain.new_sync(LINES, columns=list(_LINE_NAMES), staged=False), _LINE_NAMES),
-        parents=JoinSide(chain.new_sync(BILLS, columns=list(_BILL_NAMES), staged=False), _BILL_NAMES),
+        Table(spark, chain.folder("bill-lines")),
+        children=JoinSide(chain.table_sync(LINES, columns=list(_LINE_NAMES), staged=False), _LINE_NAMES),
+        parents=JoinSide(chain.table_sync(BILLS, columns=list(_BILL_NAMES), staged=False), _BILL_NAMES),
     )
     end = max(FIRST_CUT, chain.feed_end(BILLS), chain.feed_end(LINES))
     for run_no, bound in enumerate([ZERO, FIRST_CUT, end], 1):
@@ -76,10 +75,10 @@ def is_sampled(key: str, share: float) -> Column:
     return F.pmod(F.xxhash64(key), resolution) < int(share * resolution)
 
 
-def sampled_replica(spark: SparkSession, data_dir: str, share: float = 0.1) -> DataFrame:
+def sampled_replica(spark: SparkSession, data_dir: str, share: float = 0.1, workspace: str | None = None) -> DataFrame:
     """Write a small copy with `share` of the current bills, each with all its lines, and return the two joined."""
-    chain = Chain(spark, data_dir)
-    root = new_workspace(spark, "sample")
+    chain = Chain(spark, data_dir, workspace)
+    root = chain.folder("sample")
     bills, lines = Table(spark, f"{root}/bills"), Table(spark, f"{root}/lines")
     bills.replace(chain.current(BILLS).where(is_sampled("pr_key", share)))
     chosen = bills.read().selectExpr("pr_key AS bill_key", "workstation_id", "total_amount")

@@ -7,7 +7,6 @@ from mirrorlog.functions.positions import WHOLE_LOG, LogRange
 from mirrorlog.jobs.chain import FIRST_CUT, LEDGER, LINES, SECOND_CUT, SNAPSHOT_POSITION, Chain
 from mirrorlog.operators.commits import with_commit_time
 from mirrorlog.operators.feeds import change_events, net_effect, undoing_changes
-from mirrorlog.session import new_workspace
 from mirrorlog.sinks.events import publish_events
 
 
@@ -29,11 +28,11 @@ def undo_range_feed(
     )
 
 
-def change_event_export(spark: SparkSession, data_dir: str) -> DataFrame:
+def change_event_export(spark: SparkSession, data_dir: str, workspace: str | None = None) -> DataFrame:
     """Publish the ledger's changes as JSON events with before and after images, and list them as read back."""
-    chain = Chain(spark, data_dir)
+    chain = Chain(spark, data_dir, workspace)
     events = with_commit_time(change_events(chain.changes(LEDGER), LEDGER.keys), chain.commits(LEDGER.connection))
-    return publish_events(events, new_workspace(spark, "ledger-events")).selectExpr(
+    return publish_events(events, chain.folder("ledger-events")).selectExpr(
         *LEDGER.keys,
         LSN,
         SEQVAL,

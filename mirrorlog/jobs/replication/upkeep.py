@@ -7,29 +7,30 @@ from pyspark.sql import DataFrame, SparkSession
 from mirrorlog.functions.positions import WHOLE_LOG
 from mirrorlog.jobs.chain import FIRST_CUT, LINES, SECOND_CUT, SNAPSHOT_POSITION, STOCK, Chain, run_time
 from mirrorlog.operators.feeds import compact_feed
-from mirrorlog.session import new_workspace
 from mirrorlog.sinks.table import Table
 
 logger = logging.getLogger(__name__)
 
 
-def feed_compaction(spark: SparkSession, data_dir: str, horizon: str = SECOND_CUT) -> DataFrame:
+def feed_compaction(
+    spark: SparkSession, data_dir: str, horizon: str = SECOND_CUT, workspace: str | None = None
+) -> DataFrame:
     """Write a shorter stock feed that gives the same table at `horizon` and at every later position."""
-    chain = Chain(spark, data_dir)
+    chain = Chain(spark, data_dir, workspace)
     older, recent = (chain.changes(STOCK, span) for span in WHOLE_LOG.cut_at(horizon))
-    compacted = Table(spark, new_workspace(spark, "stock-feed"))
+    compacted = Table(spark, chain.folder("stock-feed"))
     compacted.replace(compact_feed(older, recent, STOCK.keys))
     return compacted.read()
 
 
-def replica_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
+def replica_compaction(spark: SparkSession, data_dir: str, workspace: str | None = None) -> DataFrame:
     """Compact the bill lines' replica between its third and fourth run, and return it after the fourth.
 
     Small files become large ones sorted by key, and the files of all but the last two versions are retired, so
     a reader that started before the compaction can finish. The rows are those of an uncompacted replica.
     """
-    chain = Chain(spark, data_dir)
-    sync = chain.new_sync(LINES, staged=False)
+    chain = Chain(spark, data_dir, workspace)
+    sync = chain.table_sync(LINES, staged=False)
     for run_no, bound in enumerate([SNAPSHOT_POSITION, FIRST_CUT, SECOND_CUT], 1):
         sync.run(bound, run_time(run_no))
     compacted = sync.replica.table.compact(sort_by=sync.keys)

@@ -23,51 +23,54 @@ from mirrorlog.plans.backfill import backfill
 
 def _synced_in_two_runs(chain: Chain, table: ChainTable, **options) -> DataFrame:
     """The replica after its first load, a run up to the first cut, and a run over the rest of the feed."""
-    sync = chain.new_sync(table, staged=False, **options)
+    sync = chain.table_sync(table, staged=False, **options)
     for run_no, bound in enumerate([ZERO, FIRST_CUT, chain.feed_end(table)], 1):
         sync.run(bound, run_time(run_no))
     return sync.replica.read()
 
 
-def soft_delete_sync(spark: SparkSession, data_dir: str) -> DataFrame:
+def soft_delete_sync(spark: SparkSession, data_dir: str, workspace: str | None = None) -> DataFrame:
     """A replica of the bills in which deleted ones stay, marked with the time of deletion."""
-    bills = _synced_in_two_runs(Chain(spark, data_dir), BILLS, soft_delete=True)
+    chain = Chain(spark, data_dir, workspace)
+    bills = _synced_in_two_runs(chain, BILLS, soft_delete=True)
     return bills.drop(*ENVELOPE, SYNC_TIME, SYNC_DATE)
 
 
-def filtered_sync(spark: SparkSession, data_dir: str) -> DataFrame:
+def filtered_sync(spark: SparkSession, data_dir: str, workspace: str | None = None) -> DataFrame:
     """A replica of only the paid bills, in which cashiers, gift codes, cards and notes are never stored."""
     columns = ["pr_key", "workstation_id", "tran_date", "channel", "guests", "total_amount"]
-    paid = _synced_in_two_runs(Chain(spark, data_dir), BILLS, columns=columns, row_filter="status = 'paid'")
+    chain = Chain(spark, data_dir, workspace)
+    paid = _synced_in_two_runs(chain, BILLS, columns=columns, row_filter="status = 'paid'")
     return paid.select(*columns, LSN)
 
 
-def column_subset_sync(spark: SparkSession, data_dir: str) -> DataFrame:
+def column_subset_sync(spark: SparkSession, data_dir: str, workspace: str | None = None) -> DataFrame:
     """A replica of the stock costs, which skips the many updates that change nothing but the quantity."""
     columns = ["pr_key", "workstation_id", "item_id", "unit_cost"]
-    costs = _synced_in_two_runs(Chain(spark, data_dir), STOCK, columns=columns, trust_update_mask=True)
+    chain = Chain(spark, data_dir, workspace)
+    costs = _synced_in_two_runs(chain, STOCK, columns=columns, trust_update_mask=True)
     return costs.select(*columns, LSN)
 
 
 def out_of_order_sync(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stock replica after batches that come newest first and partly twice. It equals the one built in order."""
     chain = Chain(spark, data_dir)
-    replica = chain.new_guarded_replica(STOCK)
+    replica = chain.guarded_replica(STOCK)
     for run_no, span in enumerate([LATE, EARLY, MIDDLE, EARLY], 1):
         replica.merge(with_sync_time(chain.changes(STOCK, span), run_time(run_no)))
     return replica.read().drop(SYNC_TIME, SYNC_DATE)
 
 
-def snapshot_backfill(spark: SparkSession, data_dir: str, pieces: int = 2) -> DataFrame:
+def snapshot_backfill(spark: SparkSession, data_dir: str, pieces: int = 2, workspace: str | None = None) -> DataFrame:
     """Add the bill lines' snapshot between two runs of a replica that began with the log alone.
 
     `origin` says whether a row's values come from the log or from the snapshot.
     """
-    chain = Chain(spark, data_dir)
-    replica = chain.new_guarded_replica(LINES)
+    chain = Chain(spark, data_dir, workspace)
+    replica = chain.guarded_replica(LINES)
     before, after = WHOLE_LOG.cut_at(FIRST_CUT)
     replica.merge(with_sync_time(chain.changes(LINES, before), run_time(1)))
-    backfill(replica, chain.raw_snapshot(LINES), LINES.keys, pieces, sync_time=run_time(2))
+    backfill(replica, chain.raw_snapshot(LINES), "pr_key", pieces, sync_time=run_time(2))
     replica.merge(with_sync_time(chain.changes(LINES, after), run_time(3)))
     lines = replica.read()
     origin = F.when(F.col(LSN) == ZERO, "snapshot").otherwise("log")

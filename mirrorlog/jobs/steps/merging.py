@@ -39,10 +39,10 @@ def tombstone_filter(spark: SparkSession, data_dir: str) -> DataFrame:
     return latest.current_rows(Chain(spark, data_dir).changes(RECIPES), RECIPES.keys)
 
 
-def partitioned_create(spark: SparkSession, data_dir: str) -> DataFrame:
+def partitioned_create(spark: SparkSession, data_dir: str, workspace: str | None = None) -> DataFrame:
     """Stage the ledger's whole change history and build its replica, partitioned by sync day, from that alone."""
-    chain = Chain(spark, data_dir)
-    sync = chain.new_sync(LEDGER)
+    chain = Chain(spark, data_dir, workspace)
+    sync = chain.table_sync(LEDGER)
     sync.replica.create(stage(sync.staging, [with_sync_time(chain.changes(LEDGER), run_time(1))]))
     return sync.replica.read()
 
@@ -94,7 +94,7 @@ def range_replay_merge(spark: SparkSession, data_dir: str, span: LogRange = MIDD
     The plain merge trusts its batch even over newer stored rows.
     """
     chain = Chain(spark, data_dir)
-    sync = chain.new_sync(STOCK, staged=False)
+    sync = chain.table_sync(STOCK, staged=False)
     sync.replica.create(with_sync_time(chain.changes(STOCK), run_time(1)))
     sync.merge_range(span, run_time(2))
     return sync.replica.read().drop(SYNC_TIME, SYNC_DATE)

@@ -1,10 +1,11 @@
 """How rows get from the source's form into the stored one."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from mirrorlog.functions.positions import LogRange
 from mirrorlog.jobs.chain import BILLS, FIRST_CUT, LEDGER, MENU, SNAPSHOT_POSITION, STOCK, Chain, run_time
-from mirrorlog.operators.frames import split_by_key
 from mirrorlog.operators.normalise import (
     hex_binaries,
     normalise_snapshot,
@@ -46,13 +47,13 @@ def sync_date_partition(spark: SparkSession, data_dir: str) -> DataFrame:
     return with_sync_date(with_sync_time(Chain(spark, data_dir).snapshot(MENU), run_time(1)))
 
 
-def staging_load(spark: SparkSession, data_dir: str, pieces: int = 2) -> DataFrame:
-    """Land a range of the bills' feed in `pieces` over the previous run's batch, and return the staging table.
+def staging_load(spark: SparkSession, data_dir: str, cuts: Sequence[str] = ("0001ffa0000000000000",)) -> DataFrame:
+    """Land a range of the bills' feed, cut into pieces, over the previous run's batch; return the staging table.
 
     Staging holds the new batch alone and exactly as read: copies, superseded changes and deletes included.
     """
     chain = Chain(spark, data_dir)
-    staging = chain.new_warehouse().staging(*BILLS.spec().target)
+    staging = chain.warehouse().staging(*BILLS.spec().target)
     previous, new = LogRange(upto=FIRST_CUT).cut_at(SNAPSHOT_POSITION)
     stage(staging, [with_sync_time(chain.changes(BILLS, previous), run_time(1))])
-    return stage(staging, split_by_key(with_sync_time(chain.changes(BILLS, new), run_time(2)), BILLS.keys, pieces))
+    return stage(staging, [with_sync_time(chain.changes(BILLS, piece), run_time(2)) for piece in new.cut_at(*cuts)])

@@ -33,7 +33,7 @@ from mirrorlog.streaming.table_stream import TableStream, follow_tables
 
 def _followed(chain: Chain, tables: Sequence[ChainTable], spans: Sequence[LogRange]) -> dict[ChainTable, DataFrame]:
     """The replicas of `tables` after their feeds have landed span by span, with a run of the streams after each."""
-    warehouse = chain.new_warehouse()
+    warehouse = chain.warehouse()
     replay = ReplayedSource(chain.source(tables[0].connection), new_workspace(chain.spark, "inbox"))
     streams = [TableStream(replay.source, warehouse, table.spec()) for table in tables]
     for span in spans:

@@ -2,11 +2,12 @@
 
 from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
+from itertools import pairwise
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from mirrorlog.functions.columns import has_null, keys_alike, quote_all
+from mirrorlog.functions.columns import has_null, keys_alike, quote, quote_all
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
@@ -29,7 +30,16 @@ def match_keys(rows: DataFrame, other: DataFrame, keys: Sequence[str], how: str
     return rows.alias("offered").join(wanted, keys_alike("offered", "wanted", keys), how)
 
 
-def split_by_key(rows: DataFrame, keys: Sequence[str], pieces: int) -> list[DataFrame]:
-    """Frames that together hold every row once. A key falls into the same piece in every run."""
-    piece_of_row = F.pmod(F.xxhash64(*quote_all(keys)), pieces)
-    return [rows.where(piece_of_row == piece) for piece in range(pieces)]
+def balanced_cuts(rows: DataFrame, column: str, pieces: int) -> list[int]:
+    """Ascending values of an integer `column` that cut `rows` into at most `pieces` of similar size."""
+    quantiles = rows.approxQuantile(quote(column), [piece / pieces for piece in range(1, pieces)], 0.1 / pieces)
+    return sorted({int(value) for value in quantiles})
+
+
+def split_at(rows: DataFrame, column: str, cuts: Sequence[int]) -> list[DataFrame]:
+    """Frames that together hold every row once. Each is a range of `column`, which the source can read alone."""
+    if not cuts:
+        return [rows]
+    value = F.col(quote(column))
+    between = [(value > low) & (value <= high) for low, high in pairwise(cuts)]
+    return [rows.where(piece) for piece in [value.isNull() | (value <= cuts[0]), *between, value > cuts[-1]]]

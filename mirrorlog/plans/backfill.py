@@ -1,36 +1,37 @@
 """Add a table's snapshot to a replica that is already following the log."""
 
-from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame
 
-from mirrorlog.errors import ConfigurationError
-from mirrorlog.operators.frames import split_by_key
+from mirrorlog.operators.frames import balanced_cuts, split_at
 from mirrorlog.operators.normalise import normalise_snapshot, with_sync_time
 from mirrorlog.sinks.replica import GuardedReplica
 
+_CUTS = "backfill_cuts"
+_DONE = "backfill_done"
+
 
 def backfill(
     replica: GuardedReplica,
     snapshot: DataFrame,
-    keys: Sequence[str],
+    split_by: str,
     pieces: int,
     *,
     pause_after: int | None = None,
     sync_time: datetime | None = None,
 ) -> bool:
-    """Merge `snapshot` in `pieces`, committing each with the progress so far. Returns whether all are done.
+    """Merge `snapshot` in `pieces`, which are ranges of the integer key column `split_by`. True once all are in.
 
-    A backfill that died, or that paused after `pause_after` pieces to let changes be merged, resumes with its
-    next piece. Snapshot rows stand at position zero, so they never replace a changed row or revive a deleted one.
+    Each piece is committed with the progress so far. A backfill that died, or that paused after `pause_after`
+    pieces to let changes be merged, resumes with the next of the ranges that it started with. Snapshot rows
+    stand at position zero, so they never replace a changed row or revive a deleted one.
     """
     marks = replica.table.version().marks
-    if marks.get("backfill_pieces", pieces) != pieces:
-        raise ConfigurationError(f"this backfill was started with {marks['backfill_pieces']} pieces")
-    done = marks.get("backfill_done", 0)
-    for piece in split_by_key(snapshot, keys, pieces)[done:][:pause_after]:
+    cuts = marks[_CUTS] if _CUTS in marks else balanced_cuts(snapshot, split_by, pieces)
+    ranges = split_at(snapshot, split_by, cuts)
+    done = marks.get(_DONE, 0)
+    for piece in ranges[done:][:pause_after]:
         done += 1
-        rows = with_sync_time(normalise_snapshot(piece), sync_time)
-        replica.merge(rows, {"backfill_pieces": pieces, "backfill_done": done})
-    return done == pieces
+        replica.merge(with_sync_time(normalise_snapshot(piece), sync_time), {_CUTS: cuts, _DONE: done})
+    return done == len(ranges)

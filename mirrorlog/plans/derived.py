@@ -153,14 +153,14 @@ class MaintainedJoin:
     def run(self, bound: str | None = None, sync_time: datetime | None = None) -> None:
         """Bring both replicas to `bound`, then the joined table in one commit, so it never shows half a step."""
         bound = bound or self.children.sync.source.log_end()
+        applied = self.table.mark(_APPLIED_LSN)
+        if applied is not None and applied >= bound:
+            return
         results = map_concurrently(
             self.table.spark, lambda side: side.sync.run(bound, sync_time), [self.children, self.parents]
         )
         if any(result.saved_lsn != bound for result in results):
             raise ConfigurationError(f"a replica is already past {bound}")
-        applied = self.table.mark(_APPLIED_LSN)
-        if applied == bound:
-            return
 
         children, on = self.children.rows(), self.parents.keys
         hot = HotKeys.find(children, on)

@@ -40,7 +40,7 @@ TARGET_FILE_BYTES = Setting("spark.mirrorlog.targetFileBytes", 256 * 1024 * 1024
 
 
 def build_session(master: str | None = None, settings: dict[str, str] | None = None) -> SparkSession:
-    """Start a session for unattended runs. The library also works on any session of the caller's."""
+    """Start a session for unattended runs; `settings` override its choices. Any classic session works too."""
     builder = SparkSession.builder.appName("mirrorlog").config(
         map={
             "spark.ui.enabled": "false",

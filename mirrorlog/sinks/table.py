@@ -16,6 +16,7 @@ import uuid
 from collections import defaultdict
 from collections.abc import Callable, Collection, Mapping, Sequence
 from dataclasses import dataclass, field
+from typing import Any
 from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -31,7 +32,8 @@ from mirrorlog.sinks.files import Folder, Records
 # Named like a partition column, so that Spark reads the files of many writes in one scan.
 _WRITE = "__write"
 
-Marks = Mapping[str, str | int | None]
+# Any values that JSON can hold.
+Marks = Mapping[str, Any]
 # The mark under which a writer notes the last batch that it applied.
 BATCH = "batch"
 
@@ -72,7 +74,7 @@ class Table:
     def exists(self) -> bool:
         return self._versions.last_number() > 0
 
-    def mark(self, name: str) -> str | int | None:
+    def mark(self, name: str) -> Any:
         return self.version().marks.get(name)
 
     def has_batch(self, batch_id: str) -> bool:

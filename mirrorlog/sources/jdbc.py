@@ -6,6 +6,7 @@ The database keeps SQL Server's capture tables: `cdc.<schema>_<table>_CT` with t
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
+from itertools import pairwise
 
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql.types import DecimalType, IntegralType
@@ -149,5 +150,5 @@ class JdbcSource:
 def _numeric_pieces(column: str, cuts: Sequence[int]) -> list[str] | None:
     if not cuts:
         return None
-    between = [f"{column} > {low} AND {column} <= {high}" for low, high in zip(cuts, cuts[1:], strict=False)]
+    between = [f"{column} > {low} AND {column} <= {high}" for low, high in pairwise(cuts)]
     return [f"({column} <= {cuts[0]} OR {column} IS NULL)", *between, f"{column} > {cuts[-1]}"]

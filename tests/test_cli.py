@@ -57,6 +57,9 @@ def test_jobs_are_listed_and_run(spark, small_dir, tmp_path, capsys):
     assert len(capsys.readouterr().out.splitlines()) == len(JOBS)
     assert main(["run", "max_lsn", small_dir, "--output", f"{tmp_path}/out"]) == 0
     assert spark.read.parquet(f"{tmp_path}/out").count() == 2
+    assert main(["run", "max_lsn", small_dir, "--workspace", f"{tmp_path}/kept"]) == 1
+    assert main(["run", "initial_load", small_dir, "--workspace", f"{tmp_path}/kept"]) == 0
+    assert Warehouse(spark, f"{tmp_path}/kept/warehouse").replica("pos", "sale").exists()
 
 
 def test_feed_files_are_followed_although_another_table_fails(spark, tmp_path):

@@ -75,13 +75,13 @@ def test_a_joined_table_shows_no_half_step_and_recovers(spark, tmp_path, monkeyp
 
 def test_a_backfill_resumes_and_never_undoes_a_change(spark, tmp_path):
     replica = GuardedReplica(replica_table(spark, str(tmp_path)), "id")
-    snapshot = small_frame(spark, [(key, "old") for key in range(8)], PAYLOAD)
+    snapshot = small_frame(spark, [(key, "old") for key in [None, *range(8)]], PAYLOAD)
     replica.merge(with_sync_time(feed(spark, [(1, 1, 1, 0, "old"), (1, 2, 4, 1, "new")])))
-    assert not backfill(replica, snapshot, ["id"], 3, pause_after=1)
+    assert not backfill(replica, snapshot, "id", 3, pause_after=1)
     replica.merge(with_sync_time(feed(spark, [(2, key, 1, key, "old") for key in range(2, 6)])))
-    with pytest.raises(ConfigurationError):
-        backfill(replica, snapshot, ["id"], 2)
-    assert backfill(replica, snapshot, ["id"], 3)
+    # The ranges are those of the first call, whatever a later one asks for.
+    assert backfill(replica, snapshot, "id", 2)
+    assert backfill(replica, snapshot, "id", 3)
     assert replica.table.version().number == 5
     replica.forget_deletes()
-    assert_rows(replica.table.read().select("id", "v"), [(1, "new"), (6, "old"), (7, "old")])
+    assert_rows(replica.table.read().select("id", "v"), [(1, "new"), (6, "old"), (7, "old"), (None, "old")])

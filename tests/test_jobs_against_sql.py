@@ -3,7 +3,10 @@
 import inspect
 from collections.abc import Iterator
 from concurrent.futures import Future, ThreadPoolExecutor
+from pathlib import Path
 
+import pyarrow.compute as pc
+import pyarrow.parquet as pq
 import pytest
 
 from mirrorlog.jobs import JOBS, equivalent_sql
@@ -31,6 +34,21 @@ def test_job_matches_its_sql(comparisons, name):
     comparisons[name].result()
 
 
+@pytest.mark.parametrize("name", ["filtered_sync", "maintained_bill_lines", "version_history"])
+def test_a_job_continues_in_its_workspace_when_the_feeds_have_grown(spark, small_dir, tmp_path, name):
+    captured_so_far = pc.field("raw_start_lsn") <= bytes.fromhex("000200a0000000000000")
+    for path in Path(small_dir).glob("*.parquet"):
+        rows = pq.read_table(path, filters=captured_so_far if path.stem.endswith("_changes") else None)
+        pq.write_table(rows, tmp_path / path.name)
+    job, workspace = JOBS[name], tmp_path / "workspace"
+    job(spark, str(tmp_path), workspace=str(workspace))
+    commits = set(workspace.rglob("versions/*.json"))
+
+    assert_matches_sql(job(spark, small_dir, workspace=str(workspace)), equivalent_sql(job), small_dir)
+    tables = {commit.parent for commit in commits}
+    assert len(set(workspace.rglob("versions/*.json")) - commits) == len(tables)
+
+
 def test_every_job_is_documented_and_runs_on_defaults():
     for name, job in JOBS.items():
         assert job.__doc__, name
