@@ -5,6 +5,7 @@ which sort exactly like the source's ten unsigned bytes.
 """
 
 import re
+from collections.abc import Callable
 from dataclasses import dataclass
 from itertools import pairwise
 
@@ -60,11 +61,18 @@ class LogRange:
 
     def holds(self, raw_position: Column) -> Column:
         """A filter on the binary column as it is stored, so that it is pushed down into the scan."""
+        return self._between(raw_position, bytes.fromhex)
+
+    def holds_hex(self, position: Column) -> Column:
+        """The same filter on a normalised column."""
+        return self._between(position, str)
+
+    def _between(self, position: Column, stored_form: Callable[[str], bytes | str]) -> Column:
         condition = F.lit(True)
         if self.after is not None:
-            condition &= raw_position > F.lit(bytes.fromhex(self.after))
+            condition &= position > F.lit(stored_form(self.after))
         if self.upto is not None:
-            condition &= raw_position <= F.lit(bytes.fromhex(self.upto))
+            condition &= position <= F.lit(stored_form(self.upto))
         return condition
 
 

@@ -7,6 +7,7 @@ from mirrorlog.functions.positions import WHOLE_LOG
 from mirrorlog.jobs.chain import ACCOUNT_TABLES, BILLS, LEDGER, LINES, MENU, SNAPSHOT_POSITION, Chain, ChainTable
 from mirrorlog.operators.frames import union_labelled
 from mirrorlog.operators.integrity import handover_verdicts, image_faults, key_profile, sequence_faults
+from mirrorlog.operators.normalise import hex_binaries, pin_types
 
 CANDIDATE_KEYS = {
     BILLS: [["pr_key"], ["workstation_id", "tran_date"]],
@@ -36,7 +37,8 @@ def snapshot_handover_check(spark: SparkSession, data_dir: str) -> DataFrame:
 def change_sequence_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Changes in the accounts' feeds that prove a lost one, such as an update of a row that does not exist."""
     changes = Chain(spark, data_dir).feeds(ACCOUNT_TABLES, "row_key", *LOG_ORDER)
-    return sequence_faults(changes, ["feed", "row_key"])
+    faults = pin_types(hex_binaries(sequence_faults(changes, ["row_key", "feed"])))
+    return faults.select("feed", "row_key", *LOG_ORDER, "fault", "previous_lsn")
 
 
 def before_image_check(spark: SparkSession, data_dir: str) -> DataFrame:

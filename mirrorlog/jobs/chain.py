@@ -1,11 +1,10 @@
 """The restaurant chain's two databases, `pos` (tills) and `acc` (accounts), as extracted to one folder."""
 
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Mapping
 from dataclasses import dataclass
 from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from mirrorlog.errors import ConfigurationError
 from mirrorlog.functions.envelope import LSN
@@ -13,7 +12,7 @@ from mirrorlog.functions.positions import WHOLE_LOG, LogRange
 from mirrorlog.operators.commits import with_commit_time
 from mirrorlog.operators.frames import union_labelled
 from mirrorlog.operators.latest import current_rows
-from mirrorlog.operators.normalise import normalise, normalise_snapshot
+from mirrorlog.operators.normalise import normalise, normalise_snapshot, rename_envelope
 from mirrorlog.operators.skew import colocated
 from mirrorlog.plans.specs import TableSpec, read_spec_table
 from mirrorlog.plans.table_sync import TableSync
@@ -183,26 +182,33 @@ class Chain:
     def commits(self, connection_id: str) -> DataFrame:
         return self.source(connection_id).commits()
 
-    def feeds(self, tables: Iterable[ChainTable], *columns: str) -> DataFrame:
-        """Several feeds stacked: `feed`, `connection_id` and `columns`, where `row_key` is a one-column key."""
-        return self.per_feed(
-            tables,
-            lambda table: self.changes(table).select(
-                F.lit(table.connection).alias("connection_id"),
-                *(F.col(table.keys[0]).alias(name) if name == "row_key" else name for name in columns),
-            ),
-        )
-
-    def distinct_feeds(self, tables: Iterable[ChainTable], *columns: str) -> DataFrame:
+    def feeds(
+        self, tables: Iterable[ChainTable], *columns: str, spans: Mapping[ChainTable, LogRange] | None = None
+    ) -> DataFrame:
+        """Several feeds stacked: `feed`, `connection_id` and `columns`, where `row_key` is a one-column key.
+
+        Positions and masks stay binary, which is about a third faster to group and join by than hex.
+        """
+
+        def rows_of(table: ChainTable) -> DataFrame:
+            changes = rename_envelope(self.raw_changes(table, spans[table] if spans else WHOLE_LOG))
+            named = [f"{table.keys[0]} AS row_key" if name == "row_key" else name for name in columns]
+            return changes.selectExpr(f"'{table.connection}' AS connection_id", *named)
+
+        return self.per_feed(tables, rows_of)
+
+    def distinct_feeds(
+        self, tables: Iterable[ChainTable], *columns: str, spans: Mapping[ChainTable, LogRange] | None = None
+    ) -> DataFrame:
         """The distinct rows of `feeds`, laid out for grouping by transaction and for `with_commit_time`."""
-        return colocated(self.feeds(tables, *columns), TRANSACTION).distinct()
+        return colocated(self.feeds(tables, *columns, spans=spans), TRANSACTION).distinct()
 
     def per_feed(self, tables: Iterable[ChainTable], rows_of: Callable[[ChainTable], DataFrame]) -> DataFrame:
         return union_labelled({table.feed: rows_of(table) for table in tables}, "feed")
 
     def with_commit_time(self, rows: DataFrame, how: str = "left") -> DataFrame:
-        """Add commit times to rows of both connections."""
-        logs = union_labelled({name: self.commits(name) for name in CONNECTIONS}, "connection_id")
+        """Add commit times to rows from `feeds`, which may be of both connections."""
+        logs = union_labelled({name: self.source(name).raw_commits() for name in CONNECTIONS}, "connection_id")
         return with_commit_time(rows, logs, how, on=TRANSACTION)
 
     def export_lines(self) -> DataFrame:

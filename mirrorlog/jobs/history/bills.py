@@ -14,9 +14,7 @@ from mirrorlog.operators.skew import HotKeys, colocated, salted_join
 from mirrorlog.operators.temporal_join import overlap_join
 
 
-def replica_as_of_time(
-    spark: SparkSession, data_dir: str, moment: datetime = datetime(2024, 1, 20, 13)
-) -> DataFrame:
+def replica_as_of_time(spark: SparkSession, data_dir: str, moment: datetime = datetime(2024, 1, 20, 13)) -> DataFrame:
     """The bill lines as they stood at `moment`. A transaction is wholly in or wholly out."""
     chain = Chain(spark, data_dir)
     position = position_at(chain.commits(LINES.connection), moment)

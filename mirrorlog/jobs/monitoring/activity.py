@@ -14,6 +14,7 @@ from mirrorlog.functions.envelope import (
     is_delete,
 )
 from mirrorlog.functions.masks import has_bit
+from mirrorlog.functions.positions import to_hex
 from mirrorlog.functions.times import seconds_between
 from mirrorlog.jobs.chain import ALL_TABLES, BILLS, LINES, MENU, TILL_TABLES, Chain
 from mirrorlog.operators.commits import with_commit_time
@@ -42,7 +43,7 @@ def update_mask_usage(spark: SparkSession, data_dir: str) -> DataFrame:
         ],
         "feed string, column_name string, column_no int",
     )
-    marking = F.sum(F.when(has_bit(F.col(MASK), F.col("column_no") - 1), F.col("count")).otherwise(0))
+    marking = F.sum(F.when(has_bit(to_hex(MASK), F.col("column_no") - 1), F.col("count")).otherwise(0))
     return (
         columns.join(masks, "feed", "left")
         .groupBy(*columns.columns)
@@ -64,8 +65,10 @@ def transaction_summary(spark: SparkSession, data_dir: str) -> DataFrame:
             F.count_distinct("workstation_id").alias("workstation_count"),
         )
     )
-    return transactions.join(chain.commits("pos"), LSN, "left").select(
-        *transactions.columns, COMMIT_TIME, seconds_between("begin_time", COMMIT_TIME).alias("duration_seconds")
+    return (
+        transactions.join(chain.source("pos").raw_commits(), LSN, "left")
+        .withColumns({LSN: to_hex(LSN), "duration_seconds": seconds_between("begin_time", COMMIT_TIME)})
+        .drop("begin_time")
     )
 
 

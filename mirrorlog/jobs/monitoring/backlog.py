@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from mirrorlog.functions.envelope import COMMIT_TIME, LOG_ORDER, LSN
 from mirrorlog.functions.positions import ZERO, LogRange
-from mirrorlog.jobs.chain import ALL_TABLES, CONNECTIONS, Chain, ChainTable
+from mirrorlog.jobs.chain import ALL_TABLES, CONNECTIONS, TRANSACTION, Chain, ChainTable
+from mirrorlog.operators.normalise import rename_envelope
 from mirrorlog.session import map_concurrently, small_frame
 from mirrorlog.sinks.state import position_in_state
 
@@ -19,33 +20,20 @@ def log_bounds(spark: SparkSession, data_dir: str) -> DataFrame:
     chain = Chain(spark, data_dir)
     ends = _log_ends(chain)
 
-    def places(table: ChainTable) -> DataFrame:
-        return chain.changes(table).select(*LOG_ORDER, (F.col(LSN) > ends[table.connection]).alias("past_end"))
-
-    sizes = (
-        chain.per_feed(ALL_TABLES, places)
-        .groupBy("feed", *LOG_ORDER, "past_end")
-        .count()
-        .groupBy("feed")
-        .agg(
-            F.min(LSN).alias("min_lsn"),
-            F.max(LSN).alias("max_lsn"),
-            F.sum("count").alias("stored_rows"),
-            F.count("*").alias("distinct_changes"),
-            F.expr("sum(count) FILTER (WHERE past_end) AS rows_past_end"),
+    def bounds(table: ChainTable) -> DataFrame:
+        end = ends[table.connection]
+        copies = rename_envelope(chain.raw_changes(table)).groupBy(*LOG_ORDER).count()
+        return copies.selectExpr(
+            f"'{table.connection}' AS connection_id",
+            f"lower(hex(min({LSN}))) AS min_lsn",
+            f"lower(hex(max({LSN}))) AS max_lsn",
+            f"'{end}' AS log_end_lsn",
+            "coalesce(sum(count), 0) AS stored_rows",
+            "count(*) AS distinct_changes",
+            f"coalesce(sum(count) FILTER (WHERE {LSN} > X'{end}'), 0) AS rows_past_end",
         )
-    )
-    feeds = small_frame(
-        spark,
-        [(table.feed, table.connection, ends[table.connection]) for table in ALL_TABLES],
-        "feed string, connection_id string, log_end_lsn string",
-    )
-    counts = ["stored_rows", "distinct_changes", "rows_past_end"]
-    return (
-        feeds.join(sizes, "feed", "left")
-        .select("feed", "connection_id", "min_lsn", "max_lsn", "log_end_lsn", *counts)
-        .fillna(0, counts)
-    )
+
+    return chain.per_feed(ALL_TABLES, bounds)
 
 
 def sync_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -57,29 +45,24 @@ def sync_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
     ends = _log_ends(chain)
     starts = dict(map_concurrently(spark, lambda name: (name, chain.source(name).log_start()), CONNECTIONS))
     known = {(table.connection, table.source_table): table for table in ALL_TABLES}
-    positions = [
-        (spec.spec_id, table, position_in_state(state_json))
-        for spec, state_json in chain.specs()
-        if (table := known.get((spec.connection_id, spec.source_table)))
-    ]
+    furthest_behind = {table: ends[table.connection] for table in ALL_TABLES}
+    positions = []
+    for spec, state_json in chain.specs():
+        if table := known.get((spec.connection_id, spec.source_table)):
+            saved = position_in_state(state_json)
+            furthest_behind[table] = min(furthest_behind[table], saved or ZERO)
+            positions.append((spec.spec_id, table.feed, saved, ends[table.connection], starts[table.connection]))
     specs = small_frame(
-        spark,
-        [(i, table.feed, saved, ends[table.connection], starts[table.connection]) for i, table, saved in positions],
-        "spec_id bigint, feed string, saved_lsn string, bound_lsn string, log_start string",
+        spark, positions, "spec_id bigint, feed string, saved_lsn string, bound_lsn string, log_start string"
     )
 
-    def unsynced(table: ChainTable) -> DataFrame:
-        end = ends[table.connection]
-        furthest_behind = min((saved or ZERO for _, each, saved in positions if each == table), default=end)
-        changes = chain.changes(table, LogRange(furthest_behind, end))
-        return changes.select(F.lit(table.connection).alias("connection_id"), *LOG_ORDER)
-
-    transactions = chain.per_feed(ALL_TABLES, unsynced).distinct().groupBy("feed", "connection_id", LSN).count()
+    unsynced = {table: LogRange(saved, ends[table.connection]) for table, saved in furthest_behind.items()}
+    transactions = chain.distinct_feeds(ALL_TABLES, *LOG_ORDER, spans=unsynced).groupBy("feed", *TRANSACTION).count()
     pending = (
         chain.with_commit_time(transactions)
         # The number of specs is checked when they are read.
         .join(F.broadcast(specs), "feed")
-        .where(f"saved_lsn IS NULL OR {LSN} > saved_lsn")
+        .where(f"saved_lsn IS NULL OR {LSN} > unhex(saved_lsn)")
         .groupBy("spec_id")
         .agg(F.sum("count").alias("pending_changes"), F.min(COMMIT_TIME).alias("oldest_pending"))
     )

@@ -5,18 +5,7 @@ from pyspark.sql import functions as F
 
 from mirrorlog.functions.envelope import ENVELOPE, LSN, SYNC_DATE, SYNC_TIME, payload_columns
 from mirrorlog.functions.positions import WHOLE_LOG, ZERO
-from mirrorlog.jobs.chain import (
-    BILLS,
-    EARLY,
-    FIRST_CUT,
-    LATE,
-    LINES,
-    MIDDLE,
-    STOCK,
-    Chain,
-    ChainTable,
-    run_time,
-)
+from mirrorlog.jobs.chain import BILLS, EARLY, FIRST_CUT, LATE, LINES, MIDDLE, STOCK, Chain, ChainTable, run_time
 from mirrorlog.operators.normalise import with_sync_time
 from mirrorlog.plans.backfill import backfill
 

@@ -1,10 +1,12 @@
 """What a run reads from its source."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from mirrorlog.functions.positions import LogRange
+from mirrorlog.functions.envelope import LSN, source_name
+from mirrorlog.functions.positions import ZERO, LogRange, to_hex
 from mirrorlog.jobs.chain import ALL_TABLES, CONNECTIONS, LINES, SNAPSHOT_POSITION, Chain
-from mirrorlog.session import map_concurrently, small_frame
+from mirrorlog.operators.frames import union_labelled
 
 
 def snapshot_scan(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -21,16 +23,12 @@ def change_range_scan(spark: SparkSession, data_dir: str, saved: str = SNAPSHOT_
 def max_lsn(spark: SparkSession, data_dir: str) -> DataFrame:
     """The end of each connection's log, which is the bound of its next run."""
     chain = Chain(spark, data_dir)
-    ends = map_concurrently(spark, lambda name: (name, chain.source(name).log_end()), CONNECTIONS)
-    return small_frame(spark, ends, "connection_id string, max_lsn string")
+    end = F.coalesce(to_hex(F.max(LSN)), F.lit(ZERO)).alias("max_lsn")
+    return union_labelled({name: chain.source(name).raw_commits().agg(end) for name in CONNECTIONS}, "connection_id")
 
 
 def min_lsn(spark: SparkSession, data_dir: str) -> DataFrame:
     """The oldest position of each feed, where a replay after a lost state record begins."""
     chain = Chain(spark, data_dir)
-    starts = map_concurrently(
-        spark,
-        lambda table: (table.feed, chain.source(table.connection).oldest_position(table.source_table)),
-        ALL_TABLES,
-    )
-    return small_frame(spark, starts, "feed string, min_lsn string")
+    oldest = to_hex(F.min(source_name(LSN))).alias("min_lsn")
+    return chain.per_feed(ALL_TABLES, lambda table: chain.raw_changes(table).agg(oldest))

@@ -50,8 +50,9 @@ def dependent_transactions(touches: DataFrame, row: Sequence[str], is_origin: Co
         if frontier.isEmpty():
             break
         tainted = touches.join(frontier, LSN, "left_semi").groupBy(*row).agg(F.min(LSN).alias("__since"))
-        later = salted_join(touches, tainted, row, hot).where(f"{LSN} > __since").select(LSN).distinct()
-        reached = later.join(union_all(levels), LSN, "left_anti")
+        # Once saved, their true size is known, and few tainted rows cost a scan of `touches` but no shuffle.
+        later = salted_join(touches, scratch.save(tainted), row, hot).where(f"{LSN} > __since")
+        reached = later.select(LSN).distinct().join(union_all(levels), LSN, "left_anti")
     return union_all(levels)
 
 

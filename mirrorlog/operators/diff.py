@@ -18,9 +18,7 @@ def _side_by_side(old: DataFrame, new: DataFrame, keys: Sequence[str]) -> DataFr
 
 def diff_feed(old: DataFrame, new: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The changes that turn `old` into `new`. An update lists its `changed_columns`, in table order."""
-    differing = [
-        F.when(F.expr(f"NOT old.{quote(name)} <=> new.{quote(name)}"), name) for name in payload_columns(new)
-    ]
+    differing = [F.when(F.expr(f"NOT old.{quote(name)} <=> new.{quote(name)}"), name) for name in payload_columns(new)]
     operation = F.when(F.isnull("old"), INSERT).when(F.isnull("new"), DELETE).otherwise(AFTER_UPDATE)
     return (
         _side_by_side(old, new, keys)

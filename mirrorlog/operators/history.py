@@ -7,14 +7,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from mirrorlog.functions.columns import quote, quote_all
-from mirrorlog.functions.envelope import (
-    COMMIT_DAY,
-    COMMIT_TIME,
-    LOG_ORDER,
-    LSN,
-    is_live,
-    payload_columns,
-)
+from mirrorlog.functions.envelope import COMMIT_DAY, COMMIT_TIME, LOG_ORDER, LSN, is_live, payload_columns
 from mirrorlog.functions.times import seconds_between
 from mirrorlog.operators.commits import with_commit_time
 from mirrorlog.operators.latest import latest_per_key
@@ -23,9 +16,7 @@ from mirrorlog.operators.timeline import Timeline, first_after, last_before, sum
 IS_LATEST = "is_latest"
 
 
-def extend_versions(
-    latest: DataFrame | None, changes: DataFrame, commits: DataFrame, keys: Sequence[str]
-) -> DataFrame:
+def extend_versions(latest: DataFrame | None, changes: DataFrame, commits: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Number the versions that `changes` create and say until when each was valid.
 
     `latest` holds the newest stored version of the keys, open or closed, and all of `changes` come after it.
@@ -91,9 +82,7 @@ def value_periods(changes: DataFrame, keys: Sequence[str], column: str) -> DataF
     )
 
 
-def periods_where(
-    changes: DataFrame, keys: Sequence[str], condition: Column, *aggregates: Column
-) -> DataFrame:
+def periods_where(changes: DataFrame, keys: Sequence[str], condition: Column, *aggregates: Column) -> DataFrame:
     """One numbered row per unbroken run of a key's changes that satisfy `condition`.
 
     `from_lsn` is the run's first position and `to_lsn` that of the change which ended it.
@@ -139,9 +128,7 @@ def state_transitions(changes: DataFrame, commits: DataFrame, keys: Sequence[str
     )
 
 
-def audit_trail(
-    changes: DataFrame, keys: Sequence[str], audited: Mapping[str, Callable[[str], Column]]
-) -> DataFrame:
+def audit_trail(changes: DataFrame, keys: Sequence[str], audited: Mapping[str, Callable[[str], Column]]) -> DataFrame:
     """One row per change and `audited` column whose value differs from the key's entry before it.
 
     `audited` maps each column to the function that shows it as text. Values are compared before that.

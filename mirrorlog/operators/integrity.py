@@ -69,9 +69,7 @@ def image_faults(changes: DataFrame, keys: Sequence[str]) -> DataFrame:
     )
 
 
-def handover_verdicts(
-    snapshot: DataFrame, earlier: DataFrame, later: DataFrame, keys: Sequence[str]
-) -> DataFrame:
+def handover_verdicts(snapshot: DataFrame, earlier: DataFrame, later: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Check a snapshot for each key with `earlier` changes, those up to the position saved with it.
 
     'exact': it shows the key's last earlier change. 'ahead': it shows one of the `later` changes, which the

@@ -93,9 +93,7 @@ def colocated(rows: DataFrame, keys: Sequence[str], hot: HotKeys | None = None)
     return rows if hot else rows.repartition(*quote_all(keys))
 
 
-def salted_join(
-    many: DataFrame, one: DataFrame, keys: Sequence[str], hot: HotKeys, how: str = "inner"
-) -> DataFrame:
+def salted_join(many: DataFrame, one: DataFrame, keys: Sequence[str], hot: HotKeys, how: str = "inner") -> DataFrame:
     """Join `many` rows per key to `one` row per key, spreading each hot key over several tasks.
 
     The salt is a hash of the row, so a retried task sends every row to the same place again.
@@ -110,9 +108,7 @@ def salted_join(
     return salted.join(replicated, [*keys, "__salt"], how).drop("__salt")
 
 
-def with_group_value(
-    rows: DataFrame, keys: Sequence[str], name: str, aggregate: Column, hot: HotKeys
-) -> DataFrame:
+def with_group_value(rows: DataFrame, keys: Sequence[str], name: str, aggregate: Column, hot: HotKeys) -> DataFrame:
     """Give every row an `aggregate` of its key's rows. Keys must not be null.
 
     A window does this in one pass. With hot keys the rows are aggregated and then joined back instead.

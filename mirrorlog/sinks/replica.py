@@ -53,7 +53,7 @@ class Replica:
         batch = conform_batch(with_sync_date(batch), self.table.version().schema, allow_new_columns)
         keys = resolve_columns(self._keys, payload_columns(batch))
         # A null key never matches, so applying a range again would add its rows with null keys a second time.
-        added_before = has_null(keys) & (F.col(LSN) > ZERO) & span.holds(F.unhex(LSN))
+        added_before = has_null(keys) & (F.col(LSN) > ZERO) & span.holds_hex(F.col(LSN))
 
         def merged(stored: DataFrame) -> DataFrame:
             return merge_changes(stored.where(~added_before), batch, keys, keep_deletes=self._keep_deletes)
@@ -82,9 +82,7 @@ class GuardedReplica:
         if self.table.exists():
             batch = conform_batch(batch, self.table.version().schema, allow_new_columns)
         keys = resolve_columns(self._keys, payload_columns(batch))
-        self.table.merge(
-            batch, keys, lambda stored: merge_newer(stored, batch, keys, self._tie_breakers), marks=marks
-        )
+        self.table.merge(batch, keys, lambda stored: merge_newer(stored, batch, keys, self._tie_breakers), marks=marks)
 
     def forget_deletes(self) -> None:
         """Drop the hidden rows. Call it only once nothing older than them can arrive any more."""

@@ -16,21 +16,23 @@ import uuid
 from collections import defaultdict
 from collections.abc import Callable, Collection, Mapping, Sequence
 from dataclasses import dataclass, field
+from functools import lru_cache
 from typing import Any
 from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from mirrorlog.errors import SchemaMismatchError
-from mirrorlog.functions.columns import quote, quote_all
+from mirrorlog.functions.columns import quote_all
 from mirrorlog.operators.frames import match_keys
 from mirrorlog.session import SMALL_TABLE_BYTES, TARGET_FILE_BYTES, empty_frame
 from mirrorlog.sinks.files import Folder, Records
 
 # Named like a partition column, so that Spark reads the files of many writes in one scan.
 _WRITE = "__write"
+# After a shuffle by key, each task writes a file to every partition. Beyond this many, rows are regrouped first.
+_FEW_PARTITIONS = 8
 
 # Any values that JSON can hold.
 Marks = Mapping[str, Any]
@@ -62,14 +64,13 @@ class Table:
         self._data = Folder(spark, f"{path}/data")
         self._versions = Records(spark, f"{path}/versions")
         self._own_files: set[str] = set()
+        # A version never changes, and that of a large table is long.
+        self._load_version = lru_cache(maxsize=2)(self._read_version)
 
     def version(self, number: int | None = None) -> Version:
         """The version with `number`, by default the current one."""
         number = self._versions.last_number() if number is None else number
-        if number == 0:
-            return Version()
-        record = json.loads(self._versions.read(number))
-        return Version(number, StructType.fromJson(record["schema"]), record["files"], record["marks"])
+        return self._load_version(number) if number else Version()
 
     def exists(self) -> bool:
         return self._versions.last_number() > 0
@@ -88,17 +89,6 @@ class Table:
             raise FileNotFoundError(f"no table has been committed under {self.path}")
         return self._scan(version.schema, version.file_sizes)
 
-    def read_near(self, rows: DataFrame, column: str, number: int | None = None) -> DataFrame:
-        """At least the stored rows whose `column` lies within the range that it has in `rows`.
-
-        Parquet statistics then skip the rest of a table that grows in the order of that column.
-        """
-        stored = self.read(number)
-        if self._is_small(self.version(number).file_sizes):
-            return stored
-        least, greatest = rows.agg(F.min(quote(column)), F.max(quote(column))).first()
-        return stored.where(F.col(quote(column)).between(least, greatest))
-
     def difference(self, old_number: int, new_number: int) -> tuple[DataFrame, DataFrame]:
         """The rows taken out and the rows put in between two versions, reading only the files that differ.
 
@@ -147,8 +137,11 @@ class Table:
         affected = {name: size for name, size in base.file_sizes.items() if partition in (None, *_partition_of(name))}
         if not self._is_small(affected):
             affected = self._files_holding(self._open(base.schema, affected), rows, keys, among)
-        stored = self._scan(base.schema if base.number else rows.schema, affected)
-        self._commit(base, affected, combine(stored), marks)
+        merged = combine(self._scan(base.schema if base.number else rows.schema, affected))
+        if len(set(map(_partition_of, affected))) > _FEW_PARTITIONS:
+            order = quote_all([*self.partition_by, *keys])
+            merged = merged.repartitionByRange(*order).sortWithinPartitions(*order)
+        self._commit(base, affected, merged, marks)
 
     def compact(self, sort_by: Sequence[str], *, everything: bool = False) -> int:
         """Rewrite small files, or `everything`, into large ones, and return how many were replaced.
@@ -188,6 +181,10 @@ class Table:
         self._own_files -= retired
         return len(retired)
 
+    def _read_version(self, number: int) -> Version:
+        record = json.loads(self._versions.read(number))
+        return Version(number, StructType.fromJson(record["schema"]), record["files"], record["marks"])
+
     def _superseded(self, keep_versions: int) -> set[str]:
         if keep_versions < 1:
             raise ValueError("the current version must be kept")

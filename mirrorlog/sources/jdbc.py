@@ -100,9 +100,7 @@ class JdbcSource:
 
     def retention_floor(self, table: str) -> str | None:
         instance = capture_instance(table).replace("'", "''")
-        row = self._one_row(
-            f"""SELECT "start_lsn" FROM {_CAPTURE_INSTANCES} WHERE "capture_instance" = '{instance}'"""
-        )
+        row = self._one_row(f"""SELECT "start_lsn" FROM {_CAPTURE_INSTANCES} WHERE "capture_instance" = '{instance}'""")
         if row is None:
             raise ConfigurationError(f"the database does not capture the changes of {table!r}")
         return row[0].hex() if row[0] else None

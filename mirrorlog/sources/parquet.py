@@ -71,10 +71,12 @@ class ParquetSource:
         return files.withColumnsRenamed(_SOURCE_NAMES)
 
     def commits(self, span: LogRange = WHOLE_LOG) -> DataFrame:
+        return self.raw_commits(span).withColumn(LSN, to_hex(LSN))
+
+    def raw_commits(self, span: LogRange = WHOLE_LOG) -> DataFrame:
+        """Like `commits`, with the LSN still binary."""
         commits = self._log().where(span.holds(F.col("start_lsn")))
-        return commits.select(to_hex("start_lsn"), "tran_begin_time", "tran_end_time").toDF(
-            LSN, "begin_time", COMMIT_TIME
-        )
+        return commits.select("start_lsn", "tran_begin_time", "tran_end_time").toDF(LSN, "begin_time", COMMIT_TIME)
 
     def log_start(self) -> str | None:
         """The oldest position in the commit log; None for an empty log."""

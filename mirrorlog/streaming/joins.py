@@ -31,7 +31,7 @@ class TransactionJoinSink:
         if self.table.has_batch(batch_id):
             return
         new = self._journal.admit(batch, batch_id)
-        old = self._journal.admitted_earlier(near=new)
+        old = self._journal.admitted_earlier()
         pairs = self._pairs(new, old.unionByName(new)).unionByName(self._pairs(old, new))
         self.table.append(pairs, {BATCH: batch_id})
 

@@ -4,45 +4,59 @@ from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from mirrorlog.functions.columns import quote_all
 from mirrorlog.functions.envelope import COMMIT_DAY, LOG_ORDER, LSN
-from mirrorlog.functions.positions import LogRange
+from mirrorlog.functions.positions import ZERO, LogRange
 from mirrorlog.operators.commits import span_of, with_commit_time
 from mirrorlog.sinks.table import BATCH, Table
 
 # The version that the last batch made. It need not be the latest, since the journal may have been compacted.
 _BATCH_VERSION = "batch_version"
+_BATCH_SPAN = "batch_span"
+_GREATEST_LSN = "greatest_lsn"
 
 
 @dataclass(frozen=True)
 class ChangeJournal:
     """An append-only table of the distinct changes seen so far, told apart by `identity`.
 
-    A copy has the LSN of its original, so a batch is compared only with the stored changes in its own range
-    of positions, however long the journal grows.
+    A copy has the LSN of its original, so a batch is compared only with the stored changes in its own range of
+    positions. Parquet statistics skip the rest, however long the journal grows. `enrich` may add columns to the
+    new changes of a range before they are stored.
     """
 
     table: Table
     identity: Sequence[str] = LOG_ORDER
-
-    def unseen(self, batch: DataFrame) -> DataFrame:
-        changes = batch.distinct()
-        if not self.table.exists():
-            return changes
-        seen = self.table.read_near(batch, LSN)
-        return changes.join(seen, list(self.identity), "left_anti").select(*quote_all(batch.columns))
+    enrich: Callable[[DataFrame, LogRange], DataFrame] | None = None
 
     def admit(self, batch: DataFrame, batch_id: str) -> DataFrame:
         """Record the batch's new changes and return them. A repeated batch gets the same answer again."""
         if not self.table.has_batch(batch_id):
-            self.table.append(self.unseen(batch), {BATCH: batch_id, _BATCH_VERSION: self.table.version().number + 1})
+            base, span = self.table.version(), span_of(batch)
+            new = batch.distinct()
+            if base.number:
+                new = new.join(self._stored(span, base.number), list(self.identity), "left_anti")
+            new = new.select(*quote_all(batch.columns))
+            marks = {
+                BATCH: batch_id,
+                _BATCH_VERSION: base.number + 1,
+                _BATCH_SPAN: [span.after, span.upto],
+                _GREATEST_LSN: max(span.upto, base.marks.get(_GREATEST_LSN, ZERO)),
+            }
+            self.table.append(self.enrich(new, span) if self.enrich else new, marks)
         return self.table.written_by(self.table.mark(_BATCH_VERSION))
 
-    def admitted_earlier(self, near: DataFrame) -> DataFrame:
-        """The changes from before the last batch, or at least those in the range of positions of `near`."""
-        version = self.table.mark(_BATCH_VERSION) - 1
-        return self.table.read_near(near, LSN, version) if version else self.table.read().limit(0)
+    def admitted_earlier(self) -> DataFrame:
+        """The changes of earlier batches that lie in the last batch's range of positions."""
+        return self._stored(LogRange(*self.table.mark(_BATCH_SPAN)), self.table.mark(_BATCH_VERSION) - 1)
+
+    def _stored(self, span: LogRange, version: int) -> DataFrame:
+        greatest = self.table.version(version).marks.get(_GREATEST_LSN)
+        if greatest is None or (span.after is not None and span.after >= greatest):
+            return self.table.read().limit(0)
+        return self.table.read(version).where(span.holds_hex(F.col(LSN)))
 
 
 class ChangeArchive:
@@ -52,11 +66,11 @@ class ChangeArchive:
     """
 
     def __init__(self, spark: SparkSession, path: str, commits: Callable[[LogRange], DataFrame]) -> None:
+        def stamped(changes: DataFrame, span: LogRange) -> DataFrame:
+            return with_commit_time(changes, commits(span)).hint("rebalance", COMMIT_DAY)
+
         self.table = Table(spark, path, partition_by=[COMMIT_DAY])
-        self._journal = ChangeJournal(self.table)
-        self._commits = commits
+        self._journal = ChangeJournal(self.table, enrich=stamped)
 
     def __call__(self, batch: DataFrame, batch_id: str) -> None:
-        if not self.table.has_batch(batch_id):
-            stamped = with_commit_time(self._journal.unseen(batch), self._commits(span_of(batch)))
-            self.table.append(stamped.hint("rebalance", COMMIT_DAY), {BATCH: batch_id})
+        self._journal.admit(batch, batch_id)

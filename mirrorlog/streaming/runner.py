@@ -9,9 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 BatchSink = Callable[[DataFrame, str], None]
 
 
-def start_stream(
-    stream: DataFrame, sink: BatchSink, checkpoint: str, interval: str | None = None
-) -> StreamingQuery:
+def start_stream(stream: DataFrame, sink: BatchSink, checkpoint: str, interval: str | None = None) -> StreamingQuery:
     """Resume from `checkpoint` and run a batch every `interval`, or without one, until the input is used up.
 
     Spark records a batch as done only after the sink has returned.

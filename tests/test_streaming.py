@@ -82,7 +82,7 @@ def test_a_journal_repeats_its_answer_even_after_a_compaction(spark, tmp_path):
     journal.admit(batch, "1")
     assert journal.table.compact(["cdc_start_lsn"])
     assert_rows(journal.admit(batch, "1").select("v"), [("b",)])
-    assert_rows(journal.admitted_earlier(near=batch).select("v"), [("a",)])
+    assert_rows(journal.admitted_earlier().select("v"), [("a",)])
 
 
 def test_a_late_change_joins_two_sessions_exactly_a_gap_apart(either, table):

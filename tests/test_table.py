@@ -55,6 +55,15 @@ def test_a_merge_rewrites_only_the_files_that_hold_its_keys(strained, tmp_path):
     assert_rows(gained.select("id", "v"), [(1, "new"), (None, "new")])
 
 
+def test_a_merge_over_many_partitions_does_not_write_a_file_per_task_to_each(spark, tmp_path):
+    table = Table(spark, str(tmp_path), ["part"])
+    stored = [(key, str(key % 12), "x") for key in range(240)]
+    table.replace(rows(spark, *stored))
+    table.merge(rows(spark, *stored), ["id"], lambda affected: affected.repartition(8, "id"))
+    assert len(table.version().file_sizes) < 12 + 8
+    assert_rows(table.read(), stored)
+
+
 def test_appended_rows_must_have_the_schema_of_the_table(spark, tmp_path):
     table = Table(spark, str(tmp_path))
     table.append(rows(spark))
