@@ -67,6 +67,7 @@ class HotKeys:
         fraction = min(1.0, _SAMPLED_AT_THRESHOLD / least_rows)
         sample = rows.selectExpr(f"{key_hash(keys)} AS key").sample(fraction, seed=0)
         sampled = dict(sample.rollup("key").count().orderBy(F.desc("count")).take(most_keys + 1))
+        # A hash is never null, so the null key is the total that the rollup adds.
         threshold = max(least_rows * fraction, sampled.pop(None, 0) / most_keys)
         hot = {key: count for key, count in sampled.items() if count > threshold}
         pieces = {key: math.ceil(2 * count / threshold) for key, count in hot.items()}
