@@ -19,7 +19,7 @@ from mirrorlog.functions.times import seconds_between
 from mirrorlog.jobs.chain import ALL_TABLES, BILLS, LINES, MENU, TILL_TABLES, Chain
 from mirrorlog.operators.commits import with_commit_time
 from mirrorlog.operators.latest import distinct_changes
-from mirrorlog.operators.skew import colocated
+from mirrorlog.operators.skew import colocated, without_hot_copies
 from mirrorlog.session import small_frame
 
 
@@ -75,8 +75,9 @@ def transaction_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 def restated_business_days(spark: SparkSession, data_dir: str, late_days: int = 2) -> DataFrame:
     """The past business days that each day's changes to bills touched, and that must be computed again."""
     chain = Chain(spark, data_dir)
+    changes = without_hot_copies(chain.changes(BILLS).select("pr_key", "tran_date", *LOG_ORDER))
     late = (
-        with_commit_time(chain.changes(BILLS), chain.commits(BILLS.connection), "inner")
+        with_commit_time(changes, chain.commits(BILLS.connection), "inner")
         .withColumn("business_day", F.to_date("tran_date"))
         .where(F.datediff(COMMIT_DAY, "business_day") >= late_days)
     )

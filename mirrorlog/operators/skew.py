@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from mirrorlog.functions.columns import quote_all
+from mirrorlog.functions.envelope import LOG_ORDER
 from mirrorlog.session import HOT_KEY_ROWS
 
 # The sample is sized so that a key at the threshold is expected in it this many times.
@@ -65,7 +66,7 @@ class HotKeys:
             return cls()
         most_keys = 2 * _task_slots(rows.sparkSession)
         fraction = min(1.0, _SAMPLED_AT_THRESHOLD / least_rows)
-        sample = rows.selectExpr(f"{key_hash(keys)} AS key").sample(fraction, seed=0)
+        sample = rows.sample(fraction, seed=0).selectExpr(f"{key_hash(keys)} AS key")
         sampled = dict(sample.rollup("key").count().orderBy(F.desc("count")).take(most_keys + 1))
         # A hash is never null, so the null key is the total that the rollup adds.
         threshold = max(least_rows * fraction, sampled.pop(None, 0) / most_keys)
@@ -94,6 +95,14 @@ def colocated(rows: DataFrame, keys: Sequence[str], hot: HotKeys | None = None)
     return rows if hot else rows.repartition(*quote_all(keys))
 
 
+def without_hot_copies(changes: DataFrame) -> DataFrame:
+    """Drop the copies if one change has very many; otherwise leave them to a later step and save the shuffle.
+
+    Equal rows compress so well that adaptive execution, which goes by bytes, may not see them as skew in a join.
+    """
+    return changes.distinct() if HotKeys.find(changes, LOG_ORDER) else changes
+
+
 def salted_join(many: DataFrame, one: DataFrame, keys: Sequence[str], hot: HotKeys, how: str = "inner") -> DataFrame:
     """Join `many` rows per key to `one` row per key, spreading each hot key over several tasks.
 

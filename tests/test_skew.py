@@ -5,7 +5,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from mirrorlog.operators.skew import HotKeys, salted_join, with_group_value
+from mirrorlog.operators.skew import HotKeys, colocated, salted_join, with_group_value, without_hot_copies
 from mirrorlog.operators.timeline import Timeline, first_after, last_before, max_before, sum_before
 from mirrorlog.session import small_frame
 from tests.building import feed
@@ -56,6 +56,19 @@ def test_only_heavy_keys_are_hot(strained):
     assert not HotKeys.find(rows.where("id > 1"), ["id"])
 
 
+def test_rows_are_colocated_only_if_no_task_would_get_a_hot_key(strained):
+    even, skewed = (small_frame(strained, [(n % keys,) for n in range(200)], "id bigint") for keys in (100, 2))
+    assert colocated(skewed, ["id"]) is skewed
+    placed = colocated(even, ["id"]).select("id", F.spark_partition_id())
+    assert placed.count() == 200 and placed.distinct().count() == 100
+
+
+def test_copies_are_dropped_early_only_if_there_is_a_crowd_of_them(strained):
+    changes = skewed_changes(seed=0)
+    assert without_hot_copies(feed(strained, changes * 2, NUMBERS)).count() == 2 * len(changes)
+    assert without_hot_copies(feed(strained, changes + changes[:1] * 400, NUMBERS)).count() == len(changes)
+
+
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_a_salted_join_equals_a_plain_one(strained, how):
     many = feed(strained, skewed_changes(seed=0), NUMBERS)
