@@ -4,6 +4,8 @@ Edges are rows (`src`, `dst`). A node may be of any type that can be ordered, su
 saved to the shared folder, and only counts leave the cluster.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -24,7 +26,7 @@ def follow_to_end(links: DataFrame, scratch: Scratch) -> DataFrame:
     arrived: list[DataFrame] = []
     while True:
         onward = union_all([moving, *arrived]).selectExpr("src AS dst", "struct(dst, steps, arrived) AS onward")
-        jumped = moving.join(onward, "dst", "left").selectExpr(
+        jumped = salted_join(moving, onward, ["dst"], HotKeys.find(moving, ["dst"]), "left").selectExpr(
             "src",
             "coalesce(onward.dst, dst) AS dst",
             "steps + coalesce(onward.steps, 0) AS steps",
@@ -37,29 +39,38 @@ def follow_to_end(links: DataFrame, scratch: Scratch) -> DataFrame:
             return union_all(arrived).select("src", "dst", "steps")
 
 
-def connected_components(nodes: DataFrame, edges: DataFrame, scratch: Scratch) -> DataFrame:
-    """Each `node` with its component's least node, `leader`, and the component's `size`.
+def component_leaders(edges: DataFrame, scratch: Scratch) -> DataFrame:
+    """Each `node` that has an edge to another, with its component's least node, `leader`.
 
     Every node attaches to its least smaller neighbour, and each resulting tree shrinks to one node. That at
     least halves a component in two passes, whatever its shape.
     """
-    labels = nodes.selectExpr("node", "node AS leader")
+    labels = edges.selectExpr("src AS node", "dst AS leader").limit(0)
     while True:
         downward = edges.where("src != dst").selectExpr("greatest(src, dst) AS src", "least(src, dst) AS dst")
         edges = scratch.save(downward.distinct())
         if edges.isEmpty():
-            return _with_size(scratch.save(labels))
+            return labels.unionByName(labels.selectExpr("leader AS node", "leader").distinct())
         roots = follow_to_end(scratch.save(edges.groupBy("src").agg(F.min("dst").alias("dst"))), scratch)
-        labels = _moved_to_root(labels, "leader", roots)
-        edges = _moved_to_root(_moved_to_root(edges, "src", roots), "dst", roots)
+        attached = roots.selectExpr("src AS node", "dst AS leader")
+        labels = scratch.save(_moved_to_roots(labels, ["leader"], roots).unionByName(attached))
+        edges = _moved_to_roots(edges, ["src", "dst"], roots)
 
 
-def _moved_to_root(rows: DataFrame, column: str, roots: DataFrame) -> DataFrame:
-    return (
-        rows.join(roots.selectExpr(f"src AS {column}", "dst AS root"), column, "left")
-        .withColumn(column, F.coalesce("root", column))
-        .drop("root")
-    )
+def connected_components(nodes: DataFrame, edges: DataFrame, scratch: Scratch) -> DataFrame:
+    """Each `node` with its component's least node, `leader`, and the component's `size`."""
+    labels = nodes.join(component_leaders(edges, scratch), "node", "left")
+    return _with_size(scratch.save(labels.selectExpr("node", "coalesce(leader, node) AS leader")))
+
+
+def _moved_to_roots(rows: DataFrame, columns: Sequence[str], roots: DataFrame) -> DataFrame:
+    """Replace the nodes in `columns` of saved `rows` by their roots. The rows of a hub are spread over tasks."""
+    moved = rows
+    for column in columns:
+        by_node = roots.selectExpr(f"src AS {column}", "dst AS root")
+        moved = salted_join(moved, by_node, [column], HotKeys.find(rows, [column]), "left")
+        moved = moved.withColumn(column, F.coalesce("root", column)).drop("root")
+    return moved
 
 
 def _with_size(labels: DataFrame) -> DataFrame:
