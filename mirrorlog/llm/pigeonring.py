@@ -26,13 +26,15 @@ class Chain:
     budgets: tuple[tuple[int, int], ...]
 
 
-def chains(equal: int, distance: int) -> list[Chain]:
-    """One chain per segment of a ring over the bits that are not yet known to be `equal`; none if they are too few.
+def ring_size(distance: int) -> int:
+    """With 2d + 1 segments, two neighbours must be equal, where the pigeonhole principle promises one of d + 1."""
+    return 2 * distance + 1
+
 
-    With 2d + 1 segments, two neighbouring ones must be equal, where the pigeonhole principle promises one of d + 1.
-    """
+def chains(equal: int, distance: int) -> list[Chain]:
+    """One chain per segment of a ring over the bits that are not yet known to be `equal`; none if they are too few."""
     free = [1 << bit for bit in range(64) if not equal >> bit & 1]
-    count = 2 * distance + 1
+    count = ring_size(distance)
     if len(free) < count:
         return []
     segments = [sum(free[place * len(free) // count : (place + 1) * len(free) // count]) for place in range(count)]

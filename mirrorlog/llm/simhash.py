@@ -17,7 +17,7 @@ from xxhash import xxh64_intdigest
 
 from mirrorlog.llm.arrays import text_function
 from mirrorlog.llm.corpus import DOCUMENT, document_key, select_documents, unused_name
-from mirrorlog.llm.pigeonring import Chain, chains, close_pairs, unite
+from mirrorlog.llm.pigeonring import ALL_BITS, Chain, chains, close_pairs, ring_size, unite
 from mirrorlog.operators.frames import union_all
 from mirrorlog.operators.graphs import component_leaders
 from mirrorlog.operators.scratch import Scratch
@@ -71,9 +71,7 @@ def near_duplicates(
     rank = F.struct(F.isnull(f"{DOCUMENT}.doc_id").alias("lacks_id"), DOCUMENT)
     distinct = scratch.save(signed.groupBy("fingerprint").agg(F.min(rank).alias("first")))
 
-    links = scratch.save(_links(distinct.select("fingerprint"), most_bits, bucket_size, scratch))
-    components = component_leaders(_shortened(links), scratch).toDF("fingerprint", "component")
-    linked = scratch.save(distinct.join(components, "fingerprint"))
+    linked = scratch.save(distinct.join(hamming_components(distinct, most_bits, bucket_size), "fingerprint"))
     firsts = scratch.save(linked.groupBy("component").agg(F.min("first").alias("first_linked")))
     moved = salted_join(linked, firsts, ["component"], HotKeys.find(linked, ["component"]))
     leaders = distinct.join(moved.select("fingerprint", "first_linked"), "fingerprint", "left").select(
@@ -97,45 +95,45 @@ def drop_near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, mo
     return kept.union(once.drop(name))
 
 
-def _links(fingerprints: DataFrame, distance: int, bucket_size: int, scratch: Scratch) -> DataFrame:
-    """Edges (`src`, `dst`) between distinct fingerprints that connect the same ones as all close pairs would."""
-    pending, parents, buckets, all_chains = fingerprints.withColumn("chain", F.lit(-1)), {-1: 0}, [], []
-    while parents:
-        children = {}
-        for parent, equal in parents.items():
-            ring = chains(equal, distance)
-            children[parent] = list(enumerate(ring, len(all_chains)))
-            all_chains += ring
-        keyed = pending.select("fingerprint", F.inline(_chains_by_parent(children)[F.col("chain")])).select(
-            "fingerprint", "chain", F.col("fingerprint").bitwiseAND(F.col("equal")).alias("key")
+def hamming_components(distinct: DataFrame, most_bits: int, bucket_size: int) -> DataFrame:
+    """Each `fingerprint` of a saved table that is linked to another, with a number that names its `component`."""
+    scratch = Scratch(distinct.sparkSession)
+    links = scratch.save(_forests(*_buckets(distinct, most_bits, bucket_size, scratch), most_bits))
+    return component_leaders(_shortened(links), scratch).selectExpr("node AS fingerprint", "leader AS component")
+
+
+def _buckets(distinct: DataFrame, distance: int, bucket_size: int, scratch: Scratch) -> tuple[DataFrame, list[Chain]]:
+    """Rows (`chain`, `members`) and the chains that they number. Every close pair meets under a chain that it passes."""
+    pending, masks = distinct.selectExpr("fingerprint", "0L AS equal"), [0]
+    settled, numbered = [], []
+    while masks:
+        rings = {}
+        for mask in masks:
+            rings[mask] = list(enumerate(chains(mask, distance), len(numbered)))
+            numbered += [chain for _, chain in rings[mask]]
+        keyed = pending.select("fingerprint", F.inline(_ring_of_mask(rings)[F.col("equal")])).withColumn(
+            "key", F.expr("fingerprint & equal")
         )
         # Where too few bits are open for another ring, they also limit the size of the bucket.
-        divisible = [number for ring in children.values() for number, chain in ring if chains(chain.equal, distance)]
-        is_crowded = (F.col("count") > bucket_size) & F.col("chain").isin(divisible)
-        shared = scratch.save(
-            keyed.groupBy("chain", "key").count().where("count > 1").select("chain", "key", is_crowded.alias("crowded"))
-        )
-        members = salted_join(keyed, shared, ["chain", "key"], HotKeys.find(keyed, ["chain", "key"]))
-        buckets.append(members.where("NOT crowded"))
-        crowded_chains = shared.where("crowded").select("chain").distinct().collect()
-        parents = {number: all_chains[number].equal for (number,) in crowded_chains}
-        if parents:
-            # Different chains can fix the same bits, and then their buckets are divided only once.
-            standing_for = {equal: number for number, equal in parents.items()}
-            renumbered = F.create_map(*(F.lit(each) for number, equal in parents.items() for each in (number, standing_for[equal])))
-            parents = {number: equal for equal, number in standing_for.items()}
-            crowded = members.where("crowded").select("fingerprint", renumbered[F.col("chain")].alias("chain"))
-            pending = scratch.save(crowded.distinct())
-    gathered = union_all(buckets).groupBy("chain", "key").agg(F.collect_list("fingerprint").alias("members"))
-    return _forests(gathered, all_chains, distance)
-
-
-def _chains_by_parent(children: dict[int, list[tuple[int, Chain]]]) -> Column:
-    def spelled(ring: list[tuple[int, Chain]]) -> str:
-        signed = ((number, np.uint64(chain.equal).view(np.int64)) for number, chain in ring)
-        return ", ".join(f"named_struct('chain', {number}, 'equal', {equal}L)" for number, equal in signed)
-
-    return F.expr("map(" + ", ".join(f"{parent}, array({spelled(ring)})" for parent, ring in children.items()) + ")")
+        is_crowded = (F.col("count") > bucket_size) & (64 - F.bit_count("equal") >= ring_size(distance))
+        counts = keyed.groupBy("chain", "equal", "key").count().where("count > 1")
+        shared = scratch.save(counts.select("chain", "equal", "key", is_crowded.alias("crowded")))
+        members = salted_join(keyed, shared.drop("equal"), ["chain", "key"], HotKeys.find(keyed, ["chain", "key"]))
+        settled.append(members.where("NOT crowded"))
+        masks = [mask & ALL_BITS for (mask,) in shared.where("crowded").select("equal").distinct().collect()]
+        if masks:
+            pending = scratch.save(members.where("crowded").select("fingerprint", "equal").distinct())
+    return union_all(settled).groupBy("chain", "key").agg(F.collect_list("fingerprint").alias("members")), numbered
+
+
+def _ring_of_mask(rings: dict[int, list[tuple[int, Chain]]]) -> Column:
+    def literal(mask: int) -> str:
+        return f"{np.uint64(mask).view(np.int64)}L"
+
+    def listed(ring: list[tuple[int, Chain]]) -> str:
+        return ", ".join(f"named_struct('chain', {number}, 'equal', {literal(chain.equal)})" for number, chain in ring)
+
+    return F.expr("map(" + ", ".join(f"{literal(mask)}, array({listed(ring)})" for mask, ring in rings.items()) + ")")
 
 
 def _forests(buckets: DataFrame, all_chains: Sequence[Chain], distance: int) -> DataFrame:
