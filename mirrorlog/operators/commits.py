@@ -10,20 +10,27 @@ from mirrorlog.functions.columns import quote_all
 from mirrorlog.functions.envelope import COMMIT_DAY, COMMIT_TIME, LSN
 from mirrorlog.functions.positions import ZERO, LogRange
 from mirrorlog.functions.times import wall_clock
+from mirrorlog.operators.skew import HotKeys, salted_join, without_hot_copies
 
 
 def with_commit_time(
-    changes: DataFrame, commits: DataFrame, how: str = "left", on: Sequence[str] = (LSN,)
+    changes: DataFrame, commits: DataFrame, how: str = "left", on: Sequence[str] = (LSN,), hot: HotKeys | None = None
 ) -> DataFrame:
     """Add `commit_time` and `commit_day`. They are null past the log's end; an inner join drops those rows.
 
     The log grows with the feeds, so it is never hinted for broadcast. Both sides are shuffled by LSN, and
-    adaptive execution splits the partition of a huge transaction.
+    the `hot` transactions are spread over several tasks.
     """
-    timed = changes.join(commits.select(*on, COMMIT_TIME), list(on), how)
+    timed = salted_join(changes, commits.select(*on, COMMIT_TIME), on, hot or HotKeys(), how)
     return timed.selectExpr(*quote_all(changes.columns), COMMIT_TIME, f"date({COMMIT_TIME}) AS {COMMIT_DAY}")
 
 
+def timed_feed(changes: DataFrame, commits: DataFrame, how: str = "left") -> DataFrame:
+    """`with_commit_time` for a feed as it is read, in which one transaction or one change may be most of the rows."""
+    hot = HotKeys.find(changes, [LSN])
+    return with_commit_time(without_hot_copies(changes) if hot else changes, commits, how, hot=hot)
+
+
 def position_at(commits: DataFrame, moment: datetime) -> str:
     """The greatest position committed at or before `moment`, zero if none."""
     last = commits.where(F.col(COMMIT_TIME) <= wall_clock(moment)).select(LSN).orderBy(F.desc(LSN)).first()

@@ -37,23 +37,26 @@ def dependent_transactions(touches: DataFrame, row: Sequence[str], is_origin: Co
     """The origins and all later transactions that built on their rows, with the fewest `hops` from an origin.
 
     This is a breadth-first search. A row affects everything after the earliest affected transaction on it, so
-    each step carries one position per row instead of pairs of transactions.
+    each step carries one position per row instead of pairs of transactions. It passes on only the touches that can
+    still be reached: those of other transactions, later than its earliest one.
     """
     scratch = Scratch(touches.sparkSession)
-    touches = scratch.save(touches.distinct())
-    hot = HotKeys.find(touches, row)
-    reached = touches.where(is_origin).select(LSN).distinct()
+    hot_rows, hot_transactions = HotKeys.find(touches, row), HotKeys.find(touches, [LSN])
+    marked = touches.distinct().withColumn("__reached", is_origin.eqNullSafe(True))
     levels: list[DataFrame] = []
     for hops in itertools.count():
-        frontier = scratch.save(reached.withColumn("hops", F.lit(hops)))
-        levels = scratch.extended(levels, frontier)
-        if frontier.isEmpty():
-            break
-        tainted = touches.join(frontier, LSN, "left_semi").groupBy(*row).agg(F.min(LSN).alias("__since"))
-        # Once saved, their true size is known, and few tainted rows cost a scan of `touches` but no shuffle.
-        later = salted_join(touches, scratch.save(tainted), row, hot).where(f"{LSN} > __since")
-        reached = later.select(LSN).distinct().join(union_all(levels), LSN, "left_anti")
-    return union_all(levels)
+        marked = scratch.save(marked)
+        frontier = marked.where("__reached")
+        levels = scratch.extended(levels, frontier.select(LSN, F.lit(hops).alias("hops")))
+        (earliest,) = frontier.agg(F.min(LSN)).first()
+        if earliest is None:
+            return union_all(levels).distinct()
+        remaining = marked.where(~F.col("__reached") & (F.col(LSN) > earliest)).drop("__reached")
+        # Once saved, their true size is known, and a small frontier costs scans but no shuffle of what remains.
+        tainted = scratch.save(frontier.groupBy(*row).agg(F.min(LSN).alias("__since")))
+        later = salted_join(remaining, tainted, row, hot_rows).where(f"{LSN} > __since")
+        reached = scratch.save(later.select(LSN, F.lit(True).alias("__reached")).distinct())
+        marked = salted_join(remaining, reached, [LSN], hot_transactions, "left").fillna(False, ["__reached"])
 
 
 def key_moves(changes: DataFrame, scope: Sequence[str], code: str) -> DataFrame:

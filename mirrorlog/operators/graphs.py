@@ -123,12 +123,13 @@ def _least_reachable(edges: DataFrame, scratch: Scratch) -> DataFrame:
     state = scratch.save(
         links.groupBy("forward", "node").agg(F.min("asked").alias("far")).withColumn("best", F.least("node", "far"))
     )
-    improved = True
+    improved, on = True, ["forward", "asked"]
     while improved:
         questions = links.withColumn("is_far", F.lit(False)).unionByName(
             state.selectExpr("forward", "node", "far AS asked", "true AS is_far")
         )
-        answers = questions.join(state.selectExpr("forward", "node AS asked", "best", "far"), ["forward", "asked"])
+        known = state.selectExpr("forward", "node AS asked", "best", "far")
+        answers = salted_join(questions, known, on, HotKeys.find(questions, on))
         merged = (
             answers.selectExpr("forward", "node", "best", "if(is_far, far, NULL) AS far")
             .unionByName(state.selectExpr("forward", "node", "best", "best AS known"), allowMissingColumns=True)
@@ -166,17 +167,15 @@ def path_totals(edges: DataFrame, scratch: Scratch) -> DataFrame:
         substitutes = union_all([saved.where("open_terms <= 1"), *finished]).selectExpr(
             "src AS dst", "struct(dst, weight, depth, is_open) AS part"
         )
-        substituted = (
-            saved.where("open_terms > 0")
-            .join(substitutes, "dst", "left")
-            .selectExpr(
-                "src",
-                "coalesce(part.dst, dst) AS dst",
-                "if(part IS NULL, is_open, part.is_open) AS is_open",
-                "weight * coalesce(part.weight, 1) AS weight",
-                # Around a cycle the depth doubles in every pass; those rows are never returned.
-                "try_add(depth, coalesce(part.depth, 0)) AS depth",
-            )
+        unfinished = saved.where("open_terms > 0")
+        much_used = HotKeys.find(unfinished, ["dst"])
+        substituted = salted_join(unfinished, substitutes, ["dst"], much_used, "left").selectExpr(
+            "src",
+            "coalesce(part.dst, dst) AS dst",
+            "if(part IS NULL, is_open, part.is_open) AS is_open",
+            "weight * coalesce(part.weight, 1) AS weight",
+            # Around a cycle the depth doubles in every pass; those rows are never returned.
+            "try_add(depth, coalesce(part.depth, 0)) AS depth",
         )
         finished = scratch.extended(finished, newly_finished)
         terms = _summed(substituted, "src", "dst", "is_open")

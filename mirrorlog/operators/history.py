@@ -9,9 +9,8 @@ from pyspark.sql import functions as F
 from mirrorlog.functions.columns import quote, quote_all
 from mirrorlog.functions.envelope import COMMIT_DAY, COMMIT_TIME, LOG_ORDER, LSN, is_live, payload_columns
 from mirrorlog.functions.times import seconds_between
-from mirrorlog.operators.commits import with_commit_time
+from mirrorlog.operators.commits import timed_feed
 from mirrorlog.operators.latest import latest_per_key
-from mirrorlog.operators.skew import without_hot_copies
 from mirrorlog.operators.timeline import Timeline, first_after, last_before, sum_before
 
 IS_LATEST = "is_latest"
@@ -25,7 +24,7 @@ def extend_versions(latest: DataFrame | None, changes: DataFrame, commits: DataF
     next call needs; all other rows are final.
     """
     payload = payload_columns(changes)
-    entries = with_commit_time(without_hot_copies(changes), commits).selectExpr(
+    entries = timed_feed(changes, commits).selectExpr(
         *quote_all(payload),
         *LOG_ORDER,
         "CAST(NULL AS bigint) AS version_no",
@@ -115,7 +114,7 @@ def state_transitions(changes: DataFrame, commits: DataFrame, keys: Sequence[str
     """
     states = changes.select(*quote_all(keys), *LOG_ORDER, state.alias("state"))
     timeline = Timeline(keys, like=changes, order=[LSN])
-    committed = timeline.collapse(with_commit_time(without_hot_copies(states), commits))
+    committed = timeline.collapse(timed_feed(states, commits))
     stays = timeline.annotate(committed, __before=last_before(F.col("state"))).where("NOT state <=> __before")
     return (
         timeline.annotate(stays, __next=first_after(F.struct("state", COMMIT_TIME)))
@@ -164,7 +163,7 @@ def daily_closing_rows(
     among those committed by then.
     """
     timed = (
-        with_commit_time(without_hot_copies(changes), commits, "inner")
+        timed_feed(changes, commits, "inner")
         .where(F.col(COMMIT_DAY) <= last_day)
         .withColumn("__from", F.greatest(COMMIT_DAY, F.lit(first_day)))
     )

@@ -42,10 +42,8 @@ def keep_payload(batch: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 def mark_deletes(batch: DataFrame, keys: Sequence[str], commits: DataFrame) -> DataFrame:
     """Each key's last change with `is_deleted`, and for a delete its commit time as `deleted_at`."""
-    times = commits.select(LSN, COMMIT_TIME).toDF("__lsn", "__time")
-    return (
-        latest_per_key(batch, keys)
-        .join(times, F.col(LSN) == F.col("__lsn"), "left")
-        .withColumns({"is_deleted": is_delete(), "deleted_at": F.when(is_delete(), F.col("__time"))})
-        .drop("__lsn", "__time")
-    )
+    winners = latest_per_key(batch, keys).withColumn("is_deleted", is_delete())
+    times = commits.select(LSN, F.col(COMMIT_TIME).alias("deleted_at"))
+    # Both halves read one shuffle of the batch, and only the deletes go through the join.
+    deletes = winners.where("is_deleted").join(times, LSN, "left")
+    return winners.where("is_deleted IS NOT TRUE").unionByName(deletes, allowMissingColumns=True)

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from mirrorlog.functions.columns import quote_all
 from mirrorlog.functions.envelope import LOG_ORDER, LSN, OPERATION, SEQVAL, payload_columns
 from mirrorlog.operators.frames import without_nulls
+from mirrorlog.operators.skew import HotKeys, salted_join
 from mirrorlog.sinks.table import BATCH, Table
 from mirrorlog.streaming.journal import ChangeJournal
 
@@ -46,4 +47,5 @@ class TransactionJoinSink:
             change = F.struct(SEQVAL, OPERATION, f"{side}.*").alias(side)
             return rows.where(F.col("side") == side).select(LSN, *quote_all(self._keys), change)
 
-        return half(lefts, "left").join(half(rights, "right"), [LSN, *self._keys])
+        left, on = half(lefts, "left"), [LSN, *self._keys]
+        return salted_join(left, half(rights, "right"), on, HotKeys.find(left, on))

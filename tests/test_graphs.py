@@ -3,7 +3,9 @@ from collections import Counter
 from itertools import pairwise
 
 import pytest
+from pyspark.sql import functions as F
 
+from mirrorlog.operators.dependencies import dependent_transactions
 from mirrorlog.operators.graphs import connected_components, cyclic_groups, follow_to_end, path_totals
 from mirrorlog.operators.scratch import Scratch
 from mirrorlog.session import small_frame
@@ -41,12 +43,12 @@ def test_a_long_chain_is_followed_in_few_passes(spark):
     assert scratch.passes <= 9
 
 
-def test_components_equal_reachability(spark):
-    edges = random_edges(1, 60, 45)
+def test_components_equal_reachability(either):
+    edges = random_edges(1, 60, 45) + [(node, 30) for node in range(40, 60)]
     both_ways = edges + [edge[::-1] for edge in edges]
     groups = {node: reachable(both_ways, node) | {node} for node in range(60)}
-    nodes = spark.range(60).selectExpr("int(id) AS node")
-    found = connected_components(nodes, small_frame(spark, edges, EDGES), Scratch(spark))
+    nodes = either.range(60).selectExpr("int(id) AS node")
+    found = connected_components(nodes, small_frame(either, edges, EDGES), Scratch(either))
     assert_rows(found, [(node, min(group), len(group)) for node, group in groups.items()])
 
 
@@ -89,3 +91,20 @@ def test_a_deep_chain_with_very_many_paths_takes_few_passes(spark):
     scratch = CountingScratch(spark)
     assert_rows(path_totals(small_frame(spark, edges, WEIGHTED), scratch), [(n, 60, 1.0, 60 - n) for n in range(60)])
     assert scratch.passes <= 10
+
+
+def test_each_hop_of_an_impact_search_reads_fewer_touches_than_the_last(spark, monkeypatch):
+    sizes, save = [], Scratch.save
+
+    def measured(scratch, rows):
+        if {"row", "cdc_start_lsn"} <= set(rows.columns):
+            sizes.append(rows.count())
+        return save(scratch, rows)
+
+    monkeypatch.setattr(Scratch, "save", measured)
+    touches = small_frame(
+        spark, [(row, row + step) for row in range(5) for step in (0, 1)], "row int, cdc_start_lsn int"
+    )
+    found = dependent_transactions(touches, ["row"], F.col("cdc_start_lsn") == 2)
+    assert_rows(found, [(2, 0), (3, 1), (4, 2), (5, 3)])
+    assert sizes == [10, 5, 3, 1, 0]

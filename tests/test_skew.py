@@ -5,10 +5,12 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
+from mirrorlog.functions.positions import WHOLE_LOG
+from mirrorlog.operators.commits import timed_feed
 from mirrorlog.operators.skew import HotKeys, colocated, salted_join, with_group_value, without_hot_copies
 from mirrorlog.operators.timeline import Timeline, first_after, last_before, max_before, sum_before
 from mirrorlog.session import small_frame
-from tests.building import feed
+from tests.building import ListSource, day, feed
 from tests.comparing import assert_rows
 
 NUMBERS = "id bigint, n bigint"
@@ -49,6 +51,20 @@ def test_a_hot_key_is_sliced_even_within_one_transaction(strained):
     assert sum(sizes) == 3000 and max(sizes) < 3000 / 8
 
 
+def test_a_huge_transaction_meets_its_commit_time_in_many_tasks(strained):
+    session = strained.newSession()
+    for name, value in {**strained.conf.getAll, "spark.sql.adaptive.enabled": "false"}.items():
+        if session.conf.isModifiable(name) or name.startswith("spark.mirrorlog"):
+            session.conf.set(name, value)
+    source = ListSource(session)
+    source.commit(*((7, seqval, 4, seqval, "a") for seqval in range(3000)))
+    timed = timed_feed(feed(session, source.log), source.commits(WHOLE_LOG)).where(
+        F.col("commit_time") == day(7).isoformat()
+    )
+    sizes = [row["count"] for row in timed.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == 3000 and max(sizes) < 3000 / 3
+
+
 def test_only_heavy_keys_are_hot(strained):
     rows = small_frame(strained, [(1,)] * 100 + [(key,) for key in range(2, 200)], "id bigint")
     hot = HotKeys.find(rows, ["id"])
