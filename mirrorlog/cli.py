@@ -12,18 +12,20 @@ from mirrorlog.jobs import JOBS
 from mirrorlog.plans.sync_job import sync_tables
 from mirrorlog.plans.table_sync import TableSync
 from mirrorlog.session import build_session
-from mirrorlog.sinks.warehouse import Warehouse
+from mirrorlog.sinks.table import Table
 from mirrorlog.streaming.table_stream import TableStream, follow_tables
 
 logger = logging.getLogger(__name__)
 
 
 def _sync(arguments: argparse.Namespace) -> None:
+    if arguments.upto and not arguments.connection:
+        raise ConfigurationError("--upto is a position in one log, so it needs --connection")
     deployment, spark = Deployment.load(arguments.config), build_session()
     report = sync_tables(
         deployment.specs,
         partial(deployment.connect, spark),
-        Warehouse(spark, deployment.warehouse),
+        deployment.open_warehouse(spark),
         connection_id=arguments.connection,
         bound=arguments.upto,
         concurrent_tables=arguments.concurrent_tables,
@@ -36,32 +38,40 @@ def _sync(arguments: argparse.Namespace) -> None:
 
 def _stream(arguments: argparse.Namespace) -> None:
     deployment, spark = Deployment.load(arguments.config), build_session()
-    warehouse = Warehouse(spark, deployment.warehouse)
+    warehouse, connect = deployment.open_warehouse(spark), partial(deployment.connect, spark)
     specs = [spec for spec in deployment.specs if spec.is_due(arguments.connection)]
-    streams = [TableStream(deployment.connect(spark, spec.connection_id), warehouse, spec) for spec in specs]
+    streams = [TableStream(connect(spec.connection_id), warehouse, spec, arguments.batch_bytes) for spec in specs]
     follow_tables(streams, arguments.interval)
 
 
-def _named_table(arguments: argparse.Namespace) -> TableSync:
+def _keepers(arguments: argparse.Namespace) -> list[TableSync | TableStream]:
+    """Whatever keeps a replica of the named table: scheduled runs, a stream, or both."""
     deployment, spark = Deployment.load(arguments.config), build_session()
+    warehouse = deployment.open_warehouse(spark)
     for spec in deployment.specs:
         if spec.target == (arguments.dataset, arguments.table):
             source = deployment.connect(spark, spec.connection_id)
-            return TableSync(source, Warehouse(spark, deployment.warehouse), spec)
+            sync = TableSync(source, warehouse, spec)
+            streams = [TableStream(source, warehouse, spec)] if warehouse.guarded_replica(*spec.target).exists() else []
+            return [sync, *streams] if sync.replica.exists() or not streams else streams
     raise ConfigurationError(f"no spec writes to {arguments.dataset}.{arguments.table}")
 
 
 def _reload(arguments: argparse.Namespace) -> None:
-    print(f"reloaded at {_named_table(arguments).reload().saved_lsn}")
+    for keeper in _keepers(arguments):
+        keeper.reload()
+    print(f"reloaded {arguments.dataset}.{arguments.table}")
 
 
 def _compact(arguments: argparse.Namespace) -> None:
-    sync = _named_table(arguments)
-    replaced = sync.replica.table.compact(sync.keys, everything=arguments.everything)
-    logger.info("replaced %d files", replaced)
-    for table in (sync.replica.table, sync.staging):
-        for path in table.superseded_files(arguments.keep_versions):
-            print(path)
+    for keeper in _keepers(arguments):
+        replica = keeper.replica.table
+        if not isinstance(replica, Table):
+            raise ConfigurationError(f"a table in the format {replica.provider} is compacted by its own tools")
+        logger.info("replaced %d files", replica.compact(keeper.keys, everything=arguments.everything))
+        for table in [replica, keeper.staging] if isinstance(keeper, TableSync) else [replica]:
+            for path in table.superseded_files(arguments.keep_versions):
+                print(path)
 
 
 def _list_jobs(_arguments: argparse.Namespace) -> None:
@@ -89,7 +99,7 @@ def _parser() -> argparse.ArgumentParser:
     sync = commands.add_parser("sync", help="sync all active tables once; fails if any table does")
     sync.add_argument("config")
     sync.add_argument("--connection", help="sync only the tables of this connection")
-    sync.add_argument("--upto", type=str.lower, help="stop at this position instead of the end of the log")
+    sync.add_argument("--upto", type=str.lower, help="stop at this earlier position in the log of --connection")
     sync.add_argument("--concurrent-tables", type=int, default=8)
     sync.set_defaults(command=_sync)
 
@@ -97,6 +107,7 @@ def _parser() -> argparse.ArgumentParser:
     stream.add_argument("config")
     stream.add_argument("--connection", help="follow only the tables of this connection")
     stream.add_argument("--interval", help="such as '1 minute'; without it, stop when no files are waiting")
+    stream.add_argument("--batch-bytes", type=int, help="work off a backlog this many bytes of files at a time")
     stream.set_defaults(command=_stream)
 
     one_table = argparse.ArgumentParser(add_help=False)

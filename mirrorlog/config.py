@@ -16,6 +16,7 @@ from pyspark.sql import SparkSession
 
 from mirrorlog.errors import ConfigurationError
 from mirrorlog.plans.specs import TableSpec
+from mirrorlog.sinks.warehouse import Warehouse
 from mirrorlog.sources.base import ChangeSource
 from mirrorlog.sources.jdbc import JdbcSource
 from mirrorlog.sources.parquet import Extract, ParquetSource
@@ -34,6 +35,7 @@ class Deployment:
     warehouse: str
     specs: Sequence[TableSpec]
     connections: Mapping[str, Mapping[str, Any]] = field(repr=False)
+    publish: bool = True
 
     @classmethod
     def load(cls, path: str) -> "Deployment":
@@ -50,10 +52,14 @@ class Deployment:
                     for number, entry in enumerate(document["tables"], 1)
                 ],
                 connections=document["connections"],
+                publish=document.get("publish", True),
             )
         except (KeyError, TypeError) as error:
             raise ConfigurationError(f"{path} has a missing or unknown setting: {error}") from error
 
+    def open_warehouse(self, spark: SparkSession) -> Warehouse:
+        return Warehouse(spark, self.warehouse, self.publish)
+
     def connect(self, spark: SparkSession, connection_id: str | None) -> ChangeSource:
         if connection_id not in self.connections:
             raise ConfigurationError(f"unknown connection {connection_id!r}")
@@ -63,7 +69,8 @@ class Deployment:
                 return JdbcSource(spark, **settings)
             case "parquet":
                 extracts = {name: Extract(**files) for name, files in settings["tables"].items()}
-                return ParquetSource(spark, connection_id, settings["commit_log"], extracts)
+                retained = settings.get("capture_instances")
+                return ParquetSource(spark, connection_id, settings["commit_log"], extracts, retained)
             case other:
                 raise ConfigurationError(f"connection {connection_id!r} has type {other!r}, not jdbc or parquet")
 

@@ -144,17 +144,17 @@ class Chain:
             raise ConfigurationError(f"unknown connection {connection_id!r}")
         extracts = {
             table.source_table: Extract(
-                changes=self._path(table.feed),
-                snapshot=self._path(table.snapshot) if table in TILL_TABLES else None,
+                changes=self.path(table.feed),
+                snapshot=self.path(table.snapshot) if table in TILL_TABLES else None,
                 schema=f"{table.envelope}, {table.payload}",
             )
             for table in ALL_TABLES
             if table.connection == connection_id
         }
-        return ParquetSource(self.spark, connection_id, self._path("log_commits"), extracts)
+        return ParquetSource(self.spark, connection_id, self.path("log_commits"), extracts)
 
     def raw_changes(self, table: ChainTable, span: LogRange = WHOLE_LOG) -> DataFrame:
-        return self.source(table.connection).changes(table.source_table, span)
+        return self.source(table.connection).scan(table.source_table, span)
 
     def raw_snapshot(self, table: ChainTable) -> DataFrame:
         return self.source(table.connection).snapshot(table.source_table)
@@ -214,17 +214,18 @@ class Chain:
     def export_lines(self) -> DataFrame:
         """The dining tables' feed, as the lines of landed JSON files."""
         schema = "line_id bigint, file_name string, landed_at timestamp_ntz, line_text string"
-        return self.spark.read.schema(schema).parquet(self._path("dinner_table_export"))
+        return self.spark.read.schema(schema).parquet(self.path("dinner_table_export"))
 
     def specs(self) -> list[tuple[TableSpec, str | None]]:
         """The sync job's configuration, with each table's state record."""
-        return read_spec_table(self.spark.read.parquet(self._path("table_specs")))
+        return read_spec_table(self.spark.read.parquet(self.path("table_specs")))
 
     def folder(self, name: str) -> str:
         return f"{self.workspace}/{name}" if self.workspace else new_workspace(self.spark, name)
 
-    def warehouse(self) -> Warehouse:
-        return Warehouse(self.spark, self.folder("warehouse"))
+    def warehouse(self, *, publish: bool = False) -> Warehouse:
+        """Jobs leave the session's catalog alone unless publishing is their purpose."""
+        return Warehouse(self.spark, self.folder("warehouse"), publish)
 
     def table_sync(self, table: ChainTable, **options) -> TableSync:
         """A sync of `table` into the warehouse. `options` are those of `TableSpec`."""
@@ -233,5 +234,5 @@ class Chain:
     def guarded_replica(self, table: ChainTable) -> GuardedReplica:
         return GuardedReplica(self.warehouse().guarded_replica(*table.spec().target), table.keys)
 
-    def _path(self, name: str) -> str:
+    def path(self, name: str) -> str:
         return f"{self.data_dir}/{name}.parquet"

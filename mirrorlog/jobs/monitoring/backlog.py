@@ -60,8 +60,7 @@ def sync_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
     transactions = chain.distinct_feeds(ALL_TABLES, *LOG_ORDER, spans=unsynced).groupBy("feed", *TRANSACTION).count()
     pending = (
         chain.with_commit_time(transactions)
-        # The number of specs is checked when they are read.
-        .join(F.broadcast(specs), "feed")
+        .join(specs, "feed")
         .where(f"saved_lsn IS NULL OR {LSN} > unhex(saved_lsn)")
         .groupBy("spec_id")
         .agg(F.sum("count").alias("pending_changes"), F.min(COMMIT_TIME).alias("oldest_pending"))

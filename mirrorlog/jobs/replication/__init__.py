@@ -12,6 +12,7 @@ from mirrorlog.jobs.replication.runs import (
     initial_load,
     restart_after_merge,
 )
+from mirrorlog.jobs.replication.serving import card_erasure, published_replicas, reload_after_log_gap
 from mirrorlog.jobs.replication.upkeep import feed_compaction, replica_compaction
 from mirrorlog.jobs.replication.variants import (
     column_subset_sync,
@@ -22,6 +23,7 @@ from mirrorlog.jobs.replication.variants import (
 )
 
 __all__ = [
+    "card_erasure",
     "change_event_export",
     "checkpoint_resume",
     "column_subset_sync",
@@ -38,6 +40,8 @@ __all__ = [
     "multi_table_sync",
     "net_changes",
     "out_of_order_sync",
+    "published_replicas",
+    "reload_after_log_gap",
     "replica_compaction",
     "restart_after_merge",
     "sampled_replica",

@@ -3,10 +3,11 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mirrorlog.functions.positions import ZERO
+from mirrorlog.functions.positions import WHOLE_LOG, ZERO
 from mirrorlog.jobs.chain import BILLS, FIRST_CUT, LINES, SECOND_CUT, Chain, run_time
 from mirrorlog.operators.frames import union_all
 from mirrorlog.plans.derived import JoinSide, MaintainedJoin, MaintainedSummary
+from mirrorlog.plans.table_sync import SyncMode
 from mirrorlog.sinks.table import Table
 
 _LINE_NAMES = {
@@ -49,9 +50,10 @@ def maintained_daily_revenue(spark: SparkSession, data_dir: str, workspace: str
         contributions=_revenue,
     )
     updates = []
-    for run_no, bound in enumerate([ZERO, FIRST_CUT, SECOND_CUT, chain.feed_end(BILLS)], 1):
-        sync.run(bound, run_time(run_no))
-        updates.append(summary.refresh().select(F.lit(run_no).alias("run_no"), "*"))
+    for run_no, span in enumerate(WHOLE_LOG.cut_at(ZERO, FIRST_CUT, SECOND_CUT), 1):
+        result = sync.run(span.upto or chain.feed_end(BILLS), run_time(run_no))
+        changed = chain.changes(BILLS, span).select(*BILLS.keys) if result.mode is SyncMode.MERGE else None
+        updates.append(summary.refresh(changed).select(F.lit(run_no).alias("run_no"), "*"))
     return union_all(updates)
 
 

@@ -7,7 +7,7 @@ from mirrorlog.functions.positions import WHOLE_LOG, LogRange
 from mirrorlog.jobs.chain import FIRST_CUT, LEDGER, LINES, SECOND_CUT, SNAPSHOT_POSITION, Chain
 from mirrorlog.operators.commits import with_commit_time
 from mirrorlog.operators.feeds import change_events, net_effect, undoing_changes
-from mirrorlog.sinks.events import publish_events
+from mirrorlog.sinks.events import EventFolder
 
 
 def net_changes(
@@ -29,10 +29,18 @@ def undo_range_feed(
 
 
 def change_event_export(spark: SparkSession, data_dir: str, workspace: str | None = None) -> DataFrame:
-    """Publish the ledger's changes as JSON events with before and after images, and list them as read back."""
+    """Publish the ledger's changes as JSON events with before and after images, and list them as read back.
+
+    In a workspace, each call publishes only the changes above the position that the last one reached.
+    """
     chain = Chain(spark, data_dir, workspace)
-    events = with_commit_time(change_events(chain.changes(LEDGER), LEDGER.keys), chain.commits(LEDGER.connection))
-    return publish_events(events, chain.folder("ledger-events")).selectExpr(
+    folder = EventFolder(spark, chain.folder("ledger-events"))
+    span = LogRange(folder.published_upto(), chain.feed_end(LEDGER))
+    commits = chain.source(LEDGER.connection).commits(span)
+    events = with_commit_time(change_events(chain.changes(LEDGER, span), LEDGER.keys), commits)
+    if span.after is None or span.after < span.upto:
+        folder.publish(events, span.upto)
+    return folder.read(events.schema).selectExpr(
         *LEDGER.keys,
         LSN,
         SEQVAL,

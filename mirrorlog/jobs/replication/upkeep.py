@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from mirrorlog.functions.positions import WHOLE_LOG
 from mirrorlog.jobs.chain import FIRST_CUT, LINES, SECOND_CUT, SNAPSHOT_POSITION, STOCK, Chain, run_time
 from mirrorlog.operators.feeds import compact_feed
+from mirrorlog.session import small_frame
 from mirrorlog.sinks.table import Table
 
 logger = logging.getLogger(__name__)
@@ -27,7 +28,8 @@ def replica_compaction(spark: SparkSession, data_dir: str, workspace: str | None
     """Compact the bill lines' replica between its third and fourth run, and return it after the fourth.
 
     Small files become large ones sorted by key, and the files of all but the last two versions are retired, so
-    a reader that started before the compaction can finish. The rows are those of an uncompacted replica.
+    a reader that started before the compaction can finish. Superseded files of earlier calls are listed in the table
+    `files-to-delete` for the storage's clean-up. The rows are those of an uncompacted replica.
     """
     chain = Chain(spark, data_dir, workspace)
     sync = chain.table_sync(LINES, staged=False)
@@ -35,6 +37,8 @@ def replica_compaction(spark: SparkSession, data_dir: str, workspace: str | None
         sync.run(bound, run_time(run_no))
     compacted = sync.replica.table.compact(sort_by=sync.keys)
     retired = sync.replica.table.retire(keep_versions=2)
-    logger.info("compacted %d small files and retired %d superseded ones", compacted, retired)
+    left = sync.replica.table.superseded_files(keep_versions=2)
+    Table(spark, chain.folder("files-to-delete")).replace(small_frame(spark, zip(left), "path string"))
+    logger.info("compacted %d small files, retired %d and listed %d superseded ones", compacted, retired, len(left))
     sync.run(chain.feed_end(LINES), run_time(4))
     return sync.replica.read()

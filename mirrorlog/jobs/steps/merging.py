@@ -55,7 +55,8 @@ def _first_merge(spark: SparkSession, data_dir: str, table: ChainTable) -> tuple
 
 def cdc_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """The bills after all changes since their snapshot have been merged into it."""
-    return merge.merge_changes(*_first_merge(spark, data_dir, BILLS), "PR_KEY")
+    chain = Chain(spark, data_dir)
+    return merge.merge_changes(chain.snapshot(BILLS).distinct(), chain.raw_changes(BILLS, AFTER_SNAPSHOT), "PR_KEY")
 
 
 def merge_composite_key(spark: SparkSession, data_dir: str) -> DataFrame:

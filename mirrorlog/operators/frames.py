@@ -1,14 +1,21 @@
 """Small helpers for combining and dividing frames."""
 
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from functools import reduce
 from itertools import pairwise
+from operator import or_
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DateType, DecimalType, IntegralType, StringType, TimestampNTZType
 
 from mirrorlog.functions.columns import has_null, keys_alike, quote, quote_all
 
+# The types whose values survive being written as text and read again.
+_EXACT_AS_TEXT = IntegralType | DecimalType | StringType | DateType | TimestampNTZType
+# Enough to step over the gaps between clusters of values, and few enough to test on every row.
+_COVERING_RANGES = 32
+
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, frames)
@@ -30,6 +37,30 @@ def match_keys(rows: DataFrame, other: DataFrame, keys: Sequence[str], how: str
     return rows.alias("offered").join(wanted, keys_alike("offered", "wanted", keys), how)
 
 
+def within_ranges(
+    rows: DataFrame, column: str, reaches: Callable[[Column, Column], Column] | None = None
+) -> Column:
+    """A filter that every value of `column` in `rows` passes, and with which Parquet can skip row groups.
+
+    It consists of a few ranges with about equally many of the values. `reaches(least, greatest)` may replace the
+    test for lying in a range.
+    """
+    value, data_type = F.col(quote(column)), rows.select(quote(column)).schema[0].dataType
+    if not isinstance(data_type, _EXACT_AS_TEXT):
+        return F.lit(True)
+    pieces = rows.select(value).distinct().repartitionByRange(_COVERING_RANGES, value).groupBy(F.spark_partition_id())
+    ends = [extreme(value).cast("string").cast("binary") for extreme in (F.min, F.max)]
+    tests = []
+    for _, least, greatest, any_null in pieces.agg(*ends, F.bool_or(value.isNull())).collect():
+        if least is not None:
+            tests.append(
+                (reaches or value.between)(*(F.lit(end).cast("string").cast(data_type) for end in (least, greatest)))
+            )
+        if any_null:
+            tests.append(value.isNull())
+    return reduce(or_, tests, F.lit(False))
+
+
 def balanced_cuts(rows: DataFrame, column: str, pieces: int) -> list[int]:
     """Ascending values of an integer `column` that cut `rows` into at most `pieces` of similar size."""
     quantiles = rows.approxQuantile(quote(column), [piece / pieces for piece in range(1, pieces)], 0.1 / pieces)

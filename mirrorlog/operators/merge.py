@@ -7,10 +7,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from mirrorlog.errors import SchemaMismatchError
-from mirrorlog.functions.columns import quote, quote_all, resolve_columns
+from mirrorlog.functions.columns import keys_alike, quote, quote_all, resolve_columns
 from mirrorlog.functions.envelope import END_LSN, LOG_ORDER, OPERATION, is_delete, is_live
+from mirrorlog.operators.drift import ABSENT, carry_forward, with_stored_values
 from mirrorlog.operators.frames import match_keys
 from mirrorlog.operators.latest import current_rows, distinct_changes, latest_per_key
+from mirrorlog.operators.normalise import normalise, rename_envelope
+from mirrorlog.operators.scratch import Scratch
 from mirrorlog.operators.skew import colocated, estimated_bytes
 
 # From this ratio of stored rows to changes on, picking out the changed keys is cheaper than sorting all.
@@ -25,7 +28,7 @@ def conform_batch(batch: DataFrame, stored: StructType, allow_new_columns: bool
     names = []
     for field in batch.schema:
         known = fields.get(field.name.lower())
-        if known is None and not allow_new_columns:
+        if known is None and not allow_new_columns and field.name != ABSENT:
             raise SchemaMismatchError(f"the batch has a column {field.name!r} that the table lacks")
         if known is not None and known.dataType.simpleString() != field.dataType.simpleString():
             raise SchemaMismatchError(f"the batch has {field.simpleString()}, the table {known.simpleString()}")
@@ -35,31 +38,44 @@ def conform_batch(batch: DataFrame, stored: StructType, allow_new_columns: bool
 
 def winning_changes(batch: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The one change per key that a merge applies. A key whose last change has no operation gets none."""
-    return latest_per_key(batch, keys).where(f"{OPERATION} IS NOT NULL")
+    return latest_per_key(carry_forward(batch, keys), keys).where(f"{OPERATION} IS NOT NULL")
+
+
+def normalised_winners(raw_changes: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The `winning_changes`, normalised only afterwards, since hex would double what is sorted and shuffled."""
+    return normalise(winning_changes(rename_envelope(raw_changes), keys))
 
 
 def merge_changes(
     target: DataFrame, batch: DataFrame, keys: str | Sequence[str], *, keep_deletes: bool = False
 ) -> DataFrame:
-    """The rows of `target` after each key's last change in `batch`.
+    """The rows of `target` after each key's last change in a raw or normalised `batch`. See `apply_winners`.
+
+    The batch is reduced at once and saved to the shared folder, so that it is read, sorted and shuffled only once.
+    """
+    keys = resolve_columns(keys, batch.columns)
+    winners = Scratch(batch.sparkSession).save(normalised_winners(batch, keys))
+    return apply_winners(target, winners, keys, keep_deletes=keep_deletes)
+
+
+def apply_winners(
+    target: DataFrame, winners: DataFrame, keys: Sequence[str], *, keep_deletes: bool = False
+) -> DataFrame:
+    """The rows of `target` after one change per key. The `winners` are read twice, and should be saved or cached.
 
     A delete removes the key's row if there is one; any other operation inserts or replaces it. The batch is
-    trusted even over newer stored rows, and a null in a key never matches a stored row. Columns that the
-    batch lacks keep their stored values, and columns that only the batch has are null in untouched rows.
-    With `keep_deletes`, a delete is stored like any other change.
+    trusted even over newer stored rows. A null in a key matches no stored row but the one that this very change
+    wrote before, so a batch can be applied again. Columns that a change lacks keep their stored values, and columns
+    that only the batch has are null in untouched rows. With `keep_deletes`, a delete is stored like any other change.
 
-    The anti-join needs only the batch's keys. Spark broadcasts them if they are few, and then the target is
+    The anti-join needs no payload of the winners. Spark broadcasts them if they are few, and then the target is
     not shuffled at all.
     """
-    keys = resolve_columns(keys, batch.columns)
-    winners = winning_changes(batch, keys)
-    untouched = target.join(winners, keys, "left_anti")
-    written = winners if keep_deletes else winners.where(is_live())
-    missing = [name for name in target.columns if name not in batch.columns]
-    if missing:
-        written = written.join(target.select(*quote_all([*keys, *missing])), keys, "left")
-    columns = dict.fromkeys([*target.columns, *batch.columns])
-    return untouched.unionByName(written, allowMissingColumns=True).selectExpr(*quote_all(columns))
+    whole_key = " AND ".join(f"stored.{key} IS NOT NULL" for key in quote_all(keys))
+    replaces = keys_alike("stored", "winner", keys) & (F.expr(whole_key) | keys_alike("stored", "winner", LOG_ORDER))
+    untouched = target.alias("stored").join(winners.alias("winner"), replaces, "left_anti")
+    written = with_stored_values(winners if keep_deletes else winners.where(is_live()), target, keys)
+    return untouched.unionByName(written, allowMissingColumns=True)
 
 
 def merge_newer(
@@ -68,8 +84,9 @@ def merge_newer(
     """Per key, whichever of the stored row and the batch's changes is last in the log, deletes included.
 
     The result is the same for any order of batches, and a change that arrives again leaves its stored row
-    as it is. Null keys equal each other.
+    as it is. Null keys equal each other. Columns that a change lacks keep their stored values.
     """
+    batch = with_stored_values(carry_forward(batch, keys), target, keys, nulls_match=True)
 
     def newest(stored: DataFrame) -> DataFrame:
         both = stored.withColumn("__stored", F.lit(True)).unionByName(batch, allowMissingColumns=True)

@@ -14,6 +14,7 @@ from mirrorlog.errors import ConfigurationError
 from mirrorlog.functions.columns import quote, quote_all
 from mirrorlog.functions.envelope import LSN, OPERATION, SEQVAL
 from mirrorlog.functions.positions import LogRange
+from mirrorlog.operators.frames import match_keys, within_ranges
 from mirrorlog.operators.history import IS_LATEST, extend_versions
 from mirrorlog.operators.merge import add_totals
 from mirrorlog.operators.normalise import normalise
@@ -86,15 +87,23 @@ class MaintainedSummary:
     count: str
     contributions: Callable[[DataFrame], DataFrame]
 
-    def refresh(self) -> DataFrame:
-        """Catch up with the base table. Returns the new values of the groups that changed, 0 if emptied."""
+    def refresh(self, changed_keys: DataFrame | None = None) -> DataFrame:
+        """Catch up with the base table. Returns the new values of the groups that changed, 0 if emptied.
+
+        `changed_keys` may hold the key columns of the batch that the base table merged last. If that merge is all
+        there is to catch up on, the rows that it merely copied into new files are skipped.
+        """
         before = self.table.version()
         applied, current = before.marks.get(_APPLIED_VERSION, 0), self.base.version().number
         if applied != current:
-            lost, gained = map(self.contributions, self.base.difference(applied, current))
+            sides = self.base.difference(applied, current)
+            if changed_keys is not None and applied and applied + 1 == current:
+                keys, near = changed_keys.columns, within_ranges(changed_keys, changed_keys.columns[0])
+                sides = [match_keys(side.where(near), changed_keys, keys) for side in sides]
+            lost, gained = map(self.contributions, sides)
             negated = lost.withColumns({name: -F.col(quote(name)) for name in self._totals(lost)})
             moved = " OR ".join(f"{name} != 0" for name in quote_all(self._totals(lost)))
-            increments = add_totals(gained, negated, self.groups).where(moved)
+            increments = Scratch(self.table.spark).save(add_totals(gained, negated, self.groups).where(moved))
             self.table.merge(
                 increments,
                 self.groups,

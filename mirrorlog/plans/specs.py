@@ -7,9 +7,6 @@ from pyspark.sql import DataFrame
 
 from mirrorlog.errors import ConfigurationError
 
-# Specs steer Spark jobs and so have to leave the cluster. A table with more rows is not a configuration.
-MOST_SPECS = 10_000
-
 
 @dataclass(frozen=True)
 class TableSpec:
@@ -26,6 +23,9 @@ class TableSpec:
         allow_new_columns: Add columns that the source has gained instead of refusing the batch.
         staged: Land each batch in a staging table first. A source that is cheap to read twice and never
             changes a range it has delivered, such as Parquet files, can do without.
+        shared_format: If given, the target is the catalog's table `target_dataset.target_table`, which others may
+            write too, and batches are staged in `<target_table>_staging`. It is created in this format if the name
+            does not exist. 'parquet' is this library's own table; any other format must be able to merge rows itself.
     """
 
     connection_id: str | None
@@ -41,6 +41,7 @@ class TableSpec:
     soft_delete: bool = False
     allow_new_columns: bool = False
     staged: bool = True
+    shared_format: str | None = None
 
     @property
     def target(self) -> tuple[str | None, str | None]:
@@ -72,10 +73,10 @@ def target_owners(specs: Sequence[TableSpec]) -> set[int]:
 
 
 def read_spec_table(rows: DataFrame) -> list[tuple[TableSpec, str | None]]:
-    """The specs of a configuration table in `spec_id` order, each with its `state_json`."""
-    listed = rows.orderBy("spec_id").take(MOST_SPECS + 1)
-    if len(listed) > MOST_SPECS:
-        raise ConfigurationError(f"a configuration may list at most {MOST_SPECS} tables")
+    """The specs of a configuration table in `spec_id` order, each with its `state_json`.
+
+    Each spec steers Spark jobs of its own, so these rows have to leave the cluster.
+    """
     return [
         (
             TableSpec(
@@ -89,5 +90,5 @@ def read_spec_table(rows: DataFrame) -> list[tuple[TableSpec, str | None]]:
             ),
             row.state_json,
         )
-        for row in listed
+        for row in sorted(rows.collect(), key=lambda row: row.spec_id)
     ]

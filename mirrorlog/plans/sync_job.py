@@ -8,6 +8,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from mirrorlog.errors import ConfigurationError, MirrorlogError, SyncFailedError
+from mirrorlog.functions.positions import ZERO, require_position
 from mirrorlog.operators.normalise import current_sync_time
 from mirrorlog.plans.specs import TableSpec, target_owners
 from mirrorlog.plans.table_sync import SyncMode, TableSync
@@ -74,22 +75,25 @@ def sync_tables(
     """Sync every active spec, or only those of `connection_id`. One table's failure does not stop the rest.
 
     The run stops at `bound`, by default each connection's end of log. That is read once, so all the replicas
-    of a connection end the run at the same transaction. A target belongs to the first spec that names it.
-    `count_rows` adds each replica's size to the report, which means opening all its files.
+    of a connection end the run at the same transaction. A position belongs to one log, so a `bound` above zero is
+    refused for several connections, and for a log that has not reached it. A target belongs to the first spec that
+    names it. `count_rows` adds each replica's size to the report, which means opening all its files.
     """
     spark = warehouse.spark
     sync_time = sync_time or current_sync_time(spark)
     owners = target_owners(specs)
     chosen = {place: spec for place, spec in enumerate(specs) if spec.is_due(connection_id)}
+    names = list({spec.connection_id for spec in chosen.values()})
+    if bound not in (None, ZERO) and len(names) > 1:
+        raise ConfigurationError("a bound is a position in one log, so it needs a single connection")
 
     def open_connection(name: str | None) -> tuple[ChangeSource, str] | Exception:
         try:
             source = connect(name)
-            return source, bound or source.log_end()
+            return source, _bound_within_log(source, bound)
         except Exception as error:
             return error
 
-    names = list({spec.connection_id for spec in chosen.values()})
     connections = dict(zip(names, map_concurrently(spark, open_connection, names), strict=True))
 
     def sync_table(place: int) -> TableOutcome:
@@ -111,6 +115,16 @@ def sync_tables(
     return RunReport(map_concurrently(spark, sync_table, chosen, concurrent_tables))
 
 
+def _bound_within_log(source: ChangeSource, bound: str | None) -> str:
+    """A saved position beyond the log's end would hide the changes that are yet to be committed below it."""
+    if bound == ZERO:
+        return bound
+    end = source.log_end()
+    if bound is not None and require_position(bound) > end:
+        raise ConfigurationError(f"the log ends at {end}, before the bound {bound}")
+    return bound or end
+
+
 def _failure(spec: TableSpec, error: Exception) -> TableOutcome:
     trace = None if isinstance(error, MirrorlogError) else error
     logger.error("%s was not synced to %s: %s", spec.source_table, spec.target, error, exc_info=trace)

@@ -1,6 +1,7 @@
 """One run for one table: load its snapshot the first time, merge its changes ever after."""
 
 import logging
+from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import datetime
 from enum import StrEnum
@@ -8,15 +9,15 @@ from enum import StrEnum
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from mirrorlog.errors import LogGapError
 from mirrorlog.functions.columns import resolve_columns
 from mirrorlog.functions.envelope import payload_columns
 from mirrorlog.functions.positions import ZERO, LogRange, require_position
-from mirrorlog.operators.merge import conform_batch
+from mirrorlog.operators.drift import ABSENT, carry_forward
+from mirrorlog.operators.merge import normalised_winners, winning_changes
 from mirrorlog.operators.normalise import normalise, normalise_snapshot, with_sync_time
 from mirrorlog.operators.shaping import delete_unless, keep_payload, mark_deletes, skip_unmarked_updates
+from mirrorlog.plans.rebuild import reload_position, require_retained, snapshot_and_changes
 from mirrorlog.plans.specs import TableSpec
-from mirrorlog.sinks.replica import Replica
 from mirrorlog.sinks.state import position_in_state
 from mirrorlog.sinks.warehouse import Warehouse, stage
 from mirrorlog.sources.base import ChangeSource
@@ -28,6 +29,7 @@ class SyncMode(StrEnum):
     """What a run did for a table."""
 
     LOAD = "load"  # There was no replica, so the snapshot was loaded.
+    RELOAD = "reload"  # The replica was replaced by the snapshot and the changes since.
     MERGE = "merge"  # The changes since the saved position were merged.
     REPLAY = "replay"  # No position was readable, so all retained changes were merged.
     ADVANCE = "advance"  # Only other tables had changed, so only the position moved.
@@ -45,17 +47,26 @@ class TableSync:
     """Keeps the replica of `spec` in step with its source. All its memory is in the warehouse.
 
     Rows are committed first and the position second. A run that dies in between is repeated by the next one,
-    which writes the same rows again. The spec is checked here, before anything is written.
+    which writes the same rows again. The spec is checked here, before anything is written. `scrub` may rewrite
+    each normalised batch before any of it is stored.
     """
 
-    def __init__(self, source: ChangeSource, warehouse: Warehouse, spec: TableSpec) -> None:
+    def __init__(
+        self,
+        source: ChangeSource,
+        warehouse: Warehouse,
+        spec: TableSpec,
+        scrub: Callable[[DataFrame], DataFrame] = lambda batch: batch,
+    ) -> None:
         spec.check()
         self.source = source
         self.spec = spec
         self.keys = resolve_columns(spec.primary_key, source.columns(spec.source_table))
-        self.replica = Replica(warehouse.replica(*spec.target), self.keys, keep_deletes=spec.soft_delete)
-        self.staging = warehouse.staging(*spec.target)
+        self.replica, self.staging = warehouse.target(
+            *spec.target, self.keys, spec.shared_format, keep_deletes=spec.soft_delete
+        )
         self.position = warehouse.position(spec.connection_id, *spec.target)
+        self._scrub = scrub
 
     def run(self, bound: str | None = None, sync_time: datetime | None = None) -> SyncResult:
         """Sync up to `bound`, by default the end of the log before any row is read.
@@ -63,7 +74,9 @@ class TableSync:
         Changes committed while the run is reading lie above the bound and are left for the next run.
         """
         bound = self.source.log_end() if bound is None else require_position(bound)
-        if not self.replica.table.exists():
+        if self.position.is_reloading():
+            return self.reload(sync_time)
+        if not self.replica.exists():
             # A position left by an earlier replica must not count if this run dies before saving its own.
             self.position.clear()
             return self._load(bound, sync_time)
@@ -73,18 +86,29 @@ class TableSync:
             oldest = self.source.oldest_position(self.spec.source_table)
             self.merge_range(LogRange.starting_at(oldest, bound), sync_time)
             return self._save(SyncMode.REPLAY, bound)
+        require_retained(self.source, self.spec, saved)
         if saved >= bound:
             return SyncResult(SyncMode.IDLE, saved)
-
-        self._require_retained(saved)
         merged = self.merge_range(LogRange(saved, bound), sync_time)
         # The source may have purged part of the range while it was being read.
-        self._require_retained(saved)
+        require_retained(self.source, self.spec, saved)
         return self._save(SyncMode.MERGE if merged else SyncMode.ADVANCE, bound)
 
     def reload(self, sync_time: datetime | None = None) -> SyncResult:
-        """Replace the replica with a fresh snapshot, as after a gap in the log. Readers see no break."""
-        return self._load(self.source.log_end(), sync_time)
+        """Replace the replica with the snapshot and the changes since, as after a gap in the log.
+
+        Readers see the old rows until one commit brings all the new ones. If the reload dies, the next run repeats
+        it. It is refused, with nothing changed, unless the log reaches back to the snapshot.
+        """
+        bound = self.source.log_end()
+        taken_at = reload_position(self.source, self.spec) or bound
+        span = LogRange(taken_at, max(taken_at, bound))
+        entries = snapshot_and_changes(self.source, self.spec, self.keys, span)
+        self.position.begin_reload()
+        self.replica.create(self._prepare(entries, span, sync_time))
+        if span.after < span.upto:
+            require_retained(self.source, self.spec, taken_at)
+        return self._save(SyncMode.RELOAD, span.upto)
 
     def take_over(self, state_json: str | None, sync_time: datetime | None = None) -> None:
         """Continue another deployment's sync: rebuild the replica up to its state record, and adopt that.
@@ -92,9 +116,8 @@ class TableSync:
         If the record holds no readable position, the replica gets the snapshot alone and the next run replays.
         """
         span = LogRange(upto=position_in_state(state_json) or ZERO)
-        snapshot = normalise_snapshot(self.source.snapshot(self.spec.source_table, self.keys))
-        changes = conform_batch(normalise(self.source.changes(self.spec.source_table, span)), snapshot.schema)
-        self.replica.create(self._prepare(snapshot.unionByName(changes), span, sync_time))
+        entries = snapshot_and_changes(self.source, self.spec, self.keys, span)
+        self.replica.create(self._prepare(entries, span, sync_time))
         if state_json is not None:
             self.position.adopt(state_json)
 
@@ -103,8 +126,11 @@ class TableSync:
         changes = self.source.changes(self.spec.source_table, span)
         if changes.isEmpty():
             return False
-        batch = self._prepare(normalise(changes), span, sync_time)
-        self.replica.merge(batch, span, allow_new_columns=self.spec.allow_new_columns)
+        if self.spec.staged or not self.spec.is_full_copy:
+            winners = winning_changes(self._prepare(normalise(changes), span, sync_time), self.keys)
+        else:
+            winners = self._prepare(normalised_winners(changes, self.keys), span, sync_time)
+        self.replica.apply(winners, allow_new_columns=self.spec.allow_new_columns)
         return True
 
     def _load(self, bound: str, sync_time: datetime | None) -> SyncResult:
@@ -116,7 +142,10 @@ class TableSync:
         """Apply the spec's options, then stamp and stage the batch. Excluded columns are never written."""
         spec, payload = self.spec, payload_columns(batch)
         columns = [*self.keys, *resolve_columns(spec.columns, payload)] if spec.columns else payload
-        if spec.trust_update_mask:
+        if ABSENT in batch.columns and not spec.is_full_copy:
+            # The options keep only last changes. Masks are no guide here, since each layout numbers its own columns.
+            batch = carry_forward(batch, self.keys)
+        elif spec.trust_update_mask:
             batch = skip_unmarked_updates(batch, columns)
         if spec.row_filter:
             batch = delete_unless(batch, self.keys, F.expr(spec.row_filter))
@@ -125,17 +154,9 @@ class TableSync:
             commits = self.source.commits(span)
             # A snapshot has no deletes, and no commits at all lets the planner drop the join.
             batch = mark_deletes(batch, self.keys, commits.limit(0) if span.upto == ZERO else commits)
-        batch = with_sync_time(batch, sync_time)
+        batch = with_sync_time(self._scrub(batch), sync_time)
         return stage(self.staging, [batch]) if spec.staged else batch
 
-    def _require_retained(self, saved: str) -> None:
-        floor = self.source.retention_floor(self.spec.source_table)
-        if floor is not None and int(floor, 16) > int(saved, 16) + 1:
-            raise LogGapError(
-                f"{self.spec.source_table} is synced up to {saved}, but the source only keeps changes from"
-                f" {floor}; reload the table"
-            )
-
     def _save(self, mode: SyncMode, bound: str) -> SyncResult:
         self.position.save(bound)
         logger.info("%s: %s up to %s", self.spec.source_table, mode, bound)

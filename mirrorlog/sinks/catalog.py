@@ -1,21 +1,88 @@
 """Replicas kept in a catalog whose table format can merge rows itself, such as Delta Lake or Iceberg."""
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mirrorlog.functions.columns import quote_all, resolve_columns
-from mirrorlog.functions.envelope import DELETE, OPERATION, payload_columns
+from mirrorlog.functions.columns import has_null, quote_all, resolve_columns
+from mirrorlog.functions.envelope import DELETE, LOG_ORDER, OPERATION, SYNC_DATE, is_live, payload_columns
+from mirrorlog.operators.drift import ABSENT, with_stored_values
+from mirrorlog.operators.frames import match_keys
 from mirrorlog.operators.merge import conform_batch, winning_changes
+from mirrorlog.operators.normalise import with_sync_date
 
 
 def merge_into_table(batch: DataFrame, table: str, keys: str | Sequence[str]) -> None:
     """Apply a normalised batch to the catalog's `table`, with the same outcome as `merge_changes`."""
-    batch = conform_batch(batch, batch.sparkSession.table(table).schema)
     keys = resolve_columns(keys, payload_columns(batch))
+    _merge_winners(winning_changes(batch, keys), table, keys, keep_deletes=False, allow_new_columns=False)
+
+
+@dataclass(frozen=True)
+class CatalogTable:
+    """The table with the quoted `name`, which is created in the format `provider`."""
+
+    spark: SparkSession
+    name: str
+    provider: str
+
+    def exists(self) -> bool:
+        return self.spark.catalog.tableExists(self.name)
+
+    def read(self) -> DataFrame:
+        return self.spark.table(self.name)
+
+    def replace(self, rows: DataFrame, partition_by: Sequence[str] = ()) -> None:
+        writer = rows.writeTo(self.name).using(self.provider)
+        if partition_by:
+            writer = writer.partitionedBy(*partition_by)
+        if self.exists():
+            writer.replace()
+        else:
+            writer.create()
+
+    def append(self, rows: DataFrame) -> None:
+        rows.writeTo(self.name).append()
+
+
+@dataclass(frozen=True)
+class CatalogReplica:
+    """Like `Replica`, but the table applies each batch itself. Others may write to it too, and add columns."""
+
+    table: CatalogTable
+    keys: Sequence[str]
+    keep_deletes: bool = False
+
+    def exists(self) -> bool:
+        return self.table.exists()
+
+    def read(self) -> DataFrame:
+        return self.table.read()
+
+    def create(self, batch: DataFrame) -> None:
+        winners = winning_changes(batch, self.keys)
+        self.table.replace(with_sync_date(winners if self.keep_deletes else winners.where(is_live())), [SYNC_DATE])
+
+    def apply(self, winners: DataFrame, *, allow_new_columns: bool = False) -> None:
+        _merge_winners(with_sync_date(winners), self.table.name, self.keys, self.keep_deletes, allow_new_columns)
+
+
+def _merge_winners(
+    winners: DataFrame, table: str, keys: Sequence[str], keep_deletes: bool, allow_new_columns: bool
+) -> None:
+    stored = winners.sparkSession.table(table)
+    winners = conform_batch(winners, stored.schema, allow_new_columns)
+    if ABSENT in winners.columns:
+        shared = [name for name in stored.columns if name in winners.columns]
+        winners = with_stored_values(winners, stored.select(*quote_all(shared)), keys)
+    # A null key never matches, so a batch that is applied again would insert such a change a second time.
+    winners = match_keys(winners, stored.where(has_null(keys)), [*keys, *LOG_ORDER], "left_anti")
+
     same_key = F.expr(" AND ".join(f"{table}.{key} = __batch.{key}" for key in quote_all(keys)))
-    deletes = F.col(f"__batch.{OPERATION}") == DELETE
-    values = {name: F.col(f"__batch.{name}") for name in quote_all(batch.columns)}
-    writer = winning_changes(batch, keys).alias("__batch").mergeInto(table, same_key)
-    writer.whenMatched(deletes).delete().whenMatched().update(values).whenNotMatched(~deletes).insert(values).merge()
+    deletes = F.lit(False) if keep_deletes else F.col(f"__batch.{OPERATION}") == DELETE
+    values = {name: F.col(f"__batch.{name}") for name in quote_all(winners.columns)}
+    writer = winners.alias("__batch").mergeInto(table, same_key)
+    writer = writer.whenMatched(deletes).delete().whenMatched().update(values).whenNotMatched(~deletes).insert(values)
+    (writer.withSchemaEvolution() if allow_new_columns else writer).merge()

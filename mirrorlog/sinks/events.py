@@ -1,19 +1,49 @@
 """Change events as JSON lines for consumers outside the warehouse."""
 
-from pyspark.sql import DataFrame
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from mirrorlog.functions.envelope import COMMIT_DAY
+from mirrorlog.functions.positions import require_position
+from mirrorlog.sinks.files import Folder
 
 UNKNOWN_DAY = "unknown"
 
+_DELIVERY = "delivery"
 # Spark's defaults would drop null fields and cut times to milliseconds.
 _FORMAT = {"ignoreNullFields": "false", "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
 
 
-def publish_events(events: DataFrame, folder: str) -> DataFrame:
-    """Write one line per event into a new `folder`, by commit day, and return the lines as read back."""
-    by_day = events.withColumn(COMMIT_DAY, F.coalesce(F.col(COMMIT_DAY).cast("string"), F.lit(UNKNOWN_DAY)))
-    # Rebalancing gives a quiet day one file and splits a busy day over many tasks.
-    by_day.hint("rebalance", COMMIT_DAY).write.options(**_FORMAT).partitionBy(COMMIT_DAY).json(folder)
-    return events.sparkSession.read.options(**_FORMAT).schema(by_day.schema).json(folder)
+class EventFolder:
+    """One subfolder per delivery, named after the position that it reaches, and in it one per commit day.
+
+    A delivery counts once it has its `_SUCCESS` file. That one step publishes the events and saves the position, so
+    no range is delivered twice. Consumers should skip deliveries without the file.
+    """
+
+    def __init__(self, spark: SparkSession, path: str) -> None:
+        self._spark = spark
+        self._folder = Folder(spark, path)
+
+    def published_upto(self) -> str | None:
+        return max((name.removeprefix(f"{_DELIVERY}=").partition("-")[0] for name in self._deliveries()), default=None)
+
+    def publish(self, events: DataFrame, upto: str) -> None:
+        """Write one line for each of the events between the last delivery and position `upto`."""
+        path = f"{self._folder.path}/{_DELIVERY}={require_position(upto)}-{uuid.uuid4().hex[:8]}"
+        by_day = events.withColumn(COMMIT_DAY, F.coalesce(F.col(COMMIT_DAY).cast("string"), F.lit(UNKNOWN_DAY)))
+        # Rebalancing gives a quiet day one file and splits a busy day over many tasks.
+        writer = by_day.hint("rebalance", COMMIT_DAY).write.options(**_FORMAT).partitionBy(COMMIT_DAY)
+        writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True).json(path)
+
+    def read(self, schema: StructType) -> DataFrame:
+        """The events of all deliveries, given their `schema`. The commit day comes back as text."""
+        fields = StructType([field for field in schema if field.name != COMMIT_DAY]).add(COMMIT_DAY, "string")
+        reader = self._spark.read.options(**_FORMAT, basePath=self._folder.path).schema(fields)
+        return reader.json([f"{self._folder.path}/{name}" for name in self._deliveries()]).drop(_DELIVERY)
+
+    def _deliveries(self) -> list[str]:
+        return [name.partition("/")[0] for name in self._folder.sizes(f"{_DELIVERY}=*/_SUCCESS")]

@@ -1,5 +1,6 @@
 """Listings and small records on any file system that Spark can write to."""
 
+import re
 import uuid
 from urllib.parse import quote
 
@@ -7,6 +8,9 @@ from pyspark.sql import SparkSession
 
 from mirrorlog.errors import ConcurrentWriteError
 
+# How Hadoop prints the status of a file.
+_STATUS = re.compile(r"\{path=(.*?); isDirectory=false; length=(\d+);")
+
 
 def path_segment(name: str) -> str:
     """`name` as one folder name that is unique to it and cannot lead out of its parent or match a glob."""
@@ -30,7 +34,11 @@ class Folder:
     def sizes(self, pattern: str) -> dict[str, int]:
         """The size of each file that matches a glob, by its path within this folder."""
         found = self._fs.globStatus(self._resolve(pattern))
-        return {file.getPath().toString().removeprefix(f"{self.path}/"): file.getLen() for file in found}
+        # One call fetches the whole listing as text. Asking the JVM about each file is a thousand times slower.
+        listed = _STATUS.findall(getattr(self._jvm, "org.apache.commons.lang3.ArrayUtils").toString(found))
+        if len(listed) != len(found):
+            listed = [(file.getPath().toString(), file.getLen()) for file in found]
+        return {path.removeprefix(f"{self.path}/"): int(size) for path, size in listed}
 
     def last_name(self, pattern: str) -> str | None:
         """The name that sorts last among the files that match a glob."""
@@ -38,6 +46,9 @@ class Folder:
         count = len(found)
         return found[count - 1].getPath().getName() if count else None
 
+    def has(self, name: str) -> bool:
+        return self._fs.exists(self._resolve(name))
+
     def read_text(self, name: str) -> str:
         stream = self._fs.open(self._resolve(name))
         try:
@@ -66,11 +77,20 @@ class Records:
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self._folder = Folder(spark, path)
+        self._last_seen: int | None = None
 
     def last_number(self) -> int:
-        """The number of the record in force, 0 if there is none."""
-        name = self._folder.last_name("[0-9]*.json")
-        return int(name.removesuffix(".json")) if name else 0
+        """The number of the record in force, 0 if there is none.
+
+        Only the first call lists the folder. Later ones look for the next number, however many came before it.
+        """
+        number = self._last_seen
+        if number is None:
+            number = int((self._folder.last_name("[0-9]*.json") or "0").removesuffix(".json"))
+        while self._folder.has(f"{number + 1:012d}.json"):
+            number += 1
+        self._last_seen = number
+        return number
 
     def read(self, number: int) -> str:
         return self._folder.read_text(f"{number:012d}.json")

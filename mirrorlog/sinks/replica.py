@@ -1,22 +1,22 @@
 """Replicas: stored tables with one row per key, partitioned by the day on which each row was last synced."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from mirrorlog.functions.columns import has_null, quote_all, resolve_columns
-from mirrorlog.functions.envelope import LSN, SYNC_DATE, is_delete, is_live, payload_columns
-from mirrorlog.functions.positions import ZERO, LogRange
-from mirrorlog.operators.merge import conform_batch, merge_changes, merge_newer, winning_changes
+from mirrorlog.functions.columns import quote_all, resolve_columns
+from mirrorlog.functions.envelope import SYNC_DATE, is_delete, is_live, payload_columns
+from mirrorlog.operators.drift import ABSENT
+from mirrorlog.operators.merge import apply_winners, conform_batch, merge_newer, winning_changes
 from mirrorlog.operators.normalise import with_sync_date
 from mirrorlog.operators.skew import HotKeys, estimated_bytes
 from mirrorlog.session import SMALL_TABLE_BYTES
 from mirrorlog.sinks.table import Marks, Table
+from mirrorlog.sinks.views import PublishedName
 
 
-def replica_table(spark: SparkSession, path: str) -> Table:
-    return Table(spark, path, partition_by=[SYNC_DATE])
+def replica_table(spark: SparkSession, path: str, on_commit: Callable[[Table], None] | None = None) -> Table:
+    return Table(spark, path, [SYNC_DATE], on_commit)
 
 
 def _clustered_winners(batch: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -32,13 +32,25 @@ def _clustered_winners(batch: DataFrame, keys: Sequence[str]) -> DataFrame:
 class Replica:
     """A replica for batches that arrive in log order. Batches are normalised and stamped with `sync_time`.
 
-    `keys` is one name or several, in any case. A delete removes its row unless `keep_deletes` is set.
+    `keys` is one name or several, in any case. A delete removes its row unless `keep_deletes` is set. A replica
+    that is `shared_as` a name exists only while that name does.
     """
 
-    def __init__(self, table: Table, keys: str | Sequence[str], *, keep_deletes: bool = False) -> None:
+    def __init__(
+        self,
+        table: Table,
+        keys: str | Sequence[str],
+        *,
+        keep_deletes: bool = False,
+        shared_as: PublishedName | None = None,
+    ) -> None:
         self.table = table
         self._keys = keys
         self._keep_deletes = keep_deletes
+        self._shared_as = shared_as
+
+    def exists(self) -> bool:
+        return self._shared_as.shows(self.table) if self._shared_as else self.table.exists()
 
     def read(self) -> DataFrame:
         return self.table.read()
@@ -48,17 +60,20 @@ class Replica:
         winners = _clustered_winners(batch, resolve_columns(self._keys, payload_columns(batch)))
         self.table.replace(with_sync_date(winners if self._keep_deletes else winners.where(is_live())))
 
-    def merge(self, batch: DataFrame, span: LogRange, *, allow_new_columns: bool = False) -> None:
-        """Apply each key's last change in `batch`, which covers `span`, and move its row to the new sync day."""
-        batch = conform_batch(with_sync_date(batch), self.table.version().schema, allow_new_columns)
-        keys = resolve_columns(self._keys, payload_columns(batch))
-        # A null key never matches, so applying a range again would add its rows with null keys a second time.
-        added_before = has_null(keys) & (F.col(LSN) > ZERO) & span.holds_hex(F.col(LSN))
+    def apply(self, winners: DataFrame, *, allow_new_columns: bool = False) -> None:
+        """Merge at most one change per key, and move the rows that they write to the new sync day."""
+        winners = conform_batch(with_sync_date(winners), self.table.version().schema, allow_new_columns)
+        keys = resolve_columns(self._keys, payload_columns(winners))
 
         def merged(stored: DataFrame) -> DataFrame:
-            return merge_changes(stored.where(~added_before), batch, keys, keep_deletes=self._keep_deletes)
+            return apply_winners(stored, winners, keys, keep_deletes=self._keep_deletes)
 
-        self.table.merge(batch, keys, merged)
+        # The search, the anti-join and the union all read the same winners.
+        winners.persist()
+        try:
+            self.table.merge(winners, keys, merged)
+        finally:
+            winners.unpersist()
 
 
 class GuardedReplica:
@@ -77,12 +92,21 @@ class GuardedReplica:
     def read(self) -> DataFrame:
         return self.table.read().where(is_live()).drop(*self._tie_breakers)
 
+    def create(self, batch: DataFrame) -> None:
+        """Create or replace the replica from `batch` alone."""
+        keys = resolve_columns(self._keys, payload_columns(batch))
+        self.table.replace(with_sync_date(_clustered_winners(batch, keys)))
+
     def merge(self, batch: DataFrame, marks: Marks | None = None, *, allow_new_columns: bool = False) -> None:
         batch = with_sync_date(batch)
         if self.table.exists():
             batch = conform_batch(batch, self.table.version().schema, allow_new_columns)
         keys = resolve_columns(self._keys, payload_columns(batch))
-        self.table.merge(batch, keys, lambda stored: merge_newer(stored, batch, keys, self._tie_breakers), marks=marks)
+
+        def merged(stored: DataFrame) -> DataFrame:
+            return merge_newer(stored.drop(ABSENT), batch, keys, self._tie_breakers)
+
+        self.table.merge(batch, keys, merged, marks=marks)
 
     def forget_deletes(self) -> None:
         """Drop the hidden rows. Call it only once nothing older than them can arrive any more."""

@@ -10,6 +10,8 @@ from mirrorlog.sinks.files import Records
 
 logger = logging.getLogger(__name__)
 
+_RELOADING = '{"reloading": true}'
+
 
 def position_in_state(state_json: str | None) -> str | None:
     """The position in a record `{"last_lsn": "<hex>"}`, or None if the record is not exactly that."""
@@ -46,6 +48,14 @@ class SavedPosition:
         if self._records.last_number():
             self.adopt("{}")
 
+    def begin_reload(self) -> None:
+        """Withdraw the saved position, and note that only a reload may save the next one."""
+        self.adopt(_RELOADING)
+
+    def is_reloading(self) -> bool:
+        number = self._records.last_number()
+        return bool(number) and self._records.read(number) == _RELOADING
+
     def adopt(self, state_json: str) -> None:
         """Take over a record as it stands, such as one from the deployment that this one replaces."""
         self._records.add(self._records.last_number() + 1, state_json)

@@ -25,12 +25,12 @@ from pyspark.sql.types import StructType
 
 from mirrorlog.errors import SchemaMismatchError
 from mirrorlog.functions.columns import quote_all
-from mirrorlog.operators.frames import match_keys
+from mirrorlog.operators.frames import match_keys, within_ranges
 from mirrorlog.session import SMALL_TABLE_BYTES, TARGET_FILE_BYTES, empty_frame
 from mirrorlog.sinks.files import Folder, Records
 
 # Named like a partition column, so that Spark reads the files of many writes in one scan.
-_WRITE = "__write"
+WRITE = "__write"
 # After a shuffle by key, each task writes a file to every partition. Beyond this many, rows are regrouped first.
 _FEW_PARTITIONS = 8
 
@@ -55,13 +55,24 @@ class Version:
 
 
 class Table:
-    """The table under `path`, with one folder per value of the `partition_by` columns in each write."""
+    """The table under `path`, with one folder per value of the `partition_by` columns in each write.
 
-    def __init__(self, spark: SparkSession, path: str, partition_by: Sequence[str] = ()) -> None:
+    `on_commit` is called with the table after each new version.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        partition_by: Sequence[str] = (),
+        on_commit: Callable[["Table"], None] | None = None,
+    ) -> None:
         self.spark = spark
         self.path = path
         self.partition_by = list(partition_by)
+        self._on_commit = on_commit
         self._data = Folder(spark, f"{path}/data")
+        self.data_path = self._data.path
         self._versions = Records(spark, f"{path}/versions")
         self._own_files: set[str] = set()
         # A version never changes, and that of a large table is long.
@@ -125,21 +136,24 @@ class Table:
         *,
         partition: str | None = None,
         among: Column | None = None,
+        sort_by: Sequence[str] | None = None,
         marks: Marks | None = None,
     ) -> None:
         """Rewrite at least the files in which a row that satisfies `among` has a key of `rows`.
 
         `combine` gets all the rows of those files, of other keys too, and returns what replaces them. If the
         table does not exist yet, it gets no rows and the columns of `rows`. With a `partition`, written like its
-        folder as `column=value`, it gets rows of that partition only.
+        folder as `column=value`, it gets rows of that partition only. The new files of a large table hold adjacent
+        values of `sort_by`, by default of the keys, so that a narrow batch goes on affecting few of them.
         """
         base = self.version()
         affected = {name: size for name, size in base.file_sizes.items() if partition in (None, *_partition_of(name))}
-        if not self._is_small(affected):
+        is_large = not self._is_small(affected)
+        if is_large:
             affected = self._files_holding(self._open(base.schema, affected), rows, keys, among)
         merged = combine(self._scan(base.schema if base.number else rows.schema, affected))
-        if len(set(map(_partition_of, affected))) > _FEW_PARTITIONS:
-            order = quote_all([*self.partition_by, *keys])
+        if is_large or len(set(map(_partition_of, affected))) > _FEW_PARTITIONS:
+            order = quote_all([*self.partition_by, *(sort_by or keys)])
             merged = merged.repartitionByRange(*order).sortWithinPartitions(*order)
         self._commit(base, affected, merged, marks)
 
@@ -170,6 +184,12 @@ class Table:
         """The paths of the data files that neither the last `keep_versions` nor a running write need."""
         return [f"{self._data.path}/{name}" for name in sorted(self._superseded(keep_versions))]
 
+    def files_beside_current(self) -> set[str]:
+        """The superseded files, by their path within `data_path`, of the writes that still have current ones."""
+        current = self.version().file_sizes.keys()
+        writes = {name.partition("/")[0] for name in current}
+        return {name for write in writes for name in self._list(write)} - current
+
     def retire(self, keep_versions: int = 2) -> int:
         """Delete the superseded files that were written through this object, and return their number.
 
@@ -189,7 +209,7 @@ class Table:
         if keep_versions < 1:
             raise ValueError("the current version must be kept")
         last = self._versions.last_number()
-        names = {name for name in self._list(f"{_WRITE}=*") if _version_of(name) <= last}
+        names = {name for name in self._list(f"{WRITE}=*") if _version_of(name) <= last}
         for number in range(max(1, last - keep_versions + 1), last + 1):
             names -= self.version(number).file_sizes.keys()
         return names
@@ -201,7 +221,7 @@ class Table:
         return self._data.sizes(f"{write}/{'*=*/' * len(self.partition_by)}part-*")
 
     def _open(self, schema: StructType, names: Collection[str]) -> DataFrame:
-        reader = self.spark.read.schema(StructType(list(schema)).add(_WRITE, "string"))
+        reader = self.spark.read.schema(StructType(list(schema)).add(WRITE, "string"))
         paths = [f"{self._data.path}/{name}" for name in sorted(names)]
         return reader.option("basePath", self._data.path).parquet(*paths)
 
@@ -211,7 +231,8 @@ class Table:
         return self._open(schema, names).selectExpr(*quote_all(schema.names))
 
     def _files_holding(self, stored: DataFrame, rows: DataFrame, keys: Sequence[str], among: Column | None) -> set[str]:
-        """Search the key columns only. One name per affected file comes back, never a row."""
+        """Search the key columns of the row groups in the keys' ranges. One name per affected file comes back."""
+        stored = stored.where(within_ranges(rows, keys[0]))
         if among is not None:
             stored = stored.where(among)
         located = stored.selectExpr(*quote_all(keys), "_metadata.file_path AS __file")
@@ -220,7 +241,7 @@ class Table:
         return {"/".join(unquote(url).split("/")[-depth:]) for (url,) in found.distinct().collect()}
 
     def _commit(self, base: Version, dropped: Collection[str], rows: DataFrame, marks: Marks | None) -> None:
-        write = f"{_WRITE}={base.number + 1:06d}-{uuid.uuid4().hex[:8]}"
+        write = f"{WRITE}={base.number + 1:06d}-{uuid.uuid4().hex[:8]}"
         rows.write.partitionBy(*self.partition_by).parquet(f"{self._data.path}/{write}")
         added = self._list(write)
         self._own_files.update(added)
@@ -231,6 +252,8 @@ class Table:
             "files": {**kept, **added},
         }
         self._versions.add(base.number + 1, json.dumps(record))
+        if self._on_commit:
+            self._on_commit(self)
 
 
 def _partition_of(name: str) -> tuple[str, ...]:
@@ -238,4 +261,4 @@ def _partition_of(name: str) -> tuple[str, ...]:
 
 
 def _version_of(name: str) -> int:
-    return int(name.removeprefix(f"{_WRITE}=").partition("-")[0])
+    return int(name.removeprefix(f"{WRITE}=").partition("-")[0])

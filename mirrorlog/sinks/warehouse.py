@@ -1,44 +1,84 @@
 """The folder layout of everything that a sync job stores."""
 
-from collections.abc import Iterable
-from dataclasses import dataclass
+import logging
+from collections.abc import Callable, Iterable, Sequence
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 
+from mirrorlog.errors import ConfigurationError
+from mirrorlog.functions.columns import quote
+from mirrorlog.functions.envelope import DELETE, OPERATION
+from mirrorlog.sinks.catalog import CatalogReplica, CatalogTable
 from mirrorlog.sinks.files import path_segment
-from mirrorlog.sinks.replica import replica_table
+from mirrorlog.sinks.replica import Replica, replica_table
 from mirrorlog.sinks.state import SavedPosition
 from mirrorlog.sinks.table import Table
+from mirrorlog.sinks.views import PublishedName, is_catalog_name
+
+logger = logging.getLogger(__name__)
 
 
 @dataclass(frozen=True)
 class Warehouse:
-    """Replicas, staging tables and progress under `root`, each under its dataset and table name."""
+    """Replicas, staging tables and progress under `root`, each under its dataset and table name.
+
+    With `publish`, every commit also makes a replica's current rows the view `dataset.table` of the session's catalog.
+    """
 
     spark: SparkSession
     root: str
+    publish: bool = True
 
     def replica(self, dataset: str, table: str) -> Table:
-        return replica_table(self.spark, self._path("replicas", dataset, table))
+        return replica_table(self.spark, self._path("replicas", dataset, table), self._publisher(dataset, table))
 
     def guarded_replica(self, dataset: str, table: str) -> Table:
-        """Kept apart from the plain replicas, since it also stores deletes. Read it through `GuardedReplica`."""
-        return replica_table(self.spark, self._path("guarded", dataset, table))
+        """Kept apart from the plain replicas, since it also stores deletes. Its view and `GuardedReplica` hide them."""
+        publisher = self._publisher(dataset, table, f"{OPERATION} != {DELETE}")
+        return replica_table(self.spark, self._path("guarded", dataset, table), publisher)
 
     def staging(self, dataset: str, table: str) -> Table:
         return Table(self.spark, self._path("staging", dataset, table))
 
+    def target(
+        self, dataset: str, table: str, keys: Sequence[str], shared_format: str | None, *, keep_deletes: bool
+    ) -> tuple[Replica, Table] | tuple[CatalogReplica, CatalogTable]:
+        """A replica and its staging table. With a `shared_format`, both are known by their names in the catalog."""
+        if shared_format is None:
+            return Replica(self.replica(dataset, table), keys, keep_deletes=keep_deletes), self.staging(dataset, table)
+        if not is_catalog_name(dataset, table):
+            raise ConfigurationError(f"{dataset}.{table} cannot be a name in the catalog")
+        names = (table, f"{table}_staging")
+        if shared_format != "parquet":
+            stored, staging = (
+                CatalogTable(self.spark, f"{quote(dataset)}.{quote(name)}", shared_format) for name in names
+            )
+            return CatalogReplica(stored, keys, keep_deletes), staging
+        name, staging_name = (PublishedName(self.spark, dataset, name) for name in names)
+        stored = replace(self, publish=True).replica(dataset, table)
+        staging = Table(self.spark, self._path("staging", dataset, table), on_commit=staging_name.publish)
+        return Replica(stored, keys, keep_deletes=keep_deletes, shared_as=name), staging
+
     def position(self, connection_id: str, dataset: str, table: str) -> SavedPosition:
         return SavedPosition(self.spark, self._path("state", connection_id, dataset, table))
 
     def checkpoint(self, connection_id: str, dataset: str, table: str) -> str:
         return self._path("checkpoints", connection_id, dataset, table)
 
+    def _publisher(self, dataset: str, table: str, condition: str = "true") -> Callable[[Table], None] | None:
+        if not self.publish:
+            return None
+        if not is_catalog_name(dataset, table):
+            logger.warning("%s.%s is not published, since the catalog does not allow such a name", dataset, table)
+            return None
+        return PublishedName(self.spark, dataset, table, condition).publish
+
     def _path(self, *names: str) -> str:
         return "/".join([self.root.rstrip("/"), *map(path_segment, names)])
 
 
-def stage(staging: Table, pieces: Iterable[DataFrame]) -> DataFrame:
+def stage(staging: Table | CatalogTable, pieces: Iterable[DataFrame]) -> DataFrame:
     """Land one batch and return it as stored. Its first piece replaces whatever was there; the rest append.
 
     A merge reads its batch more than once. Staging makes those reads cheap and equal, and spares the source.

@@ -11,6 +11,9 @@ from mirrorlog.functions.positions import LogRange
 class ChangeSource(Protocol):
     """One connection: a transaction log, and tables named `schema.table` whose changes it captures."""
 
+    # Whether a snapshot is read from the table as it is now, rather than from files that were written some time ago.
+    is_live: bool
+
     def columns(self, table: str) -> list[str]:
         """The table's own columns, in the order in which update masks count them."""
 
@@ -18,10 +21,13 @@ class ChangeSource(Protocol):
         """All rows of the table, without an envelope. `keys` may be used to divide the read."""
 
     def snapshot_position(self, table: str) -> str | None:
-        """The position at which a stored snapshot was taken; None if the snapshot is as new as the log."""
+        """The position at which a stored snapshot was taken; None if that is unknown, or the source is live."""
 
     def changes(self, table: str, span: LogRange) -> DataFrame:
-        """The table's changes in `span`, with the source's raw `__$` envelope."""
+        """The table's changes in `span`, with the source's raw `__$` envelope and the columns that they have.
+
+        If those differ among them, the frame is laid out as `operators.drift` describes.
+        """
 
     def commits(self, span: LogRange) -> DataFrame:
         """One row per transaction in `span`: `cdc_start_lsn` as hex, `begin_time` and `commit_time`."""

@@ -4,9 +4,12 @@ The database keeps SQL Server's capture tables: `cdc.<schema>_<table>_CT` with t
 `cdc.lsn_time_mapping` with the transactions, and `cdc.change_tables` with the oldest retained positions.
 """
 
+import logging
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
+from datetime import date, datetime
 from itertools import pairwise
+from typing import ClassVar
 
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql.types import DecimalType, IntegralType
@@ -15,20 +18,34 @@ from mirrorlog.errors import ConfigurationError
 from mirrorlog.functions.envelope import COMMIT_TIME, ENVELOPE, LSN, SOURCE_PREFIX, source_name
 from mirrorlog.functions.positions import WHOLE_LOG, ZERO, LogRange, format_position, to_hex
 
+logger = logging.getLogger(__name__)
+
 _COMMIT_LOG = '"cdc"."lsn_time_mapping"'
 _CAPTURE_INSTANCES = '"cdc"."change_tables"'
 
 
 @dataclass(frozen=True)
 class Dialect:
-    """How a database writes a binary literal and, if it can, a non-negative hash of some columns."""
+    """How a database writes the literals that JDBC has no common form for."""
 
     binary_literal: str
-    hash_of: str | None = None
+    text_literal: str
+
+    def literal(self, value: object) -> str:
+        match value:
+            case str():
+                return self.text_literal.format(value.replace("'", "''"))
+            case bytes() | bytearray():
+                return self.binary_literal.format(value.hex())
+            case datetime():
+                return f"{{ts '{value.isoformat(' ')}'}}"
+            case date():
+                return f"{{d '{value}'}}"
+        return str(value)
 
 
-SQL_SERVER = Dialect(binary_literal="0x{}", hash_of="(CHECKSUM({}) & 2147483647)")
-STANDARD_SQL = Dialect(binary_literal="X'{}'")
+SQL_SERVER = Dialect(binary_literal="0x{}", text_literal="N'{}'")
+STANDARD_SQL = Dialect(binary_literal="X'{}'", text_literal="'{}'")
 
 
 def _identifier(name: str) -> str:
@@ -62,6 +79,8 @@ class JdbcSource:
     everything that happened since.
     """
 
+    is_live: ClassVar[bool] = True
+
     spark: SparkSession
     url: str = field(repr=False)
     properties: Mapping[str, str] = field(default_factory=dict, repr=False)
@@ -118,7 +137,7 @@ class JdbcSource:
         return self._read(relation, [self.range_condition(column, piece) for piece in pieces])
 
     def _snapshot_pieces(self, relation: str, keys: Sequence[str]) -> list[str] | None:
-        """Conditions that hold for each row exactly once: ranges of a numeric key, else hashes of the key.
+        """Conditions that hold for each row exactly once: ranges of a key column, a numeric one if there is any.
 
         Only key columns will do, since a row whose other values change could slip between two pieces.
         """
@@ -127,12 +146,27 @@ class JdbcSource:
         if numeric:
             least, greatest = self._extremes(relation, numeric[0])
             cuts = even_cuts(int(least), int(greatest), self.connections) if least is not None else []
-            return _numeric_pieces(_identifier(numeric[0]), cuts)
-        if keys and self.dialect.hash_of:
-            hashed = self.dialect.hash_of.format(", ".join(map(_identifier, keys)))
-            return [f"{hashed} % {self.connections} = {piece}" for piece in range(self.connections)]
+            return _pieces_between(_identifier(numeric[0]), cuts)
+        if keys:
+            return _pieces_between(_identifier(keys[0]), self._quantiles(relation, _identifier(keys[0])))
+        logger.warning("%s is read over one connection, since no key was given to divide it by", relation)
         return None
 
+    def _quantiles(self, relation: str, column: str) -> list[str]:
+        """Literals that cut a column of any type into equal shares. The database finds them, so its collation holds."""
+        (rows,) = self._one_row(f'SELECT SUM(CAST(1 AS BIGINT)) AS "n" FROM {relation}')
+        skipped, cuts = max(0, int(rows or 0) // self.connections - 1), []
+        while len(cuts) < self.connections - 1:
+            beyond = f"{column} > {cuts[-1]}" if cuts else f"{column} IS NOT NULL"
+            found = self._one_row(
+                f"SELECT {column} FROM {relation} WHERE {beyond} ORDER BY {column}"
+                f" OFFSET {skipped} ROWS FETCH FIRST 1 ROW ONLY"
+            )
+            if found is None:
+                break
+            cuts.append(self.dialect.literal(found[0]))
+        return cuts
+
     def _extremes(self, relation: str, column: str, condition: str = "1=1") -> Row:
         name = _identifier(column)
         return self._one_row(f'SELECT MIN({name}) AS "lo", MAX({name}) AS "hi" FROM {relation} WHERE {condition}')
@@ -145,7 +179,7 @@ class JdbcSource:
         return self.spark.read.jdbc(self.url, relation, predicates=pieces, properties=properties)
 
 
-def _numeric_pieces(column: str, cuts: Sequence[int]) -> list[str] | None:
+def _pieces_between(column: str, cuts: Sequence[int | str]) -> list[str] | None:
     if not cuts:
         return None
     between = [f"{column} > {low} AND {column} <= {high}" for low, high in pairwise(cuts)]

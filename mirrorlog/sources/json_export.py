@@ -49,9 +49,10 @@ def read_lines(spark: SparkSession, folder: str) -> DataFrame:
     return _with_file_name(spark.read.text(folder, lineSep="\n"))
 
 
-def stream_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """Like `read_lines`, picking up files as they land."""
-    return _with_file_name(spark.readStream.text(folder, lineSep="\n"))
+def stream_lines(spark: SparkSession, folder: str, batch_bytes: int | None = None) -> DataFrame:
+    """Like `read_lines`, picking up files as they land, about `batch_bytes` of them at a time."""
+    reader = spark.readStream.option("maxBytesPerTrigger", batch_bytes) if batch_bytes else spark.readStream
+    return _with_file_name(reader.text(folder, lineSep="\n"))
 
 
 def _with_file_name(text: DataFrame) -> DataFrame:

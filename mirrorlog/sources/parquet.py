@@ -1,7 +1,11 @@
 """A source whose snapshots, change feeds and commit log have been extracted to Parquet."""
 
+import re
+from collections import defaultdict
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from typing import ClassVar
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,7 +14,12 @@ from pyspark.sql.types import StructType
 from mirrorlog.errors import ConfigurationError
 from mirrorlog.functions.envelope import COMMIT_TIME, ENVELOPE, LSN, STORED_PREFIX, source_name
 from mirrorlog.functions.positions import WHOLE_LOG, ZERO, LogRange, to_hex
-from mirrorlog.session import empty_frame
+from mirrorlog.operators.drift import stack_layouts
+from mirrorlog.session import empty_frame, map_concurrently
+from mirrorlog.sources.jdbc import capture_instance
+
+# The column in which a stream of changes names the file of each.
+FEED_FILE = "__file"
 
 # Extracts spell the source's prefix `__$` as `raw_`.
 _SOURCE_NAMES = {"raw_" + name.removeprefix(STORED_PREFIX): source_name(name) for name in ENVELOPE}
@@ -25,12 +34,43 @@ def append_to_feed(raw_changes: DataFrame, folder: str) -> None:
     raw_changes.withColumnsRenamed(extract_names).write.mode("append").parquet(folder)
 
 
+def read_feed_files(located: DataFrame) -> DataFrame | None:
+    """All changes of the files that `located` names in `FEED_FILE`, each with its file's columns; None without files.
+
+    One scan with a fixed schema would drop the columns that newer files add, and read those they lack as null.
+    """
+    spark = located.sparkSession
+    paths = sorted(unquote(url) for (url,) in located.select(FEED_FILE).distinct().collect())
+    by_layout = defaultdict(list)
+    for path, layout in zip(paths, _layouts(spark, paths), strict=True):
+        by_layout[layout].append(re.sub(r"[][{}*?\\]", r"\\\g<0>", path))
+    layouts = [spark.read.parquet(*own).withColumnsRenamed(_SOURCE_NAMES) for own in by_layout.values()]
+    return stack_layouts(layouts) if layouts else None
+
+
+def _layouts(spark: SparkSession, paths: Sequence[str]) -> list[str]:
+    """The schema in each file's footer, as text."""
+    path_class, reader, converter = (
+        getattr(spark._jvm, f"org.apache.{name}")
+        for name in (
+            "hadoop.fs.Path", "parquet.hadoop.ParquetFileReader", "parquet.format.converter.ParquetMetadataConverter"
+        )
+    )
+    settings, schema_only = spark._jsparkSession.sessionState().newHadoopConf(), converter.SKIP_ROW_GROUPS
+
+    def layout(path: str) -> str:
+        return reader.readFooter(settings, path_class(path), schema_only).getFileMetaData().getSchema().toString()
+
+    return map_concurrently(spark, layout, paths, workers=32)
+
+
 @dataclass(frozen=True)
 class Extract:
     """The files of one source table. Without `snapshot`, the table was empty when its feed began.
 
     Give `snapshot_position` unless the snapshot is extracted right before the first run, or that run will take
-    the changes in between as loaded. `schema` describes the feed; declaring it saves the job that infers it.
+    the changes in between as loaded. A reload always needs it. `schema` describes the feed as it began; declaring
+    it saves the job that infers it. A batch has the columns of its own files either way.
     """
 
     changes: str
@@ -41,12 +81,18 @@ class Extract:
 
 @dataclass(frozen=True)
 class ParquetSource:
-    """A `ChangeSource` over files. Several connections may share one `commit_log`."""
+    """A `ChangeSource` over files. Several connections may share one `commit_log`.
+
+    `capture_instances` may name a table (`connection_id`, `capture_instance`, `min_lsn`) of what the source retains.
+    """
+
+    is_live: ClassVar[bool] = False
 
     spark: SparkSession
     connection_id: str
     commit_log: str
     tables: Mapping[str, Extract]
+    capture_instances: str | None = None
 
     def columns(self, table: str) -> list[str]:
         return self._payload(table).names
@@ -63,12 +109,21 @@ class ParquetSource:
         return extract.snapshot_position if extract.snapshot else ZERO
 
     def changes(self, table: str, span: LogRange = WHOLE_LOG) -> DataFrame:
+        scan = self.scan(table, span)
+        found = read_feed_files(scan.select(F.col("_metadata.file_path").alias(FEED_FILE)))
+        return scan.limit(0) if found is None else found.where(span.holds(F.col(source_name(LSN))))
+
+    def scan(self, table: str, span: LogRange = WHOLE_LOG) -> DataFrame:
+        """The changes in `span` under the feed's one schema, for analyses. Unlike `changes`, it opens no file yet."""
         return self._feed(table).where(span.holds(F.col(source_name(LSN))))
 
-    def stream_changes(self, table: str) -> DataFrame:
-        """The raw changes as a stream that picks up files as they land in the feed's folder."""
-        files = self.spark.readStream.schema(self._schema(table)).parquet(self._extract(table).changes)
-        return files.withColumnsRenamed(_SOURCE_NAMES)
+    def stream_changes(self, table: str, batch_bytes: int | None = None) -> DataFrame:
+        """The raw changes with their `FEED_FILE`, as a stream that takes about `batch_bytes` of files at a time."""
+        reader = self.spark.readStream.schema(self._schema(table))
+        if batch_bytes:
+            reader = reader.option("maxBytesPerTrigger", batch_bytes)
+        files = reader.parquet(self._extract(table).changes)
+        return files.withColumn(FEED_FILE, F.col("_metadata.file_path")).withColumnsRenamed(_SOURCE_NAMES)
 
     def commits(self, span: LogRange = WHOLE_LOG) -> DataFrame:
         return self.raw_commits(span).withColumn(LSN, to_hex(LSN))
@@ -92,9 +147,13 @@ class ParquetSource:
         """The feed's own last position, which may lie past the end of the commit log; zero if it is empty."""
         return _first_position(self._feed(table), source_name(LSN), ascending=False) or ZERO
 
-    def retention_floor(self, table: str) -> None:
-        """Files don't say: a feed that begins late may simply belong to a quiet table."""
-        return None
+    def retention_floor(self, table: str) -> str | None:
+        """Only `capture_instances` can say: a feed that begins late may simply belong to a quiet table."""
+        if self.capture_instances is None:
+            return None
+        own = (F.col("connection_id") == self.connection_id) & (F.col("capture_instance") == capture_instance(table))
+        floors = self.spark.read.parquet(self.capture_instances).where(own & F.isnotnull("min_lsn"))
+        return _first_position(floors, "min_lsn", ascending=False)
 
     def _extract(self, table: str) -> Extract:
         if table not in self.tables:

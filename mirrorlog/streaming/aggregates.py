@@ -7,8 +7,10 @@ batch is admitted with the same changes again and counted once.
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
+from mirrorlog.operators.frames import within_ranges
 from mirrorlog.operators.merge import add_totals
 from mirrorlog.operators.sessions import join_sessions, session_pieces
 from mirrorlog.sinks.table import BATCH, Table
@@ -35,7 +37,10 @@ class TotalsSink:
 
 @dataclass(frozen=True)
 class SessionSink:
-    """Sessions per `keys` by the event time `time`. A late change may extend a session or join two."""
+    """Sessions per `keys` by the event time `time`. A late change may extend a session or join two.
+
+    Files hold adjacent times, and a batch rewrites only those with a session near one of its changes.
+    """
 
     table: Table
     journal: ChangeJournal
@@ -51,5 +56,12 @@ class SessionSink:
             pieces,
             self.keys,
             lambda stored: join_sessions(stored.unionByName(pieces), self.keys, self.gap_minutes),
+            among=within_ranges(pieces, "session_start", self._may_join),
+            sort_by=["session_end"],
             marks={BATCH: batch_id},
         )
+
+    def _may_join(self, first_start: Column, last_start: Column) -> Column:
+        """Whether a session lies within the gap of pieces that start in this range. A piece lasts a gap at most."""
+        gap = F.make_dt_interval(mins=F.lit(self.gap_minutes))
+        return (F.col("session_end") >= first_start - gap) & (F.col("session_start") <= last_start + gap + gap)

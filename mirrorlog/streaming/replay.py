@@ -24,7 +24,7 @@ class ReplayedSource:
     def land(self, tables: Sequence[str], span: LogRange) -> None:
         map_concurrently(
             self._stored.spark,
-            lambda table: append_to_feed(self._stored.changes(table, span), self.source.tables[table].changes),
+            lambda table: append_to_feed(self._stored.scan(table, span), self.source.tables[table].changes),
             tables,
         )
 

@@ -13,19 +13,26 @@ from mirrorlog.operators.history import interleave_changes
 from mirrorlog.operators.normalise import normalise, with_sync_time
 from mirrorlog.sinks.replica import GuardedReplica
 from mirrorlog.sinks.table import BATCH, Table
+from mirrorlog.sources.parquet import FEED_FILE, read_feed_files
 
 
 @dataclass(frozen=True)
 class ReplicaSink:
-    """Merges each batch of raw or normalised changes into a replica."""
+    """Merges each batch of raw or normalised changes into a replica.
+
+    A stream's schema is fixed when it starts, so a batch that names its feed files is read from them again.
+    """
 
     replica: GuardedReplica
     allow_new_columns: bool = False
 
     def __call__(self, batch: DataFrame, batch_id: str) -> None:
-        if not self.replica.table.has_batch(batch_id):
-            changes = with_sync_time(normalise(batch))
-            self.replica.merge(changes, {BATCH: batch_id}, allow_new_columns=self.allow_new_columns)
+        if self.replica.table.has_batch(batch_id):
+            return
+        changes = read_feed_files(batch) if FEED_FILE in batch.columns else batch
+        if changes is not None:
+            stamped = with_sync_time(normalise(changes))
+            self.replica.merge(stamped, {BATCH: batch_id}, allow_new_columns=self.allow_new_columns)
 
 
 @dataclass(frozen=True)

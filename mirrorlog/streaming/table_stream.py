@@ -7,13 +7,15 @@ from pyspark.sql.streaming import StreamingQuery
 
 from mirrorlog.errors import ConfigurationError, SyncFailedError
 from mirrorlog.functions.columns import resolve_columns
+from mirrorlog.functions.positions import LogRange
 from mirrorlog.operators.normalise import normalise_snapshot, with_sync_time
+from mirrorlog.plans.rebuild import reload_position, snapshot_and_changes
 from mirrorlog.plans.specs import TableSpec
 from mirrorlog.session import map_concurrently
 from mirrorlog.sinks.replica import GuardedReplica
 from mirrorlog.sinks.warehouse import Warehouse
 from mirrorlog.sources.base import ChangeSource
-from mirrorlog.sources.parquet import ParquetSource
+from mirrorlog.sources.parquet import FEED_FILE, ParquetSource
 from mirrorlog.streaming.replication import ReplicaSink
 from mirrorlog.streaming.runner import start_stream, wait_for
 
@@ -21,27 +23,39 @@ logger = logging.getLogger(__name__)
 
 
 class TableStream:
-    """Keeps a full copy of the table of `spec` current from feed files, which may land late or twice."""
+    """Keeps a full copy of the table of `spec` current from feed files, which may land late or twice.
 
-    def __init__(self, source: ChangeSource, warehouse: Warehouse, spec: TableSpec) -> None:
+    A backlog is worked off about `batch_bytes` of files at a time, by default all at once.
+    """
+
+    def __init__(
+        self, source: ChangeSource, warehouse: Warehouse, spec: TableSpec, batch_bytes: int | None = None
+    ) -> None:
         spec.check()
         if not isinstance(source, ParquetSource):
             raise ConfigurationError(f"connection {spec.connection_id!r} has no files to follow")
-        if not spec.is_full_copy:
-            raise ConfigurationError(f"a stream keeps a full copy, so {spec.target} needs scheduled runs")
+        if not spec.is_full_copy or spec.shared_format:
+            raise ConfigurationError(f"a stream keeps a full copy of its own, so {spec.target} needs scheduled runs")
         self.spec = spec
-        keys = resolve_columns(spec.primary_key, source.columns(spec.source_table))
-        self.replica = GuardedReplica(warehouse.guarded_replica(*spec.target), keys)
+        self.keys = resolve_columns(spec.primary_key, source.columns(spec.source_table))
+        self.replica = GuardedReplica(warehouse.guarded_replica(*spec.target), self.keys)
         self._source = source
+        self._batch_bytes = batch_bytes
         self._checkpoint = warehouse.checkpoint(spec.connection_id, *spec.target)
 
     def start(self, interval: str | None = None) -> StreamingQuery:
         """Load the snapshot if there is no replica yet, then start or resume the stream. See `start_stream`."""
         table = self.spec.source_table
         if not self.replica.table.exists():
-            self.replica.merge(with_sync_time(normalise_snapshot(self._source.snapshot(table))))
+            self.replica.create(with_sync_time(normalise_snapshot(self._source.snapshot(table))))
         sink = ReplicaSink(self.replica, self.spec.allow_new_columns)
-        return start_stream(self._source.stream_changes(table), sink, self._checkpoint, interval)
+        files = self._source.stream_changes(table, self._batch_bytes).select(FEED_FILE)
+        return start_stream(files, sink, self._checkpoint, interval)
+
+    def reload(self) -> None:
+        """While the stream is stopped, replace the replica in one commit with the snapshot and all changes since."""
+        span = LogRange(after=reload_position(self._source, self.spec))
+        self.replica.create(with_sync_time(snapshot_and_changes(self._source, self.spec, self.keys, span)))
 
 
 def follow_tables(streams: Sequence[TableStream], interval: str | None = None) -> None:

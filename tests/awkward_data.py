@@ -235,6 +235,15 @@ def _specs() -> list[dict]:
     return [{"spec_id": number, **dict(zip(names, row, strict=True))} for number, row in enumerate(listed)][::-1]
 
 
+def _capture_instances() -> list[dict]:
+    """The bills' greatest floor lies exactly on the position of their later extract."""
+    floors = [("pos", None), ("pos", _position(1)), ("pos", bytes.fromhex(SECOND_CUT)), ("acc", b"\xff" * 10)]
+    return [
+        {"instance_id": number, "connection_id": connection_id, "capture_instance": "dbo_SALE", "min_lsn": floor}
+        for number, (connection_id, floor) in enumerate(floors)
+    ]
+
+
 def write_awkward_tables(folder: Path, schemas_from: str, seed: int = 1) -> None:
     """Write the tables to `folder`, with the schemas of those in the folder `schemas_from`."""
     make = _Maker(seed)
@@ -253,6 +262,8 @@ def write_awkward_tables(folder: Path, schemas_from: str, seed: int = 1) -> None
         "log_commits": make.commits(),
         "dinner_table_export": [make.export_line(line_id) for line_id in range(600)],
         "table_specs": _specs(),
+        "sale_extract": make.snapshot([make.bill() for _ in range(80)], ["pr_key"]),
+        "capture_instances": _capture_instances(),
     }
     for name, rows in tables.items():
         schema = pq.ParquetDataset(f"{schemas_from}/{name}.parquet").schema

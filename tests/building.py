@@ -45,6 +45,8 @@ def replayed(changes: Iterable[Sequence]) -> list[tuple]:
 class ListSource:
     """A source with the one table `dbo.T`, whose contents a test edits between runs."""
 
+    is_live = True
+
     def __init__(self, spark: SparkSession, rows: Iterable[Sequence] = (), payload: str = PAYLOAD) -> None:
         self.spark = spark
         self.rows = list(rows)

@@ -35,7 +35,8 @@ def test_one_connection_is_synced_compacted_and_reloaded(spark, small_dir, wareh
     expected = replication.empty_source_sync(spark, small_dir).drop("sync_time", "sync_date")
     assert_rows(warehouse.replica("books", "stock").read().select(*expected.columns), expected.collect())
     assert main(["reload", EXAMPLE, "books", "stock"]) == 0
-    assert warehouse.position("acc", "books", "stock").load() == ZERO
+    assert warehouse.position("acc", "books", "stock").load() == warehouse.position("acc", "books", "ledger").load()
+    assert_rows(spark.table("books.stock").select(*expected.columns), expected.collect())
     assert main(["reload", EXAMPLE, "books", "unknown"]) == 1
 
 
@@ -62,7 +63,7 @@ def test_jobs_are_listed_and_run(spark, small_dir, tmp_path, capsys):
     assert Warehouse(spark, f"{tmp_path}/kept/warehouse").replica("pos", "sale").exists()
 
 
-def test_feed_files_are_followed_although_another_table_fails(spark, tmp_path):
+def test_feed_files_are_followed_although_another_table_fails(spark, tmp_path, capsys):
     append_to_feed(raw_feed(spark, [(1, 1, 2, 1, "a")]), f"{tmp_path}/feed")
     extracts = {"T": {"changes": f"{tmp_path}/feed"}, "LOST": {"changes": f"{tmp_path}/nowhere", "schema": "id int"}}
     common = {"connection_id": "db", "target_dataset": "data", "primary_key": "id"}
@@ -75,6 +76,16 @@ def test_feed_files_are_followed_although_another_table_fails(spark, tmp_path):
     assert main(["stream", f"{tmp_path}/tables.json"]) == 1
     assert_rows(Warehouse(spark, str(tmp_path)).guarded_replica("data", "T").read().select("id", "v"), [(1, "a")])
 
+    assert main(["reload", f"{tmp_path}/tables.json", "data", "T"]) == 0
+    assert main(["compact", f"{tmp_path}/tables.json", "data", "T", "--everything", "--keep-versions", "1"]) == 0
+    assert "/guarded/data/T/" in capsys.readouterr().out and not (tmp_path / "replicas").exists()
+    assert_rows(spark.table("data.T").select("id", "v"), [(1, "a")])
+
+
+def test_a_bound_needs_its_connection(warehouse, caplog):
+    assert main(["sync", EXAMPLE, "--upto", ZERO]) == 1
+    assert "needs --connection" in caplog.text
+
 
 def test_a_stream_refuses_options_that_it_would_ignore(warehouse, caplog):
     assert main(["stream", EXAMPLE, "--connection", "acc"]) == 1

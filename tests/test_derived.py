@@ -51,6 +51,23 @@ def test_a_summary_catches_up_on_missed_runs_and_counts_nothing_twice(spark, tmp
     assert_rows(summary.table.read(), [("a", 2), ("b", 2)])
 
 
+def test_a_summary_looks_only_at_the_rows_of_the_changed_keys(spark, tmp_path):
+    source, seen = ListSource(spark, [(key, "a") for key in range(100)]), []
+    sync = TableSync(source, Warehouse(spark, str(tmp_path)), SPEC)
+
+    def contributions(rows):
+        seen.append(rows.count())
+        return rows.selectExpr("v", "1L AS n")
+
+    summary = MaintainedSummary(Table(spark, f"{tmp_path}/summary"), sync.replica.table, ["v"], "n", contributions)
+    sync.run()
+    summary.refresh()
+    source.commit((1, 1, 4, 3, "b"), (1, 2, 1, 97, "a"))
+    sync.run()
+    assert_rows(summary.refresh(feed(spark, source.log).select("id")), [("a", 98), ("b", 1)])
+    assert seen == [0, 100, 2, 1]
+
+
 def test_a_joined_table_shows_no_half_step_and_recovers(spark, tmp_path, monkeypatch):
     warehouse = Warehouse(spark, str(tmp_path))
     lines = ListSource(spark, [(1, 10), (2, 10), (3, None)], "id bigint, bill bigint")

@@ -62,6 +62,24 @@ def test_a_snapshot_is_read_exactly_over_several_connections(database):
     assert_rows(snapshot, [(key, *values) for key in [None, *range(-5, 30), 2**53 + 1]])
 
 
+@pytest.mark.parametrize(
+    ("kind", "literal"),
+    [
+        ("VARCHAR(9)", "'O''é {}'"),
+        ("DATE", "'2024-01-{}'"),
+        ("TIMESTAMP", "'2024-01-01 00:00:00.{}'"),
+        (POSITION, "X'{}'"),
+    ],
+)
+def test_a_snapshot_with_any_other_key_is_read_in_even_ranges(database, kind, literal):
+    database.execute(f'CREATE TABLE "dbo"."CODES" ("code" {kind})')
+    values = ["NULL", *(literal.format(number) for number in range(10, 30))]
+    database.execute(f'INSERT INTO "dbo"."CODES" VALUES {", ".join(f"({value})" for value in values)}')
+    snapshot = database.source.snapshot("dbo.CODES", ["code"])
+    assert_rows(snapshot.selectExpr("spark_partition_id() AS piece").groupBy("piece").count(), enumerate([6, 5, 5, 5]))
+    assert snapshot.distinct().count() == len(values)
+
+
 def test_a_change_range_is_read_over_several_connections(database):
     lsns = [2**72 * step for step in range(120, 140)]
     for key, lsn in enumerate(lsns):

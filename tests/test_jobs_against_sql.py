@@ -34,7 +34,7 @@ def test_job_matches_its_sql(comparisons, name):
     comparisons[name].result()
 
 
-@pytest.mark.parametrize("name", ["filtered_sync", "maintained_bill_lines", "version_history"])
+@pytest.mark.parametrize("name", ["change_event_export", "filtered_sync", "maintained_bill_lines", "version_history"])
 def test_a_job_continues_in_its_workspace_when_the_feeds_have_grown(spark, small_dir, tmp_path, name):
     captured_so_far = pc.field("raw_start_lsn") <= bytes.fromhex("000200a0000000000000")
     for path in Path(small_dir).glob("*.parquet"):

@@ -7,7 +7,9 @@ import pytest
 
 from mirrorlog.errors import ConfigurationError
 from mirrorlog.jobs import audit, exports, history, replication, steps
+from mirrorlog.operators.scratch import Scratch
 from mirrorlog.session import new_workspace, shared_folder
+from mirrorlog.sinks import table as table_module
 
 
 @pytest.fixture
@@ -33,6 +35,26 @@ def test_a_feed_is_reduced_before_its_only_shuffle(spark, small_dir, plan_of):
     assert "row_number(), 1, Partial" in plan and shuffles(plan) == 1
 
 
+def test_a_merge_reduces_its_batch_once_and_before_encoding_it(spark, small_dir, plan_of, monkeypatch):
+    saved, save = [], Scratch.save
+    monkeypatch.setattr(Scratch, "save", lambda scratch, rows: saved.append(plan_of(rows)) or save(scratch, rows))
+    merge = plan_of(steps.cdc_merge(spark, small_dir))
+    (reduction,) = saved
+    assert shuffles(reduction) == 1 and "Window" not in merge and "sale_changes" not in merge
+    assert reduction.index("hex(") > reduction.rindex(") Exchange")
+
+
+def test_the_search_for_affected_files_pushes_the_key_ranges_into_the_scan(strained, tmp_path, plan_of, monkeypatch):
+    searches, match_keys = [], table_module.match_keys
+    monkeypatch.setattr(
+        table_module, "match_keys", lambda rows, *rest: searches.append(plan_of(rows)) or match_keys(rows, *rest)
+    )
+    table = table_module.Table(strained, str(tmp_path))
+    table.replace(strained.range(1000))
+    table.merge(strained.range(700, 702), ["id"], lambda stored: stored)
+    assert re.search(r"PushedFilters: .*GreaterThanOrEqual\(id,700\)", *searches)
+
+
 @pytest.mark.parametrize("job", [history.price_history, history.column_audit_trail, audit.before_image_check])
 def test_dropping_copies_and_all_windows_share_one_shuffle_and_sort(spark, small_dir, plan_of, job):
     plan = plan_of(job(spark, small_dir))

@@ -99,6 +99,20 @@ def test_a_late_change_joins_two_sessions_exactly_a_gap_apart(either, table):
     assert_rows(sink.table.read(), [(1, at(0), at(60), 3), (1, at(90.001), at(90.001), 1)])
 
 
+def test_a_batch_leaves_the_files_of_distant_sessions_alone(strained, tmp_path):
+    def writes(*hours: float):
+        changes = [(int(hour * 4) + 1, 1, 2, 1, day(1) + timedelta(hours=hour)) for hour in hours]
+        return feed(strained, changes, "id int, t timestamp_ntz")
+
+    journal = ChangeJournal(Table(strained, f"{tmp_path}/journal"))
+    sink = SessionSink(Table(strained, f"{tmp_path}/sessions"), journal, ["id"], "t", 30)
+    sink(writes(*range(500)), "0")
+    sink(writes(0.25, 499.5), "1")
+    rewritten, _ = sink.table.difference(1, 2)
+    assert rewritten.count() == 200
+    assert_rows(sink.table.read().groupBy("change_count").count(), [(1, 498), (2, 2)])
+
+
 def test_late_changes_shorten_stored_intervals(either, table):
     sink = HistorySink(table("history"), ["id"])
     sink(feed(either, [(1, 1, 2, 1, "a"), (2, 1, 4, 1, "b"), (9, 1, 1, 1, "c"), (1, 2, 2, 2, "other")]), "0")

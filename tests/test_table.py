@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from mirrorlog.errors import ConcurrentWriteError, SchemaMismatchError
 from mirrorlog.session import small_frame
-from mirrorlog.sinks.files import path_segment
+from mirrorlog.sinks.files import Folder, path_segment
 from mirrorlog.sinks.table import Table
 from tests.comparing import assert_rows
 
@@ -108,6 +108,22 @@ def test_retiring_spares_recent_versions_and_the_files_of_earlier_runs(spark, tm
     assert_rows(table.read(3), [(1, "a", "previous")])
 
 
+def test_versions_are_listed_once_however_many_commits_follow(spark, tmp_path, monkeypatch):
+    listings, last_name = [], Folder.last_name
+    monkeypatch.setattr(Folder, "last_name", lambda *arguments: listings.append(1) or last_name(*arguments))
+    table = Table(spark, str(tmp_path))
+    for key in range(3):
+        table.append(rows(spark, (key, "a", "x")), {"step": key})
+    assert (table.version().number, table.mark("step"), table.read().count(), len(listings)) == (3, 2, 3, 1)
+
+
+def test_a_listing_gives_every_name_and_size(spark, tmp_path):
+    names = {"plain": 1, "a b; c=d, é": 22, "empty": 0}
+    for name, size in names.items():
+        (tmp_path / name).write_bytes(bytes(size))
+    assert Folder(spark, str(tmp_path)).sizes("*") == names
+
+
 def test_any_name_gets_a_harmless_folder_of_its_own():
     names = ["", ".", "..", "a/b", "a%2Fb", "a~2Fb", "~", "*", "a=b", "a:b", "麺"]
     segments = [path_segment(name) for name in names]

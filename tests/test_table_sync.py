@@ -205,3 +205,42 @@ def test_a_large_replica_is_laid_out_so_that_recent_keys_affect_few_files(spark,
     sync.run()
     rewritten, _ = sync.replica.table.difference(1, 2)
     assert rewritten.count() <= 60 and sync.replica.read().count() == 420
+
+
+def test_a_scattered_merge_does_not_make_later_narrow_ones_dearer(spark, tmp_path):
+    session = spark.newSession()
+    session.conf.set(SMALL_TABLE_BYTES.name, 0)
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", False)
+    source = ListSource(session, [(key, "a") for key in range(4000)])
+    sync = TableSync(source, Warehouse(session, str(tmp_path)), SPEC)
+    sync.run(sync_time=day(1))
+    for lsn, keys in [(1, range(0, 4000, 100)), (2, range(1210, 1230))]:
+        source.commit(*((lsn, key, 4, key, "b") for key in keys))
+        sync.run(sync_time=day(1 + lsn))
+    rewritten, _ = sync.replica.table.difference(2, 3)
+    assert rewritten.count() <= 4000 / 4 and sync.replica.read().count() == 4000
+
+
+@pytest.mark.parametrize("compacted", [False, True], ids=["full feed", "compacted feed"])
+def test_a_replay_keeps_the_rows_with_null_keys_that_earlier_runs_added(either, tmp_path, compacted):
+    source = ListSource(either, [(1, "a")])
+    sync = TableSync(source, Warehouse(either, str(tmp_path)), SPEC)
+    sync.run()
+    for change in [(1, 1, 2, 2, "b"), (2, 1, 2, None, "x"), (3, 1, 2, None, "y")]:
+        source.commit(change)
+        sync.run()
+    if compacted:
+        source.log = source.log[:1]
+    sync.position.clear()
+    assert sync.run().mode is SyncMode.REPLAY
+    assert_rows(sync.replica.read().select("id", "v"), [(1, "a"), (2, "b"), (None, "x"), (None, "y")])
+
+
+def test_a_bound_must_lie_within_one_log(loaded, source, warehouse):
+    source.commit((5, 1, 4, 1, "b"))
+    (outcome,) = sync_tables([SPEC], lambda _: source, warehouse, bound=format_position(100)).outcomes
+    assert "the log ends at" in outcome.error and loaded.position.load() == ZERO
+    two_logs = [SPEC, replace(SPEC, connection_id="other", target_table="U")]
+    with pytest.raises(ConfigurationError, match="single connection"):
+        sync_tables(two_logs, lambda _: source, warehouse, bound=format_position(5))
