@@ -11,6 +11,9 @@ from mirrorlog.operators.skew import estimated_bytes
 DOCUMENT = "document"
 DOCUMENT_TYPE = "struct<doc_id: long, text_hash: long>"
 
+# The most that a table of exceptions may take in its files and still be broadcast.
+_MOST_BROADCAST_BYTES = 8 << 20
+
 
 def whole_text() -> Column:
     return F.coalesce(F.col("text").cast("string"), F.lit(""))
@@ -43,25 +46,30 @@ def with_fields(rows: DataFrame, record: Column) -> DataFrame:
     return widened.withColumns({field: F.col(name)[field] for field in widened.schema[name].dataType.names}).drop(name)
 
 
+def broadcast_if_small(saved: DataFrame) -> DataFrame:
+    """For a saved table that is usually tiny: while it is, the texts that look it up need not be shuffled."""
+    allowed = saved.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold") != "-1"
+    return F.broadcast(saved) if allowed and estimated_bytes(saved) <= _MOST_BROADCAST_BYTES else hash_joined(saved)
+
+
+def hash_joined(saved: DataFrame) -> DataFrame:
+    """For a narrow table that grows with the corpus: the texts that look it up are shuffled, but not sorted."""
+    return saved.hint("shuffle_hash")
+
+
 def with_lookup(
-    docs: DataFrame, key: Column, saved: DataFrame, on: str, columns: Callable[[Column], Mapping[str, Column]]
+    docs: DataFrame, key: Column, table: DataFrame, on: str, columns: Callable[[Column], Mapping[str, Column]]
 ) -> DataFrame:
-    """Add the `columns` made from the row of a saved table whose `on` equals `key`, a null struct if there is none."""
+    """Add the `columns` made from the row of `table` whose `on` equals `key`, a null struct if there is none."""
     name = unused_name(docs, "found")
-    return _join(docs, key, saved, on, name, "left").withColumns(dict(columns(F.col(name)))).drop(name)
-
+    joined = docs.join(table.select(F.struct("*").alias(name)), key == F.col(name)[on], "left")
+    return joined.withColumns(dict(columns(F.col(name)))).drop(name)
 
-def select_documents(docs: DataFrame, saved: DataFrame, how: str) -> DataFrame:
-    """The rows whose document a saved table lists ('left_semi'), or does not list ('left_anti')."""
-    return _join(docs, document_key(), saved.select(DOCUMENT), DOCUMENT, unused_name(docs, "found"), how)
 
-
-def _join(docs: DataFrame, key: Column, saved: DataFrame, on: str, name: str, how: str) -> DataFrame:
-    """Spark broadcasts a table whose files are within its limit. Beyond that, a hash join spares the texts a sort."""
-    packed = saved.select(F.struct("*").alias(name))
-    if estimated_bytes(packed) > docs.sparkSession._jconf.autoBroadcastJoinThreshold():
-        packed = packed.hint("shuffle_hash")
-    return docs.join(packed, key == F.col(name)[on], how)
+def select_documents(docs: DataFrame, table: DataFrame, how: str) -> DataFrame:
+    """The rows whose document `table` lists ('left_semi'), or does not list ('left_anti')."""
+    name = unused_name(docs, "found")
+    return docs.join(table.select(F.col(DOCUMENT).alias(name)), document_key() == F.col(name), how)
 
 
 def united_spans(spans: DataFrame) -> DataFrame:

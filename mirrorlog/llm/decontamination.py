@@ -14,7 +14,15 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mirrorlog.llm.arrays import PIECE_BYTES, bounded_slices, utf8_bytes
-from mirrorlog.llm.corpus import DOCUMENT, DOCUMENT_TYPE, document_key, select_documents, united_spans, whole_text
+from mirrorlog.llm.corpus import (
+    DOCUMENT,
+    DOCUMENT_TYPE,
+    broadcast_if_small,
+    document_key,
+    select_documents,
+    united_spans,
+    whole_text,
+)
 from mirrorlog.llm.postings import Segment, invert, tokenise, windows_of
 from mirrorlog.operators.frames import union_all
 from mirrorlog.operators.scratch import Scratch
@@ -119,7 +127,9 @@ def contamination_report(index: PositionalIndex, matches: DataFrame) -> DataFram
 
 def decontaminate(docs: DataFrame, items: DataFrame, width: int = WINDOW_WORDS, slop: int = 0) -> DataFrame:
     """The rows in which no window of any item occurs, unchanged. Null and empty texts stay."""
-    return select_documents(docs, PositionalIndex.build(docs).search(items, width, slop), "left_anti")
+    matches = PositionalIndex.build(docs).search(items, width, slop)
+    contaminated = Scratch(docs.sparkSession).save(matches.select(DOCUMENT).distinct())
+    return select_documents(docs, broadcast_if_small(contaminated), "left_anti")
 
 
 def _blocks(items: DataFrame, block_bytes: int) -> Iterator[tuple[pa.Array, pa.Array]]:

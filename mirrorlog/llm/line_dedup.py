@@ -17,7 +17,16 @@ from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
 from mirrorlog.llm.arrays import map_rows
-from mirrorlog.llm.corpus import DOCUMENT, DOCUMENT_TYPE, document_key, let, united_spans, whole_text, with_lookup
+from mirrorlog.llm.corpus import (
+    DOCUMENT,
+    DOCUMENT_TYPE,
+    document_key,
+    hash_joined,
+    let,
+    united_spans,
+    whole_text,
+    with_lookup,
+)
 from mirrorlog.operators.scratch import Scratch
 from mirrorlog.operators.skew import HotKeys, salted_join
 
@@ -95,7 +104,8 @@ def remove_repeated_lines(
         spans, text = found["spans"], F.col("text")
         return {"text": F.when(spans.isNull(), text).otherwise(_without(text, spans)), name: F.coalesce(spans, F.array())}
 
-    return with_lookup(docs, document_key(), repeated_runs(docs, least_words, least_lines), DOCUMENT, cleaned)
+    runs = hash_joined(repeated_runs(docs, least_words, least_lines))
+    return with_lookup(docs, document_key(), runs, DOCUMENT, cleaned)
 
 
 def _with_first(rows: DataFrame, key: str, fields: list[str], scratch: Scratch) -> DataFrame:

@@ -12,7 +12,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from mirrorlog.llm.arrays import PIECE_BYTES, arrow_type, bounded_slices, map_rows, text_function, utf8_bytes
-from mirrorlog.llm.corpus import DOCUMENT, document_key, unused_name, whole_text, with_fields, with_lookup
+from mirrorlog.llm.corpus import (
+    DOCUMENT,
+    broadcast_if_small,
+    document_key,
+    unused_name,
+    whole_text,
+    with_fields,
+    with_lookup,
+)
 from mirrorlog.llm.pii_detection import Detector, Mention
 from mirrorlog.llm.surrogates import Surrogates, canonical, dressed
 from mirrorlog.operators.frames import union_all
@@ -41,7 +49,8 @@ def replace_personal_data(docs: DataFrame, key: bytes, detector: Detector | None
     mentioned = scratch.save(docs.select(document_key().alias(DOCUMENT), F.inline(_entities(surrogates))))
     exceptions = resolve_collisions(scratch.save(mentioned.drop(DOCUMENT).distinct()), surrogates, scratch)
     affected = salted_join(mentioned, exceptions, ["entity"], HotKeys.find(mentioned, ["entity"]))
-    by_document = scratch.save(affected.groupBy(DOCUMENT).agg(F.collect_set(F.struct("entity", "attempt")).alias("attempts")))
+    listed = affected.groupBy(DOCUMENT).agg(F.collect_set(F.struct("entity", "attempt")).alias("attempts"))
+    by_document = broadcast_if_small(scratch.save(listed))
 
     name = unused_name(docs, "attempts")
     told = with_lookup(docs, document_key(), by_document, DOCUMENT, lambda found: {name: found["attempts"]})

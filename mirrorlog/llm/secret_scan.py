@@ -10,7 +10,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from mirrorlog.llm.corpus import let, whole_text, with_fields, with_lookup
+from mirrorlog.llm.corpus import broadcast_if_small, let, whole_text, with_fields, with_lookup
 from mirrorlog.llm.trigram_query import ANY_TEXT, Query, trigram_query
 from mirrorlog.operators.scratch import Scratch
 
@@ -97,7 +97,7 @@ def find_secrets(docs: DataFrame, rules: Sequence[SecretRule] = DEFAULT_RULES, i
     queries = {rule: query for rule in rules if (query := trigram_query(rule.pattern)) != ANY_TEXT}
     if index is None:
         index = trigram_index(docs, _trigrams_of(queries.values()))
-    blocks = Scratch(docs.sparkSession).save(candidate_blocks(index, list(queries.values())))
+    blocks = broadcast_if_small(Scratch(docs.sparkSession).save(candidate_blocks(index, list(queries.values()))))
     marked = with_lookup(docs, _block(), blocks, "block", lambda block: {"secrets": block["candidates"]})
 
     def verified(place: int, rule: SecretRule) -> Column:

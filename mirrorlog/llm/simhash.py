@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from mirrorlog.llm.arrays import text_function
-from mirrorlog.llm.corpus import DOCUMENT, document_key, select_documents, unused_name
+from mirrorlog.llm.corpus import DOCUMENT, document_key, hash_joined, select_documents, unused_name
 from mirrorlog.llm.pigeonring import ALL_BITS, Chain, chains, close_pairs, ring_size, unite
 from mirrorlog.operators.frames import union_all
 from mirrorlog.operators.graphs import component_leaders
@@ -85,7 +85,7 @@ def drop_near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, mo
     """One row of each group of `near_duplicates`, unchanged: its leader, and that once even if its row is repeated."""
     grouped = near_duplicates(docs, shingle_words, most_bits)
     copies = grouped.groupBy(DOCUMENT, (F.col(DOCUMENT) == F.col("leader")).alias("leads")).count()
-    surplus = Scratch(docs.sparkSession).save(copies.where("NOT leads OR count > 1"))
+    surplus = hash_joined(Scratch(docs.sparkSession).save(copies.where("NOT leads OR count > 1")))
     kept, repeated_leaders = select_documents(docs, surplus, "left_anti"), surplus.where("leads")
     if repeated_leaders.isEmpty():
         return kept
