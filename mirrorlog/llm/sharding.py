@@ -8,7 +8,7 @@ bytes lie before it. So sampling decides how the work is divided, while the bord
 import json
 from collections import defaultdict
 from collections.abc import Sequence
-from itertools import accumulate, pairwise
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
@@ -72,7 +72,7 @@ def write_shards(assigned: DataFrame, folder: str) -> None:
 
 def _balanced_splitters(saved: DataFrame, range_bytes: float) -> tuple[list[_Place], dict[int, Row]]:
     """Splitters under which no range is overfull, and the totals of each range that has records."""
-    splitters = sorted(_between_keys(_quantiles(_with_range(saved, []), range_bytes)[0]))
+    splitters = sorted({_before(key) for key, _, _ in _quantiles(_with_range(saved, []), range_bytes, seed=0)[0]})
     while True:
         ranged = _with_range(saved, splitters)
         totals = ranged.groupBy("range").agg(
@@ -85,20 +85,24 @@ def _balanced_splitters(saved: DataFrame, range_bytes: float) -> tuple[list[_Pla
         overfull = [number for number, row in measured.items() if row.bytes > _OVERFULL * range_bytes]
         if not overfull:
             return splitters, measured
-        quantiles = _quantiles(ranged.where(F.col("range").isin(overfull)), range_bytes)
+        # The last sample underrated these ranges, so a different one is drawn.
+        quantiles = _quantiles(ranged.where(F.col("range").isin(overfull)), range_bytes, seed=len(splitters))
         added = set()
         for number in overfull:
             # Cutting off the range's end as well makes progress even if the sample was unlucky.
             places = [*quantiles[number], tuple(measured[number].last)]
-            has_one_key = measured[number].first_key == measured[number].last.key
-            added |= set(places) if has_one_key else _between_keys(places)
+            if measured[number].first_key == measured[number].last.key:
+                added.update(places)
+            else:
+                # Any of these keys may be what fills the range, so each gets one to itself.
+                added.update(_before(border) for key, _, _ in places for border in (key, key + "\0"))
         splitters = sorted({*splitters, *added})
 
 
-def _quantiles(ranged: DataFrame, range_bytes: float) -> dict[int, list[_Place]]:
+def _quantiles(ranged: DataFrame, range_bytes: float, seed: int) -> dict[int, list[_Place]]:
     """For each range, places about `range_bytes` apart. A record is sampled with a chance in proportion to its size."""
     sample_bytes = range_bytes / _SAMPLES_PER_RANGE
-    uniform = F.shiftrightunsigned(F.xxhash64("place"), 11) / 2**53
+    uniform = F.shiftrightunsigned(F.xxhash64("place", F.lit(seed)), 11) / 2**53
     sample = ranged.where(uniform * sample_bytes < F.col("bytes")).select("range", "place", "bytes")
     quantiles, filled = defaultdict(list), defaultdict(float)
     for number, place, size in sorted(sample.collect()):
@@ -110,11 +114,8 @@ def _quantiles(ranged: DataFrame, range_bytes: float) -> dict[int, list[_Place]]
     return quantiles
 
 
-def _between_keys(places: Sequence[_Place]) -> set[_Place]:
-    """Splitters before the keys of `places`. A key that comes twice is heavy, and gets a range to itself."""
-    keys = [key for key, _, _ in places]
-    successors = [key + "\0" for key, following in pairwise(keys) if key == following]
-    return {(key, _LEAST_LONG, _LEAST_LONG) for key in [*keys, *successors]}
+def _before(key: str) -> _Place:
+    return key, _LEAST_LONG, _LEAST_LONG
 
 
 def _with_range(saved: DataFrame, splitters: Sequence[_Place]) -> DataFrame:

@@ -14,15 +14,17 @@ from tests.llm.building import ODD_ROWS, assert_passed_through, corpus, with_cla
 SHARDS = 6
 
 
-def sharded(spark, rows, partitions=4):
+def sharded(spark, rows, partitions=4, ranges_per_shard=16):
     records = small_frame(spark, rows, "doc_id long, key string, size long").repartition(partitions)
-    return assign_shards(records, SHARDS, F.col("key"), F.col("size"), ranges_per_shard=16)
+    return assign_shards(records, SHARDS, F.col("key"), F.col("size"), ranges_per_shard)
 
 
 def skewed_rows() -> list[tuple]:
     """Small groups, a key with a third of the rows, and one row that is repeated many times."""
     dice = random.Random(3)
-    rows = [(key, "hot" if key % 3 == 0 else f"{dice.randrange(999):x}é", dice.choice([1, 5, 60])) for key in range(6000)]
+    rows = [
+        (key, "hot" if key % 3 == 0 else f"{dice.randrange(999):x}é", dice.choice([1, 5, 60])) for key in range(6000)
+    ]
     return rows + [(7, "repeated", 30)] * 1500
 
 
@@ -52,6 +54,14 @@ def test_overfull_ranges_are_divided_until_none_is_left(spark, monkeypatch):
     assert max(measured) <= 2 * sum(measured) / (SHARDS * 16)
 
 
+def test_heavy_keys_and_unluckily_sampled_ranges_are_divided_in_few_passes(spark, monkeypatch):
+    passes, quantiles = [], sharding._quantiles
+    monkeypatch.setattr(sharding, "_quantiles", lambda *given, **named: passes.append(1) or quantiles(*given, **named))
+    light = [(key, f"{key:05d}", 1) for key in range(20_000)]
+    sharded(spark, light + [(key, f"{key % 20 * 1000:05d}", 20) for key in range(1000)], ranges_per_shard=128)
+    assert len(passes) <= 6
+
+
 def test_the_result_does_not_depend_on_order_or_partitioning(spark):
     assert_rows(sharded(spark, skewed_rows()[::-1], partitions=7), sharded(spark, skewed_rows()).collect())
 
