@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from mirrorlog.llm.arrays import PIECE_BYTES, map_rows
-from mirrorlog.llm.corpus import whole_text
+from mirrorlog.llm.corpus import hash_joined, whole_text
 from mirrorlog.llm.template_compiler import Page, TurnRenderer, compile_template, unescape
 
 TAGGED_CONTROLS = ("<turn>", "<text>", "</turn>")
@@ -25,9 +25,10 @@ TAGGED_TEMPLATE = r"""
 {%- endfor -%}
 {%- if add_generation_prompt -%}{{ '<turn>' ~ trained_role | escape ~ '<text>' }}{%- endif -%}
 """
+LOSS_SPANS = "array<struct<start: long, end: long>>"
 
 _TAGGED_TURN = re.compile(r"<turn>(.*?)<text>(.*?)</turn>\n", re.DOTALL)
-_PARTS = "conv_id long, first_turn long, is_whole boolean, text string, loss_spans array<struct<start: long, end: long>>"
+_PARTS = f"conv_id long, first_turn long, is_whole boolean, text string, loss_spans {LOSS_SPANS}"
 
 
 def tagged_template(trained_role: str = "assistant", add_generation_prompt: bool = False) -> TurnRenderer:
@@ -45,7 +46,7 @@ def read_tagged(text: str) -> list[tuple[str, str]]:
 def format_conversations(
     turns: DataFrame, render_turn: TurnRenderer, *, turns_per_slice: int = 256, part_chars: int = PIECE_BYTES
 ) -> DataFrame:
-    """Render rows (`conv_id`, `turn`, `role`, `text`) to rows (`conv_id`, `first_turn`, `is_whole`, `text`, `loss_spans`).
+    """Render rows (`conv_id`, `turn`, `role`, `text`) to (`conv_id`, `first_turn`, `is_whole`, `text`, `loss_spans`).
 
     A conversation is usually one row. A huge one is spread over tasks in slices of `turns_per_slice` turn numbers,
     and a part also ends with the turn that takes it to `part_chars`. The parts in the order of `first_turn` are
@@ -63,7 +64,7 @@ def format_conversations(
         whole_text().alias("text"),
     )
     # An explicit repartition keeps each slice in one task, however the join is carried out.
-    placed = rows.repartition("slice").join(_places_of_slices(rows), "slice", "left")
+    placed = rows.repartition("slice").join(hash_joined(_places_of_slices(rows)), "slice", "left")
     ordered = placed.sortWithinPartitions("slice", F.asc_nulls_last("turn"), "role", "text")
 
     def parts(sorted_turns: Iterable[tuple]) -> Iterator[tuple]:

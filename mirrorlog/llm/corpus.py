@@ -39,7 +39,7 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
 def with_fields(rows: DataFrame, record: Column) -> DataFrame:
     """Add each field of a costly struct as a column.
 
-    Passing it through a generator keeps the optimiser from copying the expression into every later filter.
+    Passing it through a generator keeps the optimiser from copying the expression into each later use.
     """
     name = unused_name(rows, "record")
     widened = rows.withColumn(name, F.explode(F.array(record)))
@@ -89,6 +89,10 @@ def united_spans(spans: DataFrame) -> DataFrame:
     )
 
 
+def total_length(spans: Column) -> Column:
+    return F.aggregate(spans, F.lit(0).cast("long"), lambda total, span: total + span["end"] - span["start"])
+
+
 def labelled_sample(docs: DataFrame, labels: DataFrame, most_rows: int) -> DataFrame:
     """At most `most_rows` rows (`draw`, `text`, `label`), one per id, picked by `draw`, a hash of the id.
 

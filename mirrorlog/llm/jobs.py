@@ -4,22 +4,16 @@ The tables are `documents` (doc_id, text, ...), `labels` (doc_id, quality) and `
 operator's output is bulky, its job reports counts and digests, by which two runs or two systems can be compared.
 """
 
-import hashlib
 import logging
 import os
-from collections.abc import Iterable, Iterator
-from itertools import groupby
-from operator import itemgetter
 from pathlib import Path
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mirrorlog.llm.arrays import map_rows
 from mirrorlog.llm.bpe import decode, encode_documents
 from mirrorlog.llm.bpe_vocabulary import Vocabulary
-from mirrorlog.llm.chat import format_conversations, read_tagged, tagged_template
-from mirrorlog.llm.corpus import DOCUMENT, whole_text
+from mirrorlog.llm.corpus import DOCUMENT, total_length, whole_text
 from mirrorlog.llm.decontamination import PositionalIndex, contamination_report
 from mirrorlog.llm.line_dedup import remove_repeated_lines
 from mirrorlog.llm.pii import replace_personal_data
@@ -28,7 +22,6 @@ from mirrorlog.llm.quality_rules import apply_rules, learn_rules
 from mirrorlog.llm.secret_scan import BASE_RULES, find_secrets
 from mirrorlog.llm.sharding import assign_shards
 from mirrorlog.llm.simhash import near_duplicates
-from mirrorlog.llm.template_compiler import unescape
 
 logger = logging.getLogger(__name__)
 
@@ -73,7 +66,8 @@ def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
         return F.filter("secrets", lambda span: span["kind"].isin(*kinds))
 
     def listed(spans: Column) -> Column:
-        return F.concat_ws(",", F.transform(spans, lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"])))
+        spelled = F.transform(spans, lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"]))
+        return F.concat_ws(",", spelled)
 
     return find_secrets(read_table(spark, data_dir, "documents")).select(
         "doc_id",
@@ -83,35 +77,8 @@ def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def chat_round_trip(turns: DataFrame, **options: int) -> DataFrame:
-    """Format conversations, read the output back, and give digests of the turns and of the text under the loss mask.
-
-    A digest has to see its text in order, so the parts of a huge conversation stream through one task here.
-    """
-
-    def read_back(parts: Iterable[tuple]) -> Iterator[tuple]:
-        for conv_id, own_parts in groupby(parts, itemgetter(0)):
-            of_turns, of_loss, n_turns, loss_chars, formatted_chars = hashlib.sha256(), hashlib.sha256(), 0, 0, 0
-            for _, text, spans in own_parts:
-                read = read_tagged(text)
-                trained = "".join(unescape(text[span["start"] : span["end"]]) for span in spans)
-                of_turns.update("".join(f"{role}\n{content}\n" for role, content in read).encode())
-                of_loss.update(trained.encode())
-                n_turns += len(read)
-                loss_chars += len(trained)
-                formatted_chars += len(text)
-            yield conv_id, n_turns, of_turns.hexdigest(), loss_chars, of_loss.hexdigest(), formatted_chars
-
-    formatted = format_conversations(turns, tagged_template(), **options)
-    return map_rows(
-        formatted.repartition("conv_id").sortWithinPartitions("conv_id", "first_turn").select("conv_id", "text", "loss_spans"),
-        read_back,
-        "conv_id long, n_turns long, turns_sha256 string, loss_chars long, loss_sha256 string, formatted_chars long",
-    )
-
-
 def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Index the documents, and report for each how many of its words lie in ten-word passages of which benchmark items."""
+    """Index the documents, and report which benchmark items each one quotes, and with how many words."""
     index = PositionalIndex.build(read_table(spark, data_dir, "documents"))
     return contamination_report(index, index.search(read_table(spark, data_dir, "benchmark"))).select(
         "doc_id",
@@ -126,8 +93,7 @@ def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
 def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give every document's text without the runs of lines that occur earlier in the corpus."""
     cleaned = remove_repeated_lines(read_table(spark, data_dir, "documents"))
-    removed = F.aggregate("removed_lines", F.lit(0).cast("long"), lambda total, span: total + span["end"] - span["start"])
-    return cleaned.select("doc_id", "text", removed.alias("n_removed_lines"))
+    return cleaned.select("doc_id", "text", total_length(F.col("removed_lines")).alias("n_removed_lines"))
 
 
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -159,7 +125,7 @@ def pseudonymised_texts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def shard_manifest(spark: SparkSession, data_dir: str, shards: int = 24) -> DataFrame:
-    """Place every document in one of `shards` of nearly equal bytes, in an order that mixes sources and joins copies."""
+    """Place every document in one of `shards` of nearly equal bytes, mixing sources and keeping copies close."""
     data = whole_text().cast("binary")
     records = read_table(spark, data_dir, "documents").select(
         "doc_id",

@@ -5,7 +5,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from mirrorlog.llm.chat import TAGGED_CONTROLS, format_conversations, read_tagged, tagged_template
-from mirrorlog.llm.jobs import chat_round_trip
+from mirrorlog.llm.chat_audit import chat_round_trip
 from mirrorlog.llm.template_compiler import Page, compile_template, fold_constants, unescape
 from mirrorlog.llm.template_syntax import Constant, EachTurn, Name, Output, TemplateError, parse_template
 from mirrorlog.session import small_frame

@@ -11,13 +11,16 @@ import pytest
 from tokenizers import Tokenizer
 
 from mirrorlog.llm import jobs
+from mirrorlog.llm.chat_audit import chat_round_trip
 from tests.comparing import assert_rows
 from tests.llm import brute_force
 from tests.llm.brute_force import sha256
 
 
 def table(data_dir: str, name: str, *columns: str) -> list[tuple]:
-    return [tuple(row.values()) for row in pq.read_table(f"{data_dir}/{name}.parquet", columns=list(columns)).to_pylist()]
+    return [
+        tuple(row.values()) for row in pq.read_table(f"{data_dir}/{name}.parquet", columns=list(columns)).to_pylist()
+    ]
 
 
 @pytest.fixture(scope="module")
@@ -56,7 +59,8 @@ def test_quality_scores_agree_with_held_out_labels(spark, large_dir):
 
 
 def test_held_out_labels_are_never_learned(spark, medium_dir):
-    assert {zlib.crc32(str(key).encode()) % 4 for key, _ in jobs.training_labels(spark, medium_dir).collect()} == {0, 1, 3}
+    learned = jobs.training_labels(spark, medium_dir).collect()
+    assert {zlib.crc32(str(key).encode()) % 4 for key, _ in learned} == {0, 1, 3}
 
 
 def test_secret_findings(spark, medium_dir, docs):
@@ -71,7 +75,7 @@ def test_secret_findings(spark, medium_dir, docs):
 
 def test_chat_round_trip(spark, medium_dir):
     expected = brute_force.chat_digests(table(medium_dir, "conversations", "conv_id", "turn", "role", "text"))
-    assert_rows(jobs.chat_round_trip(jobs.read_table(spark, medium_dir, "conversations")).drop("formatted_chars"), expected)
+    assert_rows(chat_round_trip(jobs.read_table(spark, medium_dir, "conversations")).drop("formatted_chars"), expected)
 
 
 def test_benchmark_overlap(spark, medium_dir, docs):
@@ -108,7 +112,9 @@ def test_pseudonymised_texts_lose_all_personal_data_and_nothing_else(spark, medi
 def test_shard_manifest(spark, large_dir):
     manifest = jobs.shard_manifest(spark, large_dir)
     encoded = [(key, text.encode()) for key, text in table(large_dir, "documents", "doc_id", "text")]
-    assert_rows(manifest.drop("shard", "slot"), [(key, len(data) + 8, zlib.crc32(data), "bytes", None) for key, data in encoded])
+    assert_rows(
+        manifest.drop("shard", "slot"), [(key, len(data) + 8, zlib.crc32(data), "bytes", None) for key, data in encoded]
+    )
     sizes = dict(manifest.groupBy("shard").sum("size").collect())
     mean, largest = sum(sizes.values()) / 24, max(len(data) + 8 for _, data in encoded)
     assert sorted(sizes) == list(range(24))
