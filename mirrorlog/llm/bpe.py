@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from mirrorlog.llm.arrays import PIECE_BYTES, binary_array, bounded_slices, offsets_of, text_function, utf8_bytes
 from mirrorlog.llm.bpe_boundaries import fragment_starts
 from mirrorlog.llm.bpe_vocabulary import Vocabulary
+from mirrorlog.llm.corpus import with_fields
 
 # More text at a time means more repeated fragments, which are encoded only once.
 _ENCODING_BYTES = 2 * PIECE_BYTES
@@ -36,9 +37,8 @@ def decode(token_ids: Column, vocabulary: Vocabulary) -> Column:
 
 def encode_documents(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """Add `token_ids` and `n_tokens` without a shuffle. Each row is encoded alone, whatever its id."""
-    return docs.withColumn("token_ids", encode(F.col("text"), vocabulary)).withColumn(
-        "n_tokens", F.size("token_ids").cast("long")
-    )
+    encoded = with_fields(docs, F.struct(encode(F.col("text"), vocabulary).alias("token_ids")))
+    return encoded.withColumn("n_tokens", F.size("token_ids").cast("long"))
 
 
 def encode_batch(texts: pa.Array, vocabulary: Vocabulary) -> pa.Array:

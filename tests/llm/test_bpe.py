@@ -46,7 +46,9 @@ def test_any_batch_is_encoded_like_the_library_and_comes_back(vocabulary, librar
 def test_long_words_and_characters_from_all_over_unicode(vocabulary, library):
     unbroken = [prose(1, 3000).replace(" ", ""), *(each * length for each in "a=0 " for length in range(40, 70))]
     codes = [*range(0, 0xD800, 7), *range(0xE000, 0x34000, 7)]
-    assert_like_library([*unbroken, "".join(f"{chr(code)}'s" for code in codes), "<|endof", "text|>"], vocabulary, library)
+    assert_like_library(
+        [*unbroken, "".join(f"{chr(code)}'s" for code in codes), "<|endof", "text|>"], vocabulary, library
+    )
 
 
 def test_forced_boundaries_cut_inside_words_but_never_inside_a_token(vocabulary):
@@ -70,6 +72,12 @@ def test_odd_rows_make_the_round_trip(spark, vocabulary, library):
     assert encode_documents(corpus(spark, []), vocabulary).collect() == []
 
 
+def test_a_text_is_encoded_once_however_often_its_tokens_are_used(spark, vocabulary, capsys):
+    encoded = encode_documents(corpus(spark, [(1, "a")]), vocabulary)
+    encoded.where("n_tokens > 0").select("token_ids", decode(F.col("token_ids"), vocabulary)).explain()
+    assert capsys.readouterr().out.count("coalesce(text") == 1
+
+
 def test_null_and_unknown_ids_decode_to_nothing(spark, vocabulary):
     lists = small_frame(spark, [(None,), ([],), ([64, None, -1, 10**6, 65],)], "ids array<int>").coalesce(1)
     assert_rows(lists.select(decode(F.col("ids"), vocabulary)), [("",), ("",), ("ab",)])
