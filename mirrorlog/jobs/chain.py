@@ -157,7 +157,7 @@ class Chain:
         return self.source(table.connection).scan(table.source_table, span)
 
     def raw_snapshot(self, table: ChainTable) -> DataFrame:
-        return self.source(table.connection).snapshot(table.source_table)
+        return self.source(table.connection).scan_snapshot(table.source_table)
 
     def changes(self, table: ChainTable, span: LogRange = WHOLE_LOG) -> DataFrame:
         """The normalised changes in `span`, copies included."""

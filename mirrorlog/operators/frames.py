@@ -37,9 +37,7 @@ def match_keys(rows: DataFrame, other: DataFrame, keys: Sequence[str], how: str
     return rows.alias("offered").join(wanted, keys_alike("offered", "wanted", keys), how)
 
 
-def within_ranges(
-    rows: DataFrame, column: str, reaches: Callable[[Column, Column], Column] | None = None
-) -> Column:
+def within_ranges(rows: DataFrame, column: str, reaches: Callable[[Column, Column], Column] | None = None) -> Column:
     """A filter that every value of `column` in `rows` passes, and with which Parquet can skip row groups.
 
     It consists of a few ranges with about equally many of the values. `reaches(least, greatest)` may replace the
@@ -53,9 +51,8 @@ def within_ranges(
     tests = []
     for _, least, greatest, any_null in pieces.agg(*ends, F.bool_or(value.isNull())).collect():
         if least is not None:
-            tests.append(
-                (reaches or value.between)(*(F.lit(end).cast("string").cast(data_type) for end in (least, greatest)))
-            )
+            literals = (F.lit(end).cast("string").cast(data_type) for end in (least, greatest))
+            tests.append((reaches or value.between)(*literals))
         if any_null:
             tests.append(value.isNull())
     return reduce(or_, tests, F.lit(False))

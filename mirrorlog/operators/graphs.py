@@ -65,12 +65,12 @@ def connected_components(nodes: DataFrame, edges: DataFrame, scratch: Scratch) -
 
 def _moved_to_roots(rows: DataFrame, columns: Sequence[str], roots: DataFrame) -> DataFrame:
     """Replace the nodes in `columns` of saved `rows` by their roots. The rows of a hub are spread over tasks."""
-    moved = rows
+    joined = rows
     for column in columns:
-        by_node = roots.selectExpr(f"src AS {column}", "dst AS root")
-        moved = salted_join(moved, by_node, [column], HotKeys.find(rows, [column]), "left")
-        moved = moved.withColumn(column, F.coalesce("root", column)).drop("root")
-    return moved
+        by_node = roots.selectExpr(f"src AS {column}", f"dst AS {column}_root")
+        joined = salted_join(joined, by_node, [column], HotKeys.find(rows, [column]), "left")
+    # Replacing a node any earlier would make many rows equal, and equal rows get the same salt.
+    return joined.withColumns({column: F.coalesce(f"{column}_root", column) for column in columns}).select(rows.columns)
 
 
 def _with_size(labels: DataFrame) -> DataFrame:

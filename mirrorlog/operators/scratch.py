@@ -1,14 +1,35 @@
 """Intermediate tables for computations that take several passes."""
 
 import itertools
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
 from mirrorlog.operators.frames import union_all
-from mirrorlog.session import new_workspace
+from mirrorlog.operators.skew import estimated_bytes
+from mirrorlog.session import TARGET_FILE_BYTES, new_workspace
 
 # A union of more tables than this is saved as one, so that plans stay small over any number of passes.
 _MOST_PARTS = 12
+# A smaller share of a cached result is not worth a task and a file of its own.
+_LEAST_PARTITION_BYTES = 2 * 1024 * 1024
+
+
+@contextmanager
+def computed_once(rows: DataFrame) -> Iterator[DataFrame]:
+    """`rows` from Spark's cache, which leaves no files behind. What a lost executor held is computed again.
+
+    Spark does not combine the small shuffle partitions of a cached result, so that is done here by its true size.
+    """
+    rows.persist()
+    try:
+        rows.count()
+        size, cores = estimated_bytes(rows.select("*")), rows.sparkSession.sparkContext.defaultParallelism
+        files = size // TARGET_FILE_BYTES.get(rows.sparkSession)
+        yield rows.coalesce(max(files + 1, min(cores, size // _LEAST_PARTITION_BYTES)))
+    finally:
+        rows.unpersist()
 
 
 class Scratch:

@@ -54,9 +54,7 @@ class Erasure:
         return F.sha2(F.col(quote(self.subject)).cast("string"), 256)
 
     def _joined(self, rows: DataFrame, how: str) -> DataFrame:
+        keyed = rows.withColumn("__digest", self._digest())
+        requested = self.requests.read().withColumn("__requested", F.lit(True))
         # Most rows may have no subject at all, which makes null a hot key.
-        keyed, requested = rows.withColumn("__digest", self._digest()), self.requests.read()
-        hot = HotKeys.find(keyed, ["__digest"])
-        return salted_join(
-            keyed, requested.withColumn("__requested", F.lit(True)), ["__digest"], hot, how
-        ).drop("__digest")
+        return salted_join(keyed, requested, ["__digest"], HotKeys.find(keyed, ["__digest"]), how).drop("__digest")

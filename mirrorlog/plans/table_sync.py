@@ -81,6 +81,7 @@ class TableSync:
             self.position.clear()
             return self._load(bound, sync_time)
 
+        self.replica.refresh()
         saved = self.position.load()
         if saved is None:
             oldest = self.source.oldest_position(self.spec.source_table)

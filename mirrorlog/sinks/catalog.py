@@ -58,6 +58,10 @@ class CatalogReplica:
     def exists(self) -> bool:
         return self.table.exists()
 
+    def refresh(self) -> None:
+        """Pick up what other writers have committed."""
+        self.table.spark.catalog.refreshTable(self.table.name)
+
     def read(self) -> DataFrame:
         return self.table.read()
 

@@ -9,6 +9,7 @@ from mirrorlog.functions.envelope import SYNC_DATE, is_delete, is_live, payload_
 from mirrorlog.operators.drift import ABSENT
 from mirrorlog.operators.merge import apply_winners, conform_batch, merge_newer, winning_changes
 from mirrorlog.operators.normalise import with_sync_date
+from mirrorlog.operators.scratch import computed_once
 from mirrorlog.operators.skew import HotKeys, estimated_bytes
 from mirrorlog.session import SMALL_TABLE_BYTES
 from mirrorlog.sinks.table import Marks, Table
@@ -52,6 +53,10 @@ class Replica:
     def exists(self) -> bool:
         return self._shared_as.shows(self.table) if self._shared_as else self.table.exists()
 
+    def refresh(self) -> None:
+        """Bring the catalog in line with the table, in case a run died between the two or the catalog is new."""
+        self.table.announce()
+
     def read(self) -> DataFrame:
         return self.table.read()
 
@@ -64,16 +69,11 @@ class Replica:
         """Merge at most one change per key, and move the rows that they write to the new sync day."""
         winners = conform_batch(with_sync_date(winners), self.table.version().schema, allow_new_columns)
         keys = resolve_columns(self._keys, payload_columns(winners))
-
-        def merged(stored: DataFrame) -> DataFrame:
-            return apply_winners(stored, winners, keys, keep_deletes=self._keep_deletes)
-
         # The search, the anti-join and the union all read the same winners.
-        winners.persist()
-        try:
-            self.table.merge(winners, keys, merged)
-        finally:
-            winners.unpersist()
+        with computed_once(winners) as cached:
+            self.table.merge(
+                cached, keys, lambda stored: apply_winners(stored, cached, keys, keep_deletes=self._keep_deletes)
+            )
 
 
 class GuardedReplica:

@@ -184,6 +184,11 @@ class Table:
         """The paths of the data files that neither the last `keep_versions` nor a running write need."""
         return [f"{self._data.path}/{name}" for name in sorted(self._superseded(keep_versions))]
 
+    def announce(self) -> None:
+        """Call `on_commit` for the current version. A writer that starts up makes good a call that never happened."""
+        if self._on_commit:
+            self._on_commit(self)
+
     def files_beside_current(self) -> set[str]:
         """The superseded files, by their path within `data_path`, of the writes that still have current ones."""
         current = self.version().file_sizes.keys()
@@ -252,8 +257,7 @@ class Table:
             "files": {**kept, **added},
         }
         self._versions.add(base.number + 1, json.dumps(record))
-        if self._on_commit:
-            self._on_commit(self)
+        self.announce()
 
 
 def _partition_of(name: str) -> tuple[str, ...]:

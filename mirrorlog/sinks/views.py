@@ -19,6 +19,7 @@ from mirrorlog.sinks.table import WRITE, Table
 
 # A view's comment says which table it shows, and so tells it from objects that others have made.
 _COMMENT = "Current rows of "
+_VERSION_PROPERTY = "mirrorlog.version"
 
 
 def is_catalog_name(*parts: str) -> bool:
@@ -39,21 +40,28 @@ class PublishedName:
 
     def publish(self, table: Table) -> None:
         """Point the name at the table's current version. A table or view that others have made is never replaced."""
-        comment, view, version = self._comment(), self._qualified(self.name), table.version()
-        if comment is not None and not comment.startswith(_COMMENT):
+        comment, view, number = self._comment(), self._qualified(self.name), str(table.version().number)
+        if comment == _COMMENT + table.path:
+            if dict(self.spark.sql(f"SHOW TBLPROPERTIES {view}").collect()).get(_VERSION_PROPERTY) == number:
+                return
+            self.spark.sql(f"ALTER VIEW {view} AS {self._query(table)}")
+        elif comment is None or comment.startswith(_COMMENT):
+            comment = _literals([_COMMENT + table.path])
+            self.spark.sql(f"CREATE OR REPLACE VIEW {view} COMMENT {comment} AS {self._query(table)}")
+        else:
             raise ConfigurationError(f"the catalog already has another object named {view}")
+        self.spark.sql(f"ALTER VIEW {view} SET TBLPROPERTIES ('{_VERSION_PROPERTY}' = '{number}')")
+
+    def _query(self, table: Table) -> str:
+        version = table.version()
         folders = _folders(version.file_sizes)
         writes = {folder.split("/")[0].removeprefix(f"{WRITE}=") for folder in folders}
         file = f"substring_index(_metadata.file_path, '/', -{len(table.partition_by) + 2})"
         hidden = [name for name in table.files_beside_current() if _folders([name]) <= folders]
-        query = (
+        return (
             f"SELECT {', '.join(quote_all(version.schema.names))} FROM {self._listing(table)} WHERE {self.condition}"
             f" AND {WRITE} IN ({_literals(['', *writes])}) AND url_decode({file}) NOT IN ({_literals(['', *hidden])})"
         )
-        if comment == _COMMENT + table.path:
-            self.spark.sql(f"ALTER VIEW {view} AS {query}")
-        else:
-            self.spark.sql(f"CREATE OR REPLACE VIEW {view} COMMENT {_literals([_COMMENT + table.path])} AS {query}")
 
     def _listing(self, table: Table) -> str:
         """The external table, brought to the folders of the last two versions. Each schema has one of its own."""

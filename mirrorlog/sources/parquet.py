@@ -4,10 +4,11 @@ import re
 from collections import defaultdict
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from pathlib import PurePosixPath
 from typing import ClassVar
 from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -18,7 +19,7 @@ from mirrorlog.operators.drift import stack_layouts
 from mirrorlog.session import empty_frame, map_concurrently
 from mirrorlog.sources.jdbc import capture_instance
 
-# The column in which a stream of changes names the file of each.
+# The column in which a stream of changes names the file of each, as its feed's `folder` and its own `url`.
 FEED_FILE = "__file"
 
 # Extracts spell the source's prefix `__$` as `raw_`.
@@ -40,22 +41,23 @@ def read_feed_files(located: DataFrame) -> DataFrame | None:
     One scan with a fixed schema would drop the columns that newer files add, and read those they lack as null.
     """
     spark = located.sparkSession
-    paths = sorted(unquote(url) for (url,) in located.select(FEED_FILE).distinct().collect())
-    by_layout = defaultdict(list)
+    files = sorted(located.select(f"{FEED_FILE}.*").distinct().collect())
+    if not files:
+        return None
+    paths, by_layout, reader = [unquote(file.url) for file in files], defaultdict(list), spark.read
     for path, layout in zip(paths, _layouts(spark, paths), strict=True):
         by_layout[layout].append(re.sub(r"[][{}*?\\]", r"\\\g<0>", path))
-    layouts = [spark.read.parquet(*own).withColumnsRenamed(_SOURCE_NAMES) for own in by_layout.values()]
-    return stack_layouts(layouts) if layouts else None
+    # Subfolders named `column=value` hold columns too.
+    if re.search(f"/{re.escape(PurePosixPath(files[0].folder).name)}/[^/]+=[^/]*/", paths[0]):
+        reader = reader.option("basePath", files[0].folder)
+    return stack_layouts([reader.parquet(*own).withColumnsRenamed(_SOURCE_NAMES) for own in by_layout.values()])
 
 
 def _layouts(spark: SparkSession, paths: Sequence[str]) -> list[str]:
     """The schema in each file's footer, as text."""
-    path_class, reader, converter = (
-        getattr(spark._jvm, f"org.apache.{name}")
-        for name in (
-            "hadoop.fs.Path", "parquet.hadoop.ParquetFileReader", "parquet.format.converter.ParquetMetadataConverter"
-        )
-    )
+    path_class = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+    reader = getattr(spark._jvm, "org.apache.parquet.hadoop.ParquetFileReader")
+    converter = getattr(spark._jvm, "org.apache.parquet.format.converter.ParquetMetadataConverter")
     settings, schema_only = spark._jsparkSession.sessionState().newHadoopConf(), converter.SKIP_ROW_GROUPS
 
     def layout(path: str) -> str:
@@ -98,6 +100,11 @@ class ParquetSource:
         return self._payload(table).names
 
     def snapshot(self, table: str, keys: Sequence[str] = ()) -> DataFrame:
+        files = self._extract(table).snapshot
+        return self.spark.read.parquet(files) if files else self.scan_snapshot(table)
+
+    def scan_snapshot(self, table: str) -> DataFrame:
+        """The snapshot under the declared schema, for analyses. Unlike `snapshot`, it opens no file yet."""
         extract = self._extract(table)
         if extract.snapshot is None:
             return empty_frame(self.spark, self._payload(table))
@@ -110,7 +117,7 @@ class ParquetSource:
 
     def changes(self, table: str, span: LogRange = WHOLE_LOG) -> DataFrame:
         scan = self.scan(table, span)
-        found = read_feed_files(scan.select(F.col("_metadata.file_path").alias(FEED_FILE)))
+        found = read_feed_files(scan.select(self._feed_file(table).alias(FEED_FILE)))
         return scan.limit(0) if found is None else found.where(span.holds(F.col(source_name(LSN))))
 
     def scan(self, table: str, span: LogRange = WHOLE_LOG) -> DataFrame:
@@ -123,7 +130,7 @@ class ParquetSource:
         if batch_bytes:
             reader = reader.option("maxBytesPerTrigger", batch_bytes)
         files = reader.parquet(self._extract(table).changes)
-        return files.withColumn(FEED_FILE, F.col("_metadata.file_path")).withColumnsRenamed(_SOURCE_NAMES)
+        return files.withColumn(FEED_FILE, self._feed_file(table)).withColumnsRenamed(_SOURCE_NAMES)
 
     def commits(self, span: LogRange = WHOLE_LOG) -> DataFrame:
         return self.raw_commits(span).withColumn(LSN, to_hex(LSN))
@@ -173,6 +180,9 @@ class ParquetSource:
         reader = self.spark.read.schema(extract.schema) if extract.schema else self.spark.read
         return reader.parquet(extract.changes).withColumnsRenamed(_SOURCE_NAMES)
 
+    def _feed_file(self, table: str) -> Column:
+        return F.struct(F.lit(self._extract(table).changes).alias("folder"), F.col("_metadata.file_path").alias("url"))
+
     def _log(self) -> DataFrame:
         log = self.spark.read.schema(_COMMIT_LOG_SCHEMA).parquet(self.commit_log)
         return log.where(F.col("connection_id") == self.connection_id)

@@ -48,6 +48,7 @@ class TableStream:
         table = self.spec.source_table
         if not self.replica.table.exists():
             self.replica.create(with_sync_time(normalise_snapshot(self._source.snapshot(table))))
+        self.replica.table.announce()
         sink = ReplicaSink(self.replica, self.spec.allow_new_columns)
         files = self._source.stream_changes(table, self._batch_bytes).select(FEED_FILE)
         return start_stream(files, sink, self._checkpoint, interval)

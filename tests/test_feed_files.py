@@ -122,3 +122,12 @@ def test_a_stream_works_off_a_backlog_in_batches_of_bounded_size(spark, tmp_path
     follow_tables([TableStream(table.source, table.warehouse, SPEC, batch_bytes=1)])
     assert table.keeper.replica.table.version().number == before + 3
     assert_rows(table.keeper.replica.read().select("id", "v"), [(1, "4"), (2, "old")])
+
+
+@pytest.mark.parametrize("way", ["unstaged", "streamed"])
+def test_a_column_by_which_the_feed_is_partitioned_is_not_taken_for_missing(spark, tmp_path, way):
+    table = Extracted(spark, tmp_path, way)
+    raw_feed(spark, [(1, 1, 4, 1, "b")]).write.partitionBy("v").parquet(f"{tmp_path}/by_v")
+    table.source = replace(table.source, tables={"dbo.T": replace(table.files, changes=f"{tmp_path}/by_v")})
+    table.sync(target_table="U")
+    assert_rows(table.sync(target_table="U").select("id", "v"), [(1, "b"), (2, "old")])

@@ -57,6 +57,17 @@ def test_a_reader_with_a_day_filter_opens_only_that_day(spark, tmp_path):
     assert_rows(spark.sql("SELECT id, v FROM served.T WHERE sync_date = '2024-02-02'"), [(1, "b")])
 
 
+def test_even_an_idle_run_publishes_what_the_catalog_has_missed(spark, tmp_path):
+    source = ListSource(spark, [(1, "a")])
+    sync = TableSync(source, Warehouse(spark, str(tmp_path)), SPEC)
+    sync.run()
+    source.commit((1, 1, 4, 1, "b"))
+    TableSync(source, Warehouse(spark, str(tmp_path), publish=False), SPEC).run()
+    assert_rows(spark.table("served.T").select("v"), [("a",)])
+    assert sync.run().mode is SyncMode.IDLE
+    assert_rows(spark.table("served.T").select("v"), [("b",)])
+
+
 def test_the_name_of_a_streamed_replica_hides_its_deletes(spark, tmp_path):
     replica = GuardedReplica(Warehouse(spark, str(tmp_path)).guarded_replica("served", "G"), "id")
     replica.merge(with_sync_time(feed(spark, [(1, 1, 2, 1, "a"), (1, 2, 1, 2, "gone")])))

@@ -244,3 +244,14 @@ def test_a_bound_must_lie_within_one_log(loaded, source, warehouse):
     two_logs = [SPEC, replace(SPEC, connection_id="other", target_table="U")]
     with pytest.raises(ConfigurationError, match="single connection"):
         sync_tables(two_logs, lambda _: source, warehouse, bound=format_position(5))
+
+
+def test_a_small_merge_writes_few_files_however_many_shuffle_partitions_there_are(spark, tmp_path):
+    session = spark.newSession()
+    session.conf.set("spark.sql.shuffle.partitions", 50)
+    source = ListSource(session)
+    sync = TableSync(source, Warehouse(session, str(tmp_path)), SPEC)
+    sync.run()
+    source.commit(*((1, key, 2, key, "a") for key in range(500)))
+    sync.run()
+    assert len(sync.replica.table.version().file_sizes) == 1
