@@ -10,7 +10,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mirrorlog.llm.arrays import PIECE_BYTES, bounded_slices, utf8_bytes
@@ -20,17 +20,18 @@ from mirrorlog.llm.corpus import (
     broadcast_if_small,
     document_key,
     select_documents,
+    total_length,
     united_spans,
     whole_text,
 )
-from mirrorlog.llm.postings import Segment, invert, tokenise, windows_of
+from mirrorlog.llm.postings import Segment, invert, pack, tokenise, unpack, windows_of
 from mirrorlog.operators.frames import union_all
 from mirrorlog.operators.scratch import Scratch
 from mirrorlog.session import new_workspace
 
 WINDOW_WORDS = 10
 
-# `positions` holds all posting lists, term by term, as 32-bit little-endian numbers; `frequencies` has their lengths.
+# `positions` holds all posting lists, term by term, and `frequencies` their lengths. Both are packed numbers.
 _SEGMENTS = (
     f"documents array<{DOCUMENT_TYPE}>, n_words array<long>, terms array<binary>, frequencies binary, positions binary"
 )
@@ -59,12 +60,12 @@ class PositionalIndex:
                     terms, words, offsets = tokenise(batch["text"][piece])
                     listed = (batch[DOCUMENT][piece], pa.array(np.diff(offsets)), terms)
                     columns = [pa.ListArray.from_arrays([0, len(values)], values) for values in listed]
-                    columns += [pa.array([numbers.astype("<i4").tobytes()]) for numbers in invert(words)]
+                    columns += [pa.array([pack(numbers)]) for numbers in invert(words)]
                     yield pa.record_batch(columns, ["documents", "n_words", "terms", "frequencies", "positions"])
 
         path = path or new_workspace(docs.sparkSession, "index")
         texts = docs.select(document_key().alias(DOCUMENT), whole_text().alias("text"))
-        texts.mapInArrow(segments, _SEGMENTS).write.options(**_LARGE_ROWS).parquet(path)
+        texts.mapInArrow(segments, _SEGMENTS).write.options(**_LARGE_ROWS).parquet(path, compression="zstd")
         return cls.open(docs.sparkSession, path)
 
     @classmethod
@@ -75,12 +76,14 @@ class PositionalIndex:
         """`document` and `n_words` for each row that was indexed."""
         return self.segments.select(F.inline(F.arrays_zip("documents", "n_words"))).toDF(DOCUMENT, "n_words")
 
-    def search(self, items: DataFrame, width: int = WINDOW_WORDS, slop: int = 0, block_bytes: int = 4 << 20) -> DataFrame:
-        """Rows (`document`, `item_id`, `start`, `end`): the stretches of words that lie in matches of an item's windows.
+    def search(
+        self, items: DataFrame, width: int = WINDOW_WORDS, slop: int = 0, block_bytes: int = 4 << 20
+    ) -> DataFrame:
+        """Rows (`document`, `item_id`, `start`, `end`): the stretches of words in matches of an item's windows.
 
-        A window is `width` consecutive words of the `text` of one of `items`, or all of them if it has fewer. It matches
-        exactly, or with up to `slop` other words in between. Positions count words from 0, end exclusive, and stretches
-        may overlap. `item_id` is returned as text. Items without words match nothing, and items that share an id, null
+        A window is `width` consecutive words of an item's `text`, or all of them if it has fewer. It matches exactly,
+        or with up to `slop` other words in between. Positions count words from 0, end exclusive, and stretches may
+        overlap. `item_id` is returned as text. Items without words match nothing, and items that share an id, null
         included, count as one. Items are sent to the tasks in blocks of at most `block_bytes`, or of one item.
         """
         scratch, found = Scratch(items.sparkSession), []
@@ -93,7 +96,7 @@ class PositionalIndex:
 
         def matches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for row in (row for batch in batches for row in batch.to_struct_array()):
-                lists = (np.frombuffer(row[name].as_buffer(), "<i4") for name in ("frequencies", "positions"))
+                lists = (unpack(row[name].as_py()) for name in ("frequencies", "positions"))
                 segment = Segment(row["terms"].values, *lists, row["n_words"].values.to_numpy())
                 numbers = segment.numbers_of(terms)
                 for group in groups:
@@ -106,22 +109,20 @@ class PositionalIndex:
 
 
 def contamination_report(index: PositionalIndex, matches: DataFrame) -> DataFrame:
-    """Per indexed row: `doc_id`, `n_words`, the united `hit_spans`, the `n_hit` words in them, and the sorted `item_ids`.
+    """Per indexed row: `doc_id`, `n_words`, the united `hit_spans`, the `n_hit` words in them, and sorted `item_ids`.
 
     A null item id is listed as an empty one. Repeated rows are each reported, with the figures of one.
     """
-    spans = united_spans(matches).withColumnRenamed("spans", "hit_spans")
-    items = matches.groupBy(DOCUMENT).agg(F.sort_array(F.collect_set(F.coalesce("item_id", F.lit("")))).alias("item_ids"))
-    hits = Scratch(matches.sparkSession).save(spans.join(items, DOCUMENT))
-
-    def or_empty(name: str) -> Column:
-        return F.coalesce(name, F.array()).alias(name)
-
-    n_hit = F.aggregate(or_empty("hit_spans"), F.lit(0).cast("long"), lambda total, span: total + span["end"] - span["start"])
-    return (
-        index.documents()
-        .join(hits, DOCUMENT, "left")
-        .select(f"{DOCUMENT}.doc_id", "n_words", or_empty("hit_spans"), n_hit.alias("n_hit"), or_empty("item_ids"))
+    item_ids = F.sort_array(F.collect_set(F.coalesce("item_id", F.lit("")))).alias("item_ids")
+    hits = united_spans(matches).join(matches.groupBy(DOCUMENT).agg(item_ids), DOCUMENT)
+    documents = index.documents().join(Scratch(matches.sparkSession).save(hits), DOCUMENT, "left")
+    spans = F.coalesce("spans", F.array())
+    return documents.select(
+        f"{DOCUMENT}.doc_id",
+        "n_words",
+        spans.alias("hit_spans"),
+        total_length(spans).alias("n_hit"),
+        F.coalesce("item_ids", F.array()).alias("item_ids"),
     )
 
 

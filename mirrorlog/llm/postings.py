@@ -33,6 +33,15 @@ def invert(words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return np.bincount(words).astype(np.int32), postings.astype(np.int32)
 
 
+def pack(numbers: np.ndarray) -> bytes:
+    """32-bit numbers as all their lowest bytes, then all their next bytes, and so on, which compresses well."""
+    return numbers.astype("<i4").view(np.uint8).reshape(-1, 4).T.tobytes()
+
+
+def unpack(packed: bytes) -> np.ndarray:
+    return np.frombuffer(np.frombuffer(packed, np.uint8).reshape(4, -1).T.tobytes(), "<i4")
+
+
 @dataclass(frozen=True)
 class Phrases:
     """Phrases of one length: a row of numbers into some `terms` for each, and the number of the text it comes from."""
@@ -108,7 +117,7 @@ class Segment:
         return owners, starts
 
     def _shortest_near(self, phrases: np.ndarray, owners: np.ndarray, starts: np.ndarray, slop: int) -> np.ndarray:
-        """From each place where a survivor could begin, walk the lists to the earliest end and back to the latest start."""
+        """From wherever a survivor could begin, walk the lists to the earliest end and back to the latest start."""
         at, owners = ranges(starts - slop, np.full(len(starts), slop + 1)), np.repeat(owners, slop + 1)
         latest_end = at + phrases.shape[1] + slop
         for terms in phrases.T:
