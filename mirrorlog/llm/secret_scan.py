@@ -19,9 +19,9 @@ _BLOCK_BITS = 6
 
 @dataclass(frozen=True)
 class SecretRule:
-    """The leftmost, non-overlapping matches of a Java `pattern` whose `group` has at least `least_chars`.
+    """A secret is the `group` of a leftmost, non-overlapping match of a Java `pattern`, if it has `least_chars`.
 
-    The pattern must not match the empty string.
+    The group must reach to the end of the match, and the pattern must not match the empty string.
     """
 
     kind: str
@@ -44,10 +44,10 @@ BASE_RULES = (
 # Credentials that announce themselves by a published prefix or frame.
 FORMAT_RULES = (
     SecretRule("private_key", "-----BEGIN [A-Z ]{0,20}KEY-----"),
-    SecretRule("web_token", r"\beyJ[A-Za-z0-9_-]{8,}\.eyJ[A-Za-z0-9_-]{8,}\.[A-Za-z0-9_-]{8,}"),
-    SecretRule("bearer", r"(?i)\bbearer [A-Za-z0-9._~+/-]{20,}=*"),
+    SecretRule("web_token", r"(?<![\w-])eyJ[A-Za-z0-9_-]{8,}\.eyJ[A-Za-z0-9_-]{8,}\.[A-Za-z0-9_-]{8,}"),
+    SecretRule("bearer", r"(?i)\bbearer ([A-Za-z0-9._~+/-]{20,}=*)", group=1),
     SecretRule("repository_token", r"\bgh[pos]_[A-Za-z0-9]{36,}"),
-    SecretRule("url_password", r"://[^\s:/@]{1,256}:[^\s/@]{3,256}@"),
+    SecretRule("url_password", r"://[^\s:/@]{1,256}:([^\s/@]{3,256})(?=@)", group=1),
 )
 DEFAULT_RULES = (*BASE_RULES, *FORMAT_RULES)
 
@@ -85,7 +85,9 @@ def candidate_blocks(index: DataFrame, queries: Sequence[Query]) -> DataFrame:
     return evaluated.where(F.exists("candidates", lambda bitmap: bitmap != 0))
 
 
-def find_secrets(docs: DataFrame, rules: Sequence[SecretRule] = DEFAULT_RULES, index: DataFrame | None = None) -> DataFrame:
+def find_secrets(
+    docs: DataFrame, rules: Sequence[SecretRule] = DEFAULT_RULES, index: DataFrame | None = None
+) -> DataFrame:
     """Add `secrets`: structs (`kind`, `start`, `end`) in code points, end exclusive, by start and then by rule.
 
     A rule's pattern runs only on the candidates that the index gives, or on all texts if it has no mandatory trigram.
@@ -131,14 +133,14 @@ def _spans(rule: SecretRule, place: int) -> Column:
 
     def located(matches: Column) -> Column:
         gaps = F.slice(F.split(text, rule.pattern), 1, F.size(matches))
-        ends = _running_sums(F.zip_with(gaps, matches, lambda gap, match: F.length(gap) + F.length(match)), F.size(matches))
-        values = F.regexp_extract_all(text, pattern, rule.group)
-        ends = F.zip_with(ends, values, lambda end, value: F.when(F.length(value) >= rule.least_chars, end))
-        return F.filter(F.zip_with(ends, matches, span), lambda found: found["end"].isNotNull())
-
-    def span(end: Column, match: Column) -> Column:
-        start = end - F.length(match)
-        return F.struct(start.alias("start"), F.lit(place).alias("rule"), end.alias("end"), F.lit(rule.kind).alias("kind"))
+        advances = F.zip_with(gaps, matches, lambda gap, match: F.length(gap) + F.length(match))
+        ends = _running_sums(advances, F.size(matches))
+        spans = F.zip_with(ends, F.regexp_extract_all(text, pattern, rule.group), span)
+        return F.filter(spans, lambda found: found["end"] - found["start"] >= rule.least_chars)
+
+    def span(end: Column, secret: Column) -> Column:
+        fields = {"start": end - F.length(secret), "rule": F.lit(place), "end": end, "kind": F.lit(rule.kind)}
+        return F.struct(*(value.alias(name) for name, value in fields.items()))
 
     return let(F.regexp_extract_all(text, pattern, 0), lambda matches: F.when(F.size(matches) > 0, located(matches)))
 

@@ -37,7 +37,7 @@ def base_secrets(text: str | None) -> list[tuple[str, int, int]]:
     assign = r"""(?ai)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
     rules = [("assign", assign, 2, 6), ("access", "AKIA[A-Z0-9]+", 0, 20), ("hex", "[0-9a-f]+", 0, 24)]
     found = [
-        (kind, *match.span())
+        (kind, *match.span(group))
         for kind, pattern, group, least in rules
         for match in re.finditer(pattern, text or "")
         if len(match[group]) >= least
@@ -100,7 +100,9 @@ def without_repeated_runs(docs: Iterable[Sequence], least_words: int, least_line
 
 def fingerprint(text: str | None) -> int:
     words = re.findall(WORD, _lower(text))
-    hashes = [f"{xxhash.xxh64(' '.join(run).encode(), 42).intdigest():064b}" for run in _runs(words, min(3, len(words)))]
+    hashes = [
+        f"{xxhash.xxh64(' '.join(run).encode(), 42).intdigest():064b}" for run in _runs(words, min(3, len(words)))
+    ]
     return int("0" + "".join(str(int(2 * bits.count("1") > len(bits))) for bits in zip(*hashes, strict=True)), 2)
 
 
