@@ -18,6 +18,8 @@ FILTER_BYTES = 4
 STRIDE = CHUNK_BYTES - FILTER_BYTES + 1
 
 _EMBEDDING, _FILTERS, _HIDDEN = 8, 48, 32
+# How many inputs the hidden layer has besides the maxima.
+_CHUNK_FIGURES = 3
 # This byte never occurs in UTF-8.
 _PADDING = 0xFF
 # The activations of this many chunks fit into a core's cache.
@@ -39,7 +41,7 @@ def cut_chunks(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.nd
 
 @dataclass
 class ByteNetwork:
-    """The weights. `numpy.savez(path, **vars(network))` stores them, and `ByteNetwork(**numpy.load(path))` reads them."""
+    """The weights. `numpy.savez(path, **vars(network))` stores them for `ByteNetwork(**numpy.load(path))`."""
 
     embedding: np.ndarray
     filters: np.ndarray
@@ -54,7 +56,7 @@ class ByteNetwork:
             return (scale * random.standard_normal(shape)).astype(np.float32)
 
         inputs = FILTER_BYTES * _EMBEDDING
-        hidden = normal(_FILTERS**-0.5, _FILTERS + 2, _HIDDEN)
+        hidden = normal(_FILTERS**-0.5, _FILTERS + _CHUNK_FIGURES, _HIDDEN)
         return cls(
             embedding=normal(1, 256, _EMBEDDING),
             filters=normal(inputs**-0.5, inputs, _FILTERS),
@@ -67,14 +69,14 @@ class ByteNetwork:
     def probabilities(self, chunks: np.ndarray, counts: np.ndarray) -> np.ndarray:
         """For each text, given as by `cut_chunks`, the probability of label 1."""
         pieces = (chunks[start : start + _CHUNKS_AT_ONCE] for start in range(0, len(chunks), _CHUNKS_AT_ONCE))
-        pooled = np.concatenate([self._convolved(_windows(piece)).max(axis=0) for piece in pieces])
-        return self._combined(_features(pooled, chunks), _shares(chunks, counts), counts)[1]
+        features = np.concatenate([_features(self._convolved(_windows(piece)), piece) for piece in pieces])
+        return self._combined(features, _shares(chunks, counts), counts)[1]
 
     def gradients(self, chunks: np.ndarray, counts: np.ndarray, labels: np.ndarray) -> "ByteNetwork":
         """The derivative of the mean cross-entropy by each weight."""
         windows, shares = _windows(chunks), _shares(chunks, counts)
         convolved = self._convolved(windows)
-        features = _features(convolved.max(axis=0), chunks)
+        features = _features(convolved, chunks)
         hidden, probabilities = self._combined(features, shares, counts)
 
         by_logit = ((probabilities - labels) / len(labels)).astype(hidden.dtype)
@@ -145,10 +147,15 @@ def _fill(chunks: np.ndarray) -> np.ndarray:
     return np.maximum(np.count_nonzero(chunks != _PADDING, axis=1), 1).astype(np.float32) / CHUNK_BYTES
 
 
-def _features(pooled: np.ndarray, chunks: np.ndarray) -> np.ndarray:
-    """The maxima and how full the chunk is, since a short chunk has low maxima for no fault of its text."""
+def _features(convolved: np.ndarray, chunks: np.ndarray) -> np.ndarray:
+    """Each chunk's maxima, how many of them both its halves reach, and how full it is.
+
+    Equal halves betray repetition, whichever words are repeated. A short chunk has low maxima for no fault of its text.
+    """
+    first, second = (half.max(axis=0) for half in np.array_split(convolved, 2))
     fill = _fill(chunks)
-    return np.column_stack([pooled, 1 - fill, np.log(fill)])
+    echoes = fill * (first == second).sum(axis=1, dtype=np.float32) / _FILTERS**0.5
+    return np.column_stack([np.maximum(first, second), echoes, 1 - fill, np.log(fill)])
 
 
 def _shares(chunks: np.ndarray, counts: np.ndarray) -> np.ndarray:

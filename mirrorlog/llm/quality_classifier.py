@@ -36,7 +36,8 @@ def train_classifier(
         return binary_array(chunks[picked].ravel(), offsets_of(taken) * CHUNK_BYTES)
 
     spread = text_function(spread_chunks, "binary")(F.col("text"))
-    rows = sorted(labelled_sample(docs, labels, most_examples).select("draw", "label", spread.alias("chunks")).collect())
+    sample = labelled_sample(docs, labels, most_examples)
+    rows = sorted(sample.select("draw", "label", spread.alias("chunks")).collect())
     chunks = np.frombuffer(b"".join(row.chunks for row in rows), np.uint8).reshape(-1, CHUNK_BYTES)
     counts = np.array([len(row.chunks) // CHUNK_BYTES for row in rows], np.int64)
     return fit_network(chunks, counts, np.array([row.label for row in rows]), steps, seed)

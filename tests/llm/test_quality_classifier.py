@@ -66,7 +66,10 @@ def test_training_ignores_order_copies_and_unusable_labels(strained, network):
 
 def test_odd_rows_are_each_scored_as_they_would_be_alone(spark, network):
     scored = score_documents(with_clashing_columns(corpus(spark, ODD_ROWS), "Score"), network)
-    alone = [(key, float(network.probabilities(*cut_chunks(*utf8_bytes(pa.array([text or ""]))))[0])) for key, text in ODD_ROWS]
+    alone = [
+        (key, float(network.probabilities(*cut_chunks(*utf8_bytes(pa.array([text or ""]))))[0]))
+        for key, text in ODD_ROWS
+    ]
     assert_rows(scored.select("doc_id", "score"), alone)
     assert all(0 <= score <= 1 for _, score in alone)
     assert_passed_through(scored)
@@ -75,7 +78,9 @@ def test_odd_rows_are_each_scored_as_they_would_be_alone(spark, network):
 @pytest.mark.parametrize(("known", "score"), [([], 1.0), ([(900, 1)], 1.0), ([(900, 0), (906, 0)], 0.0)])
 def test_without_both_labels_the_score_is_constant(spark, known, score):
     docs = corpus(spark, ODD_ROWS)
-    assert_rows(score_documents(docs, train_classifier(docs, labels(spark, known))).select("score").distinct(), [(score,)])
+    assert_rows(
+        score_documents(docs, train_classifier(docs, labels(spark, known))).select("score").distinct(), [(score,)]
+    )
 
 
 def test_no_documents_get_no_scores(spark):
