@@ -17,6 +17,7 @@ from mirrorlog.llm.template_syntax import (
     If,
     Name,
     Output,
+    ShortCircuit,
     Statement,
     TemplateError,
     parse_template,
@@ -127,7 +128,9 @@ def compile_template(source: str, controls: Sequence[str] = (), **constants: str
     return render_turn
 
 
-def fold_constants(tree: Block, constants: Mapping[str, object], functions: Mapping[str, Callable] = _FUNCTIONS) -> Block:
+def fold_constants(
+    tree: Block, constants: Mapping[str, object], functions: Mapping[str, Callable] = _FUNCTIONS
+) -> Block:
     """Compute all that does not depend on a turn, drop the branches that cannot be taken, and join adjacent text."""
 
     def expression(node: Expression, known: _Scope) -> Expression:
@@ -138,6 +141,10 @@ def fold_constants(tree: Block, constants: Mapping[str, object], functions: Mapp
                 if isinstance(test := expression(test, known), Constant):
                     return expression(then if test.value else otherwise, known)
                 return Choice(test, expression(then, known), expression(otherwise, known))
+            case ShortCircuit(decisive, left, right):
+                if isinstance(left := expression(left, known), Constant):
+                    return left if bool(left.value) == decisive else expression(right, known)
+                return ShortCircuit(decisive, left, expression(right, known))
             case Apply(name, arguments):
                 if name not in functions:
                     raise TemplateError(f"unknown filter {name!r}")
@@ -197,10 +204,16 @@ def _expression(node: Expression, names: set[str], functions: Mapping[str, Calla
                 raise TemplateError(f"unknown name {key!r}")
             return lambda scope: scope.get(key)
         case Choice():
-            test, then, otherwise = (_expression(part, names, functions) for part in (node.test, node.then, node.otherwise))
+            test, then, otherwise = (
+                _expression(part, names, functions) for part in (node.test, node.then, node.otherwise)
+            )
             return lambda scope: then(scope) if test(scope) else otherwise(scope)
+        case ShortCircuit(decisive):
+            left, right = _expression(node.left, names, functions), _expression(node.right, names, functions)
+            return lambda scope: value if bool(value := left(scope)) == decisive else right(scope)
         case Apply():
-            function, arguments = functions[node.function], [_expression(each, names, functions) for each in node.arguments]
+            function = functions[node.function]
+            arguments = [_expression(each, names, functions) for each in node.arguments]
             return lambda scope: function(*[argument(scope) for argument in arguments])
 
 

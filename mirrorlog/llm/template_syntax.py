@@ -57,6 +57,15 @@ class Choice:
     otherwise: "Expression"
 
 
+@dataclass(frozen=True)
+class ShortCircuit:
+    """`left` if its truth is `decisive`, else `right`: 'or' if that is true, 'and' if it is false."""
+
+    decisive: bool
+    left: "Expression"
+    right: "Expression"
+
+
 @dataclass(frozen=True)
 class Output:
     value: "Expression"
@@ -88,7 +97,7 @@ class EachTurn:
     body: "Block"
 
 
-Expression = Constant | Name | Apply | Choice
+Expression = Constant | Name | Apply | Choice | ShortCircuit
 Statement = Output | Assign | If | Generation | EachTurn
 Block = tuple[Statement, ...]
 
@@ -195,13 +204,10 @@ class _Tokens:
         while operator := self.accept(*_LEVELS[level]):
             if operator == "not":
                 self.expect("in")
+                operator = "not in"
             right = self._operation(level + 1)
-            rewritten = {
-                "and": Choice(left, right, left),
-                "or": Choice(left, left, right),
-                "not": Apply("not in", (left, right)),
-            }
-            left = rewritten.get(operator, Apply(operator, (left, right)))
+            is_logical = operator in ("and", "or")
+            left = ShortCircuit(operator == "or", left, right) if is_logical else Apply(operator, (left, right))
         return left
 
     def _filtered(self) -> Expression:

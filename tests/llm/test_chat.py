@@ -53,6 +53,7 @@ def test_a_template_with_header_branches_and_footer():
         ("x and '' or 'c' ~ 1", "c1"),
         ("(x ~ x) | replace('b', '\\n') | length >= 2", "True"),
         ("none | default(x)", "b"),
+        (" or ".join(["not x"] * 40 + ["x"]), "b"),
     ],
 )
 def test_an_expression_has_the_same_value_folded_and_at_run_time(expression, text):
