@@ -1,7 +1,7 @@
 """Each operator applied to the tables of a corpus, as a function `(spark, data_dir) -> DataFrame`.
 
-The tables are `documents` (doc_id, text, ...), `labels` (doc_id, quality) and `benchmark` (item_id, text). Where an
-operator's output is bulky, its job reports counts and digests, by which two runs or two systems can be compared.
+The tables are `documents` (doc_id, text), `labels` (doc_id, quality), `benchmark` (item_id, text) and `conversations`
+(conv_id, turn, role, text). Some jobs report counts and digests, by which two runs or two systems can be compared.
 """
 
 import logging
@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from mirrorlog.llm.bpe import decode, encode_documents
 from mirrorlog.llm.bpe_vocabulary import Vocabulary
+from mirrorlog.llm.chat import format_conversations, tagged_template
 from mirrorlog.llm.corpus import DOCUMENT, total_length, whole_text
 from mirrorlog.llm.decontamination import PositionalIndex, contamination_report
 from mirrorlog.llm.line_dedup import remove_repeated_lines
@@ -77,6 +78,11 @@ def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def formatted_conversations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Render every conversation in the default format, with the spans of the assistant's texts."""
+    return format_conversations(read_table(spark, data_dir, "conversations"), tagged_template())
+
+
 def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     """Index the documents, and report which benchmark items each one quotes, and with how many words."""
     index = PositionalIndex.build(read_table(spark, data_dir, "documents"))
@@ -143,3 +149,20 @@ def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     return near_duplicates(read_table(spark, data_dir, "documents")).selectExpr(
         f"{DOCUMENT}.doc_id", "lpad(lower(hex(fingerprint)), 16, '0') AS fingerprint", "leader.doc_id AS component_id"
     )
+
+
+JOBS = {
+    job.__name__: job
+    for job in (
+        quality_verdicts,
+        secret_findings,
+        formatted_conversations,
+        benchmark_overlap,
+        deduplicated_lines,
+        quality_scores,
+        token_round_trip,
+        pseudonymised_texts,
+        shard_manifest,
+        near_duplicate_groups,
+    )
+}

@@ -11,6 +11,7 @@ import pytest
 from tokenizers import Tokenizer
 
 from mirrorlog.llm import jobs
+from mirrorlog.llm.__main__ import main
 from mirrorlog.llm.chat_audit import chat_round_trip
 from tests.comparing import assert_rows
 from tests.llm import brute_force
@@ -123,3 +124,9 @@ def test_shard_manifest(spark, large_dir):
 
 def test_near_duplicate_groups(spark, medium_dir, docs):
     assert_rows(jobs.near_duplicate_groups(spark, medium_dir), brute_force.near_duplicate_groups(docs))
+
+
+def test_a_job_runs_from_the_command_line(spark, small_dir, tmp_path):
+    main(["formatted_conversations", small_dir, "--output", f"{tmp_path}/out"])
+    written = spark.read.parquet(f"{tmp_path}/out").where("text LIKE '<turn>%'")
+    assert_rows(written.select("conv_id"), set(table(small_dir, "conversations", "conv_id")))
