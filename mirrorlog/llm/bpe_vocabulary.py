@@ -19,7 +19,9 @@ _ID_BITS = 32
 class Vocabulary:
     """`tokens` by id, the `merges` as pairs of tokens in the order of their rank, and the ids of `specials`."""
 
-    def __init__(self, ids: Mapping[bytes, int], merges: Sequence[tuple[bytes, bytes]], specials: Mapping[bytes, int]) -> None:
+    def __init__(
+        self, ids: Mapping[bytes, int], merges: Sequence[tuple[bytes, bytes]], specials: Mapping[bytes, int]
+    ) -> None:
         by_id = {number: token for token, number in [*ids.items(), *specials.items()]}
         self.tokens = pa.array([by_id.get(number, b"") for number in range(max(by_id) + 1)], pa.binary())
         self.specials = dict(specials)
@@ -75,12 +77,14 @@ class Vocabulary:
             raw = data[offsets[entering, None] + np.arange(width)]
             raw_ranks = np.full(raw.shape, self._no_merge, np.int32)
             raw_ranks[:, :-1] = self._byte_ranks[raw[:, :-1], raw[:, 1:]]
-            rows, ids, ranks = np.append(rows, entering), np.vstack([ids, self._byte_ids[raw]]), np.vstack([ranks, raw_ranks])
+            rows = np.append(rows, entering)
+            ids, ranks = np.vstack([ids, self._byte_ids[raw]]), np.vstack([ranks, raw_ranks])
             best = ranks.argmin(axis=1)
             done = ranks[np.arange(len(rows)), best] == self._no_merge
             owners.append(rows[done])
             lists.append(pa.ListArray.from_arrays(np.arange(done.sum() + 1) * width, ids[done].ravel()))
-            rows, (ids, ranks) = rows[~done], self._merge_at(ids[~done], ranks[~done], best[~done])
+            rows = rows[~done]
+            ids, ranks = self._merge_at(ids[~done], ranks[~done], best[~done])
         return pa.concat_arrays(lists).take(np.argsort(np.concatenate(owners)))
 
     def _rank(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
@@ -103,7 +107,9 @@ class Vocabulary:
 
     def _merge_alone(self, fragments: list[bytes]) -> list[list[int]]:
         ranks = dict(zip(self._pairs.tolist(), self._ranks.tolist(), strict=True)) if fragments else {}
-        return [[self.specials[each]] if each in self.specials else self._merge_by_heap(each, ranks) for each in fragments]
+        return [
+            [self.specials[each]] if each in self.specials else self._merge_by_heap(each, ranks) for each in fragments
+        ]
 
     def _merge_by_heap(self, fragment: bytes, ranks: Mapping[int, int]) -> list[int]:
         """The same merges on a linked list, in n log n steps. -1 marks both ends and the symbols merged away."""

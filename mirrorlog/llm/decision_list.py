@@ -51,7 +51,11 @@ class DecisionList:
 
 
 def learn_decision_list(
-    rows: Sequence[Sequence[float]], names: Sequence[str], bad: Sequence[bool], least_support: int, least_precision: float
+    rows: Sequence[Sequence[float]],
+    names: Sequence[str],
+    bad: Sequence[bool],
+    least_support: int,
+    least_precision: float,
 ) -> DecisionList:
     """Add rules, each for the rows that no earlier one covers, until the next would not be worth having.
 
@@ -79,7 +83,9 @@ def _grown(examples: np.ndarray, bad: np.ndarray) -> Rule:
     """Add the threshold of the greatest gain until no good row is covered or none helps."""
     rule = []
     while bad.any() and not bad.all():
-        offers = [_best_threshold(examples, bad, name, above) for name in examples.dtype.names for above in (True, False)]
+        offers = [
+            _best_threshold(examples, bad, name, above) for name in examples.dtype.names for above in (True, False)
+        ]
         (gain, _), test = max(offers, key=lambda offer: offer[0])
         if gain <= 0:
             break

@@ -59,8 +59,9 @@ def winnow(text: bytes, least_words: int, least_lines: int) -> Iterator[tuple]:
             least = hashes.index(min(hashes[start:end]), start)
             selecting[least].append((least - start, end - least - 1, numbers[start], numbers[end]))
     for least, own in selecting.items():
-        back, ahead = max(own)[0], max(window[1] for window in own)
-        yield numbers[least], hashes[least], hashes[least - back : least][::-1], hashes[least + 1 : least + 1 + ahead], own
+        back, ahead, _, _ = map(max, zip(*own, strict=True))
+        before, after = hashes[least - back : least][::-1], hashes[least + 1 : least + 1 + ahead]
+        yield numbers[least], hashes[least], before, after, own
 
 
 def repeated_runs(docs: DataFrame, least_words: int = LEAST_WORDS, least_lines: int = LEAST_LINES) -> DataFrame:
@@ -75,15 +76,7 @@ def repeated_runs(docs: DataFrame, least_words: int = LEAST_WORDS, least_lines:
     texts = docs.select(document_key().alias(DOCUMENT), whole_text().cast("binary").alias("text"))
     positions = scratch.save(map_rows(texts, winnowed, _FINGERPRINTS))
     matches = _with_first(positions, "fingerprint", [DOCUMENT, "line", "before", "after"], scratch)
-    extended = matches.withColumns(
-        {side: _agreeing(F.col(lines), F.col("first")[lines]) for side, lines in (("left", "before"), ("right", "after"))}
-    )
-    lines_of_window = F.xxhash64("back", F.slice("before", 1, F.col("back")), "fingerprint", F.slice("after", 1, F.col("ahead")))
-    windows = scratch.save(
-        extended.select("*", F.inline("windows")).select(
-            DOCUMENT, "start", "end", F.expr("back <= left AND ahead <= right AS covered"), lines_of_window.alias("lines")
-        )
-    )
+    windows = scratch.save(_windows_after_extension(matches))
     matched_elsewhere = _with_first(windows.where("NOT covered"), "lines", [DOCUMENT, "start"], scratch)
     return scratch.save(united_spans(windows.where("covered").unionByName(matched_elsewhere.drop("first"))))
 
@@ -102,7 +95,8 @@ def remove_repeated_lines(
 
     def cleaned(found: Column) -> dict[str, Column]:
         spans, text = found["spans"], F.col("text")
-        return {"text": F.when(spans.isNull(), text).otherwise(_without(text, spans)), name: F.coalesce(spans, F.array())}
+        shortened = F.when(spans.isNull(), text).otherwise(_without(text, spans))
+        return {"text": shortened, name: F.coalesce(spans, F.array())}
 
     runs = hash_joined(repeated_runs(docs, least_words, least_lines))
     return with_lookup(docs, document_key(), runs, DOCUMENT, cleaned)
@@ -115,14 +109,31 @@ def _with_first(rows: DataFrame, key: str, fields: list[str], scratch: Scratch)
     return salted_join(rows, scratch.save(firsts), [key], HotKeys.find(rows, [key])).where(own > F.col("first"))
 
 
+def _windows_after_extension(matches: DataFrame) -> DataFrame:
+    """Extend each match both ways, and list its windows: whether they are `covered`, and a hash of their `lines`."""
+    before, after = F.col("before"), F.col("after")
+    extended = matches.withColumns(
+        {"left": _agreeing(before, F.col("first.before")), "right": _agreeing(after, F.col("first.after"))}
+    )
+    lines = F.xxhash64("back", F.slice(before, 1, F.col("back")), "fingerprint", F.slice(after, 1, F.col("ahead")))
+    covered = F.expr("back <= left AND ahead <= right")
+    windows = extended.select("*", F.inline("windows"))
+    return windows.select(DOCUMENT, "start", "end", covered.alias("covered"), lines.alias("lines"))
+
+
 def _agreeing(own: Column, other: Column) -> Column:
     """For how many places from the start two arrays are equal."""
     return F.array_position(F.array_append(F.zip_with(own, other, lambda a, b: a.eqNullSafe(b)), False), False) - 1
 
 
 def _without(text: Column, spans: Column) -> Column:
+    """The lines outside `spans`, or an empty text if they are all blank."""
+
+    def numbers(start: Column, end: Column) -> Column:
+        return F.when(start < end, F.sequence(start, end - 1)).otherwise(F.array())
+
     def kept(lines: Column) -> Column:
-        starts, ends = F.array_prepend(spans["end"], 0), F.array_append(spans["start"], F.size(lines))
-        return F.array_join(F.flatten(F.zip_with(starts, ends, lambda start, end: F.slice(lines, start + 1, end - start))), "\n")
+        between = F.zip_with(F.array_prepend(spans["end"], 0), F.array_append(spans["start"], F.size(lines)), numbers)
+        return F.array_join(F.transform(F.flatten(between), lambda number: lines[number]), "\n")
 
     return F.regexp_replace(let(F.split(text, "\n"), kept), r"\A\s++\z", "")

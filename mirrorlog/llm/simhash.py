@@ -103,7 +103,7 @@ def hamming_components(distinct: DataFrame, most_bits: int, bucket_size: int) ->
 
 
 def _buckets(distinct: DataFrame, distance: int, bucket_size: int, scratch: Scratch) -> tuple[DataFrame, list[Chain]]:
-    """Rows (`chain`, `members`) and the chains that they number. Every close pair meets under a chain that it passes."""
+    """Rows (`chain`, `members`) and the chains by number. Every close pair meets under a chain that it passes."""
     pending, masks = distinct.selectExpr("fingerprint", "0L AS equal"), [0]
     settled, numbered = [], []
     while masks:

@@ -9,7 +9,9 @@ from pyspark.sql import functions as F
 from mirrorlog.session import small_frame
 
 # Names that the operators use for their own columns, and some that need quoting.
-CLASHING = ["document", "found", "record", "key", "range", "block", "count", "start", "fingerprint", "copy", "a.b", "x y"]
+CLASHING = [
+    "document", "found", "record", "key", "range", "block", "count", "start", "fingerprint", "copy", "a.b", "x y"
+]
 
 
 def prose(seed: int, words: int) -> str:

@@ -79,7 +79,9 @@ def test_a_stored_index_is_opened_again_for_another_benchmark(spark, tmp_path):
 def test_only_contaminated_texts_are_dropped_even_under_a_shared_id(either):
     items = small_frame(either, [(1, prose(904, 10)), (2, prose(903, 10)), (3, prose(905, 9) + " other")], ITEMS)
     kept = decontaminate(with_clashing_columns(corpus(either, ODD_ROWS)), items)
-    assert_rows(kept.select("doc_id", "text"), [row for row in ODD_ROWS if row[1] not in (prose(903, 30), prose(904, 30))])
+    assert_rows(
+        kept.select("doc_id", "text"), [row for row in ODD_ROWS if row[1] not in (prose(903, 30), prose(904, 30))]
+    )
     assert_passed_through(kept)
 
 

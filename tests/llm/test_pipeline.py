@@ -25,7 +25,9 @@ every_stage = pytest.mark.parametrize("stage", [stage for _, stage in corpus_pip
 def data_dir(tmp_path_factory):
     rows = [*CLEAN, *JUNK, EXACT_COPY, SHARED_PASSAGE, REWRAPPED_COPY, LEAK]
     tables = {
-        "documents": [{"doc_id": key, "text": text, "lang": "en", "source": "s", "n_chars": len(text)} for key, text in rows],
+        "documents": [
+            {"doc_id": key, "text": text, "lang": "en", "source": "s", "n_chars": len(text)} for key, text in rows
+        ],
         "labels": [{"doc_id": key, "quality": int(key < 100)} for key, _ in CLEAN[:40] + JUNK[:20]],
         "benchmark": [{"item_id": 1, "text": prose(500, 30)}],
     }

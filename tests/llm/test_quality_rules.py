@@ -52,7 +52,9 @@ def test_rules_learned_from_some_labels_judge_the_other_documents(spark):
 
 def test_the_first_rule_that_fires_is_named_and_the_plan_stays_native(spark, capsys):
     symbols, short = Threshold("symbol_share", True, 0.1), Threshold("mean_word_length", False, 3.0)
-    judged = apply_rules(corpus(spark, [(1, "# #"), (2, "a b"), (3, "long")]), DecisionList(((symbols, short), (short,))))
+    judged = apply_rules(
+        corpus(spark, [(1, "# #"), (2, "a b"), (3, "long")]), DecisionList(((symbols, short), (short,)))
+    )
     expected = [("symbol_share > 0.1 AND mean_word_length <= 3.0",), ("mean_word_length <= 3.0",), (None,)]
     assert_rows(judged.select("rejected_by"), expected)
     judged.where("kept").explain()
