@@ -18,13 +18,13 @@ from mirrorlog.operators.scratch import Scratch
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop what the classifier rejects. It learns from the stored documents, which are those that the labels describe."""
+    """Drop what the classifier rejects. It learns from the stored documents, which the labels describe."""
     network = train_classifier(read_table(spark, sf_dir, "documents"), training_labels(spark, sf_dir))
     return accepted_documents(docs, network)
 
 
 def cut_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Delete runs of lines that occur earlier, correct `n_chars`, and drop the documents of which that leaves nothing."""
+    """Delete runs of lines that occur earlier, correct `n_chars`, and drop documents of which nothing is left."""
     removed = unused_name(docs, "removed_lines")
     untouched = F.size(removed) == 0
     cleaned = remove_repeated_lines(docs, name=removed).where(untouched | (F.col("text") != ""))
