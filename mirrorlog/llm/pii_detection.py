@@ -2,7 +2,7 @@
 
 import ipaddress
 import unicodedata
-from collections.abc import Iterator, Mapping
+from collections.abc import Container, Iterator, Mapping
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -38,12 +38,13 @@ _PHONES = (
 _CARDS = ("[0-9]{15,16}", "[0-9]{4}(?:[ -][0-9]{4}){3}", "[0-9]{4}[ -][0-9]{6}[ -][0-9]{5}")
 # Per kind, a hint that a linear-time engine looks for first, and the pattern that then runs on the texts with a hint.
 _FORMS = {
-    "email": ("@", r"(?<![\w.%+-])[.%+-]*+\K\w[\w.%+-]*+@[\w-]+(?:\.[\w-]+)*\.\p{L}{2,}"),
+    "email": ("@", r"(?<![\w.%+-])[.%+-]*+\K\w[\w.%+-]*+@(?:[\w-]++\.){1,127}\p{L}{2,}"),
     "iban": ("[A-Z]{2}[0-9]{2} ?[A-Z0-9]{4}", r"\b[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){3,7}(?: ?[A-Z0-9]{1,3})?\b"),
     "ipv4": (r"[0-9]\.[0-9]+\.[0-9]+\.[0-9]", rf"(?<!\w|[0-9]\.){_OCTET}(?:\.{_OCTET}){{3}}(?!\w|\.[0-9])"),
     "ipv6": (":[0-9A-Fa-f]*:", r"(?<![\w:])[0-9A-Fa-f]{4}(?::[0-9A-Fa-f]{0,4}){1,6}:[0-9A-Fa-f]{1,4}(?!\w|:\w)"),
     "phone": (r"\+[0-9]|[0-9]{3}[.-][0-9]{4}", rf"(?<![\w+])(?:{'|'.join(_PHONES)})(?![0-9])"),
     "card": ("[0-9]{4}[ -]?[0-9]{4}", f"{_ALONE}(?:{'|'.join(_CARDS)}){_ENDS}"),
+    "password": ("(?i)passw(?:or)?d", r"""(?i)passw(?:or)?d["']? ?[:=] ?["']?\K\w[\w!#$%&*+/.=?@^~-]{4,}\w"""),
     "ssn": ("[0-9]{3}-[0-9]{2}-[0-9]{4}", f"{_ALONE}[0-9]{{3}}-[0-9]{{2}}-[0-9]{{4}}{_ENDS}"),
 }
 _TITLE = r"(?:Mrs?|Ms|Miss|Dr|Prof|Herr|Frau|Mme|Mlle|Monsieur|Madame|Sra?|Señora?)\.? "
@@ -70,7 +71,7 @@ def iban_remainder(iban: str) -> int:
 
 @dataclass(frozen=True)
 class Detector:
-    """Finds e-mail and IP addresses, phone, card, account and social security numbers, and names.
+    """Finds e-mail and IP addresses, phone, card, account and social security numbers, passwords and names.
 
     A name is a known given name or a title, followed by a capitalised word. Its parts are then also found wherever
     else that text has them, as they are or in capitals. `genders` has the gender of each known given name.
@@ -85,13 +86,13 @@ class Detector:
     def mentions(self, texts: pa.Array) -> Iterator[tuple[int, str, list[Mention]]]:
         """(place, text, mentions) for the texts that have any. Of overlapping ones, the first and longest counts."""
         given = "|".join(map(regex.escape, self.genders))
-        person = rf"\b(?:{_TITLE})?(?P<given_name>{given}) (?P<family_name>{_NAME})|\b(?:{_TITLE})+(?P<family_name>{_NAME})"
+        person = rf"\b(?:(?:{_TITLE}){{0,3}}({given}) ({_NAME})|(?:{_TITLE}){{1,3}}+({_NAME}))"
         found: dict[int, list[Mention]] = {}
         for kind, (hint, source) in {**_FORMS, "person": (rf"(?:{_TITLE}|(?:{given}) )\p{{Lu}}", person)}.items():
             pattern = regex.compile(source)
             for place in pc.indices_nonzero(pc.match_substring_regex(texts, hint)).to_pylist():
                 text = texts[place].as_py()
-                matches = _names(text, pattern) if kind == "person" else _forms(text, pattern, kind)
+                matches = _names(text, pattern, self.genders) if kind == "person" else _forms(text, pattern, kind)
                 found.setdefault(place, []).extend(matches)
         for place, candidates in sorted(found.items()):
             kept = []
@@ -116,11 +117,10 @@ def _is_valid(kind: str, value: str) -> bool:
     return kind != "iban" or iban_remainder(value) == 1
 
 
-def _names(text: str, pattern: "regex.Pattern") -> list[Mention]:
+def _names(text: str, pattern: "regex.Pattern", given_names: Container[str]) -> list[Mention]:
     kinds = {}
     for match in pattern.finditer(text):
-        for kind, name in match.groupdict().items():
-            if name and name not in kinds:
-                kinds[name] = kinds[name.upper()] = kind
+        for name in filter(None, match.groups()):
+            kinds[name] = kinds[name.upper()] = "given_name" if name in given_names else "family_name"
     words = regex.finditer(r"\b(?:O')?\p{Lu}\p{L}+(?:-\p{Lu}\p{L}+)?\b", text) if kinds else ()
     return [Mention(*word.span(), kinds[word[0]]) for word in words if word[0] in kinds]

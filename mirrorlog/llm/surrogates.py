@@ -10,7 +10,7 @@ import ipaddress
 import re
 from collections.abc import Sequence
 from dataclasses import dataclass, field
-from string import ascii_lowercase, digits
+from string import digits
 
 from mirrorlog.llm.pii_detection import Detector, iban_remainder, script_of
 
@@ -64,7 +64,11 @@ class Surrogates:
         return hmac.digest(self.key, f"{kind}:{value}".encode(), "sha256")[:16]
 
     def shape(self, kind: str, value: str) -> str:
-        """What a surrogate shares with a canonical value: '9' stands for a digit, and a letter for its script."""
+        """What a surrogate shares with a canonical value.
+
+        For a name that is its script, gender and length. Otherwise it is `prefix|mask|suffix`, where the mask has '9'
+        for a digit and one letter for each script. A card's suffix says whether its check digit is wrong.
+        """
         match kind:
             case "given_name" | "family_name":
                 script = script_of(value[0])
@@ -107,7 +111,9 @@ class Surrogates:
 
     def _name(self, kind: str, script: str, gender: str, length: int, attempt: int, dice: _Dice) -> str:
         if kind == "given_name" and attempt < _LEXICON_ATTEMPTS:
-            known = [name for name, own in self.detector.genders.items() if own == gender and script_of(name[0]) == script]
+            known = [
+                name for name, own in self.detector.genders.items() if own == gender and script_of(name[0]) == script
+            ]
             if known:
                 return dice.pick(known).lower()
         endings = _GIVEN_ENDINGS if kind == "given_name" else _FAMILY_ENDINGS
@@ -159,14 +165,14 @@ def _masked(value: str) -> str:
 
 
 def _filled(mask: str, extra: int, dice: _Dice) -> str:
-    """Random digits, and consonants and vowels in turn, in the places of a mask whose first place has `extra` copies."""
+    """Random digits, and consonants and vowels in turn, for the places of a mask and `extra` ones before it."""
 
     def fill(place: int, character: str) -> str:
         if character.isalpha():
             return dice.pick(_LETTERS[script_of(character)][place % 2])
         return dice.pick(digits) if character == "9" else character
 
-    first = mask[0] if mask[0].isalnum() else ascii_lowercase[0]
+    first = mask[0] if mask[0].isalnum() else "b"
     return "".join(fill(place, character) for place, character in enumerate(first * extra + mask))
 
 

@@ -2,12 +2,14 @@
 
 import ipaddress
 import re
+import time
 from pathlib import Path
 
+import pyarrow as pa
 import pytest
 
 from mirrorlog.llm.pii import replace_personal_data
-from mirrorlog.llm.pii_detection import GIVEN_NAMES, iban_remainder, script_of
+from mirrorlog.llm.pii_detection import GIVEN_NAMES, Detector, iban_remainder, script_of
 from tests.comparing import assert_rows
 from tests.llm.building import ODD_ROWS, assert_passed_through, corpus, with_clashing_columns
 
@@ -17,7 +19,9 @@ KEY = b"made up"
 def replacements(spark, texts, key=KEY) -> list[list[tuple[str, str, str]]]:
     """For each text, (kind, mention, surrogate) in order. Everything between mentions must be unchanged."""
     found = []
-    for text, row in zip(texts, sorted(replace_personal_data(corpus(spark, enumerate(texts)), key).collect()), strict=True):
+    for text, row in zip(
+        texts, sorted(replace_personal_data(corpus(spark, enumerate(texts)), key).collect()), strict=True
+    ):
         restored = row.text
         for span in reversed(row.replaced):
             restored = restored[: span.start] + text[span.source_start : span.source_end] + restored[span.end :]
@@ -27,7 +31,9 @@ def replacements(spark, texts, key=KEY) -> list[list[tuple[str, str, str]]]:
 
 
 def shape(text: str) -> str:
-    return "".join("9" if each.isdigit() else f"{script_of(each)}{each.isupper()}" if each.isalpha() else each for each in text)
+    return "".join(
+        "9" if each.isdigit() else f"{script_of(each)}{each.isupper()}" if each.isalpha() else each for each in text
+    )
 
 
 def passes_luhn(number: str) -> bool:
@@ -45,15 +51,16 @@ def test_each_kind_is_replaced_in_its_own_format(spark):
         ("ipv4", "192.0.2.17"),
         ("card", "4111 1111 1111 1111"),
         ("card", "4111111111111112"),
+        ("password", "Made-up_99"),
         ("ssn", "000-12-3456"),
         ("iban", "GB82 WEST 1234 5698 7654 32"),
     ]
-    (found,) = replacements(spark, ["😀 " + "!! and (".join(value for _, value in mentions) + "."])
+    (found,) = replacements(spark, ["😀 " + "!! and (".join(f"{kind}: {value}" for kind, value in mentions) + "."])
     assert [(kind, old) for kind, old, _ in found] == mentions
     assert all(new != old and shape(new) == shape(old) for _, old, new in found)
     new = [surrogate for _, _, surrogate in found]
     assert new[0].endswith(".com") and new[3].startswith("+49") and ipaddress.IPv4Address(new[5])
-    assert passes_luhn(new[6]) and not passes_luhn(new[7]) and iban_remainder(new[9]) == 1
+    assert passes_luhn(new[6]) and not passes_luhn(new[7]) and iban_remainder(new[-1]) == 1
 
 
 def test_neighbouring_numbers_are_told_apart(spark):
@@ -99,6 +106,13 @@ def test_names_are_invented_once_the_lexicon_is_used_up(spark):
     assert len(new) == len(names) and not new & set(names) and all(name[-1] in "aаяηα" for name in new)
 
 
+@pytest.mark.parametrize("unit", ["a", "a.", "a@", "1.", "+1", "Aa-", "abcd:"])
+def test_detection_takes_linear_time_on_endless_almost_matches(unit):
+    began = time.process_time()
+    list(Detector.with_names().mentions(pa.array([f"Mr X 1.2.3.4 x@{unit * 200_000}"])))
+    assert time.process_time() - began < 5
+
+
 def test_the_key_decides_the_surrogates(spark):
     texts = ["write to made.up@example.com"]
     assert replacements(spark, texts) == replacements(spark, texts) != replacements(spark, texts, b"another")
@@ -107,7 +121,7 @@ def test_the_key_decides_the_surrogates(spark):
 
 
 def test_odd_and_clean_rows_are_left_alone(either):
-    clean = "On 2024-01-15 at 12:30:45, version 1.2.3.4.5 cost 1,234,567.89; pi is 3.141592653589793. General Public, @home"
+    clean = "2024-01-15 12:30:45: version 1.2.3.4.5 cost 1,234,567.89; pi is 3.141592653589793. General Public, @home"
     rows = [*ODD_ROWS, (1, clean)]
     docs = corpus(either, [*rows, (None, "a@example.com"), *[(904, "a@example.com")] * 2])
     result = replace_personal_data(with_clashing_columns(docs, "Replaced", "attempts", "entity"), KEY)
