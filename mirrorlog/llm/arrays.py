@@ -43,6 +43,10 @@ def utf8_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(data or b"", np.uint8)[offsets[0] : offsets[-1]], offsets - offsets[0]
 
 
+def text_slices(texts: pa.Array, piece_bytes: int = PIECE_BYTES) -> Iterator[slice]:
+    return bounded_slices(np.diff(utf8_bytes(texts)[1]), piece_bytes)
+
+
 def binary_array(data: np.ndarray, offsets: np.ndarray) -> pa.Array:
     """The inverse of `utf8_bytes`, for any cut of the bytes."""
     buffers = [None, pa.py_buffer(offsets.astype(np.int32)), pa.py_buffer(data)]
@@ -53,12 +57,13 @@ def arrow_type(spark_type: str) -> pa.DataType:
     return to_arrow_type(DataType.fromDDL(spark_type))
 
 
-def text_function(compute: Callable[[pa.Array], pa.Array], returns: str, piece_bytes: int = PIECE_BYTES) -> Callable[[Column], Column]:
-    """A column function that gives `compute` whole texts, none of them null, about `piece_bytes` at a time."""
+def text_function(compute: Callable[[pa.Array], pa.Array], returns: str) -> Callable[[Column], Column]:
+    """A column function that gives `compute` whole texts, none of them null, one piece at a time."""
 
-    def in_pieces(texts: pa.Array) -> pa.Array:
-        sizes = np.diff(utf8_bytes(texts)[1])
-        return pa.concat_arrays([compute(texts[piece]) for piece in bounded_slices(sizes, piece_bytes)])
+    def in_pieces(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for texts in batches:
+            for piece in text_slices(texts):
+                yield compute(texts[piece])
 
     return lambda text: F.arrow_udf(in_pieces, returns)(F.coalesce(text.cast("string"), F.lit("")))
 

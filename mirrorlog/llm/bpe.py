@@ -5,6 +5,8 @@ the word boundaries that the tokenizer prescribes. The fragments are independent
 encoded once, all of them side by side, and their tokens are concatenated.
 """
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -16,21 +18,22 @@ from mirrorlog.llm.bpe_boundaries import fragment_starts
 from mirrorlog.llm.bpe_vocabulary import Vocabulary
 from mirrorlog.llm.corpus import with_fields
 
-# More text at a time means more repeated fragments, which are encoded only once.
-_ENCODING_BYTES = 2 * PIECE_BYTES
+# About as many tokens as one piece of text has.
+_DECODING_TOKENS = PIECE_BYTES // 4
 
 
 def encode(text: Column, vocabulary: Vocabulary) -> Column:
     """The token ids of a whole text; none for a null or empty one. A special token in the text becomes its id."""
-    return text_function(lambda texts: encode_batch(texts, vocabulary), "array<int>", _ENCODING_BYTES)(text)
+    return text_function(lambda texts: encode_batch(texts, vocabulary), "array<int>")(text)
 
 
 def decode(token_ids: Column, vocabulary: Vocabulary) -> Column:
     """The text of token ids, special ones included. Null and unknown ids are skipped; broken UTF-8 gives U+FFFD."""
 
-    def in_pieces(lists: pa.Array) -> pa.Array:
-        pieces = bounded_slices(_lengths(lists), PIECE_BYTES)
-        return pa.concat_arrays([decode_batch(lists[piece], vocabulary) for piece in pieces])
+    def in_pieces(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for lists in batches:
+            for piece in bounded_slices(_lengths(lists), _DECODING_TOKENS):
+                yield decode_batch(lists[piece], vocabulary)
 
     return F.arrow_udf(in_pieces, "string")(token_ids)
 

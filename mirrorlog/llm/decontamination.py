@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mirrorlog.llm.arrays import PIECE_BYTES, bounded_slices, utf8_bytes
+from mirrorlog.llm.arrays import PIECE_BYTES, text_slices
 from mirrorlog.llm.corpus import (
     DOCUMENT,
     DOCUMENT_TYPE,
@@ -56,7 +56,7 @@ class PositionalIndex:
 
         def segments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
-                for piece in bounded_slices(np.diff(utf8_bytes(batch["text"])[1]), segment_bytes):
+                for piece in text_slices(batch["text"], segment_bytes):
                     terms, words, offsets = tokenise(batch["text"][piece])
                     listed = (batch[DOCUMENT][piece], pa.array(np.diff(offsets)), terms)
                     columns = [pa.ListArray.from_arrays([0, len(values)], values) for values in listed]

@@ -6,12 +6,11 @@ collision check only has to tell them the exceptions. Its tables hold keyed dige
 
 from collections.abc import Iterable, Iterator
 
-import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from mirrorlog.llm.arrays import PIECE_BYTES, arrow_type, bounded_slices, map_rows, text_function, utf8_bytes
+from mirrorlog.llm.arrays import arrow_type, map_rows, text_function, text_slices
 from mirrorlog.llm.corpus import (
     DOCUMENT,
     broadcast_if_small,
@@ -28,9 +27,8 @@ from mirrorlog.operators.scratch import Scratch
 from mirrorlog.operators.skew import HotKeys, salted_join
 
 _ENTITIES = "array<struct<entity: binary, kind: string, shape: string>>"
-_REWRITTEN = (
-    "struct<text: string, replaced: array<struct<kind: string, start: int, end: int, source_start: int, source_end: int>>>"
-)
+_SPAN = "struct<kind: string, start: int, end: int, source_start: int, source_end: int>"
+_REWRITTEN = f"struct<text: string, replaced: array<{_SPAN}>>"
 # An entity whose first candidate collides offers this many in each later pass.
 _OFFERS_AT_ONCE = 8
 
@@ -108,26 +106,32 @@ def _rewritten(exceptions: Column, surrogates: Surrogates) -> Column:
     """The new text and its spans, both null where nothing is to be replaced."""
     result_type = arrow_type(_REWRITTEN)
 
-    def rewritten(texts: pa.Array, listed: pa.Array) -> pa.Array:
-        pieces = []
-        for piece in bounded_slices(np.diff(utf8_bytes(texts)[1]), PIECE_BYTES):
-            found = [(None, None)] * len(texts[piece])
-            for place, text, mentions in surrogates.detector.mentions(texts[piece]):
-                attempts = {row["entity"]: row["attempt"] for row in listed[piece.start + place].as_py() or ()}
-                found[place] = _rewrite(text, mentions, attempts, surrogates)
-            pieces.append(pa.array(found, result_type))
-        return pa.concat_arrays(pieces)
+    def rewritten(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
+        for texts, listed in batches:
+            for piece in text_slices(texts):
+                found = [(None, None)] * len(texts[piece])
+                for place, text, mentions in surrogates.detector.mentions(texts[piece]):
+                    attempts = {row["entity"]: row["attempt"] for row in listed[piece.start + place].as_py() or ()}
+                    found[place] = _rewrite(text, mentions, attempts, surrogates)
+                yield pa.array(found, result_type)
 
     return F.arrow_udf(rewritten, _REWRITTEN)(whole_text(), exceptions)
 
 
-def _rewrite(text: str, mentions: list[Mention], attempts: dict[bytes, int], surrogates: Surrogates) -> tuple[str, list]:
-    pieces, spans, done, shift = [], [], 0, 0
-    for start, end, kind in mentions:
-        value = canonical(kind, text[start:end])
+def _rewrite(
+    text: str, mentions: list[Mention], attempts: dict[bytes, int], surrogates: Surrogates
+) -> tuple[str, list]:
+    def replacement_for(kind: str, mention: str) -> str:
+        value = canonical(kind, mention)
         entity = surrogates.digest(kind, value)
         surrogate = surrogates.candidate(kind, entity, surrogates.shape(kind, value), attempts.get(entity, 0))
-        replacement = dressed(kind, surrogate, text[start:end])
+        return dressed(kind, surrogate, mention)
+
+    distinct = {(kind, text[start:end]) for start, end, kind in mentions}
+    replacements = {mention: replacement_for(*mention) for mention in distinct}
+    pieces, spans, done, shift = [], [], 0, 0
+    for start, end, kind in mentions:
+        replacement = replacements[kind, text[start:end]]
         pieces += [text[done:start], replacement]
         spans.append((kind, start + shift, start + shift + len(replacement), start, end))
         done, shift = end, shift + len(replacement) - (end - start)

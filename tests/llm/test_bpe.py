@@ -9,7 +9,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from mirrorlog.llm.bpe import decode, decode_batch, encode_batch, encode_documents
+from mirrorlog.llm.bpe import decode, decode_batch, encode, encode_batch, encode_documents
 from mirrorlog.llm.bpe_boundaries import forced_boundaries
 from mirrorlog.llm.bpe_vocabulary import Vocabulary
 from mirrorlog.llm.jobs import load_vocabulary
@@ -78,6 +78,11 @@ def test_a_text_is_encoded_once_however_often_its_tokens_are_used(spark, vocabul
     assert capsys.readouterr().out.count("coalesce(text") == 1
 
 
+def test_the_column_functions_can_be_nested_and_used_side_by_side(spark, vocabulary):
+    ids, shouted = encode(F.col("text"), vocabulary), encode(F.upper("text"), vocabulary)
+    assert_rows(corpus(spark, [(1, "a")]).select(ids, shouted, decode(shouted, vocabulary)), [([64], [32], "A")])
+
+
 def test_null_and_unknown_ids_decode_to_nothing(spark, vocabulary):
     lists = small_frame(spark, [(None,), ([],), ([64, None, -1, 10**6, 65],)], "ids array<int>").coalesce(1)
     assert_rows(lists.select(decode(F.col("ids"), vocabulary)), [("",), ("",), ("ab",)])
