@@ -10,10 +10,11 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mirrorlog.errors import ConfigurationError
+from mirrorlog.errors import ConfigurationError, SchemaMismatchError
 from mirrorlog.functions.columns import quote, quote_all
 from mirrorlog.functions.envelope import LSN, OPERATION, SEQVAL
 from mirrorlog.functions.positions import LogRange
+from mirrorlog.operators.drift import ABSENT
 from mirrorlog.operators.frames import match_keys, within_ranges
 from mirrorlog.operators.history import IS_LATEST, extend_versions
 from mirrorlog.operators.merge import add_totals
@@ -52,6 +53,8 @@ class VersionHistory:
             return
         span = LogRange(applied, bound)
         changes = normalise(self._source.changes(self._source_table, span))
+        if ABSENT in changes.columns:
+            raise SchemaMismatchError(f"the changes of {self._source_table} do not all have the same columns")
         commits, marks = self._source.commits(span), {_APPLIED_LSN: bound}
 
         def extended(latest: DataFrame | None) -> DataFrame:

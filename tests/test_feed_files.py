@@ -7,6 +7,7 @@ import pytest
 from mirrorlog import Extract, ParquetSource, SyncMode, TableSpec, TableStream, TableSync, Warehouse, follow_tables
 from mirrorlog.errors import ConfigurationError, MirrorlogError, SchemaMismatchError
 from mirrorlog.functions.positions import ZERO, format_position
+from mirrorlog.plans.derived import VersionHistory
 from mirrorlog.session import small_frame
 from mirrorlog.sources.parquet import append_to_feed
 from tests.building import PAYLOAD, SimulatedCrash, crash, raw_feed
@@ -83,6 +84,13 @@ def test_a_column_with_two_types_is_refused(spark, tmp_path):
     assert table.keeper.position.load() == format_position(1)
 
 
+def test_a_history_refuses_changes_whose_columns_differ(spark, tmp_path):
+    table = Extracted(spark, tmp_path)
+    table.land(NARROWER, (2, 1, 4, 1))
+    with pytest.raises(SchemaMismatchError):
+        VersionHistory(spark, f"{tmp_path}/history", table.source, "dbo.T", ["id"]).run()
+
+
 def test_a_reload_brings_the_snapshot_and_all_later_changes_in_one_commit(table):
     table.land(NARROWER, (2, 1, 4, 2), (2, 2, 2, 3))
     before = table.keeper.replica.table.version().number
