@@ -6,6 +6,7 @@ a column which a change leaves alone from one which it sets to null.
 
 from collections.abc import Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -73,5 +74,14 @@ def with_stored_values(
     return joined.withColumns({name: filled(name) for name in needed}).drop("__old", ABSENT)
 
 
+def require_columns_of(condition: str, batch: DataFrame) -> None:
+    """Refuse a SQL `condition` that would read a column as null because some change of the batch lacks it."""
+    absent = [name for (name,) in batch.select(F.explode(ABSENT)).distinct().collect()]
+    try:
+        batch.drop(*absent).selectExpr(condition)
+    except AnalysisException as error:
+        raise SchemaMismatchError(f"cannot evaluate {condition!r} on changes that lack {absent}") from error
+
+
 def _lacks(name: str) -> Column:
     return F.array_contains(ABSENT, name.lower())

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from mirrorlog.functions.columns import resolve_columns
 from mirrorlog.functions.envelope import payload_columns
 from mirrorlog.functions.positions import ZERO, LogRange, require_position
-from mirrorlog.operators.drift import ABSENT, carry_forward
+from mirrorlog.operators.drift import ABSENT, require_columns_of
 from mirrorlog.operators.merge import normalised_winners, winning_changes
 from mirrorlog.operators.normalise import normalise, normalise_snapshot, with_sync_time
 from mirrorlog.operators.shaping import delete_unless, keep_payload, mark_deletes, skip_unmarked_updates
@@ -145,7 +145,9 @@ class TableSync:
         columns = [*self.keys, *resolve_columns(spec.columns, payload)] if spec.columns else payload
         if ABSENT in batch.columns and not spec.is_full_copy:
             # The options keep only last changes. Masks are no guide here, since each layout numbers its own columns.
-            batch = carry_forward(batch, self.keys)
+            batch = winning_changes(batch, self.keys)
+            if spec.row_filter:
+                require_columns_of(spec.row_filter, batch)
         elif spec.trust_update_mask:
             batch = skip_unmarked_updates(batch, columns)
         if spec.row_filter:

@@ -53,15 +53,20 @@ class PublishedName:
         self.spark.sql(f"ALTER VIEW {view} SET TBLPROPERTIES ('{_VERSION_PROPERTY}' = '{number}')")
 
     def _query(self, table: Table) -> str:
-        version = table.version()
+        """Only the current writes, of those only the current folders, and in those all but the superseded files."""
+        version, depth = table.version(), len(table.partition_by) + 1
         folders = _folders(version.file_sizes)
         writes = {folder.split("/")[0].removeprefix(f"{WRITE}=") for folder in folders}
-        file = f"substring_index(_metadata.file_path, '/', -{len(table.partition_by) + 2})"
         hidden = [name for name in table.files_beside_current() if _folders([name]) <= folders]
-        return (
-            f"SELECT {', '.join(quote_all(version.schema.names))} FROM {self._listing(table)} WHERE {self.condition}"
-            f" AND {WRITE} IN ({_literals(['', *writes])}) AND url_decode({file}) NOT IN ({_literals(['', *hidden])})"
-        )
+        file = f"url_decode(substring_index(_metadata.file_path, '/', -{depth + 1}))"
+        conditions = [
+            self.condition,
+            f"{WRITE} IN ({_literals(['', *writes])})",
+            f"substring_index({file}, '/', {depth}) IN ({_literals(['', *folders])})",
+            f"{file} NOT IN ({_literals(['', *hidden])})",
+        ]
+        columns = ", ".join(quote_all(version.schema.names))
+        return f"SELECT {columns} FROM {self._listing(table)} WHERE {' AND '.join(conditions)}"
 
     def _listing(self, table: Table) -> str:
         """The external table, brought to the folders of the last two versions. Each schema has one of its own."""

@@ -84,6 +84,15 @@ def test_a_column_with_two_types_is_refused(spark, tmp_path):
     assert table.keeper.position.load() == format_position(1)
 
 
+def test_a_row_filter_never_reads_a_missing_column_as_null(spark, tmp_path):
+    table = Extracted(spark, tmp_path)
+    table.land(NARROWER, (2, 1, 4, 1))
+    table.land(PAYLOAD, (3, 1, 4, 2, "b"))
+    with pytest.raises(SchemaMismatchError, match="cannot evaluate"):
+        table.sync(row_filter="v IS NOT NULL")
+    assert_rows(table.sync(row_filter="id = 1").select("id", "v"), [(1, "a")])
+
+
 def test_a_history_refuses_changes_whose_columns_differ(spark, tmp_path):
     table = Extracted(spark, tmp_path)
     table.land(NARROWER, (2, 1, 4, 1))

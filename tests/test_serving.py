@@ -46,6 +46,16 @@ def test_the_name_gives_exactly_the_current_rows_after_every_commit(either, tmp_
     assert_current(499)
 
 
+def test_the_name_hides_a_superseded_day_of_a_write_whose_other_day_is_current(strained, tmp_path):
+    source = ListSource(strained, [(1, "a"), (2, "a")])
+    sync = TableSync(source, Warehouse(strained, str(tmp_path)), SPEC)
+    sync.run(sync_time=day(1))
+    for key in (1, 2):
+        source.commit((key, 1, 4, key, "b"))
+        sync.run(sync_time=day(1 + key))
+    assert_rows(strained.table("served.T").select("id", "v"), [(1, "b"), (2, "b")])
+
+
 def test_a_reader_with_a_day_filter_opens_only_that_day(spark, tmp_path):
     source = ListSource(spark, [(1, "a"), (2, "a")])
     sync = TableSync(source, Warehouse(spark, str(tmp_path)), SPEC)
