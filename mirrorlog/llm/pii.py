@@ -1,7 +1,8 @@
 """Replace personal data with surrogates that are consistent across a whole corpus.
 
 An entity's first candidate follows from the key alone, so tasks make it where they read the text. The corpus-wide
-collision check only has to tell them the exceptions. Its tables hold keyed digests and shapes, never personal data.
+checks only have to tell them the exceptions: entities whose candidates collide, and names whose gender only other
+documents reveal. Their tables hold keyed digests and shapes, never personal data.
 """
 
 from collections.abc import Iterable, Iterator
@@ -20,7 +21,8 @@ from mirrorlog.llm.corpus import (
     with_fields,
     with_lookup,
 )
-from mirrorlog.llm.pii_detection import Detector, Mention
+from mirrorlog.llm.person_names import ANY_GENDER, Mention
+from mirrorlog.llm.pii_detection import Detector
 from mirrorlog.llm.surrogates import Surrogates, canonical, dressed
 from mirrorlog.operators.frames import union_all
 from mirrorlog.operators.scratch import Scratch
@@ -29,6 +31,7 @@ from mirrorlog.operators.skew import HotKeys, salted_join
 _ENTITIES = "array<struct<entity: binary, kind: string, shape: string>>"
 _SPAN = "struct<kind: string, start: int, end: int, source_start: int, source_end: int>"
 _REWRITTEN = f"struct<text: string, replaced: array<{_SPAN}>>"
+_EXCEPTION = ("entity", "shape", "attempt")
 # An entity whose first candidate collides offers this many in each later pass.
 _OFFERS_AT_ONCE = 8
 
@@ -38,16 +41,19 @@ def replace_personal_data(docs: DataFrame, key: bytes, detector: Detector | None
 
     All mentions of an entity get the same surrogate, in whichever document, each in its own case and punctuation.
     Different entities get different ones, and none equals an entity of the corpus. Only if a format has run out of
-    free values is a surrogate longer than it. The result depends on `key` and on the set of entities, not on ids,
-    order or repeated rows. A text without personal data is returned as it is, null included.
+    free values is a surrogate longer than it. A given name outside the lexicon has the gender that its titles imply in
+    most documents. The result depends on `key` and on the set of texts, not on ids, order or repeated rows. A text
+    without personal data is returned as it is, null included.
     """
     if not key:
         raise ValueError("surrogates need a secret key")
     surrogates, scratch = Surrogates(key, detector or Detector.with_names()), Scratch(docs.sparkSession)
     mentioned = scratch.save(docs.select(document_key().alias(DOCUMENT), F.inline(_entities(surrogates))))
-    exceptions = resolve_collisions(scratch.save(mentioned.drop(DOCUMENT).distinct()), surrogates, scratch)
-    affected = salted_join(mentioned, exceptions, ["entity"], HotKeys.find(mentioned, ["entity"]))
-    listed = affected.groupBy(DOCUMENT).agg(F.collect_set(F.struct("entity", "attempt")).alias("attempts"))
+    entities = scratch.save(_agreed_shapes(mentioned))
+    decided = entities.join(resolve_collisions(entities, surrogates, scratch), "entity", "left").fillna({"attempt": 0})
+    exceptions = scratch.save(decided.where("attempt > 0 OR disputed").select(*_EXCEPTION))
+    affected = salted_join(mentioned.drop("shape"), exceptions, ["entity"], HotKeys.find(mentioned, ["entity"]))
+    listed = affected.groupBy(DOCUMENT).agg(F.collect_set(F.struct(*_EXCEPTION)).alias("attempts"))
     by_document = broadcast_if_small(scratch.save(listed))
 
     name = unused_name(docs, "attempts")
@@ -79,6 +85,15 @@ def resolve_collisions(entities: DataFrame, surrogates: Surrogates, scratch: Scr
         attempts = range(attempts.stop, attempts.stop + _OFFERS_AT_ONCE)
 
 
+def _agreed_shapes(mentioned: DataFrame) -> DataFrame:
+    """Per `entity`, its `kind`, the `shape` in most distinct texts that tell a gender, and whether it is `disputed`."""
+    votes = mentioned.groupBy("entity", "kind", "shape").agg(F.count_distinct(f"{DOCUMENT}.text_hash").alias("texts"))
+    tells_gender = ~F.col("shape").contains(f" {ANY_GENDER} ")
+    winner = F.max(F.struct(tells_gender, "texts", "shape", "kind")).alias("winner")
+    counted = votes.groupBy("entity").agg(winner, (F.count("*") > 1).alias("disputed"))
+    return counted.select("entity", "winner.kind", "winner.shape", "disputed")
+
+
 def _offers(entities: DataFrame, surrogates: Surrogates, attempts: range) -> DataFrame:
     def offers(rows: Iterable[tuple]) -> Iterator[tuple]:
         for entity, kind, shape in rows:
@@ -95,8 +110,11 @@ def _entities(surrogates: Surrogates) -> Column:
     def entities(texts: pa.Array) -> pa.Array:
         found = [None] * len(texts)
         for place, text, mentions in surrogates.detector.mentions(texts):
-            values = {(kind, canonical(kind, text[start:end])) for start, end, kind in mentions}
-            found[place] = [(surrogates.digest(*value), value[0], surrogates.shape(*value)) for value in sorted(values)]
+            values = {(kind, canonical(kind, text[start:end]), gender) for start, end, kind, gender in mentions}
+            found[place] = [
+                (surrogates.digest(kind, value), kind, surrogates.shape(kind, value, gender))
+                for kind, value, gender in sorted(values)
+            ]
         return pa.array(found, result_type)
 
     return text_function(entities, _ENTITIES)(F.col("text"))
@@ -111,27 +129,28 @@ def _rewritten(exceptions: Column, surrogates: Surrogates) -> Column:
             for piece in text_slices(texts):
                 found = [(None, None)] * len(texts[piece])
                 for place, text, mentions in surrogates.detector.mentions(texts[piece]):
-                    attempts = {row["entity"]: row["attempt"] for row in listed[piece.start + place].as_py() or ()}
-                    found[place] = _rewrite(text, mentions, attempts, surrogates)
+                    rows = listed[piece.start + place].as_py() or ()
+                    choices = {row["entity"]: (row["shape"], row["attempt"]) for row in rows}
+                    found[place] = _rewrite(text, mentions, choices, surrogates)
                 yield pa.array(found, result_type)
 
     return F.arrow_udf(rewritten, _REWRITTEN)(whole_text(), exceptions)
 
 
 def _rewrite(
-    text: str, mentions: list[Mention], attempts: dict[bytes, int], surrogates: Surrogates
+    text: str, mentions: list[Mention], choices: dict[bytes, tuple[str, int]], surrogates: Surrogates
 ) -> tuple[str, list]:
-    def replacement_for(kind: str, mention: str) -> str:
+    def replacement_for(kind: str, mention: str, gender: str) -> str:
         value = canonical(kind, mention)
         entity = surrogates.digest(kind, value)
-        surrogate = surrogates.candidate(kind, entity, surrogates.shape(kind, value), attempts.get(entity, 0))
-        return dressed(kind, surrogate, mention)
+        shape, attempt = choices.get(entity) or (surrogates.shape(kind, value, gender), 0)
+        return dressed(kind, surrogates.candidate(kind, entity, shape, attempt), mention)
 
-    distinct = {(kind, text[start:end]) for start, end, kind in mentions}
+    distinct = {(kind, text[start:end], gender) for start, end, kind, gender in mentions}
     replacements = {mention: replacement_for(*mention) for mention in distinct}
     pieces, spans, done, shift = [], [], 0, 0
-    for start, end, kind in mentions:
-        replacement = replacements[kind, text[start:end]]
+    for start, end, kind, gender in mentions:
+        replacement = replacements[kind, text[start:end], gender]
         pieces += [text[done:start], replacement]
         spans.append((kind, start + shift, start + shift + len(replacement), start, end))
         done, shift = end, shift + len(replacement) - (end - start)

@@ -2,39 +2,30 @@
 
 import ipaddress
 import unicodedata
-from collections.abc import Container, Iterator, Mapping
+from collections.abc import Iterator, Mapping
 from dataclasses import dataclass
-from typing import NamedTuple
+from functools import partial
 
 import pyarrow as pa
 import pyarrow.compute as pc
 import regex
 
-# Common given names by gender, in Latin, Cyrillic and Greek script. Names that are also everyday words are left out.
-GIVEN_NAMES = {
-    "female": """
-        Alice Amanda Anna Barbara Camille Carmen Catherine Charlotte Claire Elena Elizabeth Emily Emma Fatima Hannah
-        Helen Ingrid Isabel Jane Jennifer Jessica Julia Karen Laura Linda Lisa Lucía Margaret Maria María Marie Mary
-        Monika Nancy Nathalie Olivia Patricia Petra Priya Sabine Sandra Sarah Sofia Sophie Susan Ursula
-        Анна Екатерина Елена Ирина Мария Наталья Ольга Светлана Татьяна
-        Αικατερίνη Βασιλική Γεωργία Ελένη Μαρία Σοφία
-    """.split(),
-    "male": """
-        Ahmed Andreas Andrew Antonio Brian Carlos Charles Christopher Daniel David Edward François George Hans Henry
-        Jacques James Javier John José Joseph Juan Jürgen Kevin Klaus Luis Manuel Matthew Michael Miguel Mohammed
-        Nicolas Paul Pedro Peter Philippe Pierre Rahul Richard Robert Stefan Steven Thomas William Wolfgang
-        Александр Алексей Андрей Владимир Дмитрий Иван Михаил Николай Сергей
-        Γεώργιος Δημήτριος Ιωάννης Κωνσταντίνος Νικόλαος Παναγιώτης
-    """.split(),
-}
+from mirrorlog.llm.person_names import GIVEN_NAMES, Mention, NameFinder
 
+# These scripts put no space around an address or a number, so their letters must not count as part of one.
+_UNSPACED = regex.compile(r"[\p{Han}\p{Hiragana}\p{Katakana}\p{Hangul}\p{Thai}ー]")
 _OCTET = "(?:25[0-5]|2[0-4][0-9]|[01]?[0-9]?[0-9])"
 _ALONE, _ENDS = r"(?<![\w+])(?<![0-9][.,-])", r"(?!\w|[.,-][0-9])"
+# Only after such a label do ten plain digits count as a phone number.
+_PHONE_LABEL = r"(?i:fax|mobile|phone|tel|telephone)\.?:? "
 _PHONES = (
     r"\+[0-9]{1,3}[ .-]?(?:\([0-9]{3}\)|[0-9]{3})[ .-]?[0-9]{3}[ .-]?[0-9]{4}",
     r"\+[0-9]{1,3}[ .-]?(?:\([0-9]{1,4}\))?(?:[ .-]?[0-9]){7,12}",
     r"(?:1[ .-])?(?:\([0-9]{3}\) ?|[0-9]{3}[.-])[0-9]{3}[.-][0-9]{4}",
+    rf"(?=[0-9])(?<=\b{_PHONE_LABEL})[0-9]{{3}} ?[0-9]{{3}} ?[0-9]{{4}}",
 )
+_STREETS = "Avenue|Ave|Boulevard|Blvd|Drive|Lane|Road|Rd|Street|St"
+_HEX_PAIR = "[0-9A-Fa-f]{2}"
 _CARDS = ("[0-9]{15,16}", "[0-9]{4}(?:[ -][0-9]{4}){3}", "[0-9]{4}[ -][0-9]{6}[ -][0-9]{5}")
 # Per kind, a hint that a linear-time engine looks for first, and the pattern that then runs on the texts with a hint.
 _FORMS = {
@@ -42,21 +33,16 @@ _FORMS = {
     "iban": ("[A-Z]{2}[0-9]{2} ?[A-Z0-9]{4}", r"\b[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){3,7}(?: ?[A-Z0-9]{1,3})?\b"),
     "ipv4": (r"[0-9]\.[0-9]+\.[0-9]+\.[0-9]", rf"(?<!\w|[0-9]\.){_OCTET}(?:\.{_OCTET}){{3}}(?!\w|\.[0-9])"),
     "ipv6": (":[0-9A-Fa-f]*:", r"(?<![\w:])[0-9A-Fa-f]{4}(?::[0-9A-Fa-f]{0,4}){1,6}:[0-9A-Fa-f]{1,4}(?!\w|:\w)"),
-    "phone": (r"\+[0-9]|[0-9]{3}[.-][0-9]{4}", rf"(?<![\w+])(?:{'|'.join(_PHONES)})(?![0-9])"),
+    "mac": (f"(?:[:-]{_HEX_PAIR}){{5}}", rf"(?<![\w:-]){_HEX_PAIR}(?:[:-]{_HEX_PAIR}){{5}}(?![:-]?\w)"),
+    "phone": (
+        rf"(?:\+|{_PHONE_LABEL})[0-9]|[0-9]{{3}}[.-][0-9]{{4}}",
+        rf"(?<![\w+])(?:{'|'.join(_PHONES)})(?![0-9])",
+    ),
+    "street": (rf" (?:{_STREETS})\b", rf"{_ALONE}[1-9][0-9]{{0,4}}(?: \p{{Lu}}\p{{Ll}}++){{1,3}}(?= (?:{_STREETS})\b)"),
     "card": ("[0-9]{4}[ -]?[0-9]{4}", f"{_ALONE}(?:{'|'.join(_CARDS)}){_ENDS}"),
     "password": ("(?i)passw(?:or)?d", r"""(?i)passw(?:or)?d["']? ?[:=] ?["']?\K\w[\w!#$%&*+/.=?@^~-]{4,}\w"""),
     "ssn": ("[0-9]{3}-[0-9]{2}-[0-9]{4}", f"{_ALONE}[0-9]{{3}}-[0-9]{{2}}-[0-9]{{4}}{_ENDS}"),
 }
-_TITLE = r"(?:Mrs?|Ms|Miss|Dr|Prof|Herr|Frau|Mme|Mlle|Monsieur|Madame|Sra?|Señora?)\.? "
-_NAME = r"(?:Ma?c|O')?\p{Lu}\p{Ll}+(?:-\p{Lu}\p{Ll}+)?\b"
-
-
-class Mention(NamedTuple):
-    """A span of code points, end exclusive."""
-
-    start: int
-    end: int
-    kind: str
 
 
 def script_of(letter: str) -> str:
@@ -71,10 +57,9 @@ def iban_remainder(iban: str) -> int:
 
 @dataclass(frozen=True)
 class Detector:
-    """Finds e-mail and IP addresses, phone, card, account and social security numbers, passwords and names.
+    """Finds e-mail, network and street addresses, phone, card, account and insurance numbers, passwords and names.
 
-    A name is a known given name or a title, followed by a capitalised word. Its parts are then also found wherever
-    else that text has them, as they are or in capitals. `genders` has the gender of each known given name.
+    `genders` has the gender of each known given name.
     """
 
     genders: Mapping[str, str]
@@ -85,15 +70,12 @@ class Detector:
 
     def mentions(self, texts: pa.Array) -> Iterator[tuple[int, str, list[Mention]]]:
         """(place, text, mentions) for the texts that have any. Of overlapping ones, the first and longest counts."""
-        given = "|".join(map(regex.escape, self.genders))
-        person = rf"\b(?:(?:{_TITLE}){{0,3}}({given}) ({_NAME})|(?:{_TITLE}){{1,3}}+({_NAME}))"
+        names = NameFinder(self.genders)
+        searches = [(hint, partial(_forms, regex.compile(source), kind)) for kind, (hint, source) in _FORMS.items()]
         found: dict[int, list[Mention]] = {}
-        for kind, (hint, source) in {**_FORMS, "person": (rf"(?:{_TITLE}|(?:{given}) )\p{{Lu}}", person)}.items():
-            pattern = regex.compile(source)
+        for hint, search in [*searches, (names.hint, names.mentions)]:
             for place in pc.indices_nonzero(pc.match_substring_regex(texts, hint)).to_pylist():
-                text = texts[place].as_py()
-                matches = _names(text, pattern, self.genders) if kind == "person" else _forms(text, pattern, kind)
-                found.setdefault(place, []).extend(matches)
+                found.setdefault(place, []).extend(search(texts[place].as_py()))
         for place, candidates in sorted(found.items()):
             kept = []
             for mention in sorted(candidates, key=lambda each: (each.start, -each.end)):
@@ -103,8 +85,9 @@ class Detector:
                 yield place, texts[place].as_py(), kept
 
 
-def _forms(text: str, pattern: "regex.Pattern", kind: str) -> list[Mention]:
-    return [Mention(*match.span(), kind) for match in pattern.finditer(text) if _is_valid(kind, match[0])]
+def _forms(pattern: "regex.Pattern", kind: str, text: str) -> list[Mention]:
+    matches = pattern.finditer(text if text.isascii() else _UNSPACED.sub("\n", text))
+    return [Mention(*match.span(), kind) for match in matches if _is_valid(kind, match[0])]
 
 
 def _is_valid(kind: str, value: str) -> bool:
@@ -115,12 +98,3 @@ def _is_valid(kind: str, value: str) -> bool:
         except ValueError:
             return False
     return kind != "iban" or iban_remainder(value) == 1
-
-
-def _names(text: str, pattern: "regex.Pattern", given_names: Container[str]) -> list[Mention]:
-    kinds = {}
-    for match in pattern.finditer(text):
-        for name in filter(None, match.groups()):
-            kinds[name] = kinds[name.upper()] = "given_name" if name in given_names else "family_name"
-    words = regex.finditer(r"\b(?:O')?\p{Lu}\p{L}+(?:-\p{Lu}\p{L}+)?\b", text) if kinds else ()
-    return [Mention(*word.span(), kinds[word[0]]) for word in words if word[0] in kinds]

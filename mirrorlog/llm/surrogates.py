@@ -12,6 +12,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass, field
 from string import digits
 
+from mirrorlog.llm.person_names import ANY_GENDER, FAMILY_NAME, GIVEN_NAME, NAME_KINDS
 from mirrorlog.llm.pii_detection import Detector, iban_remainder, script_of
 
 # Consonants and vowels from which words are made, by script. Letters of other scripts are replaced by Latin ones.
@@ -27,6 +28,8 @@ _LETTERS = {
     "KATAKANA": ("カサタナハマヤラ", "キシチニミリコト"),
     "CJK": ("王李张刘陈杨黄赵", "伟芳敏静强磊军洋"),
 }
+# Scripts in which a letter is a whole syllable, so that names are short.
+_SYLLABIC = ("CJK", "HANGUL")
 # Endings that mark the gender of a name, by script. Family names in Latin script have none.
 _GIVEN_ENDINGS = {
     "LATIN": {"female": ("na", "lia", "ssa"), "male": ("n", "rt", "lo")},
@@ -60,21 +63,25 @@ class Surrogates:
     detector: Detector
 
     def digest(self, kind: str, value: str) -> bytes:
-        """Identifies the entity with this canonical value."""
-        return hmac.digest(self.key, f"{kind}:{value}".encode(), "sha256")[:16]
+        """Identifies the entity with this canonical value. A name is one entity, whichever part of a name it is."""
+        return hmac.digest(self.key, f"{'name' if kind in NAME_KINDS else kind}:{value}".encode(), "sha256")[:16]
 
-    def shape(self, kind: str, value: str) -> str:
+    def shape(self, kind: str, value: str, gender: str = ANY_GENDER) -> str:
         """What a surrogate shares with a canonical value.
 
-        For a name that is its script, gender and length. Otherwise it is `prefix|mask|suffix`, where the mask has '9'
-        for a digit and one letter for each script. A card's suffix says whether its check digit is wrong.
+        For a name that is its kind, script, gender and length. Otherwise it is `prefix|mask|suffix`, where the mask
+        has '9' for a digit, '1' for any digit but zero, and one letter for each script. A card's suffix says whether
+        its check digit is wrong.
         """
+        if kind in NAME_KINDS:
+            script = script_of(value[0])
+            if kind == FAMILY_NAME:
+                marked = (own for own, ends in _FAMILY_ENDINGS.get(script, {}).items() if value.endswith(ends))
+                gender = next(marked, ANY_GENDER)
+            return f"{kind} {script} {gender} {len(value)}"
         match kind:
-            case "given_name" | "family_name":
-                script = script_of(value[0])
-                marked = (gender for gender, ends in _FAMILY_ENDINGS.get(script, {}).items() if value.endswith(ends))
-                gender = self.detector.genders.get(value.title(), "") if kind == "given_name" else next(marked, "")
-                return f"{script} {gender} {len(value)}"
+            case "street":
+                return f"|1{_masked(value[1:])}|"
             case "email":
                 address, _, top_domain = value.rpartition(".")
                 return f"|{_masked(address)}|.{top_domain}"
@@ -90,8 +97,8 @@ class Surrogates:
     def candidate(self, kind: str, digest: bytes, shape: str, attempt: int) -> str:
         """An entity's surrogate number `attempt`, in canonical form."""
         extra = attempt // _ATTEMPTS_PER_LENGTH
-        if kind in ("given_name", "family_name"):
-            script, gender, length = shape.split(" ")
+        if kind in NAME_KINDS:
+            kind, script, gender, length = shape.split(" ")
             dice = _Dice(self.key, digest + attempt.to_bytes(4), int(length) + extra + 8)
             return self._name(kind, script, gender, int(length), attempt, dice)
         dice = _Dice(self.key, digest + attempt.to_bytes(4), len(shape) + extra)
@@ -101,6 +108,8 @@ class Surrogates:
                 return ".".join(str(dice.pick(_octets(len(octet), extra))) for octet in mask.split("."))
             case "ipv6":
                 return ":".join(f"{dice.pick(range(0x1000, 0x10000)):x}" for _ in range(8))
+            case "mac":
+                return bytes(dice.pick(range(256)) for _ in range(6)).hex()
             case "card":
                 body = prefix + _filled(mask, extra, dice)
                 return body + str((int(suffix) - _luhn_sum(body + "0")) % 10)
@@ -110,16 +119,16 @@ class Surrogates:
         return prefix + _filled(mask, extra, dice) + suffix
 
     def _name(self, kind: str, script: str, gender: str, length: int, attempt: int, dice: _Dice) -> str:
-        if kind == "given_name" and attempt < _LEXICON_ATTEMPTS:
+        if kind == GIVEN_NAME and attempt < _LEXICON_ATTEMPTS:
             known = [
                 name for name, own in self.detector.genders.items() if own == gender and script_of(name[0]) == script
             ]
             if known:
                 return dice.pick(known).lower()
-        endings = _GIVEN_ENDINGS if kind == "given_name" else _FAMILY_ENDINGS
+        endings = _GIVEN_ENDINGS if kind == GIVEN_NAME else _FAMILY_ENDINGS
         ending = dice.pick(endings.get(script, {}).get(gender, ("",)))
         consonants, vowels = _LETTERS.get(script, _LETTERS["LATIN"])
-        stem = max(4, length - len(ending)) + 2 * (attempt // _ATTEMPTS_PER_LENGTH)
+        stem = max(1 if script in _SYLLABIC else 4, length - len(ending)) + 2 * (attempt // _ATTEMPTS_PER_LENGTH)
         # The stem ends in a consonant before a vowel, and in a vowel before a consonant.
         stem += bool(ending) and stem % 2 != (ending[0] in vowels)
         return _filled(consonants[0] * stem, 0, dice) + ending
@@ -131,8 +140,8 @@ def canonical(kind: str, mention: str) -> str:
             number = re.sub("[^+0-9]", "", mention)
             # The forms that are detected without a country code are North American.
             return number if number.startswith("+") else "+1" + number[-10:]
-        case "card" | "iban" | "ssn":
-            return re.sub("[ -]", "", mention).lower()
+        case "card" | "iban" | "ssn" | "mac":
+            return re.sub("[ :-]", "", mention).lower()
         case "ipv4":
             return ".".join(str(int(octet)) for octet in mention.split("."))
         case "ipv6":
@@ -142,15 +151,15 @@ def canonical(kind: str, mention: str) -> str:
 
 def dressed(kind: str, surrogate: str, mention: str) -> str:
     """A canonical surrogate with the case and the punctuation of the mention that it replaces."""
-    if kind in ("phone", "card", "iban", "ssn"):
+    if kind in ("phone", "card", "iban", "ssn", "mac"):
         places = sum(map(str.isalnum, mention))
         omitted = len(canonical(kind, mention)) - places
-        characters = iter(surrogate[omitted:].upper())
+        characters = iter(surrogate[omitted:] if mention.islower() else surrogate[omitted:].upper())
         return "".join(next(characters) if each.isalnum() else each for each in mention) + "".join(characters)
     if mention.isupper():
         return surrogate.upper()
-    if kind in ("given_name", "family_name"):
-        return surrogate.capitalize()
+    if kind in (*NAME_KINDS, "street"):
+        return surrogate.title()
     capitals = {place for place, each in enumerate(mention) if each.isupper()}
     return "".join(each.upper() if place in capitals else each for place, each in enumerate(surrogate))
 
@@ -170,7 +179,7 @@ def _filled(mask: str, extra: int, dice: _Dice) -> str:
     def fill(place: int, character: str) -> str:
         if character.isalpha():
             return dice.pick(_LETTERS[script_of(character)][place % 2])
-        return dice.pick(digits) if character == "9" else character
+        return dice.pick(digits[character == "1" :]) if character.isdigit() else character
 
     first = mask[0] if mask[0].isalnum() else "b"
     return "".join(fill(place, character) for place, character in enumerate(first * extra + mask))

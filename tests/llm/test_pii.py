@@ -8,8 +8,9 @@ from pathlib import Path
 import pyarrow as pa
 import pytest
 
+from mirrorlog.llm.person_names import GIVEN_NAMES
 from mirrorlog.llm.pii import replace_personal_data
-from mirrorlog.llm.pii_detection import GIVEN_NAMES, Detector, iban_remainder, script_of
+from mirrorlog.llm.pii_detection import Detector, iban_remainder, script_of
 from tests.comparing import assert_rows
 from tests.llm.building import ODD_ROWS, assert_passed_through, corpus, with_clashing_columns
 
@@ -53,9 +54,12 @@ def test_each_kind_is_replaced_in_its_own_format(spark):
         ("card", "4111111111111112"),
         ("password", "Made-up_99"),
         ("ssn", "000-12-3456"),
+        ("phone", "202 555 0102"),
+        ("street", "120 Old Madeup"),
         ("iban", "GB82 WEST 1234 5698 7654 32"),
     ]
-    (found,) = replacements(spark, ["😀 " + "!! and (".join(f"{kind}: {value}" for kind, value in mentions) + "."])
+    text = "😀 " + "!! and (".join(f"{kind}: {value}" for kind, value in mentions) + "."
+    (found,) = replacements(spark, [text.replace("Old Madeup", "Old Madeup Street")])
     assert [(kind, old) for kind, old, _ in found] == mentions
     assert all(new != old and shape(new) == shape(old) for _, old, new in found)
     new = [surrogate for _, _, surrogate in found]
@@ -91,6 +95,52 @@ def test_names_keep_gender_and_script(spark):
     assert not found[4][1][2].endswith("ς") and found[5][1][2].endswith("ς")
 
 
+@pytest.mark.parametrize(
+    ("text", "expected"),
+    [
+        ("Mrs. Ottilie Madeup wrote. Madeup left.", "Mrs. _ _ wrote. _ left."),
+        ("Mary Jane Madeup and John F. Unreal", "_ _ _ and _ F. _"),
+        ("Hans van der Madeup, María Falsa Inventada", "_ van der _, _ _ _"),
+        ("Anna-Lotte Madeup-Unreal, Dr. J. O'Fake, Mr McFake", "_-_ _-_, Dr. J. O'_, Mr Mc_"),
+        ("我见过王虚构先生。王虚构和李女士", "我见过_先生。_和_女士"),
+        ("架空さんとお客様、皆さん", "_さんとお客様、皆さん"),
+        ("김가상 씨는 김가상의 아저씨", "_ 씨는 _의 아저씨"),
+        ("قال السيد فلان", "قال السيد _"),
+        ("联系made.up@example.com谢谢，电话+1 202 555 0100", "联系_谢谢，电话_"),
+        ("Paul de la casa. Main Street has 202 555 0100 bricks.",) * 2,
+    ],
+)
+def test_every_part_of_a_mention_is_found_and_nothing_around_it(text, expected):
+    for _, _, mentions in Detector.with_names().mentions(pa.array([text])):
+        for mention in reversed(mentions):
+            text = f"{text[: mention.start]}_{text[mention.end :]}"
+    assert text == expected
+
+
+def test_an_empty_lexicon_leaves_only_titles_to_go_by():
+    ((_, text, mentions),) = Detector.with_names({}).mentions(pa.array(["the Mary Madeup met Mr Unreal"]))
+    assert [text[mention.start : mention.end] for mention in mentions] == ["Unreal"]
+
+
+def test_names_without_capitals_keep_script_and_length(spark):
+    found = [mention for own in replacements(spark, ["王虚构先生", "김가상 씨", "السيد فلان"]) for mention in own]
+    assert len(found) == 3 and all(new != old and shape(new) == shape(old) for _, old, new in found)
+
+
+def test_a_hardware_address_is_one_entity_in_any_spelling(spark):
+    (((_, old, lower), (_, _, upper)),) = replacements(spark, ["00:00:5e:00:53:af or 00-00-5E-00-53-AF"])
+    assert lower != old and re.fullmatch("([0-9a-f]{2}:){5}[0-9a-f]{2}", lower)
+    assert upper == lower.upper().replace(":", "-")
+
+
+def test_an_unknown_name_has_one_surrogate_of_the_gender_that_most_texts_imply(either):
+    untold = [f"Dr. Ottilie Madeup, page {page}" for page in range(3)]
+    texts = [*untold, "Mrs Ottilie", "Mrs Ottilie Madeup", "Frau Dr. Ottilie Madeup", *["Mr Ottilie Madeup"] * 5]
+    *women, man = replacements(either, [*texts, "Herr Ottokar Madeup"])
+    (surrogate,) = {found[0][2] for found in women}
+    assert surrogate in GIVEN_NAMES["female"] and man[0][2] in GIVEN_NAMES["male"]
+
+
 def test_a_crowded_format_still_gives_distinct_surrogates_that_are_no_real_value(either):
     addresses = [".".join(f"{number:04d}") for number in range(0, 10_000, 4)]
     texts = [" ".join([addresses[0], *addresses[start::50]]) for start in range(50)]
@@ -106,10 +156,10 @@ def test_names_are_invented_once_the_lexicon_is_used_up(spark):
     assert len(new) == len(names) and not new & set(names) and all(name[-1] in "aаяηα" for name in new)
 
 
-@pytest.mark.parametrize("unit", ["a", "a.", "a@", "1.", "+1", "Aa-", "abcd:"])
+@pytest.mark.parametrize("unit", ["a", "a.", "a@", "1.", "+1", "Aa-", "abcd:", "ab:", "Mr ", "A. ", "1 Aa ", "王"])
 def test_detection_takes_linear_time_on_endless_almost_matches(unit):
     began = time.process_time()
-    list(Detector.with_names().mentions(pa.array([f"Mr X 1.2.3.4 x@{unit * 200_000}"])))
+    list(Detector.with_names().mentions(pa.array([f"Mr X St 王王先生 1.2.3.4 x@{unit * 200_000}"])))
     assert time.process_time() - began < 5
 
 
