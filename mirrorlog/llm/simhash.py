@@ -5,8 +5,7 @@ A crowded bucket is split by a new ring over the bits that it leaves open, so ev
 lost. A bucket yields a spanning forest instead of its pairs, and the forests are joined into components.
 """
 
-import math
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from itertools import repeat
 
 import numpy as np
@@ -28,7 +27,7 @@ MOST_BITS = 2
 
 _SEED = 42
 _SHINGLES_AT_ONCE = 1 << 15
-# A task shortens this many links at a time before components are searched across tasks.
+# A task shortens this many of its own links at a time before components are searched across tasks.
 _LINKS_AT_ONCE = 1 << 20
 
 
@@ -98,8 +97,8 @@ def drop_near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, mo
 def hamming_components(distinct: DataFrame, most_bits: int, bucket_size: int) -> DataFrame:
     """Each `fingerprint` of a saved table that is linked to another, with a number that names its `component`."""
     scratch = Scratch(distinct.sparkSession)
-    links = scratch.save(_forests(*_buckets(distinct, most_bits, bucket_size, scratch), most_bits))
-    return component_leaders(_shortened(links), scratch).selectExpr("node AS fingerprint", "leader AS component")
+    links = _forests(*_buckets(distinct, most_bits, bucket_size, scratch), most_bits)
+    return component_leaders(links, scratch).selectExpr("node AS fingerprint", "leader AS component")
 
 
 def _buckets(distinct: DataFrame, distance: int, bucket_size: int, scratch: Scratch) -> tuple[DataFrame, list[Chain]]:
@@ -137,39 +136,37 @@ def _ring_of_mask(rings: dict[int, list[tuple[int, Chain]]]) -> Column:
 
 
 def _forests(buckets: DataFrame, all_chains: Sequence[Chain], distance: int) -> DataFrame:
-    def forests(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Links (`src`, `dst`) that connect what the close pairs of each bucket connect, made where the buckets lie."""
+
+    def links(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
         for batch in batches:
             numbers = batch["chain"].to_numpy()
             for number in np.unique(numbers):
                 members = batch["members"].filter(numbers == number)
                 nodes, sizes = members.flatten().to_numpy(), members.value_lengths().to_numpy()
-                roots = np.arange(len(nodes))
-                for pairs in close_pairs(nodes.view(np.uint64), sizes, all_chains[number], distance):
-                    unite(roots, pairs)
-                yield _edges_to_roots(nodes, roots)
-
-    return buckets.select("chain", "members").mapInArrow(forests, "src long, dst long")
+                yield _stars(nodes, close_pairs(nodes.view(np.uint64), sizes, all_chains[number], distance))
 
+    def forests(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return (pa.record_batch(list(ends), ["src", "dst"]) for ends in shortened_links(links(batches)))
 
-def _shortened(links: DataFrame) -> DataFrame:
-    """Replace each batch of links by stars that connect the same nodes, which saves passes over all of them."""
+    return buckets.select("chain", "members").mapInArrow(forests, "src long, dst long")
 
-    def stars(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        while True:
-            taken, count = [], 0
-            while count < _LINKS_AT_ONCE and (batch := next(batches, None)) is not None:
-                taken.append(np.stack([batch["src"].to_numpy(), batch["dst"].to_numpy()]))
-                count += len(batch)
-            if not taken:
-                return
-            nodes, places = np.unique(np.hstack(taken), return_inverse=True)
-            roots = np.arange(len(nodes))
-            unite(roots, places.reshape(2, -1))
-            yield _edges_to_roots(nodes, roots)
 
-    return links.coalesce(max(1, math.ceil(links.count() / _LINKS_AT_ONCE))).mapInArrow(stars, links.schema)
+def shortened_links(links: Iterator[np.ndarray], at_once: int = _LINKS_AT_ONCE) -> Iterator[np.ndarray]:
+    """Replace about `at_once` links at a time by stars that connect the same nodes, which saves later passes."""
+    for first in links:
+        taken, count = [first], first.shape[1]
+        while count < at_once and (more := next(links, None)) is not None:
+            taken.append(more)
+            count += more.shape[1]
+        nodes, places = np.unique(np.hstack(taken), return_inverse=True)
+        yield _stars(nodes, [places.reshape(2, -1)])
 
 
-def _edges_to_roots(nodes: np.ndarray, roots: np.ndarray) -> pa.RecordBatch:
+def _stars(nodes: np.ndarray, batches_of_pairs: Iterable[np.ndarray]) -> np.ndarray:
+    """Two rows: each node that the pairs of places connect with an earlier one, and the earliest such node."""
+    roots = np.arange(len(nodes))
+    for pairs in batches_of_pairs:
+        unite(roots, pairs)
     attached = roots != np.arange(len(nodes))
-    return pa.record_batch([nodes[attached], nodes[roots[attached]]], ["src", "dst"])
+    return np.stack([nodes[attached], nodes[roots[attached]]])

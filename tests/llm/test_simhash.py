@@ -5,7 +5,7 @@ import numpy as np
 import pytest
 
 from mirrorlog.llm.pigeonring import chains, close_pairs
-from mirrorlog.llm.simhash import drop_near_duplicates, hamming_components, near_duplicates
+from mirrorlog.llm.simhash import drop_near_duplicates, hamming_components, near_duplicates, shortened_links
 from mirrorlog.session import small_frame
 from tests.comparing import assert_rows
 from tests.llm import brute_force
@@ -51,6 +51,12 @@ def test_components_match_all_pairs_however_crowded_the_buckets(either, distance
     assert {each: least[labels.get(each, each)] for each in prints} == brute_force.components(prints, distance)
 
 
+def test_links_become_stars_a_bounded_number_at_a_time():
+    path = [np.array([[node + 1], [node]]) for node in range(6)]
+    stars = shortened_links(iter([*path, np.empty((2, 0), np.int64)]), at_once=3)
+    assert [star.tolist() for star in stars] == [[[1, 2, 3], [0, 0, 0]], [[4, 5, 6], [3, 3, 3]], [[], []]]
+
+
 def test_odd_rows_and_a_crowd_of_copies_match_brute_force(either):
     copies = [(key, "Two  WORDS" if key % 2 else "two words") for key in range(300, 360)]
     rows = [*ODD_ROWS, *near_copies(80), *copies, (400, "a b c d"), (401, "É"), (402, "é")]
