@@ -40,7 +40,8 @@ def _stream(arguments: argparse.Namespace) -> None:
     deployment, spark = Deployment.load(arguments.config), build_session()
     warehouse, connect = deployment.open_warehouse(spark), partial(deployment.connect, spark)
     specs = [spec for spec in deployment.specs if spec.is_due(arguments.connection)]
-    streams = [TableStream(connect(spec.connection_id), warehouse, spec, arguments.batch_bytes) for spec in specs]
+    limits = {"batch_bytes": arguments.batch_bytes, "keep_versions": arguments.keep_versions}
+    streams = [TableStream(connect(spec.connection_id), warehouse, spec, **limits) for spec in specs]
     follow_tables(streams, arguments.interval)
 
 
@@ -108,6 +109,7 @@ def _parser() -> argparse.ArgumentParser:
     stream.add_argument("--connection", help="follow only the tables of this connection")
     stream.add_argument("--interval", help="such as '1 minute'; without it, stop when no files are waiting")
     stream.add_argument("--batch-bytes", type=int, help="work off a backlog this many bytes of files at a time")
+    stream.add_argument("--keep-versions", type=int, help="delete files of this run that only older versions need")
     stream.set_defaults(command=_stream)
 
     one_table = argparse.ArgumentParser(add_help=False)

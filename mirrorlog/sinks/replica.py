@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from mirrorlog.functions.columns import quote_all, resolve_columns
 from mirrorlog.functions.envelope import SYNC_DATE, is_delete, is_live, payload_columns
-from mirrorlog.operators.drift import ABSENT
+from mirrorlog.operators.drift import ABSENT, carry_forward
+from mirrorlog.operators.latest import latest_per_key
 from mirrorlog.operators.merge import apply_winners, conform_batch, merge_newer, winning_changes
 from mirrorlog.operators.normalise import with_sync_date
 from mirrorlog.operators.scratch import computed_once
@@ -103,10 +104,18 @@ class GuardedReplica:
             batch = conform_batch(batch, self.table.version().schema, allow_new_columns)
         keys = resolve_columns(self._keys, payload_columns(batch))
 
-        def merged(stored: DataFrame) -> DataFrame:
-            return merge_newer(stored.drop(ABSENT), batch, keys, self._tie_breakers)
+        def commit(changes: DataFrame) -> None:
+            def merged(stored: DataFrame) -> DataFrame:
+                return merge_newer(stored.drop(ABSENT), changes, keys, self._tie_breakers)
 
-        self.table.merge(batch, keys, merged, marks=marks)
+            self.table.merge(changes, keys, merged, marks=marks)
+
+        if self.table.is_large():
+            # The search and the joins of the merge all read the same winners.
+            with computed_once(latest_per_key(carry_forward(batch, keys), keys, self._tie_breakers)) as winners:
+                commit(winners)
+        else:
+            commit(batch)
 
     def forget_deletes(self) -> None:
         """Drop the hidden rows. Call it only once nothing older than them can arrive any more."""

@@ -86,6 +86,10 @@ class Table:
     def exists(self) -> bool:
         return self._versions.last_number() > 0
 
+    def is_large(self) -> bool:
+        """Whether a merge searches for the affected files, and so reads its rows several times."""
+        return not self._is_small(self.version().file_sizes)
+
     def mark(self, name: str) -> Any:
         return self.version().marks.get(name)
 
@@ -182,7 +186,8 @@ class Table:
 
     def superseded_files(self, keep_versions: int = 2) -> list[str]:
         """The paths of the data files that neither the last `keep_versions` nor a running write need."""
-        return [f"{self._data.path}/{name}" for name in sorted(self._superseded(keep_versions))]
+        names = self._superseded(self._list(f"{WRITE}=*"), keep_versions)
+        return [f"{self._data.path}/{name}" for name in sorted(names)]
 
     def announce(self) -> None:
         """Call `on_commit` for the current version. A writer that starts up makes good a call that never happened."""
@@ -198,9 +203,10 @@ class Table:
     def retire(self, keep_versions: int = 2) -> int:
         """Delete the superseded files that were written through this object, and return their number.
 
-        Files of earlier runs are never deleted here; hand `superseded_files` to the storage's own clean-up.
+        Files of earlier runs are never deleted here; hand `superseded_files` to the storage's own clean-up. No folder
+        is listed, so a stream can call this after every batch.
         """
-        retired = self._superseded(keep_versions) & self._own_files
+        retired = self._superseded(self._own_files, keep_versions)
         for name in retired:
             self._data.remove_file(name)
         self._own_files -= retired
@@ -210,14 +216,12 @@ class Table:
         record = json.loads(self._versions.read(number))
         return Version(number, StructType.fromJson(record["schema"]), record["files"], record["marks"])
 
-    def _superseded(self, keep_versions: int) -> set[str]:
+    def _superseded(self, names: Collection[str], keep_versions: int) -> set[str]:
+        """A file never returns to the table, so the oldest version to keep decides on all written up to it."""
         if keep_versions < 1:
             raise ValueError("the current version must be kept")
-        last = self._versions.last_number()
-        names = {name for name in self._list(f"{WRITE}=*") if _version_of(name) <= last}
-        for number in range(max(1, last - keep_versions + 1), last + 1):
-            names -= self.version(number).file_sizes.keys()
-        return names
+        oldest = self.version(max(0, self._versions.last_number() - keep_versions + 1))
+        return {name for name in names if _version_of(name) <= oldest.number} - oldest.file_sizes.keys()
 
     def _is_small(self, file_sizes: Mapping[str, int]) -> bool:
         return sum(file_sizes.values()) <= SMALL_TABLE_BYTES.get(self.spark)

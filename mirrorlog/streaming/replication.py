@@ -21,10 +21,12 @@ class ReplicaSink:
     """Merges each batch of raw or normalised changes into a replica.
 
     A stream's schema is fixed when it starts, so a batch that names its feed files is read from them again.
+    With `keep_versions`, the files that this sink wrote are deleted once none of the last so many versions needs them.
     """
 
     replica: GuardedReplica
     allow_new_columns: bool = False
+    keep_versions: int | None = None
 
     def __call__(self, batch: DataFrame, batch_id: str) -> None:
         if self.replica.table.has_batch(batch_id):
@@ -33,6 +35,8 @@ class ReplicaSink:
         if changes is not None:
             stamped = with_sync_time(normalise(changes))
             self.replica.merge(stamped, {BATCH: batch_id}, allow_new_columns=self.allow_new_columns)
+            if self.keep_versions is not None:
+                self.replica.table.retire(self.keep_versions)
 
 
 @dataclass(frozen=True)

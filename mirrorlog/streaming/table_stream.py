@@ -25,13 +25,22 @@ logger = logging.getLogger(__name__)
 class TableStream:
     """Keeps a full copy of the table of `spec` current from feed files, which may land late or twice.
 
-    A backlog is worked off about `batch_bytes` of files at a time, by default all at once.
+    A backlog is worked off about `batch_bytes` of files at a time, by default all at once. Each batch commits a
+    version. With `keep_versions`, the stream deletes those of its own files that only older versions need, so readers
+    must finish within that many batches. By default nothing is deleted.
     """
 
     def __init__(
-        self, source: ChangeSource, warehouse: Warehouse, spec: TableSpec, batch_bytes: int | None = None
+        self,
+        source: ChangeSource,
+        warehouse: Warehouse,
+        spec: TableSpec,
+        batch_bytes: int | None = None,
+        keep_versions: int | None = None,
     ) -> None:
         spec.check()
+        if keep_versions is not None and keep_versions < 2:
+            raise ConfigurationError("a stream keeps two versions at least, or each batch would break its readers")
         if not isinstance(source, ParquetSource):
             raise ConfigurationError(f"connection {spec.connection_id!r} has no files to follow")
         if not spec.is_full_copy or spec.shared_format:
@@ -41,6 +50,7 @@ class TableStream:
         self.replica = GuardedReplica(warehouse.guarded_replica(*spec.target), self.keys)
         self._source = source
         self._batch_bytes = batch_bytes
+        self._keep_versions = keep_versions
         self._checkpoint = warehouse.checkpoint(spec.connection_id, *spec.target)
 
     def start(self, interval: str | None = None) -> StreamingQuery:
@@ -49,7 +59,7 @@ class TableStream:
         if not self.replica.table.exists():
             self.replica.create(with_sync_time(normalise_snapshot(self._source.snapshot(table))))
         self.replica.table.announce()
-        sink = ReplicaSink(self.replica, self.spec.allow_new_columns)
+        sink = ReplicaSink(self.replica, self.spec.allow_new_columns, self._keep_versions)
         files = self._source.stream_changes(table, self._batch_bytes).select(FEED_FILE)
         return start_stream(files, sink, self._checkpoint, interval)
 

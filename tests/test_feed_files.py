@@ -9,6 +9,7 @@ from mirrorlog.errors import ConfigurationError, MirrorlogError, SchemaMismatchE
 from mirrorlog.functions.positions import ZERO, format_position
 from mirrorlog.plans.derived import VersionHistory
 from mirrorlog.session import small_frame
+from mirrorlog.sinks.table import Table
 from mirrorlog.sources.parquet import append_to_feed
 from tests.building import PAYLOAD, SimulatedCrash, crash, raw_feed
 from tests.comparing import assert_rows
@@ -141,6 +142,35 @@ def test_a_stream_works_off_a_backlog_in_batches_of_bounded_size(spark, tmp_path
     assert_rows(table.keeper.replica.read().select("id", "v"), [(1, "4"), (2, "old")])
 
 
+def test_a_stream_deletes_its_own_superseded_files_and_no_others(spark, tmp_path):
+    table = Extracted(spark, tmp_path, "streamed")
+    stored = table.keeper.replica.table
+    earlier = set(tmp_path.glob("warehouse/**/part-*"))
+    for lsn in (2, 3, 4, 5):
+        table.land(PAYLOAD, (lsn, 1, 4, 1, str(lsn)))
+    with pytest.raises(ConfigurationError, match="two versions"):
+        TableStream(table.source, table.warehouse, SPEC, keep_versions=1)
+    follow_tables([TableStream(table.source, table.warehouse, SPEC, batch_bytes=1, keep_versions=2)])
+
+    assert all(path.exists() for path in earlier) and len(stored.superseded_files()) == len(earlier) > 0
+    assert_rows(stored.read().select("id", "v"), [(1, "5"), (2, "old")])
+    assert_rows(stored.read(stored.version().number - 1).select("id", "v"), [(1, "4"), (2, "old")])
+
+
+def test_a_large_streamed_replica_reduces_mixed_layouts_before_its_search(strained, tmp_path, monkeypatch):
+    table, searched, merge = Extracted(strained, tmp_path, "streamed"), [], Table.merge
+
+    def watched(self, rows, *arguments, **options):
+        searched.append(rows.count())
+        merge(self, rows, *arguments, **options)
+
+    monkeypatch.setattr(Table, "merge", watched)
+    table.land(NARROWER, (5, 1, 4, 1), (5, 2, 4, 2), (5, 3, 4, 3))
+    table.land(PAYLOAD, (3, 1, 4, 2, None), (3, 2, 2, 3, "b"))
+    assert_rows(table.sync().select("id", "v"), [(1, "a"), (2, None), (3, "b")])
+    assert searched == [3]
+
+
 @pytest.mark.parametrize("way", ["unstaged", "streamed"])
 def test_a_column_by_which_the_feed_is_partitioned_is_not_taken_for_missing(spark, tmp_path, way):
     table = Extracted(spark, tmp_path, way)
