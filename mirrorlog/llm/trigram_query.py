@@ -47,7 +47,8 @@ _Known = set[str] | Query
 def trigram_query(pattern: str) -> Query:
     """The condition for a Java pattern, or `ANY_TEXT` if it has no mandatory trigram or syntax that Python lacks."""
     # Nested classes, class intersections, \v and free spacing parse in both dialects, but mean different things.
-    if re.search(r"\[(?:\\.|[^\]\\])*(?:\[|&&)|\\[v0]|\(\?\w*x", pattern):
+    # With Unicode case folding, an ASCII letter also matches letters that the index does not fold to it.
+    if re.search(r"\[(?:\\.|[^\]\\])*(?:\[|&&)|\\[v0]|\(\?\w*[xu]", pattern):
         return ANY_TEXT
     try:
         return _as_query(_sequence(_parser.parse(pattern)))
