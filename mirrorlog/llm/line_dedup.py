@@ -30,8 +30,9 @@ from mirrorlog.llm.corpus import (
 from mirrorlog.operators.scratch import Scratch
 from mirrorlog.operators.skew import HotKeys, salted_join
 
-LEAST_WORDS = 50
-LEAST_LINES = 5
+# Well below the passages of 50 words that matter: one that starts and ends inside lines repeats only its inner lines.
+LEAST_WORDS = 20
+LEAST_LINES = 2
 
 # `before` and `after` are the hashes of the lines around the fingerprint, nearest first, as far as its windows reach.
 _FINGERPRINTS = (

@@ -87,7 +87,7 @@ def test_benchmark_overlap(spark, medium_dir, docs):
 
 
 def test_deduplicated_lines(spark, medium_dir, docs):
-    expected = brute_force.without_repeated_runs(docs, least_words=50, least_lines=5)
+    expected = brute_force.without_repeated_runs(docs, least_words=20, least_lines=2)
     assert_rows(jobs.deduplicated_lines(spark, medium_dir).select("doc_id", "text"), expected)
     assert expected != sorted(docs)
 
