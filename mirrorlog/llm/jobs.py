@@ -133,13 +133,9 @@ def pseudonymised_texts(spark: SparkSession, data_dir: str) -> DataFrame:
 def shard_manifest(spark: SparkSession, data_dir: str, shards: int = 24) -> DataFrame:
     """Place every document in one of `shards` of nearly equal bytes, mixing sources and keeping copies close."""
     data = whole_text().cast("binary")
-    records = read_table(spark, data_dir, "documents").select(
-        "doc_id",
-        (F.length(data).cast("long") + _RECORD_HEADER_BYTES).alias("size"),
-        F.crc32(data).alias("text_crc32"),
-        F.hex(F.xxhash64(data)).alias("text_hash"),
-    )
-    return assign_shards(records, shards, F.col("text_hash"), F.col("size")).selectExpr(
+    size = F.length(data).cast("long") + _RECORD_HEADER_BYTES
+    placed = assign_shards(read_table(spark, data_dir, "documents"), shards, F.hex(F.xxhash64(data)), size)
+    return placed.withColumns({"size": size, "text_crc32": F.crc32(data)}).selectExpr(
         "doc_id", "size", "text_crc32", "'bytes' AS law", "shard", "slot", "int(NULL) AS grown_shard"
     )
 

@@ -8,6 +8,7 @@ from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from mirrorlog.llm import jobs
@@ -122,6 +123,17 @@ def test_shard_manifest(spark, large_dir):
     assert all(abs(size - mean) <= max(largest, mean / 32) for size in sizes.values())
 
 
+def test_shard_manifest_describes_the_texts_that_were_placed(spark, medium_dir, docs, monkeypatch):
+    assign_shards = jobs.assign_shards
+    # A made-up change to the placed texts, which shows in the manifest only if that is derived from them.
+    monkeypatch.setattr(
+        jobs, "assign_shards", lambda *given: assign_shards(*given).withColumn("text", F.concat("text", F.lit("!")))
+    )
+    encoded = [(key, f"{text}!".encode()) for key, text in docs]
+    manifest = jobs.shard_manifest(spark, medium_dir).select("doc_id", "size", "text_crc32")
+    assert_rows(manifest, [(key, len(data) + 8, zlib.crc32(data)) for key, data in encoded])
+
+
 def test_near_duplicate_groups(spark, medium_dir, docs):
     assert_rows(jobs.near_duplicate_groups(spark, medium_dir), brute_force.near_duplicate_groups(docs))
 
