@@ -3,17 +3,24 @@
 import heapq
 import json
 from collections.abc import Mapping, Sequence
+from functools import cached_property
+from itertools import pairwise
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from mirrorlog.llm.arrays import utf8_bytes
+from mirrorlog.llm.arrays import offsets_of, utf8_bytes
 
-# Merging side by side takes one pass per merge, so a longer fragment is merged alone, with a heap.
-_LONGEST_SIDE_BY_SIDE = 48
+# Fragments are merged side by side in the least of these widths that holds them. That takes one pass per merge, so
+# a longer fragment is merged alone, with a heap.
+_WIDTHS = (8, 12, 20, 48)
+_PLACE_BITS = 6
 _ID_BITS = 32
+# The size of the hash table of pairs, and the odd number nearest to 2**64 over the golden ratio.
+_SLOT_BITS = 18
+_SCATTER = np.uint64(0x9E3779B97F4A7C15)
 
 
 class Vocabulary:
@@ -32,11 +39,19 @@ class Vocabulary:
         self._byte_ids = np.array([ids[bytes([byte])] for byte in range(256)], np.int32)
         self._no_merge = len(merges)
         self._merged_ids = np.array([ids[left + right] for left, right in merges], np.int32)
-        ranks = {ids[left] << _ID_BITS | ids[right]: rank for rank, (left, right) in enumerate(merges)}
-        ranks[np.iinfo(np.int64).max] = self._no_merge
-        self._pairs = np.array(sorted(ranks))
-        self._ranks = np.array([ranks[pair] for pair in sorted(ranks)], np.int32)
-        self._byte_ranks = self._rank(self._byte_ids[:, None], self._byte_ids[None, :])
+        self._part_lengths = np.array([[len(merge[side]) for merge in merges] for side in (0, 1)], np.int32)
+        # By rank, and then a number above every pair.
+        pairs = [ids[left] << _ID_BITS | ids[right] for left, right in merges]
+        self._pairs = np.array([*pairs, np.iinfo(np.int64).max])
+        ranks = {pair: rank for rank, pair in enumerate(self._pairs.tolist())}
+        self._sorted_pairs = np.array(sorted(ranks))
+        self._sorted_ranks = np.array([ranks[pair] for pair in sorted(ranks)], np.int32)
+        # A slot holds the lowest rank of its pairs, which is the most frequent. The others have to be searched for.
+        slots = _slots(self._sorted_pairs)
+        self._slot_ranks = np.full(1 << _SLOT_BITS, self._no_merge, np.int32)
+        np.minimum.at(self._slot_ranks, slots, self._sorted_ranks)
+        self._crowded = np.bincount(slots, minlength=1 << _SLOT_BITS) > 1
+        self._byte_ranks = self._rank(np.repeat(self._byte_ids, 256), np.tile(self._byte_ids, 256))
 
     @classmethod
     def from_file(cls, path: str | Path) -> "Vocabulary":
@@ -65,59 +80,73 @@ class Vocabulary:
         data, offsets = utf8_bytes(fragments)
         lengths = np.diff(offsets)
         is_special = pc.is_in(fragments, pa.array(self.specials, pa.binary())).to_numpy(zero_copy_only=False)
-        alone = np.flatnonzero(is_special | (lengths > _LONGEST_SIDE_BY_SIDE))
+        alone = np.flatnonzero(is_special | (lengths > _WIDTHS[-1]))
         lengths[alone] = 0
         owners, lists = [alone], [pa.array(self._merge_alone(fragments.take(alone).to_pylist()), pa.list_(pa.int32()))]
-
-        # All fragments with equally many symbols form one matrix. A pass takes it to the next width down.
-        widest = int(lengths.max(initial=0))
-        rows, ids, ranks = np.empty(0, np.int64), np.empty((0, widest), np.int32), np.empty((0, widest), np.int32)
-        for width in range(widest, 0, -1):
-            entering = np.flatnonzero(lengths == width)
-            raw = data[offsets[entering, None] + np.arange(width)]
-            raw_ranks = np.full(raw.shape, self._no_merge, np.int32)
-            raw_ranks[:, :-1] = self._byte_ranks[raw[:, :-1], raw[:, 1:]]
-            rows = np.append(rows, entering)
-            ids, ranks = np.vstack([ids, self._byte_ids[raw]]), np.vstack([ranks, raw_ranks])
-            best = ranks.argmin(axis=1)
-            done = ranks[np.arange(len(rows)), best] == self._no_merge
-            owners.append(rows[done])
-            lists.append(pa.ListArray.from_arrays(np.arange(done.sum() + 1) * width, ids[done].ravel()))
-            rows = rows[~done]
-            ids, ranks = self._merge_at(ids[~done], ranks[~done], best[~done])
-        return pa.concat_arrays(lists).take(np.argsort(np.concatenate(owners)))
+        for narrower, width in pairwise((0, *_WIDTHS)):
+            members = np.flatnonzero((lengths > narrower) & (lengths <= width))
+            raw = data.take(offsets[members] + np.arange(width)[:, None], mode="clip")
+            owners.append(members)
+            lists.append(self._merge_side_by_side(raw, lengths[members]))
+        places = np.empty(len(fragments), np.int64)
+        places[np.concatenate(owners)] = np.arange(len(fragments))
+        return pa.concat_arrays(lists).take(places)
 
     def _rank(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         pairs = left.astype(np.int64) << _ID_BITS | right
-        found = np.searchsorted(self._pairs, pairs)
-        return np.where(self._pairs[found] == pairs, self._ranks[found], self._no_merge)
-
-    def _merge_at(self, ids: np.ndarray, ranks: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Merge one pair in each row. `ranks` has the rank of each symbol's pair with its right neighbour."""
-        rows = np.arange(len(ids))
-        merged = self._merged_ids[ranks[rows, at]]
-        stays = np.arange(ids.shape[1] - 1) < at[:, None]
-        ids, ranks = np.where(stays, ids[:, :-1], ids[:, 1:]), np.where(stays, ranks[:, :-1], ranks[:, 1:])
-        ids[rows, at] = merged
-        for left in (at - 1, at):
-            inside = (left >= 0) & (left < ids.shape[1] - 1)
-            row, column = rows[inside], left[inside]
-            ranks[row, column] = self._rank(ids[row, column], ids[row, column + 1])
-        return ids, ranks
+        slots = _slots(pairs)
+        ranks = self._slot_ranks.take(slots)
+        missed = np.flatnonzero(self._pairs.take(ranks) != pairs)
+        ranks[missed] = self._no_merge
+        unsure = missed[self._crowded.take(slots.take(missed))]
+        found = np.searchsorted(self._sorted_pairs, pairs[unsure])
+        ranks[unsure] = np.where(self._sorted_pairs[found] == pairs[unsure], self._sorted_ranks[found], self._no_merge)
+        return ranks
+
+    def _merge_side_by_side(self, raw: np.ndarray, lengths: np.ndarray) -> pa.Array:
+        """The ids for each column of `raw`, whose first `lengths` bytes are a fragment.
+
+        Symbols never move, so a merge writes a few cells whatever the width. `ids` has a symbol's id at its first and
+        last byte, and -1 around the fragment. `joints` has, at its first byte, the rank of its pair with the symbol
+        before it and then that byte's place, so the least of a column is the fragment's next merge.
+        """
+        width, count = raw.shape
+        places = np.arange(width + 2, dtype=np.int32)[:, None]
+        begins = (places > 0) & (places <= lengths.astype(np.int32))
+        settled = self._no_merge << _PLACE_BITS
+        ids, joints = np.empty(begins.shape, np.int32), np.empty(begins.shape, np.int32)
+        ids[1:-1] = self._byte_ids.take(raw)
+        joints[2:-1] = self._byte_ranks.take(raw[:-1].astype(np.uint16) << 8 | raw[1:]) << _PLACE_BITS | places[2:-1]
+        ids, joints = np.where(begins, ids, -1), np.where(begins, joints, settled)
+        joints[1] = settled
+
+        id_cells, joint_cells, begin_cells = ids.ravel(), joints.ravel(), begins.ravel()
+        while len(columns := np.flatnonzero((best := joints.min(axis=0)) < settled)):
+            best = best.take(columns)
+            ranks, place = (best >> _PLACE_BITS).astype(np.int64), best & (1 << _PLACE_BITS) - 1
+            merged = self._merged_ids.take(ranks)
+            start, end = place - self._part_lengths[0].take(ranks), place + self._part_lengths[1].take(ranks)
+            first, middle, following = (each * np.int64(count) + columns for each in (start, place, end))
+            id_cells[first] = id_cells[following - count] = merged
+            joint_cells[middle], begin_cells[middle] = settled, False
+            joint_cells[first] = self._rank(id_cells.take(first - count), merged) << _PLACE_BITS | start
+            joint_cells[following] = self._rank(merged, id_cells.take(following)) << _PLACE_BITS | end
+        return pa.ListArray.from_arrays(offsets_of(begins.sum(axis=0)), ids.T.compress(begins.T.ravel()))
 
     def _merge_alone(self, fragments: list[bytes]) -> list[list[int]]:
-        ranks = dict(zip(self._pairs.tolist(), self._ranks.tolist(), strict=True)) if fragments else {}
-        return [
-            [self.specials[each]] if each in self.specials else self._merge_by_heap(each, ranks) for each in fragments
-        ]
+        return [[self.specials[each]] if each in self.specials else self._merge_by_heap(each) for each in fragments]
+
+    @cached_property
+    def _ranks_by_pair(self) -> dict[int, int]:
+        return {pair: rank for rank, pair in enumerate(self._pairs.tolist())}
 
-    def _merge_by_heap(self, fragment: bytes, ranks: Mapping[int, int]) -> list[int]:
+    def _merge_by_heap(self, fragment: bytes) -> list[int]:
         """The same merges on a linked list, in n log n steps. -1 marks both ends and the symbols merged away."""
         ids = [-1, *self._byte_ids[list(fragment)].tolist(), -1]
         before, after = list(range(-1, len(ids) - 1)), list(range(1, len(ids) + 1))
 
         def rank_at(left: int) -> int | None:
-            return ranks.get(ids[left] << _ID_BITS | ids[after[left]])
+            return self._ranks_by_pair.get(ids[left] << _ID_BITS | ids[after[left]])
 
         heap = sorted((rank, left) for left in range(1, len(fragment)) if (rank := rank_at(left)) is not None)
         while heap:
@@ -133,6 +162,10 @@ class Vocabulary:
         return [number for number in ids if number >= 0]
 
 
+def _slots(pairs: np.ndarray) -> np.ndarray:
+    return (pairs.view(np.uint64) * _SCATTER >> 64 - _SLOT_BITS).view(np.int64)
+
+
 def _is_plain_byte_level(definition: dict) -> bool:
     model, splitter = definition["model"], definition["pre_tokenizer"] or {}
     options = [

@@ -51,6 +51,19 @@ def test_long_words_and_characters_from_all_over_unicode(vocabulary, library):
     )
 
 
+def test_few_pairs_have_to_be_searched_for(vocabulary, library, monkeypatch):
+    searched, search = [], np.searchsorted
+    monkeypatch.setattr(np, "searchsorted", lambda table, wanted: searched.extend(wanted) or search(table, wanted))
+    words = sorted(set(prose(2, 5000).split()))
+    encoded = vocabulary.encode_fragments(pa.array(words, pa.binary()))
+    assert encoded.to_pylist() == [library.encode(word, add_special_tokens=False).ids for word in words]
+    assert len(searched) < len(words)
+
+
+def test_every_token_of_the_vocabulary_is_merged_like_the_library(vocabulary, library):
+    assert_like_library([token.decode(errors="ignore") for token in vocabulary.tokens.to_pylist()], vocabulary, library)
+
+
 def test_forced_boundaries_cut_inside_words_but_never_inside_a_token(vocabulary):
     assert forced_boundaries(np.frombuffer("麺a茶".encode(), np.uint8), vocabulary).any()
     for token in vocabulary.tokens.to_pylist():

@@ -17,6 +17,7 @@ from mirrorlog.llm.chat_audit import chat_round_trip
 from tests.comparing import assert_rows
 from tests.llm import brute_force
 from tests.llm.brute_force import sha256
+from tests.llm.building import corpus
 
 
 def table(data_dir: str, name: str, *columns: str) -> list[tuple]:
@@ -103,6 +104,12 @@ def test_token_round_trip(spark, medium_dir, docs):
     assert_rows(jobs.token_round_trip(spark, medium_dir), expected)
 
 
+def test_token_digests_of_no_one_and_several_ids(spark, tmp_path):
+    corpus(spark, enumerate([None, "", "a", "a!<|endoftext|>"])).write.parquet(f"{tmp_path}/documents.parquet")
+    digests = jobs.token_round_trip(spark, str(tmp_path)).select("doc_id", "ids_sha256")
+    assert_rows(digests, list(enumerate(map(sha256, ["", "", "64", "64,0,50256"]))))
+
+
 def test_pseudonymised_texts_lose_all_personal_data_and_nothing_else(spark, medium_dir, docs):
     personal = re.compile(r"[\w.]+@[\w.]+\w|\(\d{3}\) \d{3}-\d{4}|\b\d{16}\b|\b\d+\.\d+\.\d+\.\d+")
     rewritten = dict(jobs.pseudonymised_texts(spark, medium_dir).select("doc_id", "text").collect())
