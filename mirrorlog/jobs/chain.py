@@ -13,7 +13,7 @@ from mirrorlog.operators.commits import with_commit_time
 from mirrorlog.operators.frames import union_labelled
 from mirrorlog.operators.latest import current_rows
 from mirrorlog.operators.normalise import normalise, normalise_snapshot, rename_envelope
-from mirrorlog.operators.skew import colocated
+from mirrorlog.operators.skew import HotKeys, colocated
 from mirrorlog.plans.specs import TableSpec, read_spec_table
 from mirrorlog.plans.table_sync import TableSync
 from mirrorlog.session import new_workspace
@@ -206,10 +206,10 @@ class Chain:
     def per_feed(self, tables: Iterable[ChainTable], rows_of: Callable[[ChainTable], DataFrame]) -> DataFrame:
         return union_labelled({table.feed: rows_of(table) for table in tables}, "feed")
 
-    def with_commit_time(self, rows: DataFrame, how: str = "left") -> DataFrame:
+    def with_commit_time(self, rows: DataFrame, how: str = "left", hot: HotKeys | None = None) -> DataFrame:
         """Add commit times to rows from `feeds`, which may be of both connections."""
         logs = union_labelled({name: self.source(name).raw_commits() for name in CONNECTIONS}, "connection_id")
-        return with_commit_time(rows, logs, how, on=TRANSACTION)
+        return with_commit_time(rows, logs, how, on=TRANSACTION, hot=hot)
 
     def export_lines(self) -> DataFrame:
         """The dining tables' feed, as the lines of landed JSON files."""

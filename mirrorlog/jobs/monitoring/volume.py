@@ -8,10 +8,12 @@ from pyspark.sql import functions as F
 
 from mirrorlog.functions.envelope import AFTER_UPDATE, COMMIT_TIME, DELETE, INSERT, LOG_ORDER, LSN, has_operation
 from mirrorlog.functions.times import period_start, wall_clock
-from mirrorlog.jobs.chain import ALL_TABLES, BUSY_TABLES, Chain
+from mirrorlog.jobs.chain import ALL_TABLES, BUSY_TABLES, TRANSACTION, Chain
+from mirrorlog.operators.skew import HotKeys, in_bounded_tasks
 from mirrorlog.session import small_frame
 
 HOUR, DAY = 60, 24 * 60
+_ROW = ("feed", "row_key")
 
 
 def hourly_volume(chain: Chain, transactions: DataFrame, start: datetime, days: int) -> DataFrame:
@@ -91,12 +93,13 @@ def sync_interval_costs(
 ) -> DataFrame:
     """How many rows each busy table's merges would write if it were synced every so many minutes."""
     chain = Chain(spark, data_dir)
-    changes = chain.with_commit_time(chain.distinct_feeds(BUSY_TABLES, "row_key", *LOG_ORDER), "inner")
+    keys = chain.feeds(BUSY_TABLES, "row_key", LSN)
+    changes = chain.with_commit_time(
+        chain.distinct_feeds(BUSY_TABLES, "row_key", *LOG_ORDER), "inner", HotKeys.find(keys, TRANSACTION)
+    )
     schedule = ["feed", "interval_minutes"]
     costs = (
-        changes.withColumn("interval_minutes", F.explode(F.lit(list(interval_minutes))))
-        .groupBy(*schedule, period_start(COMMIT_TIME, F.col("interval_minutes")))
-        .agg(F.count("*").alias("changes"), F.count_distinct("row_key").alias("merge_size"))
+        _merge_sizes(changes, interval_minutes, HotKeys.find(keys, _ROW))
         .groupBy(*schedule)
         .agg(
             F.sum("changes").alias("change_count"),
@@ -107,3 +110,25 @@ def sync_interval_costs(
     )
     options = [(table.feed, minutes) for table in BUSY_TABLES for minutes in interval_minutes]
     return small_frame(spark, options, "feed string, interval_minutes int").join(costs, schedule, "left").fillna(0)
+
+
+def _merge_sizes(changes: DataFrame, interval_minutes: Sequence[int], hot: HotKeys) -> DataFrame:
+    """Per feed, interval and period, the number of `changes` and the `merge_size`, their number of distinct rows.
+
+    A row's changes meet in one task, which counts the row for all intervals. Only the `hot` rows are spread over
+    several tasks, so only they have to be told apart again when the counts are added up.
+    """
+    together, is_spread = list(_ROW), F.lit(False)
+    if hot:
+        changes = changes.withColumn("piece", F.pmod(F.hash(*LOG_ORDER), hot.pieces(_ROW)))
+        together, is_spread = [*_ROW, "piece"], hot.matches(_ROW)
+    key = F.col("row_key")
+    merge_size = F.count(F.when(~is_spread, key)) + F.count_distinct(F.when(is_spread, key))
+    return (
+        in_bounded_tasks(changes.select(*together, COMMIT_TIME), together, hot.input_rows)
+        .withColumn("interval_minutes", F.explode(F.lit(list(interval_minutes))))
+        .groupBy(*together, "interval_minutes", period_start(COMMIT_TIME, F.col("interval_minutes")).alias("period"))
+        .count()
+        .groupBy("feed", "interval_minutes", "period")
+        .agg(F.sum("count").alias("changes"), merge_size.alias("merge_size"))
+    )

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from mirrorlog.functions.columns import quote_all
 from mirrorlog.functions.envelope import LOG_ORDER
-from mirrorlog.session import HOT_KEY_ROWS
+from mirrorlog.session import HOT_KEY_ROWS, TASK_ROWS
 
 # The sample is sized so that a key at the threshold is expected in it this many times.
 _SAMPLED_AT_THRESHOLD = 25
@@ -52,11 +52,13 @@ class HotKeys:
     """How many pieces each hot key should be cut into, by its hash, and about how many rows they have in all.
 
     A key is hot if it has more than `HOT_KEY_ROWS` rows and more than half of an average task's. So there are
-    at most two hot keys and six pieces per task slot, however large the input is.
+    at most two hot keys and six pieces per task slot, however large the input is. `input_rows` estimates the rows
+    of all keys, hot or not, and is 0 for an input too small to be sampled.
     """
 
     pieces_by_hash: dict[int, int] = field(default_factory=dict)
     total_rows: int = 0
+    input_rows: int = 0
 
     @classmethod
     def find(cls, rows: DataFrame, keys: Sequence[str]) -> "HotKeys":
@@ -69,10 +71,11 @@ class HotKeys:
         sample = rows.sample(fraction, seed=0).selectExpr(f"{key_hash(keys)} AS key")
         sampled = dict(sample.rollup("key").count().orderBy(F.desc("count")).take(most_keys + 1))
         # A hash is never null, so the null key is the total that the rollup adds.
-        threshold = max(least_rows * fraction, sampled.pop(None, 0) / most_keys)
+        sample_rows = sampled.pop(None, 0)
+        threshold = max(least_rows * fraction, sample_rows / most_keys)
         hot = {key: count for key, count in sampled.items() if count > threshold}
         pieces = {key: math.ceil(2 * count / threshold) for key, count in hot.items()}
-        return cls(pieces, math.ceil(sum(hot.values()) / fraction))
+        return cls(pieces, math.ceil(sum(hot.values()) / fraction), math.ceil(sample_rows / fraction))
 
     def __bool__(self) -> bool:
         return bool(self.pieces_by_hash)
@@ -86,13 +89,24 @@ class HotKeys:
         return F.when(self.matches(keys), F.expr(f"map({entries})[{key_hash(keys)}]")).otherwise(1)
 
 
+def in_bounded_tasks(rows: DataFrame, keys: Sequence[str], row_count: int) -> DataFrame:
+    """Shuffle about `row_count` rows by `keys`, into so many tasks that each gets about `TASK_ROWS` at most.
+
+    Adaptive execution goes by compressed bytes, and a change takes some forty times those in the hash tables and
+    sorts of a stage. So it chooses only while one task per core is enough.
+    """
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    tasks = math.ceil(row_count / TASK_ROWS.get(rows.sparkSession))
+    return rows.repartition(tasks, *quote_all(keys)) if tasks > cores else rows.repartition(*quote_all(keys))
+
+
 def colocated(rows: DataFrame, keys: Sequence[str], hot: HotKeys | None = None) -> DataFrame:
     """Shuffle by `keys` once, for a following chain of aggregations and joins whose keys all include them.
 
     If a key is hot, the rows are left as they are, and each step reduces them before a shuffle of its own.
     """
     hot = HotKeys.find(rows, keys) if hot is None else hot
-    return rows if hot else rows.repartition(*quote_all(keys))
+    return rows if hot else in_bounded_tasks(rows, keys, hot.input_rows)
 
 
 def without_hot_copies(changes: DataFrame) -> DataFrame:

@@ -33,6 +33,8 @@ class Setting:
 
 # A key needs more rows than this before it is spread over several tasks.
 HOT_KEY_ROWS = Setting("spark.mirrorlog.hotKeyRows", 100_000)
+# About the most rows that one task is given to deduplicate, group and join in one go.
+TASK_ROWS = Setting("spark.mirrorlog.taskRows", 400_000)
 # A table up to this size is rewritten whole, which is cheaper than searching it for affected files.
 SMALL_TABLE_BYTES = Setting("spark.mirrorlog.smallTableBytes", 128 * 1024 * 1024)
 # The file size that compaction aims for.

@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 from mirrorlog import build_session
-from mirrorlog.session import HOT_KEY_ROWS, SMALL_TABLE_BYTES
+from mirrorlog.session import HOT_KEY_ROWS, SMALL_TABLE_BYTES, TASK_ROWS
 from tests.awkward_data import write_awkward_tables
 
 
@@ -39,6 +39,16 @@ def strained(spark: SparkSession) -> SparkSession:
     return session
 
 
+@pytest.fixture(scope="session")
+def cramped(spark: SparkSession) -> SparkSession:
+    """A session whose tasks have room for a hundred rows."""
+    session = spark.newSession()
+    session.conf.set(HOT_KEY_ROWS.name, 8)
+    session.conf.set(TASK_ROWS.name, 100)
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    return session
+
+
 @pytest.fixture(scope="session", params=["spark", "strained"])
 def either(request: pytest.FixtureRequest) -> SparkSession:
     """Runs a test on the code paths for small tables, and again on those for large ones."""

@@ -1,6 +1,7 @@
 """Jobs on a few made-up rows, with results worked out by hand: nulls, copies, and changes right on each boundary."""
 
 import json
+import re
 from datetime import date, datetime
 from pathlib import Path
 
@@ -12,6 +13,7 @@ from mirrorlog.functions.positions import ZERO, format_position
 from mirrorlog.jobs import audit, exports, history, monitoring, replication, steps
 from mirrorlog.jobs.chain import FIRST_CUT, SECOND_CUT, SNAPSHOT_POSITION
 from mirrorlog.operators.diff import reconcile
+from mirrorlog.session import TASK_ROWS
 from tests.building import feed
 from tests.comparing import assert_rows
 
@@ -413,6 +415,22 @@ def test_sync_interval_costs(run):
     assert_rows(found, busy + quiet)
 
 
+@pytest.mark.parametrize("changes_per_row", [2, 500], ids=["even", "hot rows"])
+def test_sync_interval_costs_take_a_task_for_every_so_many_changes(run, cramped, capsys, changes_per_row):
+    tasks = 5 * cramped.sparkContext.defaultParallelism
+    count = tasks * TASK_ROWS.get(cramped)
+    found = run(
+        lambda _, folder: monitoring.sync_interval_costs(cramped, folder),
+        sale_changes=[change(n + 1, 4, n // changes_per_row) for n in range(count)],
+        log_commits=[commit("pos", n + 1, "01 00:05" if n % 2 else "01 00:00") for n in range(count)],
+    )
+    rows = count // changes_per_row
+    expected = [(5, count, 2, 2 * rows, rows), (60, count, 1, rows, rows), (1440, count, 1, rows, rows)]
+    assert_rows(found.where("change_count > 0").drop("feed"), expected)
+    found.explain()
+    assert re.findall(r"(\d+)\), REPARTITION_BY_NUM", capsys.readouterr().out) == [str(tasks)] * 2
+
+
 def test_transaction_summary(run):
     found = run(
         monitoring.transaction_summary,

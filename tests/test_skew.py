@@ -9,7 +9,7 @@ from mirrorlog.functions.positions import WHOLE_LOG
 from mirrorlog.operators.commits import timed_feed
 from mirrorlog.operators.skew import HotKeys, colocated, salted_join, with_group_value, without_hot_copies
 from mirrorlog.operators.timeline import Timeline, first_after, last_before, max_before, sum_before
-from mirrorlog.session import small_frame
+from mirrorlog.session import TASK_ROWS, small_frame
 from tests.building import ListSource, day, feed
 from tests.comparing import assert_rows
 
@@ -79,6 +79,15 @@ def test_rows_are_colocated_only_if_no_task_would_get_a_hot_key(strained):
     assert placed.count() == 200 and placed.distinct().count() == 100
 
 
+def test_more_rows_are_colocated_in_more_tasks_and_not_in_larger_ones(cramped):
+    most = TASK_ROWS.get(cramped)
+    for multiple in (2, 10):
+        count = multiple * most * cramped.sparkContext.defaultParallelism
+        placed = colocated(cramped.range(count), ["id"])
+        sizes = [row["count"] for row in placed.groupBy(F.spark_partition_id()).count().collect()]
+        assert sum(sizes) == count and max(sizes) < 2 * most
+
+
 def test_copies_are_dropped_early_only_if_there_is_a_crowd_of_them(strained):
     changes = skewed_changes(seed=0)
     assert without_hot_copies(feed(strained, changes * 2, NUMBERS)).count() == 2 * len(changes)
