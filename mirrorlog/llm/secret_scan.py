@@ -21,13 +21,15 @@ _BLOCK_BITS = 6
 class SecretRule:
     """A secret is the `group` of a leftmost, non-overlapping match of a Java `pattern`, if it has `least_chars`.
 
-    The group must reach to the end of the match, and the pattern must not match the empty string.
+    The group must reach to the end of the match, and the pattern must not match the empty string. The span is
+    that of the secret alone, or with `whole_match` that of the match, so with the name that it is assigned to.
     """
 
     kind: str
     pattern: str
     group: int = 0
     least_chars: int = 1
+    whole_match: bool = False
 
 
 # Assigned passwords and tokens, cloud access key ids, and long hexadecimal strings.
@@ -135,11 +137,14 @@ def _spans(rule: SecretRule, place: int) -> Column:
         gaps = F.slice(F.split(text, rule.pattern), 1, F.size(matches))
         advances = F.zip_with(gaps, matches, lambda gap, match: F.length(gap) + F.length(match))
         ends = _running_sums(advances, F.size(matches))
-        spans = F.zip_with(ends, F.regexp_extract_all(text, pattern, rule.group), span)
-        return F.filter(spans, lambda found: found["end"] - found["start"] >= rule.least_chars)
+        widths = F.zip_with(matches, F.regexp_extract_all(text, pattern, rule.group), width_if_kept)
+        return F.filter(F.zip_with(ends, widths, span), lambda found: found["start"].isNotNull())
 
-    def span(end: Column, secret: Column) -> Column:
-        fields = {"start": end - F.length(secret), "rule": F.lit(place), "end": end, "kind": F.lit(rule.kind)}
+    def width_if_kept(match: Column, secret: Column) -> Column:
+        return F.when(F.length(secret) >= rule.least_chars, F.length(match if rule.whole_match else secret))
+
+    def span(end: Column, width: Column) -> Column:
+        fields = {"start": end - width, "rule": F.lit(place), "end": end, "kind": F.lit(rule.kind)}
         return F.struct(*(value.alias(name) for name, value in fields.items()))
 
     return let(F.regexp_extract_all(text, pattern, 0), lambda matches: F.when(F.size(matches) > 0, located(matches)))

@@ -68,7 +68,7 @@ def test_held_out_labels_are_never_learned(spark, medium_dir):
 
 def test_secret_findings(spark, medium_dir, docs):
     def findings(text: str) -> tuple:
-        spans = brute_force.base_secrets(text)
+        spans = brute_force.base_secrets(text, whole_match=True)
         counts = Counter(kind for kind, _, _ in spans)
         listed = ",".join(":".join(map(str, span)) for span in spans)
         return counts["assign"], counts["access"], counts["hex"], sha256(listed)
@@ -76,6 +76,15 @@ def test_secret_findings(spark, medium_dir, docs):
     assert_rows(jobs.secret_findings(spark, medium_dir).drop("spans"), [(key, *findings(text)) for key, text in docs])
 
 
+def test_a_reported_assignment_spans_its_name_and_value(spark, tmp_path):
+    # These credentials are made up for the test. The second value is too short, however long its name.
+    texts = [f'😀 Token = "{"0a" * 12}"', "password=abcde", f"api_key:AKIA{'MADEUP00' * 2}", None]
+    corpus(spark, enumerate(texts)).write.parquet(f"{tmp_path}/documents.parquet")
+    found = [(1, 0, 1, "assign:2:35,hex:11:35"), (0, 0, 0, ""), (1, 1, 0, "assign:0:28,access:8:28"), (0, 0, 0, "")]
+    expected = [(key, *counts, sha256(spans), spans) for key, (*counts, spans) in enumerate(found)]
+    assert_rows(jobs.secret_findings(spark, str(tmp_path)), expected)
+
+
 def test_chat_round_trip(spark, medium_dir):
     expected = brute_force.chat_digests(table(medium_dir, "conversations", "conv_id", "turn", "role", "text"))
     assert_rows(chat_round_trip(jobs.read_table(spark, medium_dir, "conversations")).drop("formatted_chars"), expected)
