@@ -200,8 +200,13 @@ class Chain:
     def distinct_feeds(
         self, tables: Iterable[ChainTable], *columns: str, spans: Mapping[ChainTable, LogRange] | None = None
     ) -> DataFrame:
-        """The distinct rows of `feeds`, laid out for grouping by transaction and for `with_commit_time`."""
-        return colocated(self.feeds(tables, *columns, spans=spans), TRANSACTION).distinct()
+        """The distinct rows of `feeds`, laid out for grouping by transaction and for `with_commit_time`.
+
+        If a transaction is too large for one task, only the copies of each row are brought together.
+        """
+        rows = self.feeds(tables, *columns, spans=spans)
+        hot = HotKeys.find(rows, TRANSACTION)
+        return (colocated(rows, rows.columns) if hot else colocated(rows, TRANSACTION, hot)).distinct()
 
     def per_feed(self, tables: Iterable[ChainTable], rows_of: Callable[[ChainTable], DataFrame]) -> DataFrame:
         return union_labelled({table.feed: rows_of(table) for table in tables}, "feed")

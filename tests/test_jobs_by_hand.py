@@ -346,6 +346,22 @@ def test_change_volume_rollup(run):
     )
 
 
+@pytest.mark.parametrize("per_transaction", [2, 500], ids=["even", "huge transactions"])
+def test_change_volume_rollup_takes_a_task_for_every_so_many_changes(run, cramped, capsys, per_transaction):
+    tasks = 10 * cramped.sparkContext.defaultParallelism
+    count = tasks * TASK_ROWS.get(cramped) // 2
+    transactions = count // per_transaction
+    found = run(
+        lambda _, folder: monitoring.change_volume_rollup(cramped, folder),
+        stock_changes=[change(n // per_transaction + 1, 2, n) for n in range(count)] * 2,
+        log_commits=[commit("acc", n + 1, "05 09:30") for n in range(transactions)],
+    )
+    periods = [("hour", january("05 09:00")), ("day", january("05 00:00")), ("total", None)]
+    assert_rows(found.drop("feed"), [(*period, count, 0, 0, transactions) for period in periods])
+    found.explain()
+    assert f" {tasks}), REPARTITION_BY_NUM" in capsys.readouterr().out
+
+
 def test_log_bounds(run):
     high = 2**79
     found = run(
